@@ -1,0 +1,19 @@
+"""The results of the jobs stated in plain DuckDB SQL, with the default ``Rules``.
+
+The statements favour being evidently right over being fast, and the tests hold the jobs to them.
+"""
+
+import re
+from pathlib import Path
+
+FOLDER = Path(__file__).parent / "sql"
+
+
+def expand(sql: str) -> str:
+    """Replace each ``{{name}}`` by that statement as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", sql)
+
+
+def statement(name: str) -> str:
+    """The named statement, ready to run over views named like the input tables."""
+    return expand((FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
