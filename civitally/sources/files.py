@@ -1,6 +1,7 @@
 """Folders and marker files on any file system that Spark can write to."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -40,6 +41,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a working folder that this application made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished write into a ``VersionedFolder``."""
@@ -69,15 +76,23 @@ class VersionedFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{name}", mode="errorifexists")
 
+    def newest(self) -> Version | None:
+        """The last finished version, if there is one."""
+        return next(self._newest_first(), None)
+
     def since_last(self, kind: str) -> list[Version]:
         """The finished versions from the newest of that kind on, oldest first."""
         found = []
+        for version in self._newest_first():
+            found.insert(0, version)
+            if version.kind == kind:
+                break
+        return found
+
+    def _newest_first(self) -> Iterator[Version]:
         for version in sorted(self._started(), key=lambda version: -version.number):
             if exists(self.spark, f"{version.path}/_SUCCESS"):
-                found.insert(0, version)
-                if version.kind == kind:
-                    break
-        return found
+                yield version
 
     def _started(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, names_in(self.spark, self.path))

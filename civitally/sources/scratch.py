@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitally.sources.files import remove_at_exit
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may go without the setting."""
@@ -28,9 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and shows the planner the
-    true size of the rows, so that it broadcasts them only while they are small.
+    true size of the rows, so that it broadcasts them only while they are small. The files last
+    as long as the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,18 +12,19 @@ from civitally.sources.files import Version, VersionedFolder
 REMOVED = "_removed"
 
 _WHOLE = "whole"
+_ADDED = "added"
 _CHANGES = "changes"
 
 
 class StoredTable:
-    """A Parquet table kept as its last whole copy plus the changes merged in since.
+    """A Parquet table kept as its last whole copy plus what was appended or merged in since.
 
-    A merge writes only the changes, so its cost does not grow with the table. After
-    ``max_merges`` of them a new whole copy is written to keep reads quick. Versions older than
-    the last whole copy are no longer read and are left to the storage's retention policy.
+    A table with a ``key`` takes merges and one without takes appends. Either writes only the new
+    rows, so its cost does not grow with the table. After ``max_merges`` merges a new whole copy is
+    written to keep reads quick. Versions older than the last whole copy are no longer read and
+    are left to the storage's retention policy.
 
-    ``key`` is needed to merge, and to read a table with merges pending. A write that names the
-    ``batch_id`` of a stream is skipped if the table already holds that batch.
+    A write that names the ``batch_id`` of a stream is skipped if the table holds that batch.
     """
 
     def __init__(
@@ -32,7 +33,7 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         *,
-        schema: StructType | None = None,
+        schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
         max_merges: int = 32,
     ):
@@ -40,20 +41,18 @@ class StoredTable:
         self.path = path
         self._folder = VersionedFolder(spark, path)
         self._key = list(key)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
         self._max_merges = max_merges
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._folder.since_last(_WHOLE))
+        return self._folder.newest() is not None
 
     def holds(self, batch_id: int | None) -> bool:
-        """Whether that batch of a stream, or a later one, has been written."""
-        return batch_id is not None and any(
-            version.batch_id is not None and version.batch_id >= batch_id
-            for version in self._folder.since_last(_WHOLE)
-        )
+        """Whether that batch of a stream, or a later one, was the last thing written."""
+        newest = None if batch_id is None else self._folder.newest()
+        return newest is not None and newest.batch_id is not None and newest.batch_id >= batch_id
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Make ``rows`` the whole content of the table."""
@@ -61,6 +60,14 @@ class StoredTable:
             self._write(rows, _WHOLE, batch_id)
         return self
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
+        """Add ``rows`` to the table."""
+        if self._key:
+            raise ValueError(f"{self.path} has a key; merge into it instead")
+        if not self.holds(batch_id):
+            self._write(rows, _ADDED, batch_id)
+        return self
+
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Put ``changes`` in the place of the stored rows with the same key; nulls match nulls.
 
@@ -82,35 +89,38 @@ class StoredTable:
         versions = self._folder.since_last(_WHOLE)
         if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        whole = self._load(versions.pop(0)) if versions[0].kind == _WHOLE else None
-        if not versions:
-            return whole
+        merges = [version for version in versions if version.kind == _CHANGES]
+        paths = [version.path for version in versions if version.kind != _CHANGES]
+        stored = self.spark.read.load(paths, "parquet", self._schema) if paths else None
+        return self._merged(stored, merges) if merges else stored
+
+    def read_or_empty(self) -> DataFrame:
+        """Like ``read``, but without rows before the first write. The schema must be known."""
+        if self.exists():
+            return self.read()
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+        return self.spark.range(1).where("false").select(*columns)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        writer = rows.write.format("parquet").partitionBy(*self._partition_by)
+        self._folder.add(writer, kind, batch_id)
+        self._schema = StructType([field for field in rows.schema if field.name != REMOVED])
+
+    def _merged(self, stored: DataFrame | None, merges: list[Version]) -> DataFrame:
         if not self._key:
             raise ValueError(f"{self.path} holds merged changes; reading it needs its key")
-
-        changes = union_all(
-            self._load(version).withColumn("_version", F.lit(version.number))
-            for version in versions
+        schema = self._schema and StructType([*self._schema, StructField(REMOVED, BooleanType())])
+        changes = newest = union_all(
+            self.spark.read.load(merge.path, "parquet", schema).withColumn("_merge", F.lit(merge.number))
+            for merge in merges
         )
-        newest = changes
-        if len(versions) > 1:
-            last_version = F.max("_version").over(Window.partitionBy(*self._key))
-            newest = changes.withColumn("_last", last_version).where("_version = _last")
-        merged = newest.where(~F.col(REMOVED)).drop("_version", "_last", REMOVED)
-        if whole is None:
+        if len(merges) > 1:
+            last_merge = F.max("_merge").over(Window.partitionBy(*self._key))
+            newest = changes.withColumn("_last_merge", last_merge).where("_merge = _last_merge")
+        merged = newest.where(~F.col(REMOVED)).drop("_merge", "_last_merge", REMOVED)
+        if stored is None:
             return merged
-        unchanged = whole.alias("stored").join(
+        unchanged = stored.alias("stored").join(
             changes.alias("change"), same_keys("stored", "change", self._key), "left_anti"
         )
         return unchanged.unionByName(merged)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        writer = rows.write.format("parquet").partitionBy(*self._partition_by)
-        self._folder.add(writer, kind, batch_id)
-        self._schema = StructType([field for field in rows.schema if field.name != REMOVED])
-
-    def _load(self, version: Version) -> DataFrame:
-        schema = self._schema
-        if schema and version.kind == _CHANGES:
-            schema = StructType([*schema, StructField(REMOVED, BooleanType())])
-        return self.spark.read.load(version.path, "parquet", schema)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civitally.functions.aggregates import totals
-from civitally.operators.joins import union_all
 from civitally.sources.schemas import SCHEMAS
 from civitally.sources.store import StoredTable
 
@@ -44,6 +43,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that one batch writes to two tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A streaming job and the table that it keeps in ``folder``.
@@ -69,6 +77,15 @@ class LiveTable:
         return self
 
 
+def merging(aggregate: DataFrame, table: StoredTable, folder: str) -> LiveTable:
+    """A job that merges the rows of a streaming ``aggregate`` into ``table`` as they change.
+
+    A replayed batch is merged again, which does no harm and lets Spark rebuild its state.
+    """
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    return LiveTable(table.spark, folder, writer, table.read_or_empty)
+
+
 @dataclass(frozen=True)
 class RestatedQuarters:
     """A sink for quarterly totals in which a late row can take back what its case gave before.
@@ -86,13 +103,10 @@ class RestatedQuarters:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.cases.holds(batch_id):
             return
-        signed = self._before_and_after(batch).persist()
-        try:
+        with kept(self._before_and_after(batch)) as signed:
             # Quarters go first: should the batch be replayed, the cases still show what was before.
             self.quarters.replace(self._plus_stored(self.tally(signed)), batch_id)
             self.cases.merge(signed.where("sign = 1").drop("sign"), batch_id)
-        finally:
-            signed.unpersist()
 
     def _before_and_after(self, batch: DataFrame) -> DataFrame:
         if not self.cases.exists():
@@ -103,6 +117,6 @@ class RestatedQuarters:
 
     def _plus_stored(self, differences: DataFrame) -> DataFrame:
         sums = [name for name in differences.columns if name != "yearqtr"]
-        parts = [differences, self.quarters.read()] if self.quarters.exists() else [differences]
-        quarters = union_all(parts).groupBy("yearqtr").agg(*totals(*sums))
+        both = differences.unionByName(self.quarters.read_or_empty())
+        quarters = both.groupBy("yearqtr").agg(*totals(*sums))
         return quarters.where(" OR ".join(f"{name} != 0" for name in sums))

@@ -15,7 +15,7 @@ from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.schemas import LIEN_WAIVERS
 from civitally.sources.store import StoredTable
-from civitally.streaming.live import LiveTable, RestatedQuarters
+from civitally.streaming.live import LiveTable, RestatedQuarters, merging
 
 
 def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -33,7 +33,8 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
             F.expr("sum(sign) AS count"),
         )
 
-    quarters = StoredTable(spark, f"{folder}/quarters")
+    schema = "yearqtr STRING, days BIGINT, count BIGINT"
+    quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
     firsts = StoredTable(spark, f"{folder}/first_visits", ["case_id"])
     visits = selections.completed(records.inspections).select("case_id", "inspected_at")
     return LiveTable(
@@ -42,7 +43,7 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
         visits.writeStream.foreachBatch(
             RestatedQuarters(firsts, quarters, selections.first_visits, tally)
         ),
-        lambda: quarters.read().selectExpr("yearqtr", "days / count AS value", "count"),
+        lambda: quarters.read_or_empty().selectExpr("yearqtr", "days / count AS value", "count"),
     )
 
 
@@ -58,7 +59,8 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
         sums = (F.expr(f"sum(sign * {name}) AS {name}") for name in figures.HEARING_COUNTS)
         return by_quarter(reported, "event_at", *sums)
 
-    quarters = StoredTable(spark, f"{folder}/quarters")
+    schema = ", ".join(["yearqtr STRING", *(f"{name} BIGINT" for name in figures.HEARING_COUNTS)])
+    quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
     initial = StoredTable(spark, f"{folder}/initial_hearings", ["case_id"])
     return LiveTable(
         spark,
@@ -66,20 +68,20 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
         figures.hearing_counts(records, rules).writeStream.foreachBatch(
             RestatedQuarters(initial, quarters, figures.keep_initial, tally)
         ),
-        lambda: figures.blank_unjudged_quarters(quarters.read(), rules),
+        lambda: figures.blank_unjudged_quarters(quarters.read_or_empty(), rules),
     )
 
 
 def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
     """The compliance measure, from a stream of ``case_events``. The state is one count a month."""
-    quarters = StoredTable(records.spark, f"{folder}/quarters")
+    quarters = StoredTable(records.spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
 
     def republish(monthly: DataFrame, batch_id: int) -> None:
         quarters.replace(figures.with_ledger(monthly, LIEN_WAIVERS, records, rules))
 
     monthly = figures.monthly_compliance(records, rules)
     writer = monthly.writeStream.outputMode("complete").foreachBatch(republish)
-    return LiveTable(records.spark, folder, writer, quarters.read)
+    return LiveTable(records.spark, folder, writer, quarters.read_or_empty)
 
 
 def live_demolitions(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -87,11 +89,10 @@ def live_demolitions(records: Records, folder: str, rules: Rules = Rules()) -> L
 
     A row that is published again, however much later, counts once.
     """
-    months = StoredTable(records.spark, f"{folder}/months", ["program", "month_start"])
     counts = (
         records.demolitions.dropDuplicates()
         .groupBy("program", month_start(parse_leading_date("demolition_start")).alias("month_start"))
         .agg(F.count("*").alias("demolitions"), sum_or_zero(parse_whole_number("units")).alias("units"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda rows, _: months.merge(rows))
-    return LiveTable(records.spark, folder, writer, months.read)
+    keys = ["program", "month_start"]
+    return merging(counts, StoredTable(records.spark, f"{folder}/months", keys, schema=counts.schema), folder)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from civitally.functions.periods import days_between, midnight, month_start
 from civitally.operators.changes import winning_changes
-from civitally.operators.joins import union_all
+from civitally.operators.joins import lookup, union_all
 from civitally.plans import selections
 from civitally.plans.inspections import TARGET_DAYS
 from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.store import REMOVED, StoredTable
-from civitally.streaming.live import LiveTable
+from civitally.streaming.live import LiveTable, kept, merging
 
 
 def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -35,8 +35,7 @@ def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTa
         "change_id",
         f"NOT {REMOVED} AS is_present",
     )
-    writer = changed.writeStream.outputMode("update").foreachBatch(lambda rows, _: events.merge(rows))
-    return LiveTable(records.spark, folder, writer, events.read)
+    return merging(changed, events, folder)
 
 
 def live_overdue_inspections(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -66,23 +65,41 @@ def live_overdue_inspections(records: Records, folder: str, rules: Rules = Rules
         .withColumn("days_overdue", days_between("due_on", F.coalesce("inspected_on", run_date)))
         .withColumn(REMOVED, F.col("days_overdue") <= 0)
     )
-    overdue = StoredTable(records.spark, f"{folder}/overdue", ["case_id"])
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: overdue.merge(rows))
-    return LiveTable(records.spark, folder, writer, overdue.read)
+    schema = changes.drop(REMOVED).schema
+    overdue = StoredTable(records.spark, f"{folder}/overdue", ["case_id"], schema=schema)
+    return merging(changes, overdue, folder)
 
 
-def live_inspection_pairs(
-    records: Records, folder: str, rules: Rules = Rules(), spread: int = 4
-) -> LiveTable:
-    """Inspections paired with their events, from streams of ``inspections`` and ``case_events``."""
-    visits = (
-        selections.reported_inspections(records, rules)
-        .select("inspection_id", "inspected_at", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt"))
-    )
-    events = selections.inspection_events(records, rules).select("inspection_id", "event_id", F.pmod(F.hash("event_id"), spread).alias("salt"))
-    pairs = events.join(visits, ["inspection_id", "salt"]).drop("salt")
-    writer = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
-    return LiveTable(records.spark, folder, writer, lambda: records.spark.read.schema(pairs.schema).parquet(f"{folder}/pairs"))
+def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
+    """Inspections paired with their events, from streams of ``inspections`` and ``case_events``.
+
+    Either may come first, by any length of time. A stream-stream join would therefore keep every
+    event for good, and all of one inspection's in one partition. Here an event is kept only until
+    its inspection has arrived, and the join is one that Spark can split.
+    """
+    spark = records.spark
+    ids = "inspection_id BIGINT, event_id BIGINT"
+    seen = StoredTable(spark, f"{folder}/inspections_seen")
+    waiting = StoredTable(spark, f"{folder}/events_waiting", schema=ids)
+    pairs = StoredTable(spark, f"{folder}/pairs", schema=f"{ids}, inspected_at TIMESTAMP_NTZ")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        # Inspections that are not reported are noted without a time, to release their events.
+        visits = batch.where("event_id IS NULL")
+        reported = selections.reported_inspections(Records(spark, records, inspections=visits), rules)
+        times = reported.select("inspection_id", "inspected_at")
+        seen.append(visits.select("inspection_id").join(times, "inspection_id", "left"), batch_id)
+
+        events = batch.where("event_id IS NOT NULL").select("inspection_id", "event_id")
+        known = seen.read().withColumn("has_arrived", F.lit(True))
+        matched = lookup(events.unionByName(waiting.read_or_empty()), known, "inspection_id", "left")
+        with kept(matched):
+            # Pairs go first: should the batch be replayed, the same events are still waiting.
+            pairs.append(matched.where("inspected_at IS NOT NULL").drop("has_arrived"), batch_id)
+            waiting.replace(matched.where("has_arrived IS NULL").select(*events.columns), batch_id)
+
+    arrivals = union_all([records.inspections, selections.inspection_events(records, rules)])
+    return LiveTable(spark, folder, arrivals.writeStream.foreachBatch(match), pairs.read_or_empty)
 
 
 def pairs_by_month(pairs: DataFrame) -> DataFrame:
