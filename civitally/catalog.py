@@ -48,10 +48,13 @@ BATCH_JOBS = {
         audits.double_entered_events,
         audits.case_details_drift,
         audits.test_record_impact,
+        audits.timestamp_audit,
+        audits.measure_fault_impact,
         inspections.first_and_latest_inspection,
         inspections.inspections_total_corrected,
         inspections.inspection_backlog,
         inspections.rolling_inspection_turnaround,
+        inspections.reinspection_intervals,
         inspections.approx_inspection_quantiles,
         hearings.hearing_reset_percent,
         hearings.compliant_cases_distinct,
@@ -62,6 +65,8 @@ BATCH_JOBS = {
         hearings.expected_further_hearings,
         hearings.inspection_before_hearing,
         hearings.hearing_docket_load,
+        hearings.notice_effectiveness,
+        hearings.penalty_follow_through,
         hearings.hearing_audit_sample,
         caseload.case_milestones,
         caseload.filing_cohort_funnel,
@@ -77,10 +82,12 @@ BATCH_JOBS = {
         events.event_lineage,
         historic.permit_review_routes,
         historic.approval_days_by_type,
+        historic.permit_backlog,
         historic.voluntary_compliance_share,
         addresses.repeat_addresses,
         addresses.duplicate_complaints,
         addresses.demolition_case_match,
+        addresses.compliance_relapse,
         addresses.property_identity,
         maps.hearing_hotspots,
         maps.nearby_open_cases,

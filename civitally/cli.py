@@ -30,10 +30,9 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[args.job]
-    if "output" in inspect.signature(job).parameters:
-        return job(spark, args.source, _rules(args), output=args.output)
-    table = StoredTable(spark, f"{args.output}/{args.job}")
-    return table.replace(job(spark, args.source, _rules(args))).read()
+    options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
+    result = job(spark, args.source, _rules(args), **options)
+    return StoredTable(spark, f"{args.output}/results/{args.job}").replace(result).read()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

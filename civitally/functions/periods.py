@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from civitally.functions import ColumnOrName
 
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
 
 def month_start(time: ColumnOrName) -> Column:
     """The first day of the month."""
@@ -27,7 +29,7 @@ def each_grain(time: ColumnOrName) -> Column:
     """Three rows of ``grain`` and ``period_start``: the month, quarter and year of a time."""
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc(time, grain).alias("period_start"))
-        for grain in ("month", "quarter", "year")
+        for grain in GRAIN_MONTHS
     ]
     return F.inline(F.array(*periods))
 

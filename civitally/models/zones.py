@@ -48,8 +48,9 @@ def inspection_zones(
     """
     cases = selections.open_placed_cases(Records(spark, source), rules).select("case_id", "x", "y")
     points = materialize(cases.groupBy("x", "y").count())
-    centres = [(0.0, 0.0)]
-    if not points.isEmpty():
+    # With no more points than zones, each point is a centre.
+    centres = sorted((row.x, row.y) for row in points.take(zones + 1)) or [(0.0, 0.0)]
+    if len(centres) > zones:
         vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
         model = KMeans(k=zones, weightCol="count", maxIter=25, tol=1.0, seed=0).fit(vectors)
         fitted = [(float(x), float(y)) for x, y in model.clusterCenters()]

@@ -23,12 +23,12 @@ def in_quarter_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.length("yearqtr").asc_nulls_last(), "yearqtr")
 
 
-def count_by_month(rows: DataFrame, time: ColumnOrName) -> DataFrame:
-    """``database_rows`` for each ``month_start`` that has dated rows."""
+def count_by_month(rows: DataFrame, time: ColumnOrName, weight: str | None = None) -> DataFrame:
+    """``database_rows`` for each ``month_start`` with dated rows. A row may stand for ``weight``."""
     return (
         rows.where(F.isnotnull(time))
         .groupBy(month_start(time).alias("month_start"))
-        .agg(F.count("*").alias("database_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("database_rows"))
     )
 
 

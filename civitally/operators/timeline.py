@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civitally.functions import ColumnOrName
 from civitally.functions.aggregates import totals
 from civitally.functions.periods import epoch_micros
+from civitally.operators.joins import union_all
 
 # Ever finer slices of one key's history: all of it, blocks of positions down to a single one, and
 # then blocks of the ids tied there. In microseconds the first block is 19 hours long, and each
@@ -170,6 +171,27 @@ def with_predecessor(
     return scan(rows, key, epoch_micros(time), row_id, folds, strict=True)
 
 
+def as_of_join(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    name: str,
+    *,
+    ahead: bool = False,
+) -> DataFrame:
+    """Add as ``name`` the key's latest strictly earlier row of ``others``; null without one.
+
+    With ``ahead`` it is the earliest strictly later row. Both sides have the columns ``key``,
+    ``time`` and ``row_id``. They are put on one timeline and never paired off.
+    """
+    candidates = others.select(key, time, row_id, F.struct(*others.drop(key).columns).alias("_other"))
+    folds = {name: (following if ahead else previous)(F.col("_other"))}
+    scanned = scan(union_all([rows, candidates]), key, epoch_micros(time), row_id, folds, strict=True)
+    return scanned.where("_other IS NULL").drop("_other")
+
+
 def earliest_counts(rows: DataFrame, key: str, time: str, counts: Sequence[str]) -> DataFrame:
     """Sum ``counts`` over the rows without a predecessor, in at most two rows for each key.
 

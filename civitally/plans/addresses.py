@@ -7,10 +7,12 @@ bounds what one task sorts, however many cases share the address.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civitally.functions.aggregates import totals
 from civitally.functions.periods import days_between
 from civitally.functions.text import parse_leading_date, tidy_address
 from civitally.operators.graph import connected_components
 from civitally.operators.joins import lookup, union_all
+from civitally.operators.periods import by_quarter
 from civitally.operators.proximity import is_placed
 from civitally.operators.ranks import top_rows
 from civitally.plans import selections
@@ -109,6 +111,45 @@ def demolition_case_match(spark: SparkSession, source: Source, rules: Rules = Ru
     )
 
 
+def compliance_relapse(
+    spark: SparkSession, source: Source, rules: Rules = Rules(), within_days: int = 365
+) -> DataFrame:
+    """Count the cases that came into compliance each quarter, and those where it did not last.
+
+    It did not last if a new case was filed at the address in the ``within_days`` days after. Only
+    compliance at least that old counts.
+    """
+    records = Records(spark, source)
+    complied = (
+        selections.hearing_events(records, rules)
+        .where(selections.affirms_compliance(rules))
+        .groupBy("case_id")
+        .agg(F.expr("date(min(event_at)) AS complied_on"))
+    )
+    cases = selections.without_test_records(
+        _addressed(selections.enforcement_cases(records, rules)), rules.test_pattern
+    )
+    days = (
+        cases.join(complied, "case_id", "left")
+        .selectExpr(
+            "address",
+            """stack(2, date(filed_at), 1, 0, if(complied_on >= date(filed_at), complied_on, NULL), 0, 1)
+               AS (day, filed, complied)""",
+        )
+        .where("day IS NOT NULL")
+        .groupBy("address", "day")
+        .agg(*totals("filed", "complied"))
+    )
+    later = Window.partitionBy("address").orderBy(F.desc("day"))
+    next_filing = F.expr("min(if(filed > 0, day, NULL))").over(
+        later.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    last_day = F.date_add("day", within_days)
+    watched = days.withColumn("relapsed", F.when(next_filing <= last_day, F.col("complied")))
+    watched = watched.where((F.col("complied") > 0) & (last_day <= rules.run_date))
+    return by_quarter(watched, "day", *totals("complied", "relapsed"))
+
+
 def property_identity(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Resolve cases into properties through any chain of shared addresses and map points.
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from civitally.functions.aggregates import totals
 from civitally.functions.periods import days_between, midnight, quarter_start
@@ -227,6 +228,59 @@ def case_details_drift(spark: SparkSession, source: Source, rules: Rules = Rules
     )
 
 
+def timestamp_audit(
+    spark: SparkSession, source: Source, rules: Rules = Rules(), plausible_years: int = 20
+) -> DataFrame:
+    """Count the missing, implausible, future and bare-midnight values of every time column.
+
+    These explain the null and far-off quarters in the measures. A time is implausible, and most
+    likely a placeholder, if its year is more than ``plausible_years`` from the run date's.
+    """
+    records = Records(spark, source)
+    times = union_all(
+        records[table].selectExpr(
+            f"'{table}' AS table_name", f"'{field.name}' AS column_name", f"{field.name} AS at"
+        )
+        for table, schema in OPERATIONAL_SCHEMAS.items()
+        for field in schema
+        if isinstance(field.dataType, TimestampNTZType)
+    )
+    implausible = F.abs(F.year("at") - rules.run_date.year) > plausible_years
+    return times.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("at")).alias("missing"),
+        F.count_if(implausible).alias("implausible"),
+        F.count_if(~implausible & (F.to_date("at") > rules.run_date)).alias("after_run_date"),
+        F.count_if(F.to_timestamp_ntz(F.to_date("at")) == F.col("at")).alias("at_midnight"),
+    )
+
+
+def measure_fault_impact(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
+    """Set each measure that has known faults beside what it would be with all of them mended.
+
+    A side is null where it has no row for the quarter or its value is unknown.
+    """
+    records = Records(spark, source)
+
+    def values(rules: Rules, side: str) -> DataFrame:
+        approvals = figures.approval_days(selections.staff_approvals(records, rules))
+        hearings = "'6-3', initial_hearings, '6-4', notice_resets, '6-5', reinspection_resets"
+        parts = [
+            figures.inspections(records, rules).selectExpr("yearqtr", "'6-2'", "value"),
+            figures.first_hearings(records, rules).selectExpr("yearqtr", f"stack(3, {hearings})"),
+            figures.compliance(records, rules).selectExpr("yearqtr", "'6-7'", "value"),
+            approvals.selectExpr("yearqtr", "'19-1'", "value"),
+        ]
+        return union_all(part.toDF("yearqtr", "index", side) for part in parts)
+
+    return (
+        union_all([values(rules, "published"), values(rules.mended(), "mended")])
+        .groupBy("index", "yearqtr")
+        .agg(F.max("published").alias("published"), F.max("mended").alias("mended"))
+        .withColumn("difference", F.expr("mended - published"))
+    )
+
+
 def test_record_impact(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Count the test records that slip into each quarter's inspection and hearing figures."""
     records = Records(spark, source)

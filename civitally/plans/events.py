@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.periods import days_between, each_grain, month_start
+from civitally.functions.periods import GRAIN_MONTHS, days_between, each_grain, month_start
 from civitally.functions.text import tidy
 from civitally.operators.graph import trace_roots
 from civitally.operators.joins import lookup
@@ -39,19 +39,34 @@ def previous_case_event(spark: SparkSession, source: Source, rules: Rules = Rule
 def event_volume_by_period(
     spark: SparkSession, source: Source, rules: Rules = Rules()
 ) -> DataFrame:
-    """Count completed events and their distinct cases by category and month, quarter and year."""
+    """Count completed events and their distinct cases by category and month, quarter and year.
+
+    Every period lies within a year. With one row for each case and year, holding twelve monthly
+    counts, all the distinct counts become plain ones and need no shuffle of their own.
+    """
     records = Records(spark, source)
-    case_months = (
+    case_years = (
         _dated_work(records)
         .join(records.event_types, "event_type_id", "left")
-        .groupBy(month_start("event_at").alias("month"), "category", "case_id")
-        .count()
+        .selectExpr("year(event_at) AS year", "month(event_at) AS month", "category", "case_id")
+        .groupBy("year", "category", "case_id")
+        .agg(*(F.expr(f"count_if(month = {month}) AS in_{month}") for month in range(1, 13)))
     )
-    return (
-        case_months.select(each_grain("month"), "category", "case_id", "count")
-        .groupBy("grain", "period_start", "category")
-        .agg(F.sum("count").alias("events"), F.count_distinct("case_id").alias("cases"))
+
+    def period(grain: str, first: int, months: int) -> str:
+        events = " + ".join(f"in_{month}" for month in range(first, first + months))
+        return (
+            f"struct('{grain}' AS grain, make_date(year, {first}, 1) AS period_start, category, "
+            f"sum({events}) AS events, count_if({events} > 0 AND case_id IS NOT NULL) AS cases)"
+        )
+
+    periods = ", ".join(
+        period(grain, first, months)
+        for grain, months in GRAIN_MONTHS.items()
+        for first in range(1, 13, months)
     )
+    years = case_years.groupBy("year", "category").agg(F.expr(f"array({periods}) AS periods"))
+    return years.select(F.inline("periods")).where("events > 0")
 
 
 def approx_active_cases(

@@ -30,8 +30,13 @@ def turnaround(records: Records, rules: Rules) -> DataFrame:
 
 
 def monthly_inspections(records: Records, rules: Rules) -> DataFrame:
-    """The database's side of the inspection count, by month."""
-    return count_by_month(selections.inspection_pairs(records, rules), "inspected_at")
+    """The database's side of the inspection count: ``inspection_pairs`` by month.
+
+    The events are counted before the join, so the pairs themselves are never formed.
+    """
+    events = selections.inspection_events(records, rules).groupBy("inspection_id").count()
+    visits = selections.reported_inspections(records, rules).join(events, "inspection_id")
+    return count_by_month(visits, "inspected_at", weight=None if rules.count_once else "count")
 
 
 def monthly_compliance(records: Records, rules: Rules) -> DataFrame:

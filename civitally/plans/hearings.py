@@ -17,16 +17,22 @@ from civitally.operators.chains import expected_steps
 from civitally.operators.joins import lookup, same_keys, union_all
 from civitally.operators.periods import by_quarter, fill_calendar
 from civitally.operators.ranks import histogram, histogram_mean, histogram_percentile, top_rows
-from civitally.operators.timeline import Fold, following, previous, scan, total_before
+from civitally.operators.timeline import Fold, as_of_join, following, previous, scan, total_before
 from civitally.plans import selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
 
+_EVENT = ("case_id", "event_at", "event_id")
+
+
+def _dated_hearings(records: Records, rules: Rules) -> DataFrame:
+    events = selections.hearing_events(records, rules)
+    return events.where("event_at IS NOT NULL").select(*_EVENT, "status")
+
 
 def _in_sequence(records: Records, rules: Rules, folds: dict[str, Fold]) -> DataFrame:
     """The dated hearings with ``folds`` over each case, where the event id settles ties."""
-    events = selections.hearing_events(records, rules).where("event_at IS NOT NULL")
-    events = events.select("case_id", "event_id", "event_at", "status")
+    events = _dated_hearings(records, rules)
     scanned = scan(events, "case_id", epoch_micros("event_at"), "event_id", folds)
     return lookup(scanned, selections.hearing_cases(records, rules), "case_id")
 
@@ -232,6 +238,56 @@ def inspection_before_hearing(
     )
 
 
+def notice_effectiveness(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
+    """Show how often hearings are reset for poor notice, by how and how early it was served.
+
+    The notice of a hearing is the last one in its case before it.
+    """
+    records = Records(spark, source)
+    judged = _dated_hearings(records, rules).where("status IS NOT NULL")
+    notices = selections.events_of_category(records, rules.notice_category)
+    noticed = as_of_join(judged, notices.select(*_EVENT, "status"), *_EVENT, "notice")
+    lead_band = F.expr(
+        """CASE WHEN lead_days < 7 THEN '0-6' WHEN lead_days < 14 THEN '7-13'
+                WHEN lead_days < 28 THEN '14-27' WHEN lead_days >= 28 THEN '28 or more' END"""
+    )
+    served = F.when(F.isnull("notice"), "no notice").otherwise(selections.judgment("notice.status"))
+    return (
+        lookup(noticed, selections.hearing_cases(records, rules), "case_id", "left_semi")
+        .withColumn("lead_days", days_between("notice.event_at", "event_at"))
+        .groupBy(served.alias("served"), lead_band.alias("lead_band"))
+        .agg(
+            F.count("*").alias("hearings"),
+            F.count_if(tidy("status") == rules.notice_reset.lower()).alias("notice_resets"),
+        )
+        .withColumn("reset_percent", F.expr("100 * notice_resets / hearings"))
+    )
+
+
+def penalty_follow_through(
+    spark: SparkSession, source: Source, rules: Rules = Rules(), within_days: int = 90
+) -> DataFrame:
+    """Count each quarter's guilty judgments and those that a penalty or city action followed.
+
+    Only judgments at least ``within_days`` old count, so that all had the same time.
+    """
+    records = Records(spark, source)
+    guilty = _dated_hearings(records, rules).where(
+        selections.is_guilty() & (F.date_add("event_at", within_days) <= rules.run_date)
+    )
+    penalties = selections.events_of_category(records, rules.penalty_category).select(*_EVENT)
+    followed = as_of_join(guilty, penalties, *_EVENT, "penalty", ahead=True)
+    days = days_between("event_at", "penalty.event_at")
+    timely = F.when(days <= within_days, days)
+    return by_quarter(
+        lookup(followed, selections.hearing_cases(records, rules), "case_id", "left_semi"),
+        "event_at",
+        F.count("*").alias("guilty_judgments"),
+        F.count(timely).alias("enforced"),
+        F.avg(timely).alias("mean_days"),
+    )
+
+
 def hearing_docket_load(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Show how full the sittings are by year, weekday (1 is Monday) and hour."""
     sittings = (

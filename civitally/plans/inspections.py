@@ -1,15 +1,15 @@
 """How quickly and how much the office inspects, beyond the published quarterly figures."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.aggregates import sum_or_zero, totals
-from civitally.functions.periods import calendar, quarter_label, quarter_start
+from civitally.functions.periods import calendar, days_between, quarter_label, quarter_start
 from civitally.operators.joins import union_all
 from civitally.operators.periods import by_quarter, fill_calendar
+from civitally.operators.ranks import histogram, histogram_percentile
 from civitally.plans import figures, selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
@@ -43,8 +43,7 @@ def inspections_total_corrected(
 ) -> DataFrame:
     """Count inspections by quarter with each counted once, no test cases and no month lost."""
     records = Records(spark, source)
-    mended = replace(rules, count_once=True, activity_test_pattern=rules.test_pattern)
-    monthly = figures.monthly_inspections(records, mended).toDF("month", "inspections")
+    monthly = figures.monthly_inspections(records, rules.mended()).toDF("month", "inspections")
     ledger = selections.ledger(records, DEMOLITION_INSPECTIONS).where("ledger_month IS NOT NULL")
     both = union_all([monthly, ledger.selectExpr("ledger_month AS month", "amount AS ledger_amount")])
     quarters = by_quarter(both, "month", *totals("inspections", "ledger_amount"))
@@ -110,6 +109,37 @@ def rolling_inspection_turnaround(
     )
 
 
+def reinspection_intervals(
+    spark: SparkSession, source: Source, rules: Rules = Rules()
+) -> DataFrame:
+    """Show for each district and quarter how many days passed between visits to one case.
+
+    Visits on one day count as one, which also keeps any case's history as short as the calendar.
+    """
+    records = Records(spark, source)
+    cases = selections.without_test_records(
+        selections.enforcement_cases(records, rules), rules.test_pattern
+    )
+    visit_before = F.lag("day").over(Window.partitionBy("case_id").orderBy("day"))
+    returns = (
+        selections.dated_visits(records)
+        .selectExpr("case_id", "date(inspected_at) AS day")
+        .where(F.col("day").between(rules.start_date, rules.run_date))
+        .distinct()
+        .withColumns({"days": days_between(visit_before, "day"), "quarter": quarter_start("day")})
+        .where("days IS NOT NULL")
+        .join(selections.with_district(cases, records), "case_id")
+    )
+    return by_quarter(
+        histogram(returns, ["council_district", "quarter"], "days"),
+        "quarter",
+        F.sum("frequency").alias("reinspections"),
+        histogram_percentile("days", 50).alias("p50_days"),
+        histogram_percentile("days", 90).alias("p90_days"),
+        keys=["council_district"],
+    )
+
+
 def approx_inspection_quantiles(
     spark: SparkSession, source: Source, rules: Rules = Rules(), rank_error: float = 0.001
 ) -> DataFrame:

@@ -33,13 +33,16 @@ def without_test_records(rows: DataFrame, pattern: str | None) -> DataFrame:
 
 
 def shows_compliance(rules: Rules) -> Column:
-    """Whether a judgment counts as compliance. Negations such as "Non-Compliant" do too."""
+    """Whether a judgment counts as compliance. By default "Non-Compliant" and the like do too."""
+    if rules.exclude_negations:
+        return affirms_compliance(rules)
     return contains_any("status", rules.compliance_words)
 
 
 def affirms_compliance(rules: Rules) -> Column:
     """Whether a status speaks of compliance without negating it."""
-    return shows_compliance(rules) & ~contains_any("status", rules.negation_words)
+    negated = contains_any("status", rules.negation_words)
+    return contains_any("status", rules.compliance_words) & ~negated
 
 
 def is_reset() -> Column:
@@ -47,6 +50,11 @@ def is_reset() -> Column:
     return F.expr("coalesce(trim(status) ILIKE 'reset%', false)")
 
 
+def is_guilty() -> Column:
+    """Whether a hearing found against the owner. Never null."""
+    return F.expr("coalesce(trim(status) ILIKE 'guilty%', false)")
+
+
 def judgment(status: str) -> Column:
     """A judgment with letter case and padding evened out; ``unknown`` if there is none."""
     return F.coalesce(tidy(status), F.lit("unknown"))

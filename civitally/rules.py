@@ -1,6 +1,6 @@
 """The dates, codes and wording that decide which records count."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -22,6 +22,7 @@ class Rules:
     historic_permit_division: str = "HDLC"
     notice_category: int = 2
     hearing_category: int = 3
+    penalty_category: int = 4
     spawned_by_inspection: int = 1
     spawned_by_event: int = 2
 
@@ -45,5 +46,19 @@ class Rules:
     keep_unmatched_months: bool = False
     # Do not let one missing judgment blank a whole quarter's reset count.
     skip_missing_judgments: bool = False
+    # Do not read judgments such as "Non-Compliant" as compliance.
+    exclude_negations: bool = False
     # Add the ratio that the titles of the two reset measures promise.
     with_percent: bool = False
+
+    def mended(self) -> "Rules":
+        """These rules with every known fault in the counting put right."""
+        return replace(
+            self,
+            activity_test_pattern=self.test_pattern,
+            hearing_test_pattern=self.test_pattern,
+            count_once=True,
+            keep_unmatched_months=True,
+            skip_missing_judgments=True,
+            exclude_negations=True,
+        )

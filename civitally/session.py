@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Every streaming query runs in a session of its own, and would compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,8 +6,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from civitally.sources.schemas import SCHEMAS, conform, lowercase_names
 
-# Only a cell with nothing in it is null. Spark's default would blank a quoted empty text as well.
-_CSV = {"escape": '"', "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+_CSV = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    # A cell with nothing in it is null anyway. The default would blank a quoted empty text too.
+    "nullValue": "\0",
+}
 
 
 def read_demolitions(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
@@ -31,11 +37,16 @@ def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    # Every line names its own columns. Spark refuses a map whose keys collide.
-    cells = F.from_json("value", "MAP<STRING, STRING>", {"mode": "FAILFAST"})
+    # Every line names its own columns, so the names are lowered and checked line by line.
+    checked = F.when(
+        F.size(F.array_distinct("names")) == F.size("names"),
+        F.map_from_arrays("names", F.map_values("line")),
+    ).otherwise(F.raise_error(F.expr("'column names collide in lower case: ' || string(names)")))
     return (
         spark.read.text(path)
         .where("trim(value) != ''")
-        .select(F.transform_keys(cells, lambda name, _: F.lower(name)).alias("cells"))
+        .select(F.from_json("value", "MAP<STRING, STRING>", {"mode": "FAILFAST"}).alias("line"))
+        .withColumn("names", F.transform(F.map_keys("line"), lambda name: F.lower(name)))
+        .select(checked.alias("cells"))
         .select(*(F.col("cells")[name].alias(name) for name in SCHEMAS[table].names))
     )
