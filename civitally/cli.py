@@ -38,7 +38,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, streamed = STREAMING_JOBS[args.job]
     streams = {table: arriving(spark, f"{args.inbox}/{table}", table) for table in streamed}
-    live = job(Records(spark, args.source, **streams), f"{args.output}/live/{args.job}", _rules(args))
+    records = Records(spark, args.source, **streams)
+    live = job(records, f"{args.output}/live/{args.job}", _rules(args))
     if args.every:
         live.start(processingTime=args.every).awaitTermination()
     else:

@@ -25,7 +25,7 @@ def permit_days_estimate(spark: SparkSession, source: Source, rules: Rules = Rul
         submitted=tidy("submittal_type"),
         weekday=F.weekday("filed_at"),
     )
-    examples = selections.staff_permits(Records(spark, source), rules).select(
+    examples = selections.staff_approved(Records(spark, source), rules).select(
         "permit_id",
         F.col("days_to_approve").alias("actual_days"),
         F.log1p("days_to_approve").alias("label"),
@@ -33,6 +33,6 @@ def permit_days_estimate(spark: SparkSession, source: Source, rules: Rules = Rul
         (F.col("issued_at") < midnight(holdout_start(rules))).alias("is_training"),
     )
     learner = GeneralizedLinearRegression(family="gaussian", regParam=0.01)
-    return predict_held_out(materialize(examples), [learner], 500, F.lit(0.0)).selectExpr(
+    return predict_held_out(materialize(examples), learner, untrained=0.0).selectExpr(
         "permit_id", "actual_days", "greatest(expm1(prediction), 0) AS predicted_days"
     )

@@ -43,11 +43,15 @@ def inspection_volume_forecast(
     past = monthly.where("years_ahead < 0")
     levels = (
         past.groupBy("council_district")
-        .agg(F.avg("actual").alias("mean"), F.regr_intercept("actual", "years_ahead").alias("trend"))
+        .agg(
+            F.avg("actual").alias("mean"),
+            F.regr_intercept("actual", "years_ahead").alias("trend"),
+        )
         .where("mean > 0")
     )
     seasons = past.groupBy("month").agg(F.avg("actual").alias("in_month"))
-    seasons = seasons.withColumn("season", F.try_divide("in_month", past.agg(F.avg("actual")).scalar()))
+    in_any_month = past.agg(F.avg("actual")).scalar()
+    seasons = seasons.withColumn("season", F.try_divide("in_month", in_any_month))
     return (
         monthly.where("years_ahead = 0")
         .join(levels, "council_district")

@@ -64,5 +64,5 @@ def hearing_reset_risk(spark: SparkSession, source: Source, rules: Rules = Rules
         (F.col("event_at") < midnight(holdout_start(rules))).alias("is_training"),
     )
     learner = GeneralizedLinearRegression(family="binomial", regParam=0.05, tol=1e-3)
-    predicted = predict_held_out(materialize(examples), [learner], 500, F.lit(0.5))
+    predicted = predict_held_out(materialize(examples), learner, untrained=0.5)
     return predicted.selectExpr("event_id", "was_reset", "prediction AS risk")

@@ -41,10 +41,10 @@ def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules(
 
     seen = examples.where("is_training").select("division_id").distinct().take(_MAX_DIVISIONS + 1)
     if len(seen) > _MAX_DIVISIONS:
-        raise ValueError(f"division_id has over {_MAX_DIVISIONS} values and cannot be an office code")
+        raise ValueError(f"division_id has over {_MAX_DIVISIONS} values; is it an office code?")
     divisions = F.lit(sorted(row.division_id for row in seen)).cast("array<int>")
     examples = examples.withColumn("label", F.array_position(divisions, F.col("division_id")) - 1)
-    predicted = predict_held_out(examples, [NaiveBayes(smoothing=0.5)], _VOCABULARY, F.lit(0.0))
+    predicted = predict_held_out(examples, NaiveBayes(smoothing=0.5), 0.0, _VOCABULARY)
     return predicted.select(
         "case_id",
         "division_id",

@@ -27,18 +27,28 @@ def _phrases_in(clauses: DataFrame) -> DataFrame:
     return with_terms.selectExpr(*clauses.columns, f"explode(array_distinct({runs})) AS phrase")
 
 
-def _rate(mentions: DataFrame, cases: DataFrame) -> DataFrame:
-    """Each phrase's ``mentions``, and its ``information``: how far its divisions differ from all."""
-    everyone = cases.select(F.count("*")).scalar()
-    divisions = cases.groupBy("division").count().select("division", (F.col("count") / everyone).alias("usual"))
+def _mentions(cases: DataFrame) -> DataFrame:
+    """How often each phrase is used in each division."""
+    # Clauses repeat a great deal, so each is cut into phrases once and not once for each case.
+    clauses = cases.select("division", F.explode("clauses").alias("clause"))
+    phrases = _phrases_in(clauses.groupBy("division", "clause").count())
+    return phrases.groupBy("phrase", "division").agg(F.sum("count").alias("mentions"))
+
+
+def _rate_phrases(cases: DataFrame) -> DataFrame:
+    """Each phrase's ``mentions`` and its ``information`` about the division.
+
+    That is the Kullback-Leibler divergence of the phrase's divisions from those of all cases.
+    """
+    usual_share = F.col("count") / cases.select(F.count("*")).scalar()
+    divisions = cases.groupBy("division").count().select("division", usual_share.alias("usual"))
+    divergence = "sum(mentions * ln(mentions / usual)) / sum(mentions) - ln(sum(mentions))"
     return (
-        lookup(mentions, divisions, "division")
+        lookup(_mentions(cases), divisions, "division")
         .groupBy("phrase")
         .agg(
             F.sum("mentions").alias("mentions"),
-            F.expr(
-                "sum(mentions * ln(mentions / usual)) / sum(mentions) - ln(sum(mentions))"
-            ).alias("information"),
+            F.expr(divergence).alias("information"),
             F.expr("min(usual) = 1 AS has_one_division"),
         )
         .where(F.col("mentions") >= _LEAST_MENTIONS)
@@ -69,23 +79,21 @@ def complaint_topics(
     told apart and left out. A case can name several themes or none.
     """
     records = Records(spark, source)
-    described = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
+    cases = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
+    clauses = F.regexp_extract_all(F.lower("description"), F.lit(_CLAUSE), 0)
     cases = materialize(
-        selections.with_district(described, records).select(
+        selections.with_district(cases, records).select(
             F.struct("division_id").alias("division"),
             quarter_start("filed_at").alias("quarter"),
             "council_district",
-            F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_CLAUSE), 0)).alias("clauses"),
+            F.array_distinct(clauses).alias("clauses"),
         )
     )
-    # Clauses repeat a great deal, so each is cut into phrases once and not once for each case.
-    clauses = cases.select("division", F.explode("clauses").alias("clause")).groupBy("division", "clause").count()
-    mentions = _phrases_in(clauses).groupBy("phrase", "division").agg(F.sum("count").alias("mentions"))
     is_telling = (F.col("information") >= _LEAST_INFORMATION) & (
         F.expr("information * mentions") >= _LEAST_EVIDENCE
     )
     found = (
-        _set_phrases(materialize(_rate(mentions, cases)))
+        _set_phrases(materialize(_rate_phrases(cases)))
         .where(F.col("phrase").contains(" ") & (is_telling | F.col("has_one_division")))
         .orderBy(F.desc("mentions"), "phrase")
         .take(themes)
@@ -94,6 +102,7 @@ def complaint_topics(
 
 
 def _shares(cases: DataFrame, themes: list[str]) -> DataFrame:
+    """The cases that name each theme, in whole words, by quarter and district."""
     text = F.regexp_replace(F.format_string(" %s ", F.array_join("clauses", " | ")), " +", " ")
     naming = F.array(*(F.count_if(F.col("text").contains(f" {theme} ")) for theme in themes))
     names = F.lit(themes).cast("array<string>")

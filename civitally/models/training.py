@@ -21,18 +21,18 @@ def traits(**values: Column) -> Column:
 
 
 def predict_held_out(
-    examples: DataFrame, learners: list[Estimator], vocabulary: int, untrained: Column
+    examples: DataFrame, learner: Estimator, untrained: float, vocabulary: int = 500
 ) -> DataFrame:
     """Fit on the examples that are ``is_training`` and give the others a ``prediction``.
 
-    The learners get as ``features`` which of the ``vocabulary`` commonest ``traits`` an example
+    The learner gets as ``features`` which of the ``vocabulary`` commonest ``traits`` an example
     has, so the model's size is bounded and unseen traits are ignored. With nothing to learn from,
     the prediction is ``untrained``.
     """
     training, held_out = examples.where("is_training"), examples.where("NOT is_training")
     if training.isEmpty():
-        return held_out.withColumn("prediction", untrained)
+        return held_out.withColumn("prediction", F.lit(untrained))
     encoder = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=vocabulary, binary=True
     )
-    return Pipeline(stages=[encoder, *learners]).fit(training).transform(held_out)
+    return Pipeline(stages=[encoder, learner]).fit(training).transform(held_out)

@@ -24,7 +24,7 @@ def in_quarter_order(rows: DataFrame) -> DataFrame:
 
 
 def count_by_month(rows: DataFrame, time: ColumnOrName, weight: str | None = None) -> DataFrame:
-    """``database_rows`` for each ``month_start`` with dated rows. A row may stand for ``weight``."""
+    """``database_rows`` for each ``month_start`` with dated rows, each of some ``weight``."""
     return (
         rows.where(F.isnotnull(time))
         .groupBy(month_start(time).alias("month_start"))

@@ -8,6 +8,7 @@ near its closest match.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def nearby(
 
     # A hair wider than the radius, so that rounding cannot put two near points two cells apart.
     column, row = (f"least(floor({axis} / {radius * 1.001!r}D), {_LAST_CELL})" for axis in "xy")
-    around = ", ".join(f"array({column} + {i}, {row} + {j})" for i in (-1, 0, 1) for j in (-1, 0, 1))
+    steps = product((-1, 0, 1), repeat=2)
+    around = ", ".join(f"array({column} + {across}, {row} + {up})" for across, up in steps)
     pending = probes.selectExpr(
         "*", f"explode(array({around})) AS _cell", f"{not summaries} AS _summarized"
     )
@@ -106,7 +108,7 @@ def _boxes(sites: DataFrame, summaries: Mapping[str, Callable[[str], Column]]) -
 
 
 def _meet(pending: DataFrame, boxes: DataFrame, reach: Column, find_nearest: bool) -> DataFrame:
-    """Decide for each probe and box whether to take the box ``_whole`` and whether to ``_open`` it."""
+    """Decide for each probe and box whether to take the box ``_whole``, ``_open`` it, or both."""
     met = lookup(pending, boxes, "_cell").where(F.expr(_TO_BOX) <= reach)
     inside = F.greatest(F.expr(_TO_FAR_CORNER), F.expr(_DIAGONAL)) <= reach
     must_open = ~F.col("_summarized") & ~inside

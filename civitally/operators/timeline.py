@@ -26,9 +26,9 @@ _CUTS = (
 )
 _SLICES = tuple(f"array({depth}L, {cut})" for depth, cut in enumerate(_CUTS))
 
-# Only the largest slices are cut further. Any other is smaller than each of these, and so holds
-# a small share of the rows.
-_MAX_CUT_SLICES = 4_000
+# Only the largest slices are cut further, which bounds the number of summary rows. Any other slice
+# is smaller than each of these, and so holds a tiny share of the rows.
+_MAX_CUT_SLICES = 2_000
 _SAMPLED_PER_SLICE = 50
 
 
@@ -186,9 +186,10 @@ def as_of_join(
     With ``ahead`` it is the earliest strictly later row. Both sides have the columns ``key``,
     ``time`` and ``row_id``. They are put on one timeline and never paired off.
     """
-    candidates = others.select(key, time, row_id, F.struct(*others.drop(key).columns).alias("_other"))
+    other = F.struct(*others.drop(key).columns).alias("_other")
+    both = union_all([rows, others.select(key, time, row_id, other)])
     folds = {name: (following if ahead else previous)(F.col("_other"))}
-    scanned = scan(union_all([rows, candidates]), key, epoch_micros(time), row_id, folds, strict=True)
+    scanned = scan(both, key, epoch_micros(time), row_id, folds, strict=True)
     return scanned.where("_other IS NULL").drop("_other")
 
 

@@ -131,10 +131,10 @@ def compliance_relapse(
     )
     days = (
         cases.join(complied, "case_id", "left")
+        .withColumn("filed_on", F.to_date("filed_at"))
+        .withColumn("complied_on", F.expr("if(complied_on >= filed_on, complied_on, NULL)"))
         .selectExpr(
-            "address",
-            """stack(2, date(filed_at), 1, 0, if(complied_on >= date(filed_at), complied_on, NULL), 0, 1)
-               AS (day, filed, complied)""",
+            "address", "stack(2, filed_on, 1, 0, complied_on, 0, 1) AS (day, filed, complied)"
         )
         .where("day IS NOT NULL")
         .groupBy("address", "day")
@@ -163,7 +163,7 @@ def property_identity(spark: SparkSession, source: Source, rules: Rules = Rules(
     # Each address and point goes by its lowest case, and a case links its address to its point.
     linked = cases
     for clue in ("address", "point"):
-        leads = cases.where(F.isnotnull(clue)).groupBy(clue).agg(F.min("case_id").alias(f"by_{clue}"))
+        leads = cases.groupBy(clue).agg(F.min("case_id").alias(f"by_{clue}"))
         linked = lookup(linked, leads, clue, "left")
     linked = materialize(
         linked.selectExpr("case_id", "coalesce(by_address, by_point, case_id) AS node", "by_point")

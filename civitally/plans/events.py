@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civitally.functions.periods import GRAIN_MONTHS, days_between, each_grain, month_start
 from civitally.functions.text import tidy
 from civitally.operators.graph import trace_roots
-from civitally.operators.joins import lookup
+from civitally.operators.joins import lookup, union_all
 from civitally.operators.ranks import histogram, histogram_percentile, top_rows
 from civitally.operators.timeline import with_predecessor
 from civitally.plans import selections
@@ -24,7 +24,7 @@ def _dated_work(records: Records) -> DataFrame:
 
 
 def previous_case_event(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Give every completed event its case's latest strictly earlier one, to see where cases wait."""
+    """Give each completed event its case's latest strictly earlier one, to see where cases wait."""
     events = selections.completed(Records(spark, source).case_events).where("case_id IS NOT NULL")
     linked = with_predecessor(events, "case_id", "event_at", "event_id", ["event_id", "status"])
     return linked.select(
@@ -139,7 +139,10 @@ def case_process_variants(spark: SparkSession, source: Source, rules: Rules = Ru
     variants = materialize(
         histogram(cases, ["variant"], "days")
         .groupBy("variant")
-        .agg(F.sum("frequency").alias("cases"), histogram_percentile("days", 50).alias("median_days"))
+        .agg(
+            F.sum("frequency").alias("cases"),
+            histogram_percentile("days", 50).alias("median_days"),
+        )
     )
     share = F.col("cases") / variants.agg(F.sum("cases")).scalar()
     return variants.select("variant", "cases", share.alias("share"), "median_days")
@@ -152,21 +155,28 @@ def event_lineage(spark: SparkSession, source: Source, rules: Rules = Rules()) -
     into one, has no root.
     """
     records = Records(spark, source)
-    events = records.case_events
+    events = materialize(_with_known_origins(records, rules))
+    roots = events.where("parent_id IS NULL").selectExpr(
+        "event_id", "event_id AS root_event_id", "0 AS depth", "origin_inspection_id"
+    )
+    traced = trace_roots(events.where("parent_id IS NOT NULL").select("event_id", "parent_id"))
+    descendants = traced.selectExpr("node AS event_id", "root AS root_event_id", "int(depth)")
+    origins = roots.where("origin_inspection_id IS NOT NULL").drop("event_id", "depth")
+    return roots.unionByName(lookup(descendants, origins, "root_event_id", "left"))
 
-    def spawned_by(spawn_type: int, parent_ids: DataFrame) -> DataFrame:
-        spawned = events.where(F.col("spawn_type") == spawn_type)
-        known = lookup(spawned, parent_ids.toDF("spawn_id"), "spawn_id", "left_semi")
-        return known.select("event_id", "spawn_id")
 
-    traced = trace_roots(spawned_by(rules.spawned_by_event, events.select("event_id")))
-    rooted = events.join(traced, F.expr("event_id = node"), "left").selectExpr(
-        "event_id",
-        "if(node IS NULL, event_id, root) AS root_event_id",
-        "int(if(node IS NULL, 0, depth)) AS depth",
-    )
-    origins = spawned_by(rules.spawned_by_inspection, records.inspections.select("inspection_id"))
-    origins = origins.toDF("root_event_id", "origin_inspection_id")
-    return lookup(rooted, origins, "root_event_id", "left").select(
-        *rooted.columns, "origin_inspection_id"
+def _with_known_origins(records: Records, rules: Rules) -> DataFrame:
+    """Each event with the ``parent_id`` or ``origin_inspection_id`` it names, if that exists."""
+    events = records.case_events
+    targets = {
+        rules.spawned_by_event: events.selectExpr("event_id AS spawn_id", "event_id AS parent_id"),
+        rules.spawned_by_inspection: records.inspections.selectExpr(
+            "inspection_id AS spawn_id", "inspection_id AS origin_inspection_id"
+        ),
+    }
+    spawned = (
+        lookup(events.where(F.col("spawn_type") == spawn_type), target, "spawn_id", "left")
+        for spawn_type, target in targets.items()
     )
+    others = events.where(F.isnull("spawn_type") | ~F.col("spawn_type").isin(*targets))
+    return union_all([*spawned, others]).select("event_id", "parent_id", "origin_inspection_id")

@@ -93,7 +93,8 @@ def first_hearings(records: Records, rules: Rules) -> DataFrame:
     """Initial hearings and both kinds of reset among them, in one pass over the events."""
     initial = keep_initial(hearing_counts(records, rules))
     reported = initial.join(selections.hearing_cases(records, rules), "case_id", "left_semi")
-    return blank_unjudged_quarters(by_quarter(reported, "event_at", *totals(*HEARING_COUNTS)), rules)
+    quarters = by_quarter(reported, "event_at", *totals(*HEARING_COUNTS))
+    return blank_unjudged_quarters(quarters, rules)
 
 
 def demolished_units(records: Records, rules: Rules) -> DataFrame:

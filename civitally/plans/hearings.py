@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.periods import (
@@ -42,21 +42,20 @@ def hearing_reset_percent(spark: SparkSession, source: Source, rules: Rules = Ru
 
     Unlike in the published measures, letter case and padding of the judgment do not matter.
     """
-    wordings = {
-        "notice_percent": rules.notice_reset,
-        "reinspection_percent": rules.reinspection_reset,
-    }
-    return by_quarter(
+
+    def percent(wording: str) -> Column:
+        return F.try_divide(100 * F.count_if(tidy("status") == wording.lower()), F.count("status"))
+
+    quarters = by_quarter(
         selections.hearings_marked_initial(Records(spark, source), rules),
         "event_at",
         F.count("*").alias("hearings"),
         F.count("status").alias("judged"),
-        *(
-            F.try_divide(100 * F.count_if(tidy("status") == text.lower()), F.count("status")).alias(name)
-            for name, text in wordings.items()
-        ),
+        percent(rules.notice_reset).alias("notice_percent"),
+        percent(rules.reinspection_reset).alias("reinspection_percent"),
         keys=["is_initial"],
-    ).select("yearqtr", "is_initial", "hearings", "judged", *wordings)
+    )
+    return quarters.select("yearqtr", *quarters.drop("yearqtr").columns)
 
 
 def compliant_cases_distinct(
@@ -222,7 +221,8 @@ def inspection_before_hearing(
             "stack(2, made, 1, inspected_at, last_recent, -1, NULL) AS (position, step, made_at)",
         )
     )
-    timeline = union_all([hearings, visits]).withColumn("id", F.coalesce("event_id", "inspection_id"))
+    timeline = union_all([hearings, visits])
+    timeline = timeline.withColumn("id", F.coalesce("event_id", "inspection_id"))
     folds = {
         "visit": previous(F.expr("if(step = 1, struct(inspection_id, made_at), NULL)")),
         "recent_inspections": total_before(F.col("step")),

@@ -1,7 +1,5 @@
 """How quickly and how much the office inspects, beyond the published quarterly figures."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +43,8 @@ def inspections_total_corrected(
     records = Records(spark, source)
     monthly = figures.monthly_inspections(records, rules.mended()).toDF("month", "inspections")
     ledger = selections.ledger(records, DEMOLITION_INSPECTIONS).where("ledger_month IS NOT NULL")
-    both = union_all([monthly, ledger.selectExpr("ledger_month AS month", "amount AS ledger_amount")])
+    lines = ledger.selectExpr("ledger_month AS month", "amount AS ledger_amount")
+    both = union_all([monthly, lines])
     quarters = by_quarter(both, "month", *totals("inspections", "ledger_amount"))
     return quarters.withColumn("value", F.expr("inspections + ledger_amount"))
 

@@ -22,7 +22,9 @@ _POINT = ["x", "y"]
 
 def _points(cases: DataFrame) -> DataFrame:
     """Each occupied point with its number of ``cases`` and the lowest id there, ``lead_id``."""
-    return cases.groupBy(*_POINT).agg(F.count("*").alias("cases"), F.min("case_id").alias("lead_id"))
+    return cases.groupBy(*_POINT).agg(
+        F.count("*").alias("cases"), F.min("case_id").alias("lead_id")
+    )
 
 
 def hearing_hotspots(
@@ -44,7 +46,8 @@ def hearing_hotspots(
     blocks = materialize(
         cells.selectExpr("*", "explode(array(-1, 0, 1)) AS across")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS up")
-        .groupBy(F.try_add("from_x", "across").alias("cell_x"), F.try_add("from_y", "up").alias("cell_y"))
+        .selectExpr("*", "try_add(from_x, across) AS cell_x", "try_add(from_y, up) AS cell_y")
+        .groupBy("cell_x", "cell_y")
         .agg(
             F.expr("sum(hearings) FILTER (WHERE across = 0 AND up = 0) AS hearings"),
             F.expr("sum(cases) FILTER (WHERE across = 0 AND up = 0) AS cases"),
@@ -63,17 +66,16 @@ def nearby_open_cases(
     """Count for each open case the others within ``radius``, and name the closest."""
     cases = selections.open_placed_cases(Records(spark, source), rules).select("case_id", *_POINT)
     points = materialize(_points(cases))
-    around = (
-        nearby(points.select(*_POINT), points, radius, summaries={"cases": F.sum}, nearest="lead_id")
-        .groupBy(*_POINT)
-        .agg(
-            F.expr("sum(cases) - 1 AS neighbours"),
-            F.expr("min(struct(squared_distance, lead_id)) FILTER (WHERE squared_distance > 0) AS next"),
-        )
+    probes = points.select(*_POINT)
+    found = nearby(probes, points, radius, summaries={"cases": F.sum}, nearest="lead_id")
+    elsewhere = F.expr("if(squared_distance > 0, struct(squared_distance, lead_id), NULL)")
+    around = found.groupBy(*_POINT).agg(
+        F.expr("sum(cases) - 1 AS neighbours"), F.min(elsewhere).alias("next")
     )
     # At a shared point every case is closest to the lowest id there, and that one to the second.
     located = lookup(cases, points, _POINT)
-    seconds = located.where("case_id != lead_id").groupBy(*_POINT).agg(F.min("case_id").alias("second_id"))
+    followers = located.where("case_id != lead_id")
+    seconds = followers.groupBy(*_POINT).agg(F.min("case_id").alias("second_id"))
     return lookup(located, around.join(seconds, _POINT, "left"), _POINT).selectExpr(
         "case_id",
         "neighbours",
@@ -89,12 +91,13 @@ def fill_missing_districts(
     records = Records(spark, source)
     cases = selections.with_district(selections.undeleted(records.cases), records)
     lacking = cases.where("council_district IS NULL").select("case_id", *_POINT)
+    donor = F.when(F.isnotnull("council_district"), F.struct("case_id", "council_district"))
     points = materialize(
         cases.where(is_placed())
         .groupBy(*_POINT)
         .agg(
             F.expr("bool_or(council_district IS NULL) AS is_lacking"),
-            F.min(F.when(F.isnotnull("council_district"), F.struct("case_id", "council_district"))).alias("donor"),
+            F.min(donor).alias("donor"),
         )
     )
     donors = points.where("donor IS NOT NULL").select(*_POINT, "donor")
@@ -155,7 +158,9 @@ def blight_clusters(
         .groupBy(*_POINT)
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    roles = union_all([core.withColumn("role", F.lit("core")), edge.withColumn("role", F.lit("edge"))])
+    roles = union_all(
+        [core.withColumn("role", F.lit("core")), edge.withColumn("role", F.lit("edge"))]
+    )
     return lookup(cases, roles, _POINT, "left").selectExpr(
         "case_id", "coalesce(role, 'alone') AS role", "cluster_id"
     )

@@ -114,7 +114,7 @@ def inspected_cases(records: Records, rules: Rules) -> DataFrame:
 
 
 def reported_inspections(records: Records, rules: Rules) -> DataFrame:
-    """Completed inspections from the start date to the first instant of the run date, with cases."""
+    """Completed inspections with their case, from the start date until the run date begins."""
     cases = without_test_records(enforcement_cases(records, rules), rules.activity_test_pattern)
     in_period = F.col("inspected_at").between(midnight(rules.start_date), midnight(rules.run_date))
     visits = completed(records.inspections).where(in_period)
@@ -123,7 +123,8 @@ def reported_inspections(records: Records, rules: Rules) -> DataFrame:
 
 def inspection_events(records: Records, rules: Rules) -> DataFrame:
     """The undeleted events, complete or not, that name an ``inspection_id`` as their origin."""
-    events = undeleted(records.case_events).where(F.col("spawn_type") == rules.spawned_by_inspection)
+    from_inspection = F.col("spawn_type") == rules.spawned_by_inspection
+    events = undeleted(records.case_events).where(from_inspection)
     return events.selectExpr("spawn_id AS inspection_id", "event_id", "event_name")
 
 
@@ -223,7 +224,7 @@ def issued_permits(records: Records, rules: Rules) -> DataFrame:
     return permits.where("issue_events > 0 AND days_to_approve >= 0")
 
 
-def staff_permits(records: Records, rules: Rules) -> DataFrame:
+def staff_approved(records: Records, rules: Rules) -> DataFrame:
     """The historic-district permits that staff approved without a meeting or a revision."""
     return issued_permits(records, rules).where(
         equals_loosely("division", rules.historic_permit_division)
@@ -232,11 +233,11 @@ def staff_permits(records: Records, rules: Rules) -> DataFrame:
 
 
 def staff_approvals(records: Records, rules: Rules) -> DataFrame:
-    """``staff_permits`` once for each time they were issued; once in all with ``count_once``."""
+    """``staff_approved`` once for each time they were issued; once in all with ``count_once``."""
     if rules.count_once:
-        return staff_permits(records, rules)
+        return staff_approved(records, rules)
     issues = undeleted(records.permit_events).where(_is_issue(rules)).select("permit_id")
-    return lookup(issues, staff_permits(records, rules), "permit_id")
+    return lookup(issues, staff_approved(records, rules), "permit_id")
 
 
 def _is_issue(rules: Rules) -> Column:

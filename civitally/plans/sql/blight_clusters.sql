@@ -15,7 +15,8 @@ reached AS (
 ),
 clusters AS (SELECT case_id AS other, min(origin) AS cluster_id FROM reached GROUP BY case_id)
 SELECT case_id,
-       CASE WHEN count(*) >= 6 THEN 'core' WHEN count(cluster_id) > 0 THEN 'edge' ELSE 'alone' END AS role,
+       CASE WHEN count(*) >= 6 THEN 'core' WHEN count(cluster_id) > 0 THEN 'edge' ELSE 'alone' END
+           AS role,
        min(cluster_id) AS cluster_id
 FROM near
 LEFT JOIN clusters USING (other)

@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT case_id, first_inspection_at::DATE AS noted,
-           (SELECT min(inspected_at)::DATE FROM {{dated_visits}} v WHERE v.case_id = d.case_id) AS actual
+           (SELECT min(inspected_at)::DATE FROM {{dated_visits}} v
+            WHERE v.case_id = d.case_id) AS actual
     FROM case_details d
 )
 SELECT *,

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT case_id, lower(trim(event_name, ' ')) AS step, min(event_at) AS first_at, max(event_at) AS last_at
+    SELECT case_id, lower(trim(event_name, ' ')) AS step, min(event_at) AS first_at,
+           max(event_at) AS last_at
     FROM case_events
     WHERE is_complete AND NOT is_deleted AND event_at IS NOT NULL AND trim(event_name, ' ') <> ''
       AND case_id IN (SELECT case_id FROM {{enforcement_cases}})

@@ -1,7 +1,8 @@
 WITH firsts AS (
     SELECT min(event_at) AS complied_at
     FROM {{hearings}}
-    WHERE complies AND event_at IS NOT NULL AND NOT regexp_matches(lower(status), 'non|not |unabate')
+    WHERE complies AND event_at IS NOT NULL
+        AND NOT regexp_matches(lower(status), 'non|not |unabate')
     GROUP BY case_id
 )
 SELECT year(complied_at) || ' Q' || quarter(complied_at) AS yearqtr, count(*) AS cases,

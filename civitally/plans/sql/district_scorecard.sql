@@ -18,4 +18,5 @@ SELECT coalesce(i.council_district, h.council_district) AS council_district,
        coalesce(cases, 0) AS inspected_cases, mean_age,
        coalesce(initial, 0) AS initial_hearings, coalesce(complying, 0) AS compliance_hearings
 FROM inspected i
-FULL JOIN heard h ON h.council_district IS NOT DISTINCT FROM i.council_district AND h.yearqtr = i.yearqtr
+FULL JOIN heard h ON h.council_district IS NOT DISTINCT FROM i.council_district
+                 AND h.yearqtr = i.yearqtr

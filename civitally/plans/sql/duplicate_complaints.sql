@@ -9,7 +9,8 @@ numbered AS (
                   OVER (PARTITION BY address, division_id ORDER BY filed_at, case_id) AS burst
     FROM gaps
 )
-SELECT case_id, address, first(case_id) OVER whole AS lead_case_id, count(*) OVER whole AS group_size,
+SELECT case_id, address, first(case_id) OVER whole AS lead_case_id,
+       count(*) OVER whole AS group_size,
        (filed_at::DATE - first(filed_at::DATE) OVER whole)::INTEGER AS days_after_lead
 FROM numbered
 WINDOW whole AS (PARTITION BY address, division_id, burst ORDER BY filed_at, case_id

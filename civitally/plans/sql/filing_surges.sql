@@ -6,7 +6,8 @@ WITH filings AS (
 ),
 grid AS (
     SELECT council_district,
-           unnest(generate_series(DATE '2009-10-05', DATE '2016-03-07', INTERVAL 7 DAY))::DATE AS week_start
+           unnest(generate_series(DATE '2009-10-05', DATE '2016-03-07', INTERVAL 7 DAY))::DATE
+               AS week_start
     FROM (SELECT DISTINCT council_district FROM filings)
 ),
 counted AS (
@@ -18,5 +19,6 @@ counted AS (
 )
 SELECT *, (median(filed) OVER w)::BIGINT AS usual, filed >= 5 AND filed > 2 * usual AS is_surge
 FROM counted
-WINDOW w AS (PARTITION BY council_district ORDER BY week_start ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING)
+WINDOW w AS (PARTITION BY council_district ORDER BY week_start
+             ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING)
 QUALIFY week_start >= DATE '2010-01-04'

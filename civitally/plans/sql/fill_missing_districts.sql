@@ -1,5 +1,6 @@
 WITH live AS (
-    SELECT case_id, council_district, x, y, isfinite(x) AND isfinite(y) AND x > 0 AND y > 0 AS is_placed
+    SELECT case_id, council_district, x, y,
+           isfinite(x) AND isfinite(y) AND x > 0 AND y > 0 AS is_placed
     FROM cases
     LEFT JOIN case_details USING (case_id)
     WHERE NOT is_deleted

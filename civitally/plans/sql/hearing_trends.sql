@@ -13,7 +13,8 @@ counted AS (
 )
 SELECT council_district, year(starts) || ' Q' || quarter(starts) AS yearqtr, value,
        value - lag(value) OVER w AS quarter_change,
-       100 * (value - lag(value, 4) OVER w) / nullif(lag(value, 4) OVER w, 0) AS year_change_percent,
+       100 * (value - lag(value, 4) OVER w) / nullif(lag(value, 4) OVER w, 0)
+           AS year_change_percent,
        (sum(value) OVER (PARTITION BY council_district, year(starts) ORDER BY starts))::BIGINT
            AS year_to_date
 FROM counted

@@ -13,6 +13,7 @@ daily AS (
 SELECT council_district, report_date,
        count(*) FILTER (joins_on = report_date) AS arrived,
        count(*) FILTER (leaves_on = report_date) AS cleared,
-       count(*) FILTER (joins_on <= report_date AND coalesce(leaves_on > report_date, true)) AS waiting
+       count(*) FILTER (joins_on <= report_date AND coalesce(leaves_on > report_date, true))
+           AS waiting
 FROM daily
 GROUP BY ALL

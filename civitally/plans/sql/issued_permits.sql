@@ -1,6 +1,8 @@
 -- Real permits of any division, issued on or after their filing day, with their route.
-SELECT p.*, d.* EXCLUDE (permit_id), date_diff('day', p.filed_at::DATE, d.issued_at::DATE)::INTEGER AS days,
-       CASE WHEN EXISTS (FROM permit_meetings m WHERE m.permit_id = p.permit_id AND NOT m.is_deleted)
+SELECT p.*, d.* EXCLUDE (permit_id),
+       date_diff('day', p.filed_at::DATE, d.issued_at::DATE)::INTEGER AS days,
+       CASE WHEN EXISTS (FROM permit_meetings m
+                         WHERE m.permit_id = p.permit_id AND NOT m.is_deleted)
             THEN 'meeting'
             WHEN EXISTS (FROM permit_events e
                          WHERE e.permit_id = p.permit_id AND NOT e.is_deleted

@@ -10,7 +10,8 @@ WITH lines (ledger, day, in_ledger, amount) AS (
 SELECT ledger, date_trunc('month', day)::DATE AS month_start,
        count(*) FILTER (NOT in_ledger) AS database_rows,
        count(*) FILTER (in_ledger) AS ledger_rows,
-       CASE WHEN bool_or(in_ledger) AND count(amount) = count(*) THEN sum(amount)::BIGINT END AS amount
+       CASE WHEN bool_or(in_ledger) AND count(amount) = count(*) THEN sum(amount)::BIGINT END
+           AS amount
 FROM lines
 WHERE day IS NOT NULL
 GROUP BY ledger, month_start

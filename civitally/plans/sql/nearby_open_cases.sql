@@ -1,6 +1,7 @@
 WITH placed AS {{open_placed_cases}},
 near AS (
-    SELECT a.case_id, b.case_id AS other, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS feet
+    SELECT a.case_id, b.case_id AS other,
+           sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS feet
     FROM placed a
     JOIN placed b ON b.x BETWEEN a.x - 251 AND a.x + 251
     WHERE b.case_id <> a.case_id AND feet <= 250

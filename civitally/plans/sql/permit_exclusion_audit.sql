@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, (SELECT count(*) FROM {{permit_issues}} i WHERE i.permit_id = p.permit_id) AS issue_events
+    SELECT *, (SELECT count(*) FROM {{permit_issues}} i
+               WHERE i.permit_id = p.permit_id) AS issue_events
     FROM permits p
 )
 SELECT p.permit_id,

@@ -12,6 +12,7 @@ reached AS (
     UNION
     SELECT other, origin FROM reached JOIN both_ways ON one = case_id WHERE other > origin
 )
-SELECT case_id, min(origin) AS property_id, count(*) OVER (PARTITION BY min(origin)) AS property_cases
+SELECT case_id, min(origin) AS property_id,
+       count(*) OVER (PARTITION BY min(origin)) AS property_cases
 FROM reached
 GROUP BY case_id

@@ -1,9 +1,12 @@
 WITH followed (link, parent_key, found, deleted) AS (
-    SELECT 1, c.case_id, p.case_id, p.is_deleted FROM inspections c LEFT JOIN cases p USING (case_id)
+    SELECT 1, c.case_id, p.case_id, p.is_deleted
+    FROM inspections c LEFT JOIN cases p USING (case_id)
     UNION ALL
-    SELECT 2, c.case_id, p.case_id, p.is_deleted FROM case_events c LEFT JOIN cases p USING (case_id)
+    SELECT 2, c.case_id, p.case_id, p.is_deleted
+    FROM case_events c LEFT JOIN cases p USING (case_id)
     UNION ALL
-    SELECT 3, c.case_id, p.case_id, p.is_deleted FROM case_details c LEFT JOIN cases p USING (case_id)
+    SELECT 3, c.case_id, p.case_id, p.is_deleted
+    FROM case_details c LEFT JOIN cases p USING (case_id)
     UNION ALL
     SELECT 4, c.permit_id, p.permit_id, p.is_deleted
     FROM permit_details c LEFT JOIN permits p USING (permit_id)
@@ -18,7 +21,8 @@ WITH followed (link, parent_key, found, deleted) AS (
     FROM case_events c LEFT JOIN event_types p USING (event_type_id)
     UNION ALL
     SELECT 8, c.spawn_id, p.inspection_id, p.is_deleted
-    FROM case_events c LEFT JOIN inspections p ON p.inspection_id = c.spawn_id WHERE c.spawn_type = 1
+    FROM case_events c LEFT JOIN inspections p ON p.inspection_id = c.spawn_id
+    WHERE c.spawn_type = 1
     UNION ALL
     SELECT 9, c.spawn_id, p.event_id, p.is_deleted
     FROM case_events c LEFT JOIN case_events p ON p.event_id = c.spawn_id WHERE c.spawn_type = 2

@@ -17,6 +17,7 @@ steps AS (
            count(*) OVER (PARTITION BY council_district ORDER BY days DESC) AS at_risk
     FROM outcomes
 )
-SELECT *, product(1 - complied / at_risk) OVER (PARTITION BY council_district ORDER BY days) AS survival
+SELECT *, product(1 - complied / at_risk) OVER (PARTITION BY council_district ORDER BY days)
+           AS survival
 FROM steps
 WHERE complied > 0

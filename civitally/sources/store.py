@@ -111,8 +111,8 @@ class StoredTable:
             raise ValueError(f"{self.path} holds merged changes; reading it needs its key")
         schema = self._schema and StructType([*self._schema, StructField(REMOVED, BooleanType())])
         changes = newest = union_all(
-            self.spark.read.load(merge.path, "parquet", schema).withColumn("_merge", F.lit(merge.number))
-            for merge in merges
+            self.spark.read.load(merge.path, "parquet", schema).withColumn("_merge", F.lit(number))
+            for number, merge in enumerate(merges)
         )
         if len(merges) > 1:
             last_merge = F.max("_merge").over(Window.partitionBy(*self._key))

@@ -1,12 +1,13 @@
 """The results of the jobs stated in plain DuckDB SQL, with the default ``Rules``.
 
-The statements favour being evidently right over being fast, and the tests hold the jobs to them.
+The statements lie in the ``sql`` folders beside the jobs. They favour being evidently right over
+being fast, and the tests hold the jobs to them.
 """
 
 import re
 from pathlib import Path
 
-FOLDER = Path(__file__).parent / "sql"
+FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def expand(sql: str) -> str:
@@ -16,4 +17,4 @@ def expand(sql: str) -> str:
 
 def statement(name: str) -> str:
     """The named statement, ready to run over views named like the input tables."""
-    return expand((FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return expand(FILES[name].read_text(encoding="utf-8"))

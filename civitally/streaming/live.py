@@ -22,7 +22,9 @@ _STATE_SETTINGS = {
 }
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def arriving(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+) -> DataFrame:
     """The rows of ``table`` in Parquet files that turn up anywhere below ``folder``."""
     return (
         spark.readStream.schema(SCHEMAS[table])
@@ -83,8 +85,8 @@ def merging(aggregate: DataFrame, table: StoredTable, folder: str) -> LiveTable:
 
     A replayed batch is merged again, which does no harm and lets Spark rebuild its state.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    return LiveTable(table.spark, folder, writer, table.read_or_empty)
+    writer = aggregate.writeStream.foreachBatch(lambda rows, _: table.merge(rows))
+    return LiveTable(table.spark, folder, writer.outputMode("update"), table.read_or_empty)
 
 
 @dataclass(frozen=True)

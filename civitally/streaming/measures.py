@@ -6,7 +6,7 @@ Each job takes ``Records`` in which the tables it names are streams, and a folde
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.aggregates import sum_or_zero
+from civitally.functions.aggregates import sum_or_zero, totals
 from civitally.functions.periods import month_start
 from civitally.functions.text import parse_leading_date, parse_whole_number
 from civitally.operators.periods import by_quarter
@@ -73,15 +73,23 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
 
 
 def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
-    """The compliance measure, from a stream of ``case_events``. The state is one count a month."""
-    quarters = StoredTable(records.spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
+    """The compliance measure, from a stream of ``case_events``.
 
-    def republish(monthly: DataFrame, batch_id: int) -> None:
-        quarters.replace(figures.with_ledger(monthly, LIEN_WAIVERS, records, rules))
+    All that is remembered is one count for each month. It is kept in a table and not in a streaming
+    aggregate, because Spark splits hot keys in the join with the cases only in a stateless query.
+    """
+    spark = records.spark
+    months = StoredTable(spark, f"{folder}/months", schema="month_start DATE, database_rows BIGINT")
+    quarters = StoredTable(spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
+
+    def republish(events: DataFrame, batch_id: int) -> None:
+        new = figures.monthly_compliance(Records(spark, records, case_events=events), rules)
+        both = new.unionByName(months.read_or_empty())
+        months.replace(both.groupBy("month_start").agg(*totals("database_rows")), batch_id)
+        quarters.replace(figures.with_ledger(months.read(), LIEN_WAIVERS, records, rules), batch_id)
 
-    monthly = figures.monthly_compliance(records, rules)
-    writer = monthly.writeStream.outputMode("complete").foreachBatch(republish)
-    return LiveTable(records.spark, folder, writer, quarters.read_or_empty)
+    writer = records.case_events.writeStream.foreachBatch(republish)
+    return LiveTable(spark, folder, writer, quarters.read_or_empty)
 
 
 def live_demolitions(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -89,10 +97,15 @@ def live_demolitions(records: Records, folder: str, rules: Rules = Rules()) -> L
 
     A row that is published again, however much later, counts once.
     """
+    keys = ["program", "month_start"]
     counts = (
         records.demolitions.dropDuplicates()
-        .groupBy("program", month_start(parse_leading_date("demolition_start")).alias("month_start"))
-        .agg(F.count("*").alias("demolitions"), sum_or_zero(parse_whole_number("units")).alias("units"))
+        .withColumn("month_start", month_start(parse_leading_date("demolition_start")))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("demolitions"),
+            sum_or_zero(parse_whole_number("units")).alias("units"),
+        )
     )
-    keys = ["program", "month_start"]
-    return merging(counts, StoredTable(records.spark, f"{folder}/months", keys, schema=counts.schema), folder)
+    months = StoredTable(records.spark, f"{folder}/months", keys, schema=counts.schema)
+    return merging(counts, months, folder)

@@ -86,14 +86,15 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
     def match(batch: DataFrame, batch_id: int) -> None:
         # Inspections that are not reported are noted without a time, to release their events.
         visits = batch.where("event_id IS NULL")
-        reported = selections.reported_inspections(Records(spark, records, inspections=visits), rules)
+        arrived = Records(spark, records, inspections=visits)
+        reported = selections.reported_inspections(arrived, rules)
         times = reported.select("inspection_id", "inspected_at")
         seen.append(visits.select("inspection_id").join(times, "inspection_id", "left"), batch_id)
 
         events = batch.where("event_id IS NOT NULL").select("inspection_id", "event_id")
+        events = events.unionByName(waiting.read_or_empty())
         known = seen.read().withColumn("has_arrived", F.lit(True))
-        matched = lookup(events.unionByName(waiting.read_or_empty()), known, "inspection_id", "left")
-        with kept(matched):
+        with kept(lookup(events, known, "inspection_id", "left")) as matched:
             # Pairs go first: should the batch be replayed, the same events are still waiting.
             pairs.append(matched.where("inspected_at IS NOT NULL").drop("has_arrived"), batch_id)
             waiting.replace(matched.where("has_arrived IS NULL").select(*events.columns), batch_id)

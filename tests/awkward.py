@@ -41,7 +41,10 @@ PERMIT_STEPS = [
     *[" Permit Issued", "Permit Issued\n", "returned for revision "],
 ]
 TEXTS = ["", "NA", " NA", " 007 ", 'a "b", c', "scan\\", "two\r\nlines", "𝒳 é", "M"]
-UNITS = ["1", " 2 ", "-3", "+4", "999999999", "1000000000", "2.5", "two", "NA", " NA ", "", "7\n", "٣"]
+UNITS = [
+    *["1", " 2 ", "-3", "+4", "999999999", "1000000000"],
+    *["2.5", "two", "NA", " NA ", "", "7\n", "٣"],
+]
 STARTS = [
     *["2015-01-15", "2015-03-31T23:59:59.000", "2012-02-29 x", "2016-03-15", "2099-12-31"] * 2,
     *["2015-02-30", "2015-1-5", " 2015-01-15", "2015", "NA", "", "pending", "0000-01-01"],
@@ -72,8 +75,8 @@ class _Maker(Random):
     def moment(self) -> datetime | None:
         if self.random() < 0.2:
             return self.pick(EDGE_TIMES, 0.2)
-        day = self.choice([date(2014, 6, 30), date(2015, 1, 15)]) + timedelta(self.choice(DAY_STEPS))
-        return datetime.combine(day, self.choice(CLOCK))
+        day = self.choice([date(2014, 6, 30), date(2015, 1, 15)])
+        return datetime.combine(day + timedelta(self.choice(DAY_STEPS)), self.choice(CLOCK))
 
     def address(self) -> str | None:
         number = 1 if self.is_hot() else self.randint(2, self.cases)

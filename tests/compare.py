@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civitally.sources.schemas import SCHEMAS
+from civitally.statements import statement
 
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +19,12 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(name: str, folder: Path | str) -> list[tuple]:
+    """What the named statement gives over the tables in the folder."""
+    with connect(folder) as connection:
+        return connection.execute(statement(name)).fetchall()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

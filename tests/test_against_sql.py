@@ -3,10 +3,10 @@
 import pytest
 
 from civitally.catalog import BATCH_JOBS
-from civitally.plans.statements import FOLDER, statement
+from civitally.statements import FILES, statement
 from tests.compare import assert_matches_sql
 
-STATED = [name for name in BATCH_JOBS if (FOLDER / f"{name}.sql").exists()]
+STATED = [name for name in BATCH_JOBS if name in FILES]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

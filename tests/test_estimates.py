@@ -7,24 +7,19 @@ import pytest
 
 from civitally import Records, StoredTable
 from civitally.plans import events, hearings, inspections
-from civitally.plans.statements import expand
-from tests.compare import assert_same_rows, connect
+from civitally.statements import statement
+from tests.compare import assert_same_rows, connect, stated_rows
 from tests.tables import by_key
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    return connect(folder).execute(expand(sql)).fetchall()
+def of_each_hearing(column: str, folder: str) -> dict:
+    return dict(connect(folder).sql(statement("hearings")).select("event_id", column).fetchall())
 
 
 @pytest.mark.parametrize("tables", ["large", "messy"])
 def test_inspection_quantiles_are_near_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT coalesce(yearqtr, 'all'), list(age_in_days ORDER BY age_in_days)
-        FROM (SELECT *, year(inspection_completed) || ' Q' || quarter(inspection_completed) yearqtr
-              FROM {{first_inspections}})
-        GROUP BY ROLLUP (yearqtr)"""
-    ages_by_quarter = dict(exact(folder, sql))
+    ages_by_quarter = dict(stated_rows("sorted_inspection_ages", folder))
     rows = inspections.approx_inspection_quantiles(spark, folder)
     found = by_key(rows, *rows.columns)
 
@@ -40,14 +35,10 @@ def test_inspection_quantiles_are_near_their_rank(spark, request, tables):
 @pytest.mark.parametrize("tables", ["large", "messy"])
 def test_active_cases_come_from_small_monthly_sketches(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT grain, date_trunc(grain, event_at)::DATE, count(*), count(DISTINCT case_id)
-        FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM case_events)
-        WHERE is_complete AND NOT is_deleted AND event_at IS NOT NULL AND case_id IS NOT NULL
-        GROUP BY ALL"""
+    exact = stated_rows("exact_active_cases", folder)
     found = events.approx_active_cases(spark, folder, output=tmp_path).collect()
     assert {row[:3]: row.active_cases for row in found} == {
-        row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact(folder, sql)
+        row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact
     }
     sketches = StoredTable(spark, tmp_path / "monthly_case_sketches").read()
     assert sketches.selectExpr("max(length(cases))").first()[0] < 17_000
@@ -56,7 +47,7 @@ def test_active_cases_come_from_small_monthly_sketches(spark, request, tmp_path,
 @pytest.mark.parametrize("tables", ["typical", "messy"])
 def test_audit_sample_is_stratified_and_repeatable(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    quarters = dict(exact(folder, "SELECT event_id, yearqtr FROM {{hearings}}"))
+    quarters = of_each_hearing("yearqtr", folder)
     sample = hearings.hearing_audit_sample(spark, folder)
     drawn = defaultdict(list)
     for row in sample.collect():
@@ -76,7 +67,7 @@ def test_audit_sample_is_stratified_and_repeatable(spark, request, tables):
 
 
 def test_audit_sample_mirrors_the_judgments(spark, typical):
-    statuses = dict(exact(typical, "SELECT event_id, status FROM {{hearings}}"))
+    statuses = of_each_hearing("status", typical)
     weighted = Counter()
     for row in hearings.hearing_audit_sample(spark, typical).collect():
         weighted[statuses[row.event_id]] += row.weight

@@ -10,8 +10,7 @@ import pytest
 from civitally.operators.chains import expected_steps
 from civitally.operators.graph import connected_components, trace_roots
 from civitally.plans.hearings import expected_further_hearings
-from civitally.plans.statements import expand
-from tests.compare import connect
+from tests.compare import stated_rows
 from tests.tables import by_key
 
 
@@ -81,9 +80,6 @@ def test_expected_steps_with_and_without_rare_states(spark, solved_states):
 @pytest.mark.parametrize("tables", ["typical", "messy"])
 def test_expected_further_hearings(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    walks = """
-        SELECT council_district, list(judgment ORDER BY event_at, event_id)
-        FROM {{hearings}} WHERE event_at IS NOT NULL GROUP BY council_district, case_id"""
-    moves = count_moves(connect(folder).execute(expand(walks)).fetchall())
+    moves = count_moves(stated_rows("judgment_sequences", folder))
     found = expected_further_hearings(spark, folder).collect()
     assert {row[:2]: row[2:] for row in found} == solve_directly(moves)

@@ -101,7 +101,8 @@ def test_refreshed_history_equals_a_rebuild(spark, messy, tmp_path):
         for name in ("refreshed", "rebuilt")
     )
     assert_same_rows(refreshed, rebuilt)
-    assert revisions.hearing_history_refresh(spark, records, output=tmp_path / "refreshed").isEmpty()
+    again = revisions.hearing_history_refresh(spark, records, output=tmp_path / "refreshed")
+    assert again.isEmpty()
 
 
 def test_second_restatement_finds_everything_the_same(spark, messy, tmp_path):

@@ -115,19 +115,20 @@ def test_voluntary_compliance_needs_a_finding_and_no_sanction(spark):
     closed = {"division_id": 4, "is_closed": True, "is_deleted": False, "description": "porch"}
     cases = [closed | {"case_id": number} for number in range(1, 7)]
     events = """
-        event_id,case_id,event_name,status,event_at,is_complete,is_deleted
-        1,1,Reinspection,Violation Abated,2015-01-05,true,false
-        2,1,Fine Assessed,,2015-05-05,false,false
-        3,2,Hearing,Guilty: Default,2014-11-05,true,false
-        4,2,Hearing,In Compliance,2015-02-05,true,false
-        5,3,Hearing,Not Abated,2015-03-05,true,false
-        6,4,LIEN FILED,Recorded,2015-03-05,true,false
-        7,5,Hearing,In Compliance,2015-04-05,true,false
-        8,5,Staff Note,,2099-12-31,true,false
+        event_id,case_id,event_type_id,status,event_at,is_complete,is_deleted
+        1,1,1,Violation Abated,2015-01-05,true,false
+        2,1,4,Only Planned,2015-05-05,false,false
+        3,2,3,Guilty: Default,2014-11-05,true,false
+        4,2,3,In Compliance,2015-02-05,true,false
+        5,3,3,Not Abated,2015-03-05,true,false
+        6,4,4,Recorded,2015-03-05,true,false
+        7,5,3,In Compliance,2015-04-05,true,false
+        8,5,,,2099-12-31,true,false
     """
     source = {
         "cases": frame(spark, "cases", cases),
         "case_events": frame(spark, "case_events", events),
+        "event_types": frame(spark, "event_types", "event_type_id,category\n1,1\n3,3\n4,4\n"),
     }
     rows = historic.voluntary_compliance_share(spark, source, RULES)
     assert by_key(rows, "yearqtr", "closed_cases", "compelled_cases", "value") == {

@@ -13,8 +13,8 @@ from civitally.models.resets import hearing_reset_risk
 from civitally.models.routing import complaint_routing
 from civitally.models.themes import complaint_topics
 from civitally.models.zones import inspection_zones
-from civitally.plans.statements import expand
-from tests.compare import assert_matches_sql, assert_same_rows, connect
+from civitally.statements import statement
+from tests.compare import assert_matches_sql, assert_same_rows, stated_rows
 from tests.tables import by_key, frame
 
 OPEN_CASE = {"division_id": 3, "is_closed": False, "is_deleted": False}
@@ -22,37 +22,23 @@ OPEN_CASE = {"division_id": 3, "is_closed": False, "is_deleted": False}
 
 def cases(spark, rows: list[dict]) -> dict:
     numbered = [OPEN_CASE | row | {"case_id": number} for number, row in enumerate(rows)]
-    return {"cases": frame(spark, "cases", numbered), "case_details": frame(spark, "case_details", [])}
+    return {
+        "cases": frame(spark, "cases", numbered),
+        "case_details": frame(spark, "case_details", []),
+    }
 
 
 @pytest.mark.parametrize(
     ("job", "sound", "held_out"),
     [
-        (
-            hearing_reset_risk,
-            "risk BETWEEN 0 AND 1",
-            """SELECT event_id, judgment LIKE 'reset%' AS was_reset FROM {{hearings}}
-               WHERE is_initial AND status IS NOT NULL AND event_at >= '2015-01-01'""",
-        ),
-        (
-            permit_days_estimate,
-            "predicted_days BETWEEN 0 AND 1e9",
-            """SELECT permit_id, days AS actual_days FROM {{issued_permits}}
-               WHERE route = 'staff' AND rtrim(division) ILIKE 'hdlc' AND issued_at >= '2015-01-01'""",
-        ),
-        (
-            complaint_routing,
-            "predicted_division IN (3, 4, -1)",
-            """SELECT case_id, division_id FROM cases
-               WHERE NOT is_deleted AND description NOT ILIKE '%###TEST###%' AND filed_at IS NOT NULL
-                 AND (filed_at >= '2015-01-01' OR division_id IS NULL)""",
-        ),
+        (hearing_reset_risk, "risk BETWEEN 0 AND 1", "held_out_hearings"),
+        (permit_days_estimate, "predicted_days BETWEEN 0 AND 1e9", "held_out_permits"),
+        (complaint_routing, "predicted_division IN (3, 4, -1)", "held_out_complaints"),
     ],
-    ids=["resets", "approvals", "routing"],
 )
 def test_every_held_out_row_gets_a_sound_prediction(spark, messy, job, sound, held_out):
     result = job(spark, messy)
-    assert_matches_sql(result.where(sound).drop(result.columns[-1]), expand(held_out), messy)
+    assert_matches_sql(result.where(sound).drop(result.columns[-1]), statement(held_out), messy)
 
 
 def test_reset_risk_ranks_and_is_calibrated(spark, large):
@@ -66,7 +52,8 @@ def test_reset_risk_ranks_and_is_calibrated(spark, large):
 def test_reset_risk_ignores_what_happens_from_the_hearing_on(spark, typical):
     records = Records(spark, typical)
     risks = hearing_reset_risk(spark, records)
-    hindsight = records.case_events.join(risks.where("was_reset"), "event_id", "left_semi").withColumns(
+    resets = records.case_events.join(risks.where("was_reset"), "event_id", "left_semi")
+    hindsight = resets.withColumns(
         {"event_id": -F.col("event_id"), "event_type_id": F.lit(5), "status": F.lit("Returned")}
     )
     tempted = Records(spark, typical, case_events=records.case_events.unionByName(hindsight))
@@ -81,10 +68,7 @@ def test_reset_risk_when_all_hearings_ended_alike(spark, messy, status, risk):
 
 
 def test_permit_estimate_beats_the_median(spark, large):
-    training = """
-        SELECT median(days) FROM {{issued_permits}}
-        WHERE route = 'staff' AND rtrim(division) ILIKE 'hdlc' AND issued_at < '2015-01-01'"""
-    (median,) = connect(large).execute(expand(training)).fetchone()
+    [(median,)] = stated_rows("median_training_days", large)
     rows = permit_days_estimate(spark, large).toPandas()
 
     def error(predicted) -> float:

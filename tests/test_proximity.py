@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civitally.operators.proximity import nearby
 from civitally.plans import maps
-from civitally.plans.statements import statement
+from civitally.statements import statement
 from tests.compare import assert_matches_sql
 from tests.tables import by_key, write_tables
 
@@ -28,9 +28,10 @@ def test_counts_and_nearest_sites(spark, cell_points):
     points = np.array(uneven_points(0))
     squared = ((points[:, None] - points[None]) ** 2).sum(axis=2)
     elsewhere = np.where(squared > 0, squared, np.inf)
+    counts = (squared <= 250**2).sum(axis=1)
     expected = {
         index: (count, nearest if elsewhere[index, nearest] <= 250**2 else None)
-        for index, (count, nearest) in enumerate(zip((squared <= 250**2).sum(1), elsewhere.argmin(1)))
+        for index, (count, nearest) in enumerate(zip(counts, elsewhere.argmin(axis=1)))
     }
 
     rows = [(index, x, y, 1) for index, (x, y) in enumerate(points.tolist())]

@@ -12,7 +12,7 @@ from civitally import Database, Records, StoredTable
 from civitally.plans import loads, measures
 from civitally.sources.exports import DatedExport
 from civitally.sources.open_data import read_demolitions
-from civitally.sources.schemas import OPERATIONAL_SCHEMAS, SCHEMAS, SchemaError
+from civitally.sources.schemas import OPERATIONAL_SCHEMAS, SCHEMAS
 from tests.compare import assert_same_rows
 from tests.tables import by_key
 
@@ -129,7 +129,10 @@ def test_unreadable_demolitions_are_set_aside(spark, tmp_path, file_format):
         "4 Elm": (None, None, None, "bad_date"),
     }
     quarantine = StoredTable(spark, tmp_path / "demolitions_quarantine").read()
-    assert by_key(quarantine, "demolition_start", "units") == {"2015-01-16": "two", "2015-02-30": "two"}
+    assert by_key(quarantine, "demolition_start", "units") == {
+        "2015-01-16": "two",
+        "2015-02-30": "two",
+    }
 
 
 @pytest.mark.parametrize(
@@ -170,4 +173,4 @@ def test_export_replaces_only_its_own_date(spark, tmp_path):
         return "".join(part.read_text() for part in Path(export.location()).glob("*.csv"))
 
     assert (text(monday), text(tuesday)) == ("num\n1\n", "num\nNA\n")
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["19-1_2016-03-14", "19-1_2016-03-15"]
+    assert {path.name for path in tmp_path.iterdir()} == {"19-1_2016-03-14", "19-1_2016-03-15"}

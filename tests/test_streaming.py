@@ -12,23 +12,11 @@ from pyspark.sql import DataFrame
 
 from civitally import Records
 from civitally.catalog import STREAMING_JOBS
-from civitally.plans.statements import expand
+from civitally.statements import statement
 from civitally.streaming.live import arriving
 from tests.compare import assert_matches_sql
 from tests.tables import arrow_table, by_key
 
-FINAL_TABLES = {
-    "turnaround": "SELECT yearqtr, value, count FROM {{avg_days_to_first_inspection}}",
-    "first_hearings": "FROM {{first_hearing_figures}}",
-    "compliance": "SELECT yearqtr, value FROM {{properties_in_compliance}}",
-    "demolitions": "FROM {{distinct_demolitions_by_month}}",
-    "overdue_inspections": "FROM {{overdue_inspections}}",
-    "inspection_pairs": "SELECT inspection_id, event_id, inspected_at FROM {{inspection_pairs}}",
-    "events": """
-        SELECT event_id, e.* EXCLUDE (event_id), change_id, e.event_id IS NOT NULL AS is_present
-        FROM {{case_events_upsert}} e FULL JOIN {{winning_changes}} USING (event_id)""",
-}
-
 
 class Office:
     """One streaming job with its inbox. Every delivery is worked off by a newly built job."""
@@ -74,12 +62,13 @@ def test_stream_ends_with_the_batch_result(office, messy, name):
         result = job.deliver(**{table: rows[part::3] for table, rows in tables.items()})
         if part == 1:
             job.lose_last_commit()
-    assert_matches_sql(result, expand(FINAL_TABLES[name]), messy)
+    assert_matches_sql(result, statement(f"live_{name}"), messy)
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_table_can_be_read_before_anything_arrives(office, empty, name):
-    assert_matches_sql(office(name, empty).deliver(), expand(FINAL_TABLES[name]), empty)
+    job = office(name, empty)
+    assert_matches_sql(job.deliver(), statement(f"live_{name}"), empty)
 
 
 def visit(inspection_id: int, case_id: int, time: str) -> str:
@@ -114,7 +103,8 @@ def test_overdue_case_is_listed_updated_and_withdrawn(office, city):
 
 def test_event_waits_for_its_inspection_and_is_paired_once(office, city):
     job = office("inspection_pairs", city)
-    assert job.deliver(case_events="event_id,spawn_id,spawn_type,is_deleted\n7,1,1,false\n").isEmpty()
+    event = "event_id,spawn_id,spawn_type,is_deleted\n7,1,1,false\n"
+    assert job.deliver(case_events=event).isEmpty()
     job.deliver(inspections=visit(1, 1, "2015-01-02"))
     job.lose_last_write("events_waiting")
     assert by_key(job.deliver(), "event_id", "inspection_id") == {7: 1}

@@ -82,7 +82,8 @@ def test_no_slice_of_a_hot_key_stays_large(spark, position):
     rows = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", f"{position} AS _position", "id AS _id"
     )
-    slices = rows.groupBy("key", timeline._slice("key", timeline._crowded_slices(rows, "key", 5_000)))
+    crowded = timeline._crowded_slices(rows, "key", 5_000)
+    slices = rows.groupBy("key", timeline._slice("key", crowded))
     assert slices.count().agg(F.max("count")).first()[0] <= 5_000
 
 
@@ -90,7 +91,9 @@ def test_earliest_counts_can_be_built_up_in_parts(spark):
     early, late = datetime(2015, 1, 1), datetime(2015, 6, 1)
     schema = "key INT, at TIMESTAMP_NTZ, n BIGINT"
     first = spark.createDataFrame([(1, late, 1), (1, None, 2), (2, early, 4)], schema)
-    second = spark.createDataFrame([(1, early, 8), (1, None, 16), (2, early, 32), (2, late, 64)], schema)
+    second = spark.createDataFrame(
+        [(1, early, 8), (1, None, 16), (2, early, 32), (2, late, 64)], schema
+    )
 
     def reduce(rows):
         return timeline.earliest_counts(rows, "key", "at", ["n"])
