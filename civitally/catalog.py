@@ -10,6 +10,7 @@ from civitally.plans import (
     hearings,
     historic,
     inspections,
+    judgments,
     maps,
     measures,
     reports,
@@ -30,6 +31,7 @@ BATCH_JOBS = {
         measures.properties_in_compliance,
         measures.avg_days_to_approve,
         reports.code_enforcement_report,
+        reports.citywide_measures,
         reports.first_inspection_backfill,
         details.first_inspections,
         details.inspection_activity,
@@ -56,18 +58,18 @@ BATCH_JOBS = {
         inspections.rolling_inspection_turnaround,
         inspections.reinspection_intervals,
         inspections.approx_inspection_quantiles,
-        hearings.hearing_reset_percent,
-        hearings.compliant_cases_distinct,
         hearings.hearing_trends,
         hearings.hearing_wait_percentiles,
-        hearings.judgment_transitions,
-        hearings.reset_streaks,
-        hearings.expected_further_hearings,
-        hearings.inspection_before_hearing,
         hearings.hearing_docket_load,
+        hearings.inspection_before_hearing,
         hearings.notice_effectiveness,
-        hearings.penalty_follow_through,
         hearings.hearing_audit_sample,
+        judgments.hearing_reset_percent,
+        judgments.reset_streaks,
+        judgments.judgment_transitions,
+        judgments.expected_further_hearings,
+        judgments.compliant_cases_distinct,
+        judgments.penalty_follow_through,
         caseload.case_milestones,
         caseload.filing_cohort_funnel,
         caseload.district_scorecard,

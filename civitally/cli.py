@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -20,25 +21,36 @@ from civitally.sources.store import StoredTable
 from civitally.streaming.live import arriving
 
 
-def _json_file(path: str) -> dict:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+def _json_file_of(kind: type) -> Callable[[str], object]:
+    """An argument type that builds ``kind`` from the fields in a JSON file."""
+
+    def read(path: str) -> object:
+        try:
+            return kind(**json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(start_date=args.start_date, run_date=args.run_date, **args.rules)
+    return replace(args.rules, start_date=args.start_date, run_date=args.run_date)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[args.job]
-    options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(spark, args.source, _rules(args), **options)
+    stores_tables = "output" in inspect.signature(job).parameters
+    options = {"output": args.output} if stores_tables else {}
+    result = job(spark, Records(spark, args.source, checked=True), _rules(args), **options)
+    if stores_tables and not args.keep_result:
+        return result
     return StoredTable(spark, f"{args.output}/results/{args.job}").replace(result).read()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, streamed = STREAMING_JOBS[args.job]
     streams = {table: arriving(spark, f"{args.inbox}/{table}", table) for table in streamed}
-    records = Records(spark, args.source, **streams)
+    records = Records(spark, args.source, checked=True, **streams)
     live = job(records, f"{args.output}/live/{args.job}", _rules(args))
     if args.every:
         live.start(processingTime=args.every).awaitTermination()
@@ -69,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--source", required=True, help="folder of the input tables")
     reporting.add_argument("--start-date", type=date.fromisoformat, default=Rules.start_date)
     reporting.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    reporting.add_argument("--rules", type=_json_file, default={}, help="JSON file of other rules")
+    reporting.add_argument(
+        "--rules", type=_json_file_of(Rules), default=Rules(), help="JSON file of the other rules"
+    )
 
     parser = argparse.ArgumentParser(prog="civitally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -77,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[reporting], help="run a batch job")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
+    run.add_argument(
+        "--keep-result",
+        action="store_true",
+        help="store the returned rows even if the job stores tables of its own",
+    )
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[reporting], help="run a streaming job")
@@ -86,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(action=_stream)
 
     database = commands.add_parser("load-database", parents=[writing], help="copy the database")
-    database.add_argument("connection", type=_json_file, help="JSON file with url and options")
+    database.add_argument("connection", type=_json_file_of(Database), help="JSON file with the url")
     database.set_defaults(action=_load_database)
 
     ledgers = commands.add_parser("load-ledgers", parents=[writing], help="load both CSV ledgers")

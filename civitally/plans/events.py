@@ -26,7 +26,7 @@ def _dated_work(records: Records) -> DataFrame:
 def previous_case_event(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Give each completed event its case's latest strictly earlier one, to see where cases wait."""
     events = selections.completed(Records(spark, source).case_events).where("case_id IS NOT NULL")
-    linked = with_predecessor(events, "case_id", "event_at", "event_id", ["event_id", "status"])
+    linked = with_predecessor(events, *selections.EVENT_ORDER, ["event_id", "status"])
     return linked.select(
         "event_id",
         "case_id",

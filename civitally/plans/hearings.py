@@ -1,8 +1,8 @@
-"""What happens at hearings: waits, resets, sequences of judgments and the load on the docket."""
+"""Bringing cases to a hearing: volumes, waits, preparation and the load on the docket."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.periods import (
@@ -13,70 +13,15 @@ from civitally.functions.periods import (
     quarter_start,
 )
 from civitally.functions.text import tidy
-from civitally.operators.chains import expected_steps
 from civitally.operators.joins import lookup, same_keys, union_all
-from civitally.operators.periods import by_quarter, fill_calendar
+from civitally.operators.periods import fill_calendar
 from civitally.operators.ranks import histogram, histogram_mean, histogram_percentile, top_rows
-from civitally.operators.timeline import Fold, as_of_join, following, previous, scan, total_before
+from civitally.operators.timeline import as_of_join, previous, scan, total_before
 from civitally.plans import selections
+from civitally.plans.selections import EVENT_ORDER
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
 
-_EVENT = ("case_id", "event_at", "event_id")
-
-
-def _dated_hearings(records: Records, rules: Rules) -> DataFrame:
-    events = selections.hearing_events(records, rules)
-    return events.where("event_at IS NOT NULL").select(*_EVENT, "status")
-
-
-def _in_sequence(records: Records, rules: Rules, folds: dict[str, Fold]) -> DataFrame:
-    """The dated hearings with ``folds`` over each case, where the event id settles ties."""
-    events = _dated_hearings(records, rules)
-    scanned = scan(events, "case_id", epoch_micros("event_at"), "event_id", folds)
-    return lookup(scanned, selections.hearing_cases(records, rules), "case_id")
-
-
-def hearing_reset_percent(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Give both kinds of reset as percentages of the judged first and later hearings.
-
-    Unlike in the published measures, letter case and padding of the judgment do not matter.
-    """
-
-    def percent(wording: str) -> Column:
-        return F.try_divide(100 * F.count_if(tidy("status") == wording.lower()), F.count("status"))
-
-    quarters = by_quarter(
-        selections.hearings_marked_initial(Records(spark, source), rules),
-        "event_at",
-        F.count("*").alias("hearings"),
-        F.count("status").alias("judged"),
-        percent(rules.notice_reset).alias("notice_percent"),
-        percent(rules.reinspection_reset).alias("reinspection_percent"),
-        keys=["is_initial"],
-    )
-    return quarters.select("yearqtr", *quarters.drop("yearqtr").columns)
-
-
-def compliant_cases_distinct(
-    spark: SparkSession, source: Source, rules: Rules = Rules()
-) -> DataFrame:
-    """Count each case once, in the quarter of its first judgment that affirms compliance."""
-    records = Records(spark, source)
-    complied = (
-        selections.hearing_events(records, rules)
-        .where(F.isnotnull("event_at") & selections.affirms_compliance(rules))
-        .groupBy("case_id")
-        .agg(quarter_start(F.min("event_at")).alias("quarter"))
-        .join(selections.hearing_cases(records, rules), "case_id", "left_semi")
-    )
-    # The running total sees one row for each quarter.
-    return complied.groupBy("quarter").count().select(
-        quarter_label("quarter").alias("yearqtr"),
-        F.col("count").alias("cases"),
-        F.sum("count").over(Window.orderBy("quarter")).alias("cases_to_date"),
-    )
-
 
 def hearing_trends(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Show each district's first hearings for every quarter, with changes and the year to date."""
@@ -131,70 +76,21 @@ def hearing_wait_percentiles(
     )
 
 
-def judgment_transitions(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Show which judgment follows which from one hearing of a case to the next, and how soon."""
-    transitions = (
-        selections.hearings_with_previous(Records(spark, source), rules)
-        .where("previous IS NOT NULL")
-        .groupBy(
-            selections.judgment("previous.status").alias("from_judgment"),
-            selections.judgment("status").alias("to_judgment"),
-        )
-        .agg(
-            F.count("*").alias("hearings"),
-            F.avg(days_between("previous.event_at", "event_at")).alias("mean_days"),
-        )
-    )
-    return transitions.selectExpr(
-        "from_judgment",
-        "to_judgment",
-        "hearings",
-        "hearings / sum(hearings) OVER (PARTITION BY from_judgment) AS share",
-        "mean_days",
-    )
-
-
-def reset_streaks(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Find the runs of two or more resets in a row, and the judgment that ended each."""
-    reset = selections.is_reset()
-    # A run and the hearing that ends it have the same last decided hearing before them.
-    last_decided = previous(F.when(~reset, F.col("event_id")))
-    return (
-        _in_sequence(Records(spark, source), rules, {"last_decided": last_decided})
-        .withColumn("is_reset", reset)
-        .groupBy("case_id", "last_decided")
-        .agg(
-            F.count_if("is_reset").alias("resets"),
-            F.min(F.struct("event_at", "event_id")).alias("first"),
-            F.expr("max(event_at) FILTER (WHERE is_reset) AS ended_at"),
-            F.expr("max(status) FILTER (WHERE NOT is_reset) AS next_judgment"),
-        )
-        .where("resets >= 2")
-        .selectExpr(
-            "first.event_id AS first_event_id",
-            "case_id",
-            "resets",
-            "date(first.event_at) AS started_on",
-            "date(ended_at) AS ended_on",
-            "next_judgment",
-        )
+def hearing_docket_load(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
+    """Show how full the sittings are by year, weekday (1 is Monday) and hour."""
+    sittings = (
+        selections.hearings(Records(spark, source), rules)
+        .where("event_at IS NOT NULL")
+        .groupBy(F.to_date("event_at").alias("day"), F.hour("event_at").alias("start_hour"))
+        .count()
     )
-
-
-def expected_further_hearings(
-    spark: SparkSession, source: Source, rules: Rules = Rules()
-) -> DataFrame:
-    """Estimate for each district how many more hearings follow each kind of judgment."""
-    judgment = selections.judgment("status")
-    sequence = _in_sequence(Records(spark, source), rules, {"next_state": following(judgment)})
-    # Wrapped, so that the null district is a chain like any other.
-    chain = F.struct("council_district").alias("chain")
-    moves = sequence.groupBy(chain, judgment.alias("state"), "next_state").count()
-    return expected_steps(moves).selectExpr(
-        "chain.council_district",
-        "state AS judgment",
-        "visits AS hearings",
-        "expected_steps AS expected_further",
+    return sittings.groupBy(
+        F.year("day").alias("hearing_year"), (F.weekday("day") + 1).alias("weekday"), "start_hour"
+    ).agg(
+        F.count("*").alias("sittings"),
+        F.sum("count").alias("hearings"),
+        F.max("count").alias("peak_hearings"),
+        F.expr("min_by(day, struct(-count, day)) AS peak_date"),
     )
 
 
@@ -244,9 +140,9 @@ def notice_effectiveness(spark: SparkSession, source: Source, rules: Rules = Rul
     The notice of a hearing is the last one in its case before it.
     """
     records = Records(spark, source)
-    judged = _dated_hearings(records, rules).where("status IS NOT NULL")
+    judged = selections.dated_hearing_events(records, rules).where("status IS NOT NULL")
     notices = selections.events_of_category(records, rules.notice_category)
-    noticed = as_of_join(judged, notices.select(*_EVENT, "status"), *_EVENT, "notice")
+    noticed = as_of_join(judged, notices.select(*EVENT_ORDER, "status"), *EVENT_ORDER, "notice")
     lead_band = F.expr(
         """CASE WHEN lead_days < 7 THEN '0-6' WHEN lead_days < 14 THEN '7-13'
                 WHEN lead_days < 28 THEN '14-27' WHEN lead_days >= 28 THEN '28 or more' END"""
@@ -264,48 +160,6 @@ def notice_effectiveness(spark: SparkSession, source: Source, rules: Rules = Rul
     )
 
 
-def penalty_follow_through(
-    spark: SparkSession, source: Source, rules: Rules = Rules(), within_days: int = 90
-) -> DataFrame:
-    """Count each quarter's guilty judgments and those that a penalty or city action followed.
-
-    Only judgments at least ``within_days`` old count, so that all had the same time.
-    """
-    records = Records(spark, source)
-    guilty = _dated_hearings(records, rules).where(
-        selections.is_guilty() & (F.date_add("event_at", within_days) <= rules.run_date)
-    )
-    penalties = selections.events_of_category(records, rules.penalty_category).select(*_EVENT)
-    followed = as_of_join(guilty, penalties, *_EVENT, "penalty", ahead=True)
-    days = days_between("event_at", "penalty.event_at")
-    timely = F.when(days <= within_days, days)
-    return by_quarter(
-        lookup(followed, selections.hearing_cases(records, rules), "case_id", "left_semi"),
-        "event_at",
-        F.count("*").alias("guilty_judgments"),
-        F.count(timely).alias("enforced"),
-        F.avg(timely).alias("mean_days"),
-    )
-
-
-def hearing_docket_load(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Show how full the sittings are by year, weekday (1 is Monday) and hour."""
-    sittings = (
-        selections.hearings(Records(spark, source), rules)
-        .where("event_at IS NOT NULL")
-        .groupBy(F.to_date("event_at").alias("day"), F.hour("event_at").alias("start_hour"))
-        .count()
-    )
-    return sittings.groupBy(
-        F.year("day").alias("hearing_year"), (F.weekday("day") + 1).alias("weekday"), "start_hour"
-    ).agg(
-        F.count("*").alias("sittings"),
-        F.sum("count").alias("hearings"),
-        F.max("count").alias("peak_hearings"),
-        F.expr("min_by(day, struct(-count, day)) AS peak_date"),
-    )
-
-
 def hearing_audit_sample(
     spark: SparkSession, source: Source, rules: Rules = Rules(), size: int = 25, seed: int = 0
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def _history_rows(records: Records, rules: Rules) -> DataFrame:
 
 
 def _link_history(rows: DataFrame) -> DataFrame:
-    return with_predecessor(rows, "case_id", "event_at", "event_id").select(
+    return with_predecessor(rows, *selections.EVENT_ORDER).select(
         *rows.columns,
         F.to_date("event_at").alias("hearing_date"),
         F.to_date("previous.event_at").alias("last_hearing"),

@@ -16,6 +16,9 @@ from civitally.operators.timeline import with_predecessor
 from civitally.rules import Rules
 from civitally.sources.records import Records
 
+# Whose history an event belongs to, where it lies in it, and what settles a tie.
+EVENT_ORDER = ("case_id", "event_at", "event_id")
+
 
 def undeleted(rows: DataFrame) -> DataFrame:
     """The rows that have not been marked deleted."""
@@ -94,23 +97,26 @@ def first_visits(visits: DataFrame) -> DataFrame:
     return visits.groupBy("case_id").agg(strict_min("inspected_at").alias("inspected_at"))
 
 
-def with_turnaround(firsts: DataFrame, records: Records, rules: Rules) -> DataFrame:
-    """Join ``first_visits`` to their cases, add ``age_in_days`` and keep those that are reported.
-
-    A first visit before the filing day drops the case; no later visit is tried.
-    """
+def turnaround_cases(records: Records, rules: Rules) -> DataFrame:
+    """The real code-enforcement cases filed from the start date on."""
     cases = without_test_records(enforcement_cases(records, rules), rules.test_pattern)
-    return (
-        cases.where(F.col("filed_at") >= midnight(rules.start_date))
-        .join(firsts.where(F.to_date("inspected_at") <= rules.run_date), "case_id")
-        .withColumn("age_in_days", days_between("filed_at", "inspected_at"))
-        .where("age_in_days >= 0")
-    )
+    return cases.where(F.col("filed_at") >= midnight(rules.start_date))
+
+
+def with_age(cases: DataFrame) -> DataFrame:
+    """Add ``age_in_days`` from ``filed_at`` to ``inspected_at``, and keep ages of 0 or more."""
+    aged = cases.withColumn("age_in_days", days_between("filed_at", "inspected_at"))
+    return aged.where("age_in_days >= 0")
 
 
 def inspected_cases(records: Records, rules: Rules) -> DataFrame:
-    """The cases behind the turnaround measure, with ``inspected_at`` and ``age_in_days``."""
-    return with_turnaround(first_visits(completed(records.inspections)), records, rules)
+    """The cases behind the turnaround measure, with their first visit and ``age_in_days``.
+
+    A first visit before the filing day drops the case; no later visit is tried.
+    """
+    firsts = first_visits(completed(records.inspections))
+    made = firsts.where(F.to_date("inspected_at") <= rules.run_date)
+    return with_age(turnaround_cases(records, rules).join(made, "case_id"))
 
 
 def reported_inspections(records: Records, rules: Rules) -> DataFrame:
@@ -151,6 +157,12 @@ def hearing_events(records: Records, rules: Rules) -> DataFrame:
     return events_of_category(records, rules.hearing_category).where("case_id IS NOT NULL")
 
 
+def dated_hearing_events(records: Records, rules: Rules) -> DataFrame:
+    """The ``hearing_events`` that have a time, reduced to ``EVENT_ORDER`` and their status."""
+    events = hearing_events(records, rules)
+    return events.where("event_at IS NOT NULL").select(*EVENT_ORDER, "status")
+
+
 def hearing_cases(records: Records, rules: Rules) -> DataFrame:
     """The cases whose hearings are reported: code-enforcement cases with a details row."""
     cases = without_test_records(enforcement_cases(records, rules), rules.hearing_test_pattern)
@@ -180,8 +192,8 @@ def hearings_with_previous(records: Records, rules: Rules) -> DataFrame:
 
     The wait runs from the previous hearing, else the first inspection, else the case's creation.
     """
-    events = hearing_events(records, rules).select("case_id", "event_id", "event_at", "status")
-    linked = with_predecessor(events, "case_id", "event_at", "event_id", ["status"])
+    events = hearing_events(records, rules).select(*EVENT_ORDER, "status")
+    linked = with_predecessor(events, *EVENT_ORDER, ["status"])
     waiting_since = F.coalesce("previous.event_at", "first_inspection_at", "created_at")
     return lookup(linked, hearing_cases(records, rules), "case_id").withColumn(
         "days_to_hearing", days_between(waiting_since, "event_at")

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs."""
+"""Starting a session with settings that suit these jobs, and running jobs side by side in it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A report's measures and a stream's batches share more generated code than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Every streaming query runs in a session of its own, and would compile all its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column takes longer than planning most queries.

@@ -16,15 +16,20 @@ class Records:
 
     ``source`` is a folder of ``<table>.parquet`` files or of stored tables, a ``Database``, a
     mapping from table names to DataFrames, or other ``Records``. Tables given by keyword, which
-    may be streams, take the place of the source's.
+    may be streams, take the place of the source's. With ``checked``, every table goes through
+    ``check`` when it is used.
     """
 
-    def __init__(self, spark: SparkSession, source: "Source", **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, source: "Source", *, checked: bool = False, **tables: DataFrame
+    ):
         self.spark = spark
         if isinstance(source, Records):
+            checked = checked or source._checked
             source, tables = source._source, {**source._given, **tables}
         self._source = source
         self._given = tables
+        self._checked = checked
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
@@ -32,6 +37,8 @@ class Records:
         return self[table]
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self._checked:
+            self.check([table])
         # The open-data portal changes the letter case of its column names now and then.
         if table == "demolitions":
             return conform(self._open(table, declared=False), table)

@@ -2,4 +2,7 @@
 
 Records reach the city's systems days to months late and still count, so no job sets a watermark.
 Each ends with the result that its batch counterpart gives, whatever the order of arrival.
+
+Nothing that is stored depends on the run date, which is applied when a table is read. A job can
+therefore be resumed on any later day. The other rules must stay the same for one folder.
 """

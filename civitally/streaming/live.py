@@ -80,46 +80,47 @@ class LiveTable:
         return self
 
 
-def merging(aggregate: DataFrame, table: StoredTable, folder: str) -> LiveTable:
-    """A job that merges the rows of a streaming ``aggregate`` into ``table`` as they change.
+def merging(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """A writer that merges the rows of a streaming ``aggregate`` into ``table`` as they change.
 
     A replayed batch is merged again, which does no harm and lets Spark rebuild its state.
     """
     writer = aggregate.writeStream.foreachBatch(lambda rows, _: table.merge(rows))
-    return LiveTable(table.spark, folder, writer.outputMode("update"), table.read_or_empty)
+    return writer.outputMode("update")
 
 
 @dataclass(frozen=True)
-class RestatedQuarters:
-    """A sink for quarterly totals in which a late row can take back what its case gave before.
+class RestatedTotals:
+    """A sink for totals by period, in which a late row can take back what its case gave before.
 
-    ``reduce`` boils rows down to what must be remembered of each case, and accepts its own output.
-    ``tally`` turns such rows, each with a ``sign`` of 1 or -1, into sums by ``yearqtr``. A quarter
-    goes once all its sums are back at 0. A batch writes only the cases that it touches.
+    ``remember`` boils rows down to what is stored of each case. It keeps their columns, so that
+    stored rows can be fed in again, and adds all that ``tally`` needs, so that exactly what a case
+    gave is taken back. ``tally`` turns such rows, each with a ``sign`` of 1 or -1, into sums by
+    ``period``. A period goes once all its sums are 0. A batch writes only the cases it touches.
     """
 
     cases: StoredTable
-    quarters: StoredTable
-    reduce: Callable[[DataFrame], DataFrame]
+    periods: StoredTable
+    remember: Callable[[DataFrame], DataFrame]
     tally: Callable[[DataFrame], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.cases.holds(batch_id):
             return
         with kept(self._before_and_after(batch)) as signed:
-            # Quarters go first: should the batch be replayed, the cases still show what was before.
-            self.quarters.replace(self._plus_stored(self.tally(signed)), batch_id)
+            # Totals go first: should the batch be replayed, the cases still show what was before.
+            self.periods.replace(self._plus_stored(self.tally(signed)), batch_id)
             self.cases.merge(signed.where("sign = 1").drop("sign"), batch_id)
 
     def _before_and_after(self, batch: DataFrame) -> DataFrame:
         if not self.cases.exists():
-            return self.reduce(batch).withColumn("sign", F.lit(1))
+            return self.remember(batch).withColumn("sign", F.lit(1))
         before = self.cases.read().join(batch.select("case_id").distinct(), "case_id", "left_semi")
-        after = self.reduce(before.unionByName(batch))
-        return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        after = self.remember(batch.unionByName(before.select(*batch.columns)))
+        return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def _plus_stored(self, differences: DataFrame) -> DataFrame:
-        sums = [name for name in differences.columns if name != "yearqtr"]
-        both = differences.unionByName(self.quarters.read_or_empty())
-        quarters = both.groupBy("yearqtr").agg(*totals(*sums))
-        return quarters.where(" OR ".join(f"{name} != 0" for name in sums))
+        sums = differences.drop("period").columns
+        both = differences.unionByName(self.periods.read_or_empty())
+        periods = both.groupBy("period").agg(*totals(*sums))
+        return periods.where(" OR ".join(f"{name} != 0" for name in sums))

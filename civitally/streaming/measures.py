@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.aggregates import sum_or_zero, totals
-from civitally.functions.periods import month_start
+from civitally.functions.periods import month_start, quarter_label
 from civitally.functions.text import parse_leading_date, parse_whole_number
 from civitally.operators.periods import by_quarter
 from civitally.plans import figures, selections
@@ -15,7 +15,7 @@ from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.schemas import LIEN_WAIVERS
 from civitally.sources.store import StoredTable
-from civitally.streaming.live import LiveTable, RestatedQuarters, merging
+from civitally.streaming.live import LiveTable, RestatedTotals, merging
 
 
 def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -24,27 +24,31 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
     An earlier or undated visit that arrives late moves its case to another quarter or drops it.
     """
     spark = records.spark
+    firsts = StoredTable(spark, f"{folder}/first_visits", ["case_id"])
+    days = StoredTable(spark, f"{folder}/days", schema="period DATE, ages BIGINT, cases BIGINT")
+
+    def remember(visits: DataFrame) -> DataFrame:
+        filings = selections.turnaround_cases(records, rules).select("case_id", "filed_at")
+        return selections.first_visits(visits).join(filings, "case_id", "left")
+
+    def tally(signed: DataFrame) -> DataFrame:
+        return (
+            selections.with_age(signed)
+            .groupBy(F.to_date("inspected_at").alias("period"))
+            .agg(F.expr("sum(sign * age_in_days) AS ages"), F.expr("sum(sign) AS cases"))
+        )
 
-    def tally(firsts: DataFrame) -> DataFrame:
+    def read() -> DataFrame:
         return by_quarter(
-            selections.with_turnaround(firsts, records, rules),
-            "inspected_at",
-            F.expr("sum(sign * age_in_days) AS days"),
-            F.expr("sum(sign) AS count"),
+            days.read_or_empty().where(F.col("period") <= rules.run_date),
+            "period",
+            F.expr("sum(ages) / sum(cases) AS value"),
+            F.expr("sum(cases) AS count"),
         )
 
-    schema = "yearqtr STRING, days BIGINT, count BIGINT"
-    quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
-    firsts = StoredTable(spark, f"{folder}/first_visits", ["case_id"])
     visits = selections.completed(records.inspections).select("case_id", "inspected_at")
-    return LiveTable(
-        spark,
-        folder,
-        visits.writeStream.foreachBatch(
-            RestatedQuarters(firsts, quarters, selections.first_visits, tally)
-        ),
-        lambda: quarters.read_or_empty().selectExpr("yearqtr", "days / count AS value", "count"),
-    )
+    writer = visits.writeStream.foreachBatch(RestatedTotals(firsts, days, remember, tally))
+    return LiveTable(spark, folder, writer, read)
 
 
 def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -53,23 +57,29 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
     An earlier hearing that arrives late displaces those that were counted as first.
     """
     spark = records.spark
+    initial = StoredTable(spark, f"{folder}/initial_hearings", ["case_id"])
+    schema = ", ".join(["period STRING", *(f"{name} BIGINT" for name in figures.HEARING_COUNTS)])
+    quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
 
-    def tally(initial: DataFrame) -> DataFrame:
-        reported = initial.join(selections.hearing_cases(records, rules), "case_id", "left_semi")
-        sums = (F.expr(f"sum(sign * {name}) AS {name}") for name in figures.HEARING_COUNTS)
-        return by_quarter(reported, "event_at", *sums)
+    def remember(counts: DataFrame) -> DataFrame:
+        cases = selections.hearing_cases(records, rules)
+        reported = cases.selectExpr("case_id", "true AS is_reported")
+        return figures.keep_initial(counts).join(reported, "case_id", "left")
 
-    schema = ", ".join(["yearqtr STRING", *(f"{name} BIGINT" for name in figures.HEARING_COUNTS)])
-    quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
-    initial = StoredTable(spark, f"{folder}/initial_hearings", ["case_id"])
-    return LiveTable(
-        spark,
-        folder,
-        figures.hearing_counts(records, rules).writeStream.foreachBatch(
-            RestatedQuarters(initial, quarters, figures.keep_initial, tally)
-        ),
-        lambda: figures.blank_unjudged_quarters(quarters.read_or_empty(), rules),
-    )
+    def tally(signed: DataFrame) -> DataFrame:
+        return (
+            signed.where("is_reported")
+            .groupBy(quarter_label("event_at").alias("period"))
+            .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in figures.HEARING_COUNTS))
+        )
+
+    def read() -> DataFrame:
+        stored = quarters.read_or_empty().withColumnRenamed("period", "yearqtr")
+        return figures.blank_unjudged_quarters(stored, rules)
+
+    counts = figures.hearing_counts(records, rules)
+    writer = counts.writeStream.foreachBatch(RestatedTotals(initial, quarters, remember, tally))
+    return LiveTable(spark, folder, writer, read)
 
 
 def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -108,4 +118,4 @@ def live_demolitions(records: Records, folder: str, rules: Rules = Rules()) -> L
         )
     )
     months = StoredTable(records.spark, f"{folder}/months", keys, schema=counts.schema)
-    return merging(counts, months, folder)
+    return LiveTable(records.spark, folder, merging(counts, months), months.read_or_empty)

@@ -3,6 +3,9 @@
 Each job takes ``Records`` in which the tables it names are streams, and a folder of its own.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,39 +38,43 @@ def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTa
         "change_id",
         f"NOT {REMOVED} AS is_present",
     )
-    return merging(changed, events, folder)
+    return LiveTable(records.spark, folder, merging(changed, events), events.read)
 
 
 def live_overdue_inspections(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
     """The cases not inspected within 30 days, from streams of ``cases`` and ``inspections``.
 
-    An inspection may arrive before its case, and a timely one that arrives late takes the case off
-    the list. Both streams feed one aggregate, so a case is one row of state however often it is
-    visited.
+    A case is stored when it is filed and withdrawn when a timely inspection arrives, which may be
+    before the case or long after. It shows once its due day has passed. Both streams feed one
+    aggregate, so a case is one row of state however often it is visited.
     """
-    run_date = F.lit(rules.run_date)
     due = (
         selections.enforcement_cases(records, rules)
         .where(F.col("filed_at") >= midnight(rules.start_date))
         .select("case_id", F.date_add("filed_at", TARGET_DAYS).alias("due_on"))
-        .where(F.col("due_on") < run_date)
     )
-    visits = (
-        selections.dated_visits(records)
-        .select("case_id", F.to_date("inspected_at").alias("inspected_on"))
-        .where(F.col("inspected_on") <= run_date)
+    visits = selections.dated_visits(records).select(
+        "case_id", F.to_date("inspected_at").alias("inspected_on")
     )
-    changes = (
+    cases = (
         union_all([due, visits])
         .groupBy("case_id")
         .agg(F.min("due_on").alias("due_on"), F.min("inspected_on").alias("inspected_on"))
         .where("due_on IS NOT NULL")
-        .withColumn("days_overdue", days_between("due_on", F.coalesce("inspected_on", run_date)))
-        .withColumn(REMOVED, F.col("days_overdue") <= 0)
     )
-    schema = changes.drop(REMOVED).schema
-    overdue = StoredTable(records.spark, f"{folder}/overdue", ["case_id"], schema=schema)
-    return merging(changes, overdue, folder)
+    watched = StoredTable(records.spark, f"{folder}/watched", ["case_id"], schema=cases.schema)
+
+    def read() -> DataFrame:
+        run_date, inspected_on = F.lit(rules.run_date), F.col("inspected_on")
+        return (
+            watched.read_or_empty()
+            .where(F.col("due_on") < run_date)
+            .withColumn("inspected_on", F.when(inspected_on <= run_date, inspected_on))
+            .withColumn("days_overdue", days_between("due_on", F.coalesce(inspected_on, run_date)))
+        )
+
+    changes = cases.withColumn(REMOVED, F.expr("coalesce(inspected_on <= due_on, false)"))
+    return LiveTable(records.spark, folder, merging(changes, watched), read)
 
 
 def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -87,7 +94,7 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
         # Inspections that are not reported are noted without a time, to release their events.
         visits = batch.where("event_id IS NULL")
         arrived = Records(spark, records, inspections=visits)
-        reported = selections.reported_inspections(arrived, rules)
+        reported = selections.reported_inspections(arrived, replace(rules, run_date=date.max))
         times = reported.select("inspection_id", "inspected_at")
         seen.append(visits.select("inspection_id").join(times, "inspection_id", "left"), batch_id)
 
@@ -99,8 +106,11 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
             pairs.append(matched.where("inspected_at IS NOT NULL").drop("has_arrived"), batch_id)
             waiting.replace(matched.where("has_arrived IS NULL").select(*events.columns), batch_id)
 
+    def read() -> DataFrame:
+        return pairs.read_or_empty().where(F.col("inspected_at") <= midnight(rules.run_date))
+
     arrivals = union_all([records.inspections, selections.inspection_events(records, rules)])
-    return LiveTable(spark, folder, arrivals.writeStream.foreachBatch(match), pairs.read_or_empty)
+    return LiveTable(spark, folder, arrivals.writeStream.foreachBatch(match), read)
 
 
 def pairs_by_month(pairs: DataFrame) -> DataFrame:

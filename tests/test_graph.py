@@ -9,7 +9,7 @@ import pytest
 
 from civitally.operators.chains import expected_steps
 from civitally.operators.graph import connected_components, trace_roots
-from civitally.plans.hearings import expected_further_hearings
+from civitally.plans.judgments import expected_further_hearings
 from tests.compare import stated_rows
 from tests.tables import by_key
 

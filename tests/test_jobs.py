@@ -141,6 +141,25 @@ def test_command_line_stores_the_result_of_a_query(spark, city, tmp_path):
     assert StoredTable(spark, tmp_path / "results" / "case_milestones").read().count() == 8
 
 
+def test_command_line_publishes_nothing_from_a_table_that_lacks_a_column(spark, city, tmp_path):
+    source = tmp_path / "source"
+    Records(spark, city).cases.write.parquet(str(source / "cases.parquet"))
+    visits = Records(spark, city).inspections.drop("is_complete")
+    visits.write.parquet(str(source / "inspections.parquet"))
+    command = f"run avg_days_to_first_inspection --source {source} --output {tmp_path}"
+    with pytest.raises(SchemaError, match="inspections.is_complete is missing"):
+        main(command.split(), spark)
+    assert not (tmp_path / "measures").exists()
+
+
+def test_command_line_names_an_unknown_rule(tmp_path, capsys):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"count_twice": True}))
+    with pytest.raises(SystemExit):
+        main(f"run initial_hearings --source in --output out --rules {rules}".split())
+    assert "count_twice" in capsys.readouterr().err
+
+
 def test_command_line_describes_the_jobs(capsys):
     main(["list"])
     assert "run hearing_history\n    Each hearing" in capsys.readouterr().out

@@ -10,7 +10,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
 
-from civitally import Records
+from civitally import Records, Rules
 from civitally.catalog import STREAMING_JOBS
 from civitally.statements import statement
 from civitally.streaming.live import arriving
@@ -24,6 +24,7 @@ class Office:
     def __init__(self, spark, name: str, source: str, folder: Path):
         self.spark, self.source, self.folder = spark, source, folder
         self.job, self.streamed = STREAMING_JOBS[name]
+        self.rules = Rules()
         self.numbers = count()
         for table in self.streamed:
             (folder / table).mkdir()
@@ -34,7 +35,7 @@ class Office:
             pa.parquet.write_table(rows, self.folder / table / f"{next(self.numbers)}.parquet")
         streams = {name: arriving(self.spark, self.folder / name, name) for name in self.streamed}
         records = Records(self.spark, self.source, **streams)
-        return self.job(records, self.folder / "job").catch_up().read()
+        return self.job(records, self.folder / "job", self.rules).catch_up().read()
 
     def lose_last_commit(self) -> None:
         """Leave things as if the job had died just before recording its last batch as done."""
@@ -58,7 +59,8 @@ def office(spark, tmp_path) -> Callable[[str, str], Office]:
 def test_stream_ends_with_the_batch_result(office, messy, name):
     job = office(name, messy)
     tables = {table: pa.parquet.read_table(f"{messy}/{table}.parquet") for table in job.streamed}
-    for part in range(3):
+    for part, run_date in enumerate([date(2014, 8, 1), date(2015, 2, 1), Rules.run_date]):
+        job.rules = Rules(run_date=run_date)
         result = job.deliver(**{table: rows[part::3] for table, rows in tables.items()})
         if part == 1:
             job.lose_last_commit()
@@ -89,6 +91,14 @@ def test_late_visits_move_a_case_and_then_drop_it(office, city):
     assert after(inspections=visit(3, 2, "")) == {}
 
 
+def test_case_that_appears_between_batches_has_nothing_taken_back(office, city, empty):
+    job = office("turnaround", empty)
+    assert job.deliver(inspections=visit(1, 2, "2015-04-10")).isEmpty()
+    job.source = city
+    result = job.deliver(inspections=visit(2, 2, "2015-01-12"))
+    assert by_key(result, "yearqtr", "value", "count") == {"2015 Q1": (2.0, 1)}
+
+
 def test_overdue_case_is_listed_updated_and_withdrawn(office, city):
     job = office("overdue_inspections", city)
 
