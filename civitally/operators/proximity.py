@@ -62,7 +62,7 @@ def nearby(
     pending_columns = [*probe_columns, "_cell", "_summarized"]
 
     def single_sites(pending: DataFrame, sites: DataFrame) -> DataFrame:
-        pairs = lookup(pending, sites, "_cell").withColumn("squared_distance", F.expr(_TO_SITE))
+        pairs = _by_cell(pending, sites).withColumn("squared_distance", F.expr(_TO_SITE))
         return pairs.where(F.col("squared_distance") <= reach).select(
             *probe_columns,
             *(F.when(~F.col("_summarized"), F.col(name)).alias(name) for name in summaries),
@@ -96,6 +96,11 @@ def nearby(
         sites = materialize(_own_part(sites, boxes.where(crowded).drop(*summaries)))
 
 
+def _by_cell(pending: DataFrame, contents: DataFrame) -> DataFrame:
+    # Spark takes exploded rows to be as small as their source, and might broadcast them.
+    return lookup(pending.hint("merge"), contents, "_cell")
+
+
 def _boxes(sites: DataFrame, summaries: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     return sites.groupBy("_cell").agg(
         F.count("*").alias("_points"),
@@ -109,7 +114,7 @@ def _boxes(sites: DataFrame, summaries: Mapping[str, Callable[[str], Column]]) -
 
 def _meet(pending: DataFrame, boxes: DataFrame, reach: Column, find_nearest: bool) -> DataFrame:
     """Decide for each probe and box whether to take the box ``_whole``, ``_open`` it, or both."""
-    met = lookup(pending, boxes, "_cell").where(F.expr(_TO_BOX) <= reach)
+    met = _by_cell(pending, boxes).where(F.expr(_TO_BOX) <= reach)
     inside = F.greatest(F.expr(_TO_FAR_CORNER), F.expr(_DIAGONAL)) <= reach
     must_open = ~F.col("_summarized") & ~inside
     if find_nearest:

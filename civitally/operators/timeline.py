@@ -15,6 +15,7 @@ from civitally.functions import ColumnOrName
 from civitally.functions.aggregates import totals
 from civitally.functions.periods import epoch_micros
 from civitally.operators.joins import union_all
+from civitally.sources.scratch import materialize
 
 # Ever finer slices of one key's history: all of it, blocks of positions down to a single one, and
 # then blocks of the ids tied there. In microseconds the first block is 19 hours long, and each
@@ -77,7 +78,8 @@ def scan(
     other. Rows with a null position see nothing and are not seen.
 
     One small job runs at once to find the slices with more than about ``slice_rows`` rows. It
-    decides only how the work is divided, never the result.
+    decides only how the work is divided, never the result. In all, ``rows`` are read up to three
+    times, so materialize them first if they are a small part of a large table.
     """
     rows = rows.withColumns({"_position": position, "_id": F.col(row_id).cast("bigint")})
     crowded = _crowded_slices(rows, key, slice_rows)
@@ -187,7 +189,7 @@ def as_of_join(
     ``time`` and ``row_id``. They are put on one timeline and never paired off.
     """
     other = F.struct(*others.drop(key).columns).alias("_other")
-    both = union_all([rows, others.select(key, time, row_id, other)])
+    both = materialize(union_all([rows, others.select(key, time, row_id, other)]))
     folds = {name: (following if ahead else previous)(F.col("_other"))}
     scanned = scan(both, key, epoch_micros(time), row_id, folds, strict=True)
     return scanned.where("_other IS NULL").drop("_other")

@@ -105,8 +105,8 @@ def approx_busiest_cases(
         .where("event_at IS NOT NULL AND case_id IS NOT NULL")
         .select(month_start("event_at").alias("month_start"), "case_id")
     )
-    months = events.groupBy("month_start").agg(F.count("*").alias("month_events"))
     counts = events.groupBy("month_start", "case_id").agg(F.count("*").alias("estimated_events"))
+    months = counts.groupBy("month_start").agg(F.sum("estimated_events").alias("month_events"))
     # No more than one_in cases can each hold that share, so the top of the month has them all.
     leaders = top_rows(counts, "month_start", [F.desc("estimated_events")], one_in, "place")
     return (

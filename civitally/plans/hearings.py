@@ -17,18 +17,21 @@ from civitally.operators.joins import lookup, same_keys, union_all
 from civitally.operators.periods import fill_calendar
 from civitally.operators.ranks import histogram, histogram_mean, histogram_percentile, top_rows
 from civitally.operators.timeline import as_of_join, previous, scan, total_before
-from civitally.plans import selections
+from civitally.plans import figures, selections
 from civitally.plans.selections import EVENT_ORDER
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
+from civitally.sources.scratch import materialize
 
 
 def hearing_trends(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Show each district's first hearings for every quarter, with changes and the year to date."""
+    records = Records(spark, source)
     counts = (
-        selections.hearings_marked_initial(Records(spark, source), rules)
+        figures.keep_initial(figures.hearing_counts(records, rules))
+        .join(selections.hearing_cases(records, rules), "case_id")
         .groupBy("council_district", quarter_start("event_at").alias("quarter"))
-        .agg(F.count_if("is_initial").alias("value"))
+        .agg(F.sum("initial_hearings").alias("value"))
     )
     # The calendar starts a year early, so that the first quarters have something to compare with.
     quarters = calendar(date(rules.start_date.year - 1, 1, 1), rules.run_date, "3 months")
@@ -103,9 +106,8 @@ def inspection_before_hearing(
     adds 1 when it is made and takes it back when it stops being recent.
     """
     records = Records(spark, source)
-    hearings = selections.hearing_events(records, rules).select(
-        "case_id", "event_id", "event_at", "status", epoch_micros("event_at").alias("position")
-    )
+    hearings = materialize(selections.hearing_events(records, rules).select(*EVENT_ORDER, "status"))
+    hearings = hearings.withColumn("position", epoch_micros("event_at"))
     made = epoch_micros("inspected_at")
     last_recent = epoch_micros(F.date_add("inspected_at", recent_days + 1)) - 1
     visits = (
@@ -169,7 +171,7 @@ def hearing_audit_sample(
     ``weight`` is the number of hearings that each drawn one stands for.
     """
     hearings = selections.hearings(Records(spark, source), rules)
-    hearings = hearings.select(quarter_start("event_at").alias("quarter"), "event_id")
+    hearings = materialize(hearings.select(quarter_start("event_at").alias("quarter"), "event_id"))
     lots = [F.xxhash64("event_id", F.lit(seed)), "event_id"]
     drawn = top_rows(hearings, "quarter", lots, size, "draw").alias("drawn")
     strata = hearings.groupBy("quarter").agg(F.count("*").alias("stratum_size")).alias("stratum")

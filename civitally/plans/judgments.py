@@ -13,11 +13,12 @@ from civitally.plans import selections
 from civitally.plans.selections import EVENT_ORDER
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
+from civitally.sources.scratch import materialize
 
 
 def _in_sequence(records: Records, rules: Rules, folds: dict[str, Fold]) -> DataFrame:
     """The dated hearings with ``folds`` over each case, where the event id settles ties."""
-    events = selections.dated_hearing_events(records, rules)
+    events = materialize(selections.dated_hearing_events(records, rules))
     scanned = scan(events, "case_id", epoch_micros("event_at"), "event_id", folds)
     return lookup(scanned, selections.hearing_cases(records, rules), "case_id")
 

@@ -97,7 +97,8 @@ def hearing_history_refresh(
     )
 
 
-def _hearing_measures(records: Records, rules: Rules) -> DataFrame:
+def _hearing_measures(events: DataFrame, records: Records, rules: Rules) -> DataFrame:
+    records = Records(records.spark, records, case_events=events)
     initial = figures.first_hearings(records, rules)
     complying = selections.compliance_hearings(records, rules)
     compliance = by_quarter(complying, "event_at", F.count("*").alias("value"))
@@ -120,10 +121,11 @@ def hearing_measure_restatement(
     records = Records(spark, source)
     keys = ["measure", "yearqtr"]
     table = StoredTable(spark, f"{output or new_folder(spark, 'restated')}/hearing_measures", keys)
+    before = materialize(selections.entries_of_category(records, rules.hearing_category))
     if not table.exists():
-        table.replace(_hearing_measures(records, rules))
-    events = apply_changes(records.case_events, records.case_event_changes, "event_id")
-    restated = _hearing_measures(Records(spark, records, case_events=events), rules)
+        table.replace(_hearing_measures(before, records, rules))
+    after = apply_changes(before, records.case_event_changes, "event_id")
+    restated = _hearing_measures(after, records, rules)
     compared = materialize(_compare(table.read(), restated, keys))
     table.merge(compared.where("action != 'same'").select(*keys, "new.value", REMOVED))
     return compared.selectExpr(*keys, "old.value AS old_value", "new.value AS new_value", "action")

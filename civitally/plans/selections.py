@@ -15,6 +15,7 @@ from civitally.operators.proximity import is_placed
 from civitally.operators.timeline import with_predecessor
 from civitally.rules import Rules
 from civitally.sources.records import Records
+from civitally.sources.scratch import materialize
 
 # Whose history an event belongs to, where it lies in it, and what settles a tie.
 EVENT_ORDER = ("case_id", "event_at", "event_id")
@@ -146,10 +147,15 @@ def inspection_pairs(records: Records, rules: Rules) -> DataFrame:
     return lookup(events, reported_inspections(records, rules), "inspection_id")
 
 
-def events_of_category(records: Records, category: int) -> DataFrame:
-    """The completed events whose type is of that category. An event's name decides nothing."""
+def entries_of_category(records: Records, category: int) -> DataFrame:
+    """The rows of ``case_events`` whose type is of that category. Their names decide nothing."""
     types = records.event_types.where(F.col("category") == category)
-    return completed(records.case_events).join(types, "event_type_id", "left_semi")
+    return records.case_events.join(types, "event_type_id", "left_semi")
+
+
+def events_of_category(records: Records, category: int) -> DataFrame:
+    """The completed events of that category."""
+    return completed(entries_of_category(records, category))
 
 
 def hearing_events(records: Records, rules: Rules) -> DataFrame:
@@ -193,7 +199,7 @@ def hearings_with_previous(records: Records, rules: Rules) -> DataFrame:
     The wait runs from the previous hearing, else the first inspection, else the case's creation.
     """
     events = hearing_events(records, rules).select(*EVENT_ORDER, "status")
-    linked = with_predecessor(events, *EVENT_ORDER, ["status"])
+    linked = with_predecessor(materialize(events), *EVENT_ORDER, ["status"])
     waiting_since = F.coalesce("previous.event_at", "first_inspection_at", "created_at")
     return lookup(linked, hearing_cases(records, rules), "case_id").withColumn(
         "days_to_hearing", days_between(waiting_since, "event_at")

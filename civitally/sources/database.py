@@ -52,12 +52,14 @@ class Database:
         """Options that split a read by ``key``. Spark puts null keys into the first range."""
         if not isinstance(key.dataType, T.LongType):
             return {}
-        bounds = f"SELECT MIN({key.name}) AS lowest, MAX({key.name}) AS highest FROM {relation}"
-        lowest, highest = self._reader(spark, bounds).load().first()
+        query = f"SELECT MIN({key.name}) AS {key.name}, MAX({key.name}) AS highest FROM {relation}"
+        bounds = self._reader(spark, query).load()
+        lowest, highest = bounds.first()
         if lowest is None:
             return {}
         return {
-            "partitionColumn": key.name,
+            # The key in the letter case that the database gives it.
+            "partitionColumn": bounds.columns[0],
             "lowerBound": int(lowest),
             "upperBound": int(highest),
             "numPartitions": max(1, min(self.connections, int(highest - lowest) // self.min_range)),
