@@ -28,13 +28,14 @@ def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules(
     opening = F.transform(
         words(F.substring_index("description", ",", 1)), lambda word: F.concat(F.lit("^"), word)
     )
+    # The lone "^" keeps the vocabulary from being empty when no text has a word.
+    terms = F.concat(F.array(F.lit("^")), words("description"), opening)
     is_training = (F.col("filed_at") < midnight(holdout_start(rules))) & F.isnotnull("division_id")
     examples = materialize(
         cases.where("filed_at IS NOT NULL").select(
             "case_id",
             "division_id",
-            # The lone "^" keeps the vocabulary from being empty when no text has a word.
-            F.concat(F.array(F.lit("^")), words("description"), opening).alias("traits"),
+            F.array_distinct(terms).alias("traits"),
             is_training.alias("is_training"),
         )
     )

@@ -82,10 +82,10 @@ def complaint_topics(
     cases = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
     clauses = F.regexp_extract_all(F.lower("description"), F.lit(_CLAUSE), 0)
     cases = materialize(
-        selections.with_district(cases, records).select(
+        cases.select(
+            "case_id",
             F.struct("division_id").alias("division"),
             quarter_start("filed_at").alias("quarter"),
-            "council_district",
             F.array_distinct(clauses).alias("clauses"),
         )
     )
@@ -98,18 +98,19 @@ def complaint_topics(
         .orderBy(F.desc("mentions"), "phrase")
         .take(themes)
     )
-    return _shares(cases, [row.phrase for row in found])
+    return _shares(cases, [row.phrase for row in found], records)
 
 
-def _shares(cases: DataFrame, themes: list[str]) -> DataFrame:
+def _shares(cases: DataFrame, themes: list[str], records: Records) -> DataFrame:
     """The cases that name each theme, in whole words, by quarter and district."""
     text = F.regexp_replace(F.format_string(" %s ", F.array_join("clauses", " | ")), " +", " ")
-    naming = F.array(*(F.count_if(F.col("text").contains(f" {theme} ")) for theme in themes))
+    flags = {f"names_{n}": F.col("text").contains(f" {theme} ") for n, theme in enumerate(themes)}
+    naming = F.array(*map(F.count_if, flags)).cast("array<bigint>")
     names = F.lit(themes).cast("array<string>")
     return (
-        cases.withColumn("text", text)
+        selections.with_district(cases.withColumn("text", text).withColumns(flags), records)
         .groupBy("quarter", "council_district")
-        .agg(F.count("*").alias("all_cases"), naming.cast("array<bigint>").alias("naming"))
+        .agg(F.count("*").alias("all_cases"), naming.alias("naming"))
         .select("*", F.posexplode("naming").alias("index", "cases"))
         .select(
             (F.col("index") + 1).alias("theme_rank"),

@@ -35,7 +35,11 @@ _SAMPLED_PER_SLICE = 50
 
 @dataclass(frozen=True)
 class Fold:
-    """A value gathered from the rows before or after each row."""
+    """A value gathered from the rows before or after each row.
+
+    ``aggregate`` must give the same answer when it is applied to its own partial results.
+    ``finish`` joins what was found in the row's slice with what lies beyond, nearest first.
+    """
 
     value: Column
     aggregate: Callable[[ColumnOrName], Column]
@@ -86,47 +90,48 @@ def scan(
     positioned = F.col("_position").isNotNull()
     rows = rows.withColumns({name: F.when(positioned, fold.value) for name, fold in folds.items()})
 
-    def gathered(partition: list[str], order: list[str], prefix: str) -> dict[str, Column]:
-        return {
-            prefix + name: fold.aggregate(name).over(_frame(partition, order, strict, fold.ahead))
-            for name, fold in folds.items()
-        }
-
     if crowded:
         rows = rows.withColumn("_slice", _slice(key, crowded))
-        carried = (
-            rows.where(_is_crowded(key, 0, crowded))
-            .groupBy(key, "_slice")
-            .agg(
-                F.min("_position").alias("_position"),
-                F.min("_id").alias("_id"),
-                *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
-            )
-            .withColumns(gathered([key], ["_position", "_id"], "_far_"))
-            .drop("_position", "_id", *folds)
-        )
-        rows = rows.withColumns(gathered([key, "_slice"], ["_position", "_id"], "_near_"))
-        rows = rows.join(carried, [key, "_slice"], "left")
-        prefixes = ["_near_", "_far_"]
+        summaries = _summaries(rows.where(_is_crowded(key, 0, crowded)), key, folds)
+        far = summaries.select(key, "_slice", _gather([key], folds, strict).alias("_far"))
+        near = rows.withColumn("_near", _gather([key, "_slice"], folds, strict))
+        rows, parts = near.join(far, [key, "_slice"], "left"), ["_near", "_far"]
     else:
-        rows = rows.withColumns(gathered([key], ["_position", "_id"], "_near_"))
-        prefixes = ["_near_"]
+        rows, parts = rows.withColumn("_near", _gather([key], folds, strict)), ["_near"]
 
     finished = {
-        name: fold.finish([F.when(positioned, F.col(prefix + name)) for prefix in prefixes])
+        name: fold.finish([F.when(positioned, F.col(part)[name]) for part in parts])
         for name, fold in folds.items()
     }
-    working = [prefix + name for prefix in prefixes for name in folds]
-    return rows.withColumns(finished).drop("_position", "_id", "_slice", *working)
+    return rows.withColumns(finished).drop("_position", "_id", "_slice", *parts)
+
+
+def _summaries(rows: DataFrame, key: str, folds: dict[str, Fold]) -> DataFrame:
+    """Each slice as one row, which stands where the slice begins and holds all its values."""
+    return rows.groupBy(key, "_slice").agg(
+        F.min("_position").alias("_position"),
+        F.min("_id").alias("_id"),
+        *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
+    )
+
+
+def _gather(partition: list[str], folds: dict[str, Fold], strict: bool) -> Column:
+    """A struct of what each fold finds among the other rows of the partition."""
+    return F.struct(
+        *(
+            fold.aggregate(name).over(_frame(partition, strict, fold.ahead)).alias(name)
+            for name, fold in folds.items()
+        )
+    )
 
 
-def _frame(partition: list[str], order: list[str], strict: bool, ahead: bool) -> WindowSpec:
+def _frame(partition: list[str], strict: bool, ahead: bool) -> WindowSpec:
     # Looking ahead is looking back in reverse: Spark evaluates growing frames in linear time.
-    direction = F.desc if ahead else F.asc
+    by = F.desc if ahead else F.asc
     window = Window.partitionBy(*partition)
     if strict:
-        return window.orderBy(direction(order[0])).rangeBetween(Window.unboundedPreceding, -1)
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return window.orderBy(by("_position")).rangeBetween(Window.unboundedPreceding, -1)
+    return window.orderBy(by("_position"), by("_id")).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _crowded_slices(rows: DataFrame, key: str, slice_rows: int) -> list[list[int]]:

@@ -113,8 +113,8 @@ def case_exclusion_audit(spark: SparkSession, source: Source, rules: Rules = Rul
         {
             "deleted": F.expr("is_deleted IS NOT FALSE"),
             "other_division": ~F.col("division_id").eqNullSafe(rules.enforcement_division),
-            "no_description": F.isnull("description"),
-            "test_record": F.col("description").ilike(rules.test_pattern),
+            "no_description": F.isnull("is_test"),
+            "test_record": F.col("is_test"),
             "not_inspected": F.isnull("visits"),
             "undated": F.expr("filed_at IS NULL OR dated_visits < visits"),
             "negative_age": days_between("filed_at", "first_at") < 0,
@@ -122,7 +122,8 @@ def case_exclusion_audit(spark: SparkSession, source: Source, rules: Rules = Rul
             "inspected_too_late": F.to_date("first_at") > rules.run_date,
         }
     )
-    return records.cases.join(visits, "case_id", "left").select(
+    cases = selections.with_test_flag(records.cases, rules)
+    return cases.join(visits, "case_id", "left").select(
         "case_id", reason.alias("reason"), F.zeroifnull("visits").alias("visits")
     )
 
@@ -137,8 +138,8 @@ def permit_exclusion_audit(
             "deleted": F.expr("is_deleted IS NOT FALSE"),
             "no_details": ~F.col("has_details"),
             "other_division": ~in_division.eqNullSafe(True),
-            "no_description": F.isnull("description"),
-            "test_record": F.col("description").ilike(rules.test_pattern),
+            "no_description": F.isnull("is_test"),
+            "test_record": F.col("is_test"),
             "not_issued": F.col("issue_events") == 0,
             "meeting": F.col("had_meeting"),
             "revision": F.col("was_returned"),

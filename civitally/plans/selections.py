@@ -36,6 +36,11 @@ def without_test_records(rows: DataFrame, pattern: str | None) -> DataFrame:
     return rows if pattern is None else rows.where(~F.col("description").ilike(pattern))
 
 
+def with_test_flag(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``is_test``, null without a description. Before a join, it spares shuffling the text."""
+    return rows.withColumn("is_test", F.col("description").ilike(rules.test_pattern))
+
+
 def shows_compliance(rules: Rules) -> Column:
     """Whether a judgment counts as compliance. By default "Non-Compliant" and the like do too."""
     if rules.exclude_negations:
@@ -125,7 +130,7 @@ def reported_inspections(records: Records, rules: Rules) -> DataFrame:
     cases = without_test_records(enforcement_cases(records, rules), rules.activity_test_pattern)
     in_period = F.col("inspected_at").between(midnight(rules.start_date), midnight(rules.run_date))
     visits = completed(records.inspections).where(in_period)
-    return lookup(visits, _with_test_flag(cases, rules), "case_id")
+    return lookup(visits, with_test_flag(cases, rules), "case_id")
 
 
 def inspection_events(records: Records, rules: Rules) -> DataFrame:
@@ -172,7 +177,7 @@ def dated_hearing_events(records: Records, rules: Rules) -> DataFrame:
 def hearing_cases(records: Records, rules: Rules) -> DataFrame:
     """The cases whose hearings are reported: code-enforcement cases with a details row."""
     cases = without_test_records(enforcement_cases(records, rules), rules.hearing_test_pattern)
-    return _with_test_flag(cases, rules).join(records.case_details, "case_id")
+    return with_test_flag(cases, rules).join(records.case_details, "case_id")
 
 
 def hearings(records: Records, rules: Rules) -> DataFrame:
@@ -214,8 +219,8 @@ def ledger(records: Records, name: str) -> DataFrame:
 def permit_reviews(records: Records, rules: Rules) -> DataFrame:
     """Every permit with its details and a summary of its review.
 
-    The summary is ``has_details``, ``issue_events``, ``had_meeting``, ``was_returned`` and
-    ``days_to_approve``. A return for revision counts even if it is only planned.
+    The summary is ``is_test``, ``has_details``, ``issue_events``, ``had_meeting``, ``was_returned``
+    and ``days_to_approve``. A return for revision counts even if it is only planned.
     """
     issued, returned = _is_issue(rules), equals_loosely("event_name", rules.permit_returned)
     steps = (
@@ -227,7 +232,8 @@ def permit_reviews(records: Records, rules: Rules) -> DataFrame:
     meetings = undeleted(records.permit_meetings).selectExpr("permit_id", "true AS had_meeting")
     details = records.permit_details.withColumn("has_details", F.lit(True))
     return (
-        records.permits.join(details, "permit_id", "left")
+        with_test_flag(records.permits, rules)
+        .join(details, "permit_id", "left")
         .join(steps, "permit_id", "left")
         .join(meetings.distinct(), "permit_id", "left")
         .fillna(0, "issue_events")
@@ -238,8 +244,8 @@ def permit_reviews(records: Records, rules: Rules) -> DataFrame:
 
 def issued_permits(records: Records, rules: Rules) -> DataFrame:
     """The real permits of any division that were issued on or after their filing day."""
-    permits = without_test_records(undeleted(permit_reviews(records, rules)), rules.test_pattern)
-    return permits.where("issue_events > 0 AND days_to_approve >= 0")
+    permits = undeleted(permit_reviews(records, rules))
+    return permits.where("NOT is_test AND issue_events > 0 AND days_to_approve >= 0")
 
 
 def staff_approved(records: Records, rules: Rules) -> DataFrame:
@@ -260,8 +266,3 @@ def staff_approvals(records: Records, rules: Rules) -> DataFrame:
 
 def _is_issue(rules: Rules) -> Column:
     return F.col("is_complete") & equals_loosely("event_name", rules.permit_issued)
-
-
-def _with_test_flag(cases: DataFrame, rules: Rules) -> DataFrame:
-    # Set before any join, so that a flag is shuffled and not the description.
-    return cases.withColumn("is_test", F.col("description").ilike(rules.test_pattern))

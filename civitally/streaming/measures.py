@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitally.functions.aggregates import sum_or_zero, totals
 from civitally.functions.periods import month_start, quarter_label
 from civitally.functions.text import parse_leading_date, parse_whole_number
-from civitally.operators.periods import by_quarter
+from civitally.operators.periods import by_quarter, count_by_month
 from civitally.plans import figures, selections
 from civitally.rules import Rules
 from civitally.sources.records import Records
@@ -92,13 +92,13 @@ def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> Li
     months = StoredTable(spark, f"{folder}/months", schema="month_start DATE, database_rows BIGINT")
     quarters = StoredTable(spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
 
-    def republish(events: DataFrame, batch_id: int) -> None:
-        new = figures.monthly_compliance(Records(spark, records, case_events=events), rules)
-        both = new.unionByName(months.read_or_empty())
+    def republish(hearings: DataFrame, batch_id: int) -> None:
+        both = count_by_month(hearings, "event_at").unionByName(months.read_or_empty())
         months.replace(both.groupBy("month_start").agg(*totals("database_rows")), batch_id)
         quarters.replace(figures.with_ledger(months.read(), LIEN_WAIVERS, records, rules), batch_id)
 
-    writer = records.case_events.writeStream.foreachBatch(republish)
+    complying = selections.compliance_hearings(records, rules).select("event_at")
+    writer = complying.writeStream.foreachBatch(republish)
     return LiveTable(spark, folder, writer, quarters.read_or_empty)
 
 

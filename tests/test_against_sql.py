@@ -3,6 +3,7 @@
 import pytest
 
 from civitally.catalog import BATCH_JOBS
+from civitally.session import run_together
 from civitally.statements import FILES, statement
 from tests.compare import assert_matches_sql
 
@@ -10,15 +11,15 @@ STATED = [name for name in BATCH_JOBS if name in FILES]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["typical", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = BATCH_JOBS[name](spark, folder)
-    assert_matches_sql(result, statement(name), folder)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_job_matches_its_statement(spark, typical, messy, empty, name):
+    def check(folder: str) -> None:
+        result = BATCH_JOBS[name](spark, folder)
+        assert_matches_sql(result, statement(name), folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    run_together(spark, check, [typical, messy, empty])
 
 
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - set(STATED)))
