@@ -8,14 +8,17 @@ from pyspark.sql import types as T
 
 from civitally.sources.schemas import SCHEMAS, conform
 
+# These tables take their key's range from its owner, since one stray id would stretch their own.
+_KEY_OWNERS = {"permit_events": "permits", "permit_meetings": "permits"}
+
 
 @dataclass(frozen=True)
 class Database:
     """Where the operational tables live and how to read them.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``relations`` names
-    the table or view behind an input where the names differ. Each table is read over at most
-    ``connections`` ranges of its first column, none narrower than ``min_range``.
+    the table, view or aliased subquery behind an input where the names differ. Each table is read
+    over at most ``connections`` ranges of its key, none narrower than ``min_range``.
 
     JDBC hands times over as instants in the zone of the JVM, which would shift them. They are
     fetched as ISO text through ``time_as_text`` instead; SQL Server needs
@@ -34,10 +37,12 @@ class Database:
 
         Only base tables are read, so joins run in Spark and not on the database.
         """
-        relation = self.relations.get(table, table)
         columns = ", ".join(self._fetched(column) for column in SCHEMAS[table])
-        reader = self._reader(spark, f"SELECT {columns} FROM {relation}")
-        return conform(reader.load(**self._key_ranges(spark, relation, SCHEMAS[table][0])), table)
+        reader = self._reader(spark, f"SELECT {columns} FROM {self._relation(table)}")
+        return conform(reader.load(**self._key_ranges(spark, table)), table)
+
+    def _relation(self, table: str) -> str:
+        return self.relations.get(table, table)
 
     def _fetched(self, column: T.StructField) -> str:
         if isinstance(column.dataType, T.TimestampNTZType):
@@ -48,8 +53,9 @@ class Database:
         options = {"fetchsize": "10000", **self.options}
         return spark.read.format("jdbc").options(url=self.url, dbtable=f"({query}) q", **options)
 
-    def _key_ranges(self, spark: SparkSession, relation: str, key: T.StructField) -> dict:
-        """Options that split a read by ``key``. Spark puts null keys into the first range."""
+    def _key_ranges(self, spark: SparkSession, table: str) -> dict:
+        """Options that split a read by its key. The outer ranges take null and outlying keys."""
+        key, relation = SCHEMAS[table][0], self._relation(_KEY_OWNERS.get(table, table))
         if not isinstance(key.dataType, T.LongType):
             return {}
         query = f"SELECT MIN({key.name}) AS {key.name}, MAX({key.name}) AS highest FROM {relation}"

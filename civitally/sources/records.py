@@ -1,10 +1,12 @@
 """One way to reach the input tables, wherever they are kept."""
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitally.session import run_together
 from civitally.sources.database import Database
 from civitally.sources.files import is_folder
 from civitally.sources.schemas import SCHEMAS, SchemaError, conform, schema_faults
@@ -49,12 +51,11 @@ class Records:
 
         A declared column that a Parquet file lacks would otherwise be read as all null.
         """
-        faults = [
-            fault
-            for table in tables
-            for fault in schema_faults(table, self._open(table, declared=False).schema)
-        ]
-        if faults:
+
+        def faults_of(table: str) -> list[str]:
+            return schema_faults(table, self._open(table, declared=False).schema)
+
+        if faults := list(chain.from_iterable(run_together(self.spark, faults_of, tables))):
             raise SchemaError("; ".join(faults))
 
     def _open(self, table: str, declared: bool) -> DataFrame:

@@ -81,7 +81,12 @@ class StoredTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write(changes, _CHANGES, batch_id)
         if len(self._folder.since_last(_WHOLE)) > self._max_merges:
-            self._write(self.read(), _WHOLE, batch_id)
+            self.compact()
+        return self
+
+    def compact(self) -> "StoredTable":
+        """Rewrite the table as one whole copy. It still holds the batches that it held."""
+        self._write(self.read(), _WHOLE, self._folder.newest().batch_id)
         return self
 
     def read(self) -> DataFrame:

@@ -12,8 +12,10 @@ from civitally.functions.aggregates import totals
 from civitally.sources.schemas import SCHEMAS
 from civitally.sources.store import StoredTable
 
-# State is never dropped, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Rows that a batch caches should be coalesced and split by size like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State is never dropped, so it is kept on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,11 +36,11 @@ def arriving(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the user has not chosen, for a query about to start."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the user has not chosen, for a query about to start."""
+    unset = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, _STREAM_SETTINGS[name])
     try:
         yield
     finally:
@@ -71,7 +73,7 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start the job, optionally with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        with _state_defaults(self.spark):
+        with _stream_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> "LiveTable":

@@ -60,7 +60,7 @@ def typical(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large(data_dir: Path) -> str:
-    """Forty thousand cases, enough to judge a model by."""
+    """Forty thousand cases, enough to measure the accuracy of a model."""
     return str(data_dir / "sf0.1")
 
 

@@ -4,10 +4,16 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civitally import Records, Rules
-from civitally.plans import details, historic, measures
+from civitally.operators.periods import by_quarter
+from civitally.plans import details, historic, measures, reports
+from civitally.plans.figures import approval_days
+from civitally.statements import statement
 from tests import small_city
+from tests.compare import assert_matches_sql
 from tests.tables import by_key, frame
 
 RULES = Rules(run_date=date(2015, 7, 15))
@@ -70,6 +76,32 @@ def test_reset_measures_can_show_their_percentage(spark, city):
     assert by_key(rows, "yearqtr", "percent") == {Q1: 25.0, Q2: None, Q3: 100.0, None: 0.0}
 
 
+def test_row_order_and_deleted_rows_do_not_change_the_report(spark, messy):
+    records = Records(spark, messy)
+
+    def disturbed(table: str, key: str, time: str) -> DataFrame:
+        deleted = {key: F.col(key) + 10**9, time: F.expr(f"{time} - INTERVAL 9 DAYS")}
+        copies = records[table].withColumns(deleted | {"is_deleted": F.lit(True)})
+        return copies.union(records[table]).repartition(7)
+
+    source = Records(
+        spark,
+        messy,
+        inspections=disturbed("inspections", "inspection_id", "inspected_at"),
+        case_events=disturbed("case_events", "event_id", "event_at"),
+    )
+    assert_matches_sql(
+        reports.code_enforcement_report(spark, source), statement("code_enforcement_report"), messy
+    )
+
+
+def test_first_hearing_measures_agree_with_the_hearing_history(spark, messy):
+    initial = details.hearing_history(spark, messy).where("case_history = 'Initial Hearing'")
+    counted = figures(by_quarter(initial, "hearing_date", F.count("*").alias("value")))
+    assert figures(measures.initial_hearings(spark, messy)) == counted
+    assert by_key(measures.resets_not_reinspected(spark, messy), "yearqtr", "count") == counted
+
+
 def test_hearing_history(spark, city):
     columns = ["open_closed", "case_history", "last_hearing_status", "days_to_hearing"]
     assert by_key(details.hearing_history(spark, city, RULES), "event_id", *columns) == {
@@ -105,6 +137,16 @@ def test_repeated_ledger_month_counts_twice_and_a_missing_amount_blanks_the_quar
     assert figures(rows) == {Q1: (4 + 10) + (4 - 1), Q2: None}
 
 
+def test_mean_approval_days_send_exact_halves_to_the_even_digit(spark):
+    # Each year has twenty permits, of which (year - 2000) took one day and the rest none.
+    permits = spark.range(20, 200).selectExpr(
+        "make_date(2000 + id DIV 20, 1, 1) AS issued_at",
+        "int(id % 20 < id DIV 20) AS days_to_approve",
+    )
+    means = by_key(approval_days(permits), "yearqtr", "value")
+    assert [means[f"{year} Q1"] for year in range(2001, 2010, 2)] == [0.0, 0.2, 0.2, 0.4, 0.4]
+
+
 def test_demolition_columns_may_come_in_any_letter_case(spark, city, tmp_path):
     rows = Records(spark, city).demolitions.toDF("Address", "PROGRAM", "Units", "Demolition_Start")
     rows.write.parquet(str(tmp_path / "demolitions.parquet"))

@@ -49,6 +49,7 @@ def test_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 1):
         StoredTable(spark, tmp_path).append(spark.range(3), batch_id)
     assert StoredTable(spark, tmp_path).read().count() == 6
+    assert StoredTable(spark, tmp_path).compact().append(spark.range(3), 1).read().count() == 6
 
 
 def test_replacing_leaves_readers_and_other_files_alone(spark, tmp_path):

@@ -73,6 +73,13 @@ def test_table_can_be_read_before_anything_arrives(office, empty, name):
     assert_matches_sql(job.deliver(), statement(f"live_{name}"), empty)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, office, city, tmp_path):
+    before = spark.conf.getAll
+    office("demolitions", city).deliver(demolitions="address,units\n1 Elm,2\n")
+    assert list(tmp_path.rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def visit(inspection_id: int, case_id: int, time: str) -> str:
     columns = "inspection_id,case_id,inspected_at,is_complete,is_deleted"
     return f"{columns}\n{inspection_id},{case_id},{time},true,false\n"
