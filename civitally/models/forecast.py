@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civitally.functions.periods import calendar, midnight, month_start
 from civitally.models.training import holdout_start
-from civitally.operators.joins import lookup
 from civitally.operators.periods import fill_calendar
 from civitally.plans import selections
 from civitally.rules import Rules
@@ -30,9 +29,11 @@ def inspection_volume_forecast(
         (F.col("inspected_at") >= midnight(first)) & (F.col("inspected_at") < midnight(end))
     )
     counts = (
-        lookup(visits, records.case_details.where("council_district IS NOT NULL"), "case_id")
-        .groupBy("council_district", month_start("inspected_at").alias("month_start"))
-        .agg(F.count("*").alias("actual"))
+        visits.groupBy("case_id", month_start("inspected_at").alias("month_start"))
+        .count()
+        .join(records.case_details.where("council_district IS NOT NULL"), "case_id")
+        .groupBy("council_district", "month_start")
+        .agg(F.sum("count").alias("actual"))
     )
     months = calendar(first, date(year, 12, 1), "1 month")
     monthly = materialize(fill_calendar(counts, "council_district", "month_start", months))

@@ -170,6 +170,7 @@ def judgment_wording_audit(
     spark: SparkSession, source: Source, rules: Rules = Rules()
 ) -> DataFrame:
     """List every spelling of a judgment and how the compliance and reset measures read it."""
+    records = Records(spark, source)
     resets = [rules.notice_reset, rules.reinspection_reset]
     reset_match = (
         F.when(F.col("status").isin(resets), "exact")
@@ -177,15 +178,22 @@ def judgment_wording_audit(
         .otherwise("none")
     )
     return (
-        selections.hearings(Records(spark, source), rules)
+        selections.hearing_events(records, rules)
+        .groupBy("case_id", "status")
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("event_at").alias("first_at"),
+            F.max("event_at").alias("last_at"),
+        )
+        .join(selections.hearing_cases(records, rules), "case_id", "left_semi")
         .groupBy("status")
         .agg(
-            F.count("*").alias("hearings"),
-            F.count_distinct("case_id").alias("cases"),
+            F.sum("uses").alias("hearings"),
+            F.count("*").alias("cases"),
             selections.shows_compliance(rules).eqNullSafe(True).alias("counts_as_compliance"),
             reset_match.alias("reset_match"),
-            F.to_date(F.min("event_at")).alias("first_used"),
-            F.to_date(F.max("event_at")).alias("last_used"),
+            F.to_date(F.min("first_at")).alias("first_used"),
+            F.to_date(F.max("last_at")).alias("last_used"),
         )
         .withColumnRenamed("status", "judgment")
     )

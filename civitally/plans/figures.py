@@ -3,10 +3,11 @@
 Nothing here reads or writes on its own account; each function returns a lazy DataFrame.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.aggregates import sum_or_zero, totals
+from civitally.functions.periods import month_start
 from civitally.functions.text import parse_leading_date, parse_whole_number
 from civitally.operators.periods import add_ledger, by_quarter, count_by_month
 from civitally.operators.timeline import earliest_counts
@@ -29,19 +30,27 @@ def turnaround(records: Records, rules: Rules) -> DataFrame:
     )
 
 
+def _monthly(rows: DataFrame, time: str, count: Column, cases: DataFrame) -> DataFrame:
+    """Count by month within each case first, so that a hot case is small when it is joined."""
+    per_case = rows.groupBy("case_id", month_start(time).alias("month")).agg(count.alias("count"))
+    return count_by_month(per_case.join(cases, "case_id", "left_semi"), "month", weight="count")
+
+
 def monthly_inspections(records: Records, rules: Rules) -> DataFrame:
     """The database's side of the inspection count: ``inspection_pairs`` by month.
 
     The events are counted before the join, so the pairs themselves are never formed.
     """
     events = selections.inspection_events(records, rules).groupBy("inspection_id").count()
-    visits = selections.reported_inspections(records, rules).join(events, "inspection_id")
-    return count_by_month(visits, "inspected_at", weight=None if rules.count_once else "count")
+    visits = selections.visits_in_period(records, rules).join(events, "inspection_id")
+    count = F.count("*") if rules.count_once else F.sum("count")
+    return _monthly(visits, "inspected_at", count, selections.activity_cases(records, rules))
 
 
 def monthly_compliance(records: Records, rules: Rules) -> DataFrame:
     """The database's side of the compliance count: matching hearings, first or not, by month."""
-    return count_by_month(selections.compliance_hearings(records, rules), "event_at")
+    complying = selections.hearing_events(records, rules).where(selections.shows_compliance(rules))
+    return _monthly(complying, "event_at", F.count("*"), selections.hearing_cases(records, rules))
 
 
 def with_ledger(monthly: DataFrame, name: str, records: Records, rules: Rules) -> DataFrame:

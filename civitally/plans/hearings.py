@@ -81,11 +81,15 @@ def hearing_wait_percentiles(
 
 def hearing_docket_load(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Show how full the sittings are by year, weekday (1 is Monday) and hour."""
+    records = Records(spark, source)
     sittings = (
-        selections.hearings(Records(spark, source), rules)
-        .where("event_at IS NOT NULL")
-        .groupBy(F.to_date("event_at").alias("day"), F.hour("event_at").alias("start_hour"))
+        selections.dated_hearing_events(records, rules)
+        .selectExpr("case_id", "date(event_at) AS day", "hour(event_at) AS start_hour")
+        .groupBy("case_id", "day", "start_hour")
         .count()
+        .join(selections.hearing_cases(records, rules), "case_id", "left_semi")
+        .groupBy("day", "start_hour")
+        .agg(F.sum("count").alias("count"))
     )
     return sittings.groupBy(
         F.year("day").alias("hearing_year"), (F.weekday("day") + 1).alias("weekday"), "start_hour"

@@ -125,12 +125,21 @@ def inspected_cases(records: Records, rules: Rules) -> DataFrame:
     return with_age(turnaround_cases(records, rules).join(made, "case_id"))
 
 
-def reported_inspections(records: Records, rules: Rules) -> DataFrame:
-    """Completed inspections with their case, from the start date until the run date begins."""
+def activity_cases(records: Records, rules: Rules) -> DataFrame:
+    """The cases whose inspections are counted."""
     cases = without_test_records(enforcement_cases(records, rules), rules.activity_test_pattern)
+    return with_test_flag(cases, rules)
+
+
+def visits_in_period(records: Records, rules: Rules) -> DataFrame:
+    """The completed inspections from the start date to the first instant of the run date."""
     in_period = F.col("inspected_at").between(midnight(rules.start_date), midnight(rules.run_date))
-    visits = completed(records.inspections).where(in_period)
-    return lookup(visits, with_test_flag(cases, rules), "case_id")
+    return completed(records.inspections).where(in_period)
+
+
+def reported_inspections(records: Records, rules: Rules) -> DataFrame:
+    """The ``visits_in_period`` to ``activity_cases``, with their case."""
+    return lookup(visits_in_period(records, rules), activity_cases(records, rules), "case_id")
 
 
 def inspection_events(records: Records, rules: Rules) -> DataFrame:
