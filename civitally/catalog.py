@@ -32,6 +32,7 @@ BATCH_JOBS = {
         measures.avg_days_to_approve,
         reports.code_enforcement_report,
         reports.citywide_measures,
+        reports.citywide_measures_resume,
         reports.first_inspection_backfill,
         details.first_inspections,
         details.inspection_activity,

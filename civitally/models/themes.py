@@ -46,11 +46,7 @@ def _rate_phrases(cases: DataFrame) -> DataFrame:
     return (
         lookup(_mentions(cases), divisions, "division")
         .groupBy("phrase")
-        .agg(
-            F.sum("mentions").alias("mentions"),
-            F.expr(divergence).alias("information"),
-            F.expr("min(usual) = 1 AS has_one_division"),
-        )
+        .agg(F.sum("mentions").alias("mentions"), F.expr(divergence).alias("information"))
         .where(F.col("mentions") >= _LEAST_MENTIONS)
     )
 
@@ -76,7 +72,7 @@ def complaint_topics(
 
     A theme is a set phrase of two or more words, such as "roof partly fallen in". Stock wording
     such as "asks for a call back" is as common, but turns up evenly in every division, and so is
-    told apart and left out. A case can name several themes or none.
+    left out, unless no phrase at all is tied to a division. A case can name several themes or none.
     """
     records = Records(spark, source)
     cases = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
@@ -94,11 +90,13 @@ def complaint_topics(
     )
     found = (
         _set_phrases(materialize(_rate_phrases(cases)))
-        .where(F.col("phrase").contains(" ") & (is_telling | F.col("has_one_division")))
-        .orderBy(F.desc("mentions"), "phrase")
+        .where(F.col("phrase").contains(" "))
+        .withColumn("is_telling", is_telling)
+        .orderBy(F.desc("is_telling"), F.desc("mentions"), "phrase")
         .take(themes)
     )
-    return _shares(cases, [row.phrase for row in found], records)
+    telling = [row for row in found if row.is_telling]
+    return _shares(cases, [row.phrase for row in telling or found], records)
 
 
 def _shares(cases: DataFrame, themes: list[str], records: Records) -> DataFrame:

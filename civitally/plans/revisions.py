@@ -53,7 +53,8 @@ def _history_rows(records: Records, rules: Rules) -> DataFrame:
 
 
 def _link_history(rows: DataFrame) -> DataFrame:
-    return with_predecessor(rows, *selections.EVENT_ORDER).select(
+    """Give hearings their predecessors. ``rows`` must hold all hearings of the cases in it."""
+    return with_predecessor(materialize(rows), *selections.EVENT_ORDER).select(
         *rows.columns,
         F.to_date("event_at").alias("hearing_date"),
         F.to_date("previous.event_at").alias("last_hearing"),
@@ -85,7 +86,7 @@ def hearing_history_refresh(
     touched_cases = union_all(rows.select("case_id") for rows in (arriving, leaving)).distinct()
     old = materialize(lookup(stored, touched_cases, "case_id", "left_semi"))
     staying = old.join(changes, "event_id", "left_anti").select(*arriving.columns)
-    new = _link_history(materialize(staying.unionByName(arriving)))
+    new = _link_history(staying.unionByName(arriving))
 
     differences = materialize(_compare(old, new, ["event_id"]).where("action != 'same'"))
     table.merge(differences.select("event_id", "new.*", REMOVED))
@@ -155,7 +156,7 @@ def event_status_versions(
     )
     order = ("event_id", F.col("change_id"), "is_change")
     starts = scan(entries, *order, {"before": previous(F.struct("state"))})
-    starts = starts.where("NOT state <=> before.state").drop("before")
+    starts = materialize(starts.where("NOT state <=> before.state").drop("before"))
     spans = scan(
         starts,
         *order,

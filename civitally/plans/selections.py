@@ -145,7 +145,7 @@ def reported_inspections(records: Records, rules: Rules) -> DataFrame:
 def inspection_events(records: Records, rules: Rules) -> DataFrame:
     """The undeleted events, complete or not, that name an ``inspection_id`` as their origin."""
     from_inspection = F.col("spawn_type") == rules.spawned_by_inspection
-    events = undeleted(records.case_events).where(from_inspection)
+    events = undeleted(records.case_events).where(from_inspection & F.isnotnull("spawn_id"))
     return events.selectExpr("spawn_id AS inspection_id", "event_id", "event_name")
 
 

@@ -68,7 +68,8 @@ class Records:
         path = f"{self._source}/{table}"
         schema = SCHEMAS[table] if declared else None
         if is_folder(self.spark, path):
-            return StoredTable(self.spark, path, schema=schema).read()
+            # Changes are merged into a stored input by its first column.
+            return StoredTable(self.spark, path, SCHEMAS[table].names[:1], schema=schema).read()
         return self.spark.read.load(f"{path}.parquet", "parquet", schema)
 
 

@@ -41,6 +41,13 @@ def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTa
     return LiveTable(records.spark, folder, merging(changed, events), events.read)
 
 
+def changed_events(events: DataFrame) -> DataFrame:
+    """The rows of ``live_events`` that the log has touched, with where each now stands."""
+    standing = ["case_id", "event_at", "status", "is_complete", "is_deleted"]
+    changed = events.where("change_id IS NOT NULL")
+    return changed.select("event_id", "change_id", "is_present", *standing)
+
+
 def live_overdue_inspections(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
     """The cases not inspected within 30 days, from streams of ``cases`` and ``inspections``.
 

@@ -85,6 +85,11 @@ def test_upserting_the_log_twice_gives_the_same_events(spark, messy, tmp_path):
     assert_same_rows(revisions.case_events_upsert(spark, messy, output=tmp_path), once)
 
 
+def test_upserted_events_serve_as_a_source(spark, messy, tmp_path):
+    merged = revisions.case_events_upsert(spark, messy, output=tmp_path)
+    assert_same_rows(Records(spark, tmp_path, checked=True).case_events, merged)
+
+
 def test_refreshed_history_equals_a_rebuild(spark, messy, tmp_path):
     records = Records(spark, messy)
     already_changed = Records(

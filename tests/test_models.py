@@ -154,3 +154,9 @@ def test_themes_are_the_matters_complained_of_and_not_the_stock_wording(spark):
         "dumped tires": ("2015 Q1", 30, 0.5),
         "stucco over clapboard": ("2015 Q2", 30, 1.0),
     }
+
+
+def test_themes_of_a_single_division_are_its_commonest_phrases(spark):
+    rows = [{"description": text} for text in ["dumped tires"] * 9 + ["sagging porch"] * 6]
+    topics = complaint_topics(spark, cases(spark, rows))
+    assert by_key(topics, "theme", "share") == {"dumped tires": 0.6, "sagging porch": 0.4}
