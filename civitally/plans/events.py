@@ -7,7 +7,7 @@ from civitally.functions.periods import GRAIN_MONTHS, days_between, each_grain,
 from civitally.functions.text import tidy
 from civitally.operators.graph import trace_roots
 from civitally.operators.joins import lookup, union_all
-from civitally.operators.ranks import histogram, histogram_percentile, top_rows
+from civitally.operators.ranks import histogram, histogram_percentile
 from civitally.operators.timeline import with_predecessor
 from civitally.plans import selections
 from civitally.rules import Rules
@@ -99,18 +99,19 @@ def approx_active_cases(
 def approx_busiest_cases(
     spark: SparkSession, source: Source, rules: Rules = Rules(), one_in: int = 100
 ) -> DataFrame:
-    """Find the catch-all cases that hold at least one in ``one_in`` of a month's events."""
-    events = (
+    """Find the catch-all cases that hold at least one in ``one_in`` of a month's events.
+
+    Each month is summed up in one frequent-items sketch, so no case is shuffled. Its counts are
+    never too low, and too high by at most a quarter of that share. So every such case is found,
+    perhaps along with some that fall just short.
+    """
+    leaders = F.expr(f"approx_top_k(case_id, {2 * one_in}, {12 * one_in})")
+    return (
         selections.undeleted(Records(spark, source).case_events)
         .where("event_at IS NOT NULL AND case_id IS NOT NULL")
-        .select(month_start("event_at").alias("month_start"), "case_id")
-    )
-    counts = events.groupBy("month_start", "case_id").agg(F.count("*").alias("estimated_events"))
-    months = counts.groupBy("month_start").agg(F.sum("estimated_events").alias("month_events"))
-    # No more than one_in cases can each hold that share, so the top of the month has them all.
-    leaders = top_rows(counts, "month_start", [F.desc("estimated_events")], one_in, "place")
-    return (
-        leaders.join(months, "month_start")
+        .groupBy(month_start("event_at").alias("month_start"))
+        .agg(F.count("*").alias("month_events"), leaders.alias("leaders"))
+        .select("*", F.inline("leaders").alias("case_id", "estimated_events"))
         .where(F.col("estimated_events") * one_in >= F.col("month_events"))
         .select("month_start", "case_id", "month_events", "estimated_events")
     )

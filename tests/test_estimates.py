@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from civitally import Records, StoredTable
 from civitally.plans import events, hearings, inspections
@@ -44,6 +46,33 @@ def test_active_cases_come_from_small_monthly_sketches(spark, request, tmp_path,
     assert sketches.selectExpr("max(length(cases))").first()[0] < 17_000
 
 
+def assert_busiest_within_bounds(found: DataFrame, exact: list[tuple]) -> None:
+    estimates = {row[:3]: row.estimated_events for row in found.collect()}
+    counts = {row[:3]: row[3] for row in exact}
+    assert estimates.keys() >= {key for key, count in counts.items() if 100 * count >= key[2]}
+    for (month, case_id, month_events), estimate in estimates.items():
+        assert 100 * estimate >= month_events
+        assert 0 <= estimate - counts[month, case_id, month_events] <= month_events / 400
+
+
+@pytest.mark.parametrize("tables", ["typical", "large", "messy"])
+def test_busiest_cases_are_all_found(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = events.approx_busiest_cases(spark, folder)
+    assert_busiest_within_bounds(found, stated_rows("case_events_by_month", folder))
+
+
+def test_busiest_cases_among_far_more_cases_than_the_sketch_holds(spark):
+    # Fifty cases with exactly one percent each; every other event has a case of its own.
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(
+        "if(id % 100 < 50, id % 100, id) AS case_id",
+        "TIMESTAMP_NTZ '2015-01-05' AS event_at",
+        "false AS is_deleted",
+    )
+    exact = [(date(2015, 1, 1), case_id, 200_000, 2_000) for case_id in range(50)]
+    assert_busiest_within_bounds(events.approx_busiest_cases(spark, {"case_events": rows}), exact)
+
+
 @pytest.mark.parametrize("tables", ["typical", "messy"])
 def test_audit_sample_is_stratified_and_repeatable(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -52,8 +52,6 @@ def test_nothing_is_broadcast_whatever_its_size(spark, typical, configure, name)
     assert "Broadcast" not in plan(BATCH_JOBS[name](spark, typical))
 
 
-@pytest.mark.parametrize(
-    "name", ["repeat_addresses", "hearing_audit_sample", "approx_busiest_cases"]
-)
+@pytest.mark.parametrize("name", ["repeat_addresses", "hearing_audit_sample"])
 def test_top_rows_are_picked_before_the_shuffle(spark, typical, name):
     assert re.search("WindowGroupLimit .* Partial", plan(BATCH_JOBS[name](spark, typical)))
