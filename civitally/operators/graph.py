@@ -74,7 +74,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     walking = materialize(
         lookup(links, has_parent, "ancestor", "left").selectExpr(
             "node", "ancestor", "1L AS depth", "coalesce(at_root, true) AS at_root"
-        )
+        ),
+        partition_by="at_root",
     )
     arrived = []
     while True:
@@ -86,7 +87,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
         walking = materialize(
             lookup(walking, known, "ancestor").selectExpr(
                 "node", "further AS ancestor", "depth + steps AS depth", "arrives AS at_root"
-            )
+            ),
+            partition_by="at_root",
         )
     rooted = union_all(arrived).selectExpr("node", "ancestor AS root", "depth")
     return union_all([rooted, walking.select("node")])

@@ -26,7 +26,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/civitally-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and shows the planner the
@@ -35,6 +35,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
