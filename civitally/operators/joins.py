@@ -33,3 +33,15 @@ def lookup(
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def having_code(rows: DataFrame, codes: DataFrame, column: str, max_listed: int = 200) -> DataFrame:
+    """The rows whose ``column`` occurs in ``codes``, a lookup table that is usually tiny.
+
+    Up to ``max_listed`` codes are fetched at once and become a plain filter, which reaches the
+    files or the database so that other rows need not be read. More codes are joined instead.
+    """
+    listed = codes.select(column).take(max_listed + 1)
+    if len(listed) > max_listed:
+        return lookup(rows, codes, column, "left_semi").select(*rows.columns)
+    return rows.where(F.col(column).isin([code for (code,) in listed]))

@@ -1,7 +1,4 @@
-"""The quarterly arithmetic of the measures, shared by the batch and the streaming jobs.
-
-Nothing here reads or writes on its own account; each function returns a lazy DataFrame.
-"""
+"""The quarterly arithmetic of the measures, shared by the batch and the streaming jobs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civitally.functions.aggregates import strict_min
 from civitally.functions.periods import days_between, midnight
 from civitally.functions.text import contains_any, equals_loosely, tidy
-from civitally.operators.joins import lookup
+from civitally.operators.joins import having_code, lookup
 from civitally.operators.proximity import is_placed
 from civitally.operators.timeline import with_predecessor
 from civitally.rules import Rules
@@ -164,7 +164,7 @@ def inspection_pairs(records: Records, rules: Rules) -> DataFrame:
 def entries_of_category(records: Records, category: int) -> DataFrame:
     """The rows of ``case_events`` whose type is of that category. Their names decide nothing."""
     types = records.event_types.where(F.col("category") == category)
-    return records.case_events.join(types, "event_type_id", "left_semi")
+    return having_code(records.case_events, types, "event_type_id")
 
 
 def events_of_category(records: Records, category: int) -> DataFrame:

@@ -20,9 +20,9 @@ class StoredTable:
     """A Parquet table kept as its last whole copy plus what was appended or merged in since.
 
     A table with a ``key`` takes merges and one without takes appends. Either writes only the new
-    rows, so its cost does not grow with the table. After ``max_merges`` merges a new whole copy is
-    written to keep reads quick. Versions older than the last whole copy are no longer read and
-    are left to the storage's retention policy.
+    rows, so its cost does not grow with the table. Readers pay for pending merges with a join, so a
+    new whole copy is written after ``max_merges`` of them, or sooner by ``compact``. Versions older
+    than the last whole copy are no longer read and are left to the storage's retention policy.
 
     A write that names the ``batch_id`` of a stream is skipped if the table holds that batch.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civitally import Records, Rules
 from civitally.catalog import BATCH_JOBS
-from civitally.operators.joins import lookup
+from civitally.operators.joins import having_code, lookup
 from civitally.plans import figures
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,11 +34,21 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in plan(result)
 
 
+@pytest.mark.parametrize(("max_listed", "is_joined"), [(4, False), (3, True)])
+def test_codes_are_joined_only_when_too_many_to_list(spark, max_listed, is_joined):
+    rows = spark.range(9).selectExpr("id", "nullif(id, 0) AS code")
+    codes = spark.createDataFrame([(2,), (2,), (5,), (None,)], "code LONG")
+    kept = having_code(rows, codes, "code", max_listed)
+    assert sorted(kept.collect()) == [(2, 2), (5, 5)]
+    assert ("Join" in plan(kept)) == is_joined
+
+
 def test_first_hearings_read_the_events_once_and_need_no_window(spark, typical, configure):
     configure({**NOTHING_IS_SMALL, "spark.sql.maxMetadataStringLength": "2000"})
     steps = plan(figures.first_hearings(Records(spark, typical), Rules()))
     (scan,) = [line for line in steps.splitlines() if "case_events.parquet" in line]
     assert "EqualTo(is_complete,true)" in scan
+    assert "In(event_type_id" in scan
     assert "event_name" not in scan
     assert "description" not in steps
     assert "Window" not in steps
