@@ -65,4 +65,4 @@ def time_of_day(time: str) -> Column:
 def epoch_micros(time: ColumnOrName) -> Column:
     """A wall-clock time or a date as microseconds since 1970, for use as a position."""
     elapsed = F.to_timestamp_ntz(time) - midnight(date(1970, 1, 1))
-    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))

@@ -74,6 +74,7 @@ def scan(
     folds: dict[str, Fold],
     *,
     strict: bool = False,
+    parents: DataFrame | None = None,
     slice_rows: int = 5_000,
 ) -> DataFrame:
     """Add one column for each fold, going through every key by ``position``, then ``row_id``.
@@ -81,6 +82,9 @@ def scan(
     Both are whole numbers. With ``strict``, rows at one position are neither before nor after each
     other. Rows with a null position see nothing and are not seen.
 
+    ``parents``, a table with one row for each key, is inner-joined to the result. Doing that here
+    needs no further shuffle of the rows and keeps a hot key spread out.
+
     One small job runs at once to find the slices with more than about ``slice_rows`` rows. It
     decides only how the work is divided, never the result. In all, ``rows`` are read up to three
     times, so materialize them first if they are a small part of a large table.
@@ -91,19 +95,38 @@ def scan(
     rows = rows.withColumns({name: F.when(positioned, fold.value) for name, fold in folds.items()})
 
     if crowded:
-        rows = rows.withColumn("_slice", _slice(key, crowded))
-        summaries = _summaries(rows.where(_is_crowded(key, 0, crowded)), key, folds)
-        far = summaries.select(key, "_slice", _gather([key], folds, strict).alias("_far"))
-        near = rows.withColumn("_near", _gather([key, "_slice"], folds, strict))
-        rows, parts = near.join(far, [key, "_slice"], "left"), ["_near", "_far"]
+        gathered = _gather_by_slice(rows, key, folds, strict, crowded, parents)
     else:
-        rows, parts = rows.withColumn("_near", _gather([key], folds, strict)), ["_near"]
+        gathered = rows.withColumn("_near", _gather([key], folds, strict))
+        gathered = gathered if parents is None else gathered.join(parents, key)
 
+    parts = ["_near", "_far"] if crowded else ["_near"]
     finished = {
         name: fold.finish([F.when(positioned, F.col(part)[name]) for part in parts])
         for name, fold in folds.items()
     }
-    return rows.withColumns(finished).drop("_position", "_id", "_slice", *parts)
+    return gathered.withColumns(finished).drop("_position", "_id", "_slice", *parts)
+
+
+def _gather_by_slice(
+    rows: DataFrame,
+    key: str,
+    folds: dict[str, Fold],
+    strict: bool,
+    crowded: list[list[int]],
+    parents: DataFrame | None,
+) -> DataFrame:
+    """Add what lies within each row's slice as ``_near``, and what lies beyond it as ``_far``."""
+    rows = rows.withColumn("_slice", _slice(key, crowded))
+    near = rows.withColumn("_near", _gather([key, "_slice"], folds, strict))
+    summaries = _summaries(rows.where(_is_crowded(key, 0, crowded)), key, folds)
+    far = summaries.select(key, "_slice", _gather([key], folds, strict).alias("_far"))
+    if parents is None:
+        return near.join(far, [key, "_slice"], "left")
+    # Each slice gets its own copy of the parent, so the rows can stay where they are.
+    whole_history = F.expr(_SLICES[0])
+    far = parents.join(far, key, "left").withColumn("_slice", F.coalesce("_slice", whole_history))
+    return near.join(far, [key, "_slice"])
 
 
 def _summaries(rows: DataFrame, key: str, folds: dict[str, Fold]) -> DataFrame:
@@ -167,7 +190,13 @@ def _slice(key: str, crowded: list[list[int]]) -> Column:
 
 
 def with_predecessor(
-    rows: DataFrame, key: str, time: str, row_id: str, columns: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    columns: Sequence[str] = (),
+    *,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``: the time and ``columns`` of the key's latest strictly earlier row.
 
@@ -175,7 +204,7 @@ def with_predecessor(
     where ``lag`` would chain them. Undated rows neither have a predecessor nor are one.
     """
     folds = {"previous": previous(F.struct(time, *columns))}
-    return scan(rows, key, epoch_micros(time), row_id, folds, strict=True)
+    return scan(rows, key, epoch_micros(time), row_id, folds, strict=True, parents=parents)
 
 
 def as_of_join(
@@ -187,6 +216,7 @@ def as_of_join(
     name: str,
     *,
     ahead: bool = False,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Add as ``name`` the key's latest strictly earlier row of ``others``; null without one.
 
@@ -196,7 +226,7 @@ def as_of_join(
     other = F.struct(*others.drop(key).columns).alias("_other")
     both = materialize(union_all([rows, others.select(key, time, row_id, other)]))
     folds = {name: (following if ahead else previous)(F.col("_other"))}
-    scanned = scan(both, key, epoch_micros(time), row_id, folds, strict=True)
+    scanned = scan(both, key, epoch_micros(time), row_id, folds, strict=True, parents=parents)
     return scanned.where("_other IS NULL").drop("_other")
 
 

@@ -13,7 +13,7 @@ from civitally.functions.periods import (
     quarter_start,
 )
 from civitally.functions.text import tidy
-from civitally.operators.joins import lookup, same_keys, union_all
+from civitally.operators.joins import same_keys, union_all
 from civitally.operators.periods import fill_calendar
 from civitally.operators.ranks import histogram, histogram_mean, histogram_percentile, top_rows
 from civitally.operators.timeline import as_of_join, previous, scan, total_before
@@ -129,9 +129,9 @@ def inspection_before_hearing(
         "visit": previous(F.expr("if(step = 1, struct(inspection_id, made_at), NULL)")),
         "recent_inspections": total_before(F.col("step")),
     }
-    scanned = scan(timeline, "case_id", F.col("position"), "id", folds, strict=True)
-    heard = scanned.where("event_id IS NOT NULL")
-    return lookup(heard, selections.hearing_cases(records, rules), "case_id", "left_semi").select(
+    cases = selections.hearing_cases(records, rules)
+    scanned = scan(timeline, "case_id", F.col("position"), "id", folds, strict=True, parents=cases)
+    return scanned.where("event_id IS NOT NULL").select(
         "event_id",
         F.col("status").alias("judgment"),
         "visit.inspection_id",
@@ -148,14 +148,15 @@ def notice_effectiveness(spark: SparkSession, source: Source, rules: Rules = Rul
     records = Records(spark, source)
     judged = selections.dated_hearing_events(records, rules).where("status IS NOT NULL")
     notices = selections.events_of_category(records, rules.notice_category)
-    noticed = as_of_join(judged, notices.select(*EVENT_ORDER, "status"), *EVENT_ORDER, "notice")
+    notices = notices.select(*EVENT_ORDER, "status")
+    cases = selections.hearing_cases(records, rules)
     lead_band = F.expr(
         """CASE WHEN lead_days < 7 THEN '0-6' WHEN lead_days < 14 THEN '7-13'
                 WHEN lead_days < 28 THEN '14-27' WHEN lead_days >= 28 THEN '28 or more' END"""
     )
     served = F.when(F.isnull("notice"), "no notice").otherwise(selections.judgment("notice.status"))
     return (
-        lookup(noticed, selections.hearing_cases(records, rules), "case_id", "left_semi")
+        as_of_join(judged, notices, *EVENT_ORDER, "notice", parents=cases)
         .withColumn("lead_days", days_between("notice.event_at", "event_at"))
         .groupBy(served.alias("served"), lead_band.alias("lead_band"))
         .agg(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from civitally.functions.periods import days_between, epoch_micros, quarter_label, quarter_start
 from civitally.functions.text import tidy
 from civitally.operators.chains import expected_steps
-from civitally.operators.joins import lookup
 from civitally.operators.periods import by_quarter
 from civitally.operators.timeline import Fold, as_of_join, following, previous, scan
 from civitally.plans import selections
@@ -19,8 +18,8 @@ from civitally.sources.scratch import materialize
 def _in_sequence(records: Records, rules: Rules, folds: dict[str, Fold]) -> DataFrame:
     """The dated hearings with ``folds`` over each case, where the event id settles ties."""
     events = materialize(selections.dated_hearing_events(records, rules))
-    scanned = scan(events, "case_id", epoch_micros("event_at"), "event_id", folds)
-    return lookup(scanned, selections.hearing_cases(records, rules), "case_id")
+    cases = selections.hearing_cases(records, rules)
+    return scan(events, "case_id", epoch_micros("event_at"), "event_id", folds, parents=cases)
 
 
 def hearing_reset_percent(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
@@ -143,11 +142,12 @@ def penalty_follow_through(
         selections.is_guilty() & (F.date_add("event_at", within_days) <= rules.run_date)
     )
     penalties = selections.events_of_category(records, rules.penalty_category).select(*EVENT_ORDER)
-    followed = as_of_join(guilty, penalties, *EVENT_ORDER, "penalty", ahead=True)
+    cases = selections.hearing_cases(records, rules)
+    followed = as_of_join(guilty, penalties, *EVENT_ORDER, "penalty", ahead=True, parents=cases)
     days = days_between("event_at", "penalty.event_at")
     timely = F.when(days <= within_days, days)
     return by_quarter(
-        lookup(followed, selections.hearing_cases(records, rules), "case_id", "left_semi"),
+        followed,
         "event_at",
         F.count("*").alias("guilty_judgments"),
         F.count(timely).alias("enforced"),

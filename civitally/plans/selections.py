@@ -213,11 +213,10 @@ def hearings_with_previous(records: Records, rules: Rules) -> DataFrame:
     The wait runs from the previous hearing, else the first inspection, else the case's creation.
     """
     events = hearing_events(records, rules).select(*EVENT_ORDER, "status")
-    linked = with_predecessor(materialize(events), *EVENT_ORDER, ["status"])
+    cases = hearing_cases(records, rules)
+    linked = with_predecessor(materialize(events), *EVENT_ORDER, ["status"], parents=cases)
     waiting_since = F.coalesce("previous.event_at", "first_inspection_at", "created_at")
-    return lookup(linked, hearing_cases(records, rules), "case_id").withColumn(
-        "days_to_hearing", days_between(waiting_since, "event_at")
-    )
+    return linked.withColumn("days_to_hearing", days_between(waiting_since, "event_at"))
 
 
 def ledger(records: Records, name: str) -> DataFrame:

@@ -77,6 +77,20 @@ def test_scan_of_any_history(spark, entries, strict):
     assert scanned(spark, rows, strict, slice_rows=2) == brute_force(rows, strict)
 
 
+@pytest.mark.parametrize("slice_rows", [2, 5_000])
+def test_parents_are_joined_once_to_every_row(spark, slice_rows):
+    # Keys 0 and 1 are hot; 1 and 41 have no parent, and parent 99 has no rows.
+    rows = spark.range(42).selectExpr("if(id < 40, id % 2, id) AS key", "id")
+    parents = spark.createDataFrame([(0, "hot"), (40, "lone"), (99, "idle")], ["key", "name"])
+    folds = {"earlier": total_before(F.lit(1))}
+    position = F.col("id") * 2**33
+    result = scan(rows, "key", position, "id", folds, parents=parents, slice_rows=slice_rows)
+    assert by_key(result, "id", "name", "earlier") == {
+        **{row_id: ("hot", row_id // 2) for row_id in range(0, 40, 2)},
+        40: ("lone", 0),
+    }
+
+
 @pytest.mark.parametrize("position", ["id * 1000000000", "id", "7L"])
 def test_no_slice_of_a_hot_key_stays_large(spark, position):
     rows = spark.range(300_000).selectExpr(
