@@ -111,8 +111,9 @@ def open_case_aging(
         selections.completed(records.case_events)
         .where(F.col("event_at") >= midnight(rules.run_date - timedelta(stalled_after)))
         .where(F.col("event_at") < midnight(rules.run_date + timedelta(1)))
-        .selectExpr("case_id", "true AS is_active")
+        .select("case_id")
         .distinct()
+        .withColumn("is_active", F.lit(True))
     )
     cases = (
         selections.enforcement_cases(records, rules)

@@ -237,13 +237,13 @@ def permit_reviews(records: Records, rules: Rules) -> DataFrame:
         .groupBy("permit_id")
         .agg(F.count_if(issued).alias("issue_events"), F.bool_or(returned).alias("was_returned"))
     )
-    meetings = undeleted(records.permit_meetings).selectExpr("permit_id", "true AS had_meeting")
+    meetings = undeleted(records.permit_meetings).select("permit_id").distinct()
     details = records.permit_details.withColumn("has_details", F.lit(True))
     return (
         with_test_flag(records.permits, rules)
         .join(details, "permit_id", "left")
         .join(steps, "permit_id", "left")
-        .join(meetings.distinct(), "permit_id", "left")
+        .join(meetings.withColumn("had_meeting", F.lit(True)), "permit_id", "left")
         .fillna(0, "issue_events")
         .fillna(False, ["has_details", "had_meeting", "was_returned"])
         .withColumn("days_to_approve", days_between("filed_at", "issued_at"))

@@ -62,6 +62,20 @@ def test_nothing_is_broadcast_whatever_its_size(spark, typical, configure, name)
     assert "Broadcast" not in plan(BATCH_JOBS[name](spark, typical))
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("first_inspections", 2),
+        ("hearing_history", 3),
+        ("case_milestones", 3),
+        ("permit_exclusion_audit", 4),
+    ],
+)
+def test_each_large_table_is_shuffled_once(spark, typical, configure, name, tables):
+    configure(NOTHING_IS_SMALL)
+    assert plan(BATCH_JOBS[name](spark, typical)).count("Exchange hashpartitioning") == tables
+
+
 @pytest.mark.parametrize("name", ["repeat_addresses", "hearing_audit_sample"])
 def test_top_rows_are_picked_before_the_shuffle(spark, typical, name):
     assert re.search("WindowGroupLimit .* Partial", plan(BATCH_JOBS[name](spark, typical)))
