@@ -27,8 +27,8 @@ def turnaround(records: Records, rules: Rules) -> DataFrame:
     )
 
 
-def _monthly(rows: DataFrame, time: str, count: Column, cases: DataFrame) -> DataFrame:
-    """Count by month within each case first, so that a hot case is small when it is joined."""
+def monthly_counts(rows: DataFrame, time: str, count: Column, cases: DataFrame) -> DataFrame:
+    """Count the rows of ``cases`` by month. Each case is counted first, before it is joined."""
     per_case = rows.groupBy("case_id", month_start(time).alias("month")).agg(count.alias("count"))
     return count_by_month(per_case.join(cases, "case_id", "left_semi"), "month", weight="count")
 
@@ -41,13 +41,14 @@ def monthly_inspections(records: Records, rules: Rules) -> DataFrame:
     events = selections.inspection_events(records, rules).groupBy("inspection_id").count()
     visits = selections.visits_in_period(records, rules).join(events, "inspection_id")
     count = F.count("*") if rules.count_once else F.sum("count")
-    return _monthly(visits, "inspected_at", count, selections.activity_cases(records, rules))
+    return monthly_counts(visits, "inspected_at", count, selections.activity_cases(records, rules))
 
 
 def monthly_compliance(records: Records, rules: Rules) -> DataFrame:
     """The database's side of the compliance count: matching hearings, first or not, by month."""
-    complying = selections.hearing_events(records, rules).where(selections.shows_compliance(rules))
-    return _monthly(complying, "event_at", F.count("*"), selections.hearing_cases(records, rules))
+    complying = selections.compliance_events(records, rules)
+    cases = selections.hearing_cases(records, rules)
+    return monthly_counts(complying, "event_at", F.count("*"), cases)
 
 
 def with_ledger(monthly: DataFrame, name: str, records: Records, rules: Rules) -> DataFrame:

@@ -101,7 +101,7 @@ def hearing_history_refresh(
 def _hearing_measures(events: DataFrame, records: Records, rules: Rules) -> DataFrame:
     records = Records(records.spark, records, case_events=events)
     initial = figures.first_hearings(records, rules)
-    complying = selections.compliance_hearings(records, rules)
+    complying = selections.hearings(records, rules).where(selections.shows_compliance(rules))
     compliance = by_quarter(complying, "event_at", F.count("*").alias("value"))
     return union_all(
         [

@@ -183,6 +183,11 @@ def dated_hearing_events(records: Records, rules: Rules) -> DataFrame:
     return events.where("event_at IS NOT NULL").select(*EVENT_ORDER, "status")
 
 
+def compliance_events(records: Records, rules: Rules) -> DataFrame:
+    """The ``hearing_events``, first or not, whose judgment counts as compliance."""
+    return hearing_events(records, rules).where(shows_compliance(rules))
+
+
 def hearing_cases(records: Records, rules: Rules) -> DataFrame:
     """The cases whose hearings are reported: code-enforcement cases with a details row."""
     cases = without_test_records(enforcement_cases(records, rules), rules.hearing_test_pattern)
@@ -194,11 +199,6 @@ def hearings(records: Records, rules: Rules) -> DataFrame:
     return lookup(hearing_events(records, rules), hearing_cases(records, rules), "case_id")
 
 
-def compliance_hearings(records: Records, rules: Rules) -> DataFrame:
-    """The ``hearings``, first or not, whose judgment counts as compliance."""
-    return hearings(records, rules).where(shows_compliance(rules))
-
-
 def hearings_marked_initial(records: Records, rules: Rules) -> DataFrame:
     """``hearings`` with ``is_initial``: true unless the case has a strictly earlier hearing."""
     events = hearing_events(records, rules)

@@ -50,9 +50,16 @@ class StoredTable:
         return self._folder.newest() is not None
 
     def holds(self, batch_id: int | None) -> bool:
-        """Whether that batch of a stream, or a later one, was the last thing written."""
+        """Whether that batch of a stream was the last thing written, and so is being replayed."""
         newest = None if batch_id is None else self._folder.newest()
-        return newest is not None and newest.batch_id is not None and newest.batch_id >= batch_id
+        if newest is None or newest.batch_id is None:
+            return False
+        if newest.batch_id > batch_id:
+            raise ValueError(
+                f"{self.path} already holds batch {newest.batch_id}, but batch {batch_id} arrived; "
+                "the stream seems to have lost its progress"
+            )
+        return newest.batch_id == batch_id
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Make ``rows`` the whole content of the table."""

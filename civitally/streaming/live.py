@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civitally.functions.aggregates import totals
+from civitally.sources.records import Records
 from civitally.sources.schemas import SCHEMAS
 from civitally.sources.store import StoredTable
 
@@ -31,10 +32,23 @@ def arriving(
     return (
         spark.readStream.schema(SCHEMAS[table])
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        # By default a file is passed over if it was written a week before the newest one.
+        .option("maxFileAge", "36500d")
         .parquet(str(folder))
     )
 
 
+def touched(table: DataFrame, batch: DataFrame, key: str = "case_id") -> DataFrame:
+    """The rows whose key occurs in the batch. For a small batch the table is only scanned."""
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def narrowed(records: Records, batch: DataFrame, *tables: str) -> Records:
+    """The records with the named tables cut down to the cases that the batch touches."""
+    cut = {table: touched(records[table], batch) for table in tables}
+    return Records(records.spark, records, **cut)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the user has not chosen, for a query about to start."""
@@ -95,15 +109,15 @@ def merging(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
 class RestatedTotals:
     """A sink for totals by period, in which a late row can take back what its case gave before.
 
-    ``remember`` boils rows down to what is stored of each case. It keeps their columns, so that
-    stored rows can be fed in again, and adds all that ``tally`` needs, so that exactly what a case
-    gave is taken back. ``tally`` turns such rows, each with a ``sign`` of 1 or -1, into sums by
-    ``period``. A period goes once all its sums are 0. A batch writes only the cases it touches.
+    ``remember`` gets all rows of the cases in a batch, and the batch. It boils the rows down to
+    what is stored, keeping their columns so that they can be fed in again. It adds all that
+    ``tally`` needs, so that exactly what a case gave is taken back. ``tally`` turns such rows, each
+    with a ``sign`` of 1 or -1, into sums by ``period``. A period goes once all its sums are 0.
     """
 
     cases: StoredTable
     periods: StoredTable
-    remember: Callable[[DataFrame], DataFrame]
+    remember: Callable[[DataFrame, DataFrame], DataFrame]
     tally: Callable[[DataFrame], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -116,9 +130,9 @@ class RestatedTotals:
 
     def _before_and_after(self, batch: DataFrame) -> DataFrame:
         if not self.cases.exists():
-            return self.remember(batch).withColumn("sign", F.lit(1))
-        before = self.cases.read().join(batch.select("case_id").distinct(), "case_id", "left_semi")
-        after = self.remember(batch.unionByName(before.select(*batch.columns)))
+            return self.remember(batch, batch).withColumn("sign", F.lit(1))
+        before = touched(self.cases.read(), batch)
+        after = self.remember(batch.unionByName(before.select(*batch.columns)), batch)
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def _plus_stored(self, differences: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from civitally.functions.aggregates import sum_or_zero, totals
 from civitally.functions.periods import month_start, quarter_label
 from civitally.functions.text import parse_leading_date, parse_whole_number
-from civitally.operators.periods import by_quarter, count_by_month
+from civitally.operators.periods import by_quarter
 from civitally.plans import figures, selections
 from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.schemas import LIEN_WAIVERS
 from civitally.sources.store import StoredTable
-from civitally.streaming.live import LiveTable, RestatedTotals, merging
+from civitally.streaming.live import LiveTable, RestatedTotals, merging, narrowed
 
 
 def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -27,8 +27,9 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
     firsts = StoredTable(spark, f"{folder}/first_visits", ["case_id"])
     days = StoredTable(spark, f"{folder}/days", schema="period DATE, ages BIGINT, cases BIGINT")
 
-    def remember(visits: DataFrame) -> DataFrame:
-        filings = selections.turnaround_cases(records, rules).select("case_id", "filed_at")
+    def remember(visits: DataFrame, batch: DataFrame) -> DataFrame:
+        cases = selections.turnaround_cases(narrowed(records, batch, "cases"), rules)
+        filings = cases.select("case_id", "filed_at")
         return selections.first_visits(visits).join(filings, "case_id", "left")
 
     def tally(signed: DataFrame) -> DataFrame:
@@ -51,6 +52,10 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
     return LiveTable(spark, folder, writer, read)
 
 
+def _hearing_cases_of(batch: DataFrame, records: Records, rules: Rules) -> DataFrame:
+    return selections.hearing_cases(narrowed(records, batch, "cases", "case_details"), rules)
+
+
 def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
     """First hearings and both kinds of reset, from a stream of ``case_events``.
 
@@ -61,8 +66,8 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
     schema = ", ".join(["period STRING", *(f"{name} BIGINT" for name in figures.HEARING_COUNTS)])
     quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
 
-    def remember(counts: DataFrame) -> DataFrame:
-        cases = selections.hearing_cases(records, rules)
+    def remember(counts: DataFrame, batch: DataFrame) -> DataFrame:
+        cases = _hearing_cases_of(batch, records, rules)
         reported = cases.selectExpr("case_id", "true AS is_reported")
         return figures.keep_initial(counts).join(reported, "case_id", "left")
 
@@ -86,18 +91,20 @@ def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> Li
     """The compliance measure, from a stream of ``case_events``.
 
     All that is remembered is one count for each month. It is kept in a table and not in a streaming
-    aggregate, because Spark splits hot keys in the join with the cases only in a stateless query.
+    aggregate, so that each batch can be counted by case before it is joined with the cases.
     """
     spark = records.spark
     months = StoredTable(spark, f"{folder}/months", schema="month_start DATE, database_rows BIGINT")
     quarters = StoredTable(spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
 
     def republish(hearings: DataFrame, batch_id: int) -> None:
-        both = count_by_month(hearings, "event_at").unionByName(months.read_or_empty())
+        cases = _hearing_cases_of(hearings, records, rules)
+        new = figures.monthly_counts(hearings, "event_at", F.count("*"), cases)
+        both = new.unionByName(months.read_or_empty())
         months.replace(both.groupBy("month_start").agg(*totals("database_rows")), batch_id)
         quarters.replace(figures.with_ledger(months.read(), LIEN_WAIVERS, records, rules), batch_id)
 
-    complying = selections.compliance_hearings(records, rules).select("event_at")
+    complying = selections.compliance_events(records, rules).select("case_id", "event_at")
     writer = complying.writeStream.foreachBatch(republish)
     return LiveTable(spark, folder, writer, quarters.read_or_empty)
 

@@ -17,7 +17,7 @@ from civitally.plans.inspections import TARGET_DAYS
 from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.store import REMOVED, StoredTable
-from civitally.streaming.live import LiveTable, kept, merging
+from civitally.streaming.live import LiveTable, kept, merging, narrowed, touched
 
 
 def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -100,14 +100,14 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
     def match(batch: DataFrame, batch_id: int) -> None:
         # Inspections that are not reported are noted without a time, to release their events.
         visits = batch.where("event_id IS NULL")
-        arrived = Records(spark, records, inspections=visits)
+        arrived = Records(spark, narrowed(records, visits, "cases"), inspections=visits)
         reported = selections.reported_inspections(arrived, replace(rules, run_date=date.max))
         times = reported.select("inspection_id", "inspected_at")
         seen.append(visits.select("inspection_id").join(times, "inspection_id", "left"), batch_id)
 
         events = batch.where("event_id IS NOT NULL").select("inspection_id", "event_id")
         events = events.unionByName(waiting.read_or_empty())
-        known = seen.read().withColumn("has_arrived", F.lit(True))
+        known = touched(seen.read(), events, "inspection_id").withColumn("has_arrived", F.lit(True))
         with kept(lookup(events, known, "inspection_id", "left")) as matched:
             # Pairs go first: should the batch be replayed, the same events are still waiting.
             pairs.append(matched.where("inspected_at IS NOT NULL").drop("has_arrived"), batch_id)

@@ -52,6 +52,12 @@ def test_replayed_batch_is_appended_once(spark, tmp_path):
     assert StoredTable(spark, tmp_path).compact().append(spark.range(3), 1).read().count() == 6
 
 
+def test_stream_that_lost_its_progress_is_not_taken_for_a_replay(spark, tmp_path):
+    table = StoredTable(spark, tmp_path).append(spark.range(3), batch_id=5)
+    with pytest.raises(ValueError, match="already holds batch 5"):
+        table.append(spark.range(3), batch_id=0)
+
+
 def test_replacing_leaves_readers_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     table = StoredTable(spark, tmp_path)

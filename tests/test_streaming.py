@@ -1,5 +1,6 @@
 """Streaming jobs end where the batch jobs do, through late rows, restarts and replayed batches."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from itertools import count
@@ -80,6 +81,16 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, office, city,
     assert spark.conf.getAll == before
 
 
+def test_file_that_was_written_long_ago_is_still_picked_up(office, city, tmp_path):
+    job = office("demolitions", city)
+    job.deliver(demolitions="address,units\n1 Elm,2\n")
+    late_file = tmp_path / "demolitions" / "mislaid.parquet"
+    pa.parquet.write_table(arrow_table("demolitions", "address,units\n2 Elm,3\n"), late_file)
+    year_ago = late_file.stat().st_mtime - 365 * 24 * 3600
+    os.utime(late_file, (year_ago, year_ago))
+    assert job.deliver().first().units == 5
+
+
 def visit(inspection_id: int, case_id: int, time: str) -> str:
     columns = "inspection_id,case_id,inspected_at,is_complete,is_deleted"
     return f"{columns}\n{inspection_id},{case_id},{time},true,false\n"
