@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from civitally.sources.schemas import SCHEMAS, conform, lowercase_names
+from civitally.sources.schemas import SCHEMAS, SchemaError, conform, lowercase_names
 
 _CSV = {
     "escape": '"',
@@ -30,6 +30,8 @@ def read_demolitions(spark: SparkSession, path: str, file_format: str = "json")
 
 def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     header = spark.read.options(**_CSV).csv(path).first()
+    if header is None:
+        raise SchemaError(f"{path} has no header")
     schema = StructType([StructField(name, StringType()) for name in lowercase_names(header)])
     # Without enforceSchema, a file whose header differs is an error and is not read by position.
     rows = spark.read.options(**_CSV).csv(path, schema, header=True, enforceSchema=False)

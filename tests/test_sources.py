@@ -12,7 +12,7 @@ from civitally import Database, Records, StoredTable
 from civitally.plans import loads, measures
 from civitally.sources.exports import DatedExport
 from civitally.sources.open_data import read_demolitions
-from civitally.sources.schemas import OPERATIONAL_SCHEMAS, SCHEMAS
+from civitally.sources.schemas import OPERATIONAL_SCHEMAS, SCHEMAS, SchemaError
 from tests.compare import assert_same_rows
 from tests.tables import by_key
 
@@ -135,6 +135,22 @@ def test_unreadable_demolitions_are_set_aside(spark, tmp_path, file_format):
     }
 
 
+@pytest.mark.parametrize("file_format", EXPORTS)
+def test_export_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, file_format):
+    text = EXPORTS[file_format].replace("\n", "\r\n")
+    (tmp_path / "export").write_bytes(text.encode("utf-8-sig"))
+    rows = read_demolitions(spark, tmp_path / "export", file_format)
+    found = by_key(rows, "address", "units", "demolition_start")
+    assert (found["1 Elm"], found["2 Elm"]) == ((" 2 ", "2015-01-15T00:00:00.000"), ("NA", None))
+
+
+@pytest.mark.parametrize(("text", "fault"), [("", "no header"), ("address,units\n", "lacks")])
+def test_csv_export_without_the_declared_columns_is_rejected(spark, tmp_path, text, fault):
+    (tmp_path / "export").write_text(text)
+    with pytest.raises(SchemaError, match=fault):
+        read_demolitions(spark, tmp_path / "export", "csv")
+
+
 @pytest.mark.parametrize(
     ("file_format", "text"),
     [
