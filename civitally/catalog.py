@@ -13,6 +13,7 @@ from civitally.plans import (
     judgments,
     maps,
     measures,
+    quality,
     reports,
     revisions,
 )
@@ -43,15 +44,15 @@ BATCH_JOBS = {
         revisions.hearing_history_refresh,
         revisions.hearing_measure_restatement,
         revisions.event_status_versions,
-        audits.source_integrity_audit,
+        quality.source_integrity_audit,
+        quality.timestamp_audit,
+        quality.double_entered_events,
+        quality.case_details_drift,
         audits.case_exclusion_audit,
         audits.permit_exclusion_audit,
         audits.ledger_reconciliation,
         audits.judgment_wording_audit,
-        audits.double_entered_events,
-        audits.case_details_drift,
         audits.test_record_impact,
-        audits.timestamp_audit,
         audits.measure_fault_impact,
         inspections.first_and_latest_inspection,
         inspections.inspections_total_corrected,

@@ -23,12 +23,12 @@ def in_quarter_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.length("yearqtr").asc_nulls_last(), "yearqtr")
 
 
-def count_by_month(rows: DataFrame, time: ColumnOrName, weight: str | None = None) -> DataFrame:
-    """``database_rows`` for each ``month_start`` with dated rows, each of some ``weight``."""
+def count_by_month(rows: DataFrame, time: ColumnOrName, count: str) -> DataFrame:
+    """Add up the dated rows' ``count`` to ``database_rows`` for each ``month_start``."""
     return (
         rows.where(F.isnotnull(time))
         .groupBy(month_start(time).alias("month_start"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("database_rows"))
+        .agg(F.sum(count).alias("database_rows"))
     )
 
 

@@ -1,99 +1,16 @@
 """Checks that show what the measures silently drop, double or misread."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from civitally.functions.aggregates import totals
 from civitally.functions.periods import days_between, midnight, quarter_start
 from civitally.functions.text import equals_loosely, tidy
-from civitally.operators.joins import lookup, union_all
+from civitally.operators.joins import union_all
 from civitally.operators.periods import by_quarter, ledger_by_month
 from civitally.plans import figures, selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
-from civitally.sources.schemas import DEMOLITION_INSPECTIONS, LIEN_WAIVERS, OPERATIONAL_SCHEMAS
-from civitally.sources.scratch import materialize, new_folder
-from civitally.sources.store import StoredTable
-
-
-@dataclass(frozen=True)
-class _Link:
-    """A foreign key. With ``spawn_type`` it is held in ``spawn_id`` by rows of that type only."""
-
-    child: str
-    parent: str
-    key: str
-    spawn_type: int | None = None
-
-    def names(self) -> list[str]:
-        return [f"'{self.child}' AS child_table", f"'{self.parent}' AS parent_table"]
-
-
-def _links(rules: Rules) -> list[_Link]:
-    return [
-        _Link("inspections", "cases", "case_id"),
-        _Link("case_events", "cases", "case_id"),
-        _Link("case_details", "cases", "case_id"),
-        _Link("permit_details", "permits", "permit_id"),
-        _Link("permit_events", "permits", "permit_id"),
-        _Link("permit_meetings", "permits", "permit_id"),
-        _Link("case_events", "event_types", "event_type_id"),
-        _Link("case_events", "inspections", "inspection_id", rules.spawned_by_inspection),
-        _Link("case_events", "case_events", "event_id", rules.spawned_by_event),
-    ]
-
-
-def _follow(link: _Link, records: Records) -> DataFrame:
-    """Each distinct ``parent_key`` with its child rows; ``parent_deleted`` is null if unmatched."""
-    children, key = records[link.child], link.key
-    if link.spawn_type is not None:
-        children, key = children.where(F.col("spawn_type") == link.spawn_type), "spawn_id"
-    parents = records[link.parent]
-    deleted = "is_deleted <=> true" if "is_deleted" in parents.columns else "false"
-    parents = parents.selectExpr(f"{link.key} AS parent_key", f"{deleted} AS parent_deleted")
-    return (
-        children.groupBy(F.col(key).alias("parent_key"))
-        .count()
-        .join(parents, "parent_key", "left")
-        .selectExpr(*link.names(), "parent_key", "parent_deleted", "count")
-    )
-
-
-def source_integrity_audit(
-    spark: SparkSession, source: Source, rules: Rules = Rules(), output: str | None = None
-) -> DataFrame:
-    """Count null, dangling and deleted parents on each of the nine links between the tables.
-
-    The schemas are checked first. Keys that name no parent are stored as ``unmatched_keys``, with
-    the number of rows that use each.
-    """
-    records = Records(spark, source)
-    records.check(OPERATIONAL_SCHEMAS)
-    links = _links(rules)
-    names = ["child_table", "parent_table"]
-    findings = materialize(
-        union_all(_follow(link, records) for link in links)
-        .withColumn("unmatched_key", F.expr("if(parent_deleted IS NULL, parent_key, NULL)"))
-        .groupBy(*names, "parent_deleted", "unmatched_key")
-        .agg(F.sum("count").alias("child_rows"))
-    )
-    StoredTable(spark, f"{output or new_folder(spark, 'audit')}/unmatched_keys").replace(
-        findings.where("parent_deleted IS NULL").drop("parent_deleted")
-    )
-
-    counts = findings.selectExpr(
-        *names,
-        "child_rows AS checked",
-        "if(parent_deleted IS NULL AND unmatched_key IS NULL, child_rows, 0) AS null_keys",
-        "if(unmatched_key IS NOT NULL, child_rows, 0) AS orphans",
-        "if(parent_deleted, child_rows, 0) AS deleted_parents",
-    )
-    listed = ", ".join(f"struct({', '.join(link.names())})" for link in links)
-    every_link = spark.range(1).selectExpr(f"inline(array({listed}))")
-    return union_all([counts, every_link]).groupBy(*names).agg(*totals(*counts.columns[2:]))
+from civitally.sources.schemas import DEMOLITION_INSPECTIONS, LIEN_WAIVERS
 
 
 def _first_reason(reasons: dict[str, Column]) -> Column:
@@ -199,68 +116,28 @@ def judgment_wording_audit(
     )
 
 
-def double_entered_events(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Find the events that repeat another under a new id. The lowest id of each group is kept."""
-    content = F.struct("case_id", "event_type_id", "event_at", "status", "spawn_type", "spawn_id")
-    events = (
-        selections.undeleted(Records(spark, source).case_events)
-        .where("case_id IS NOT NULL AND event_type_id IS NOT NULL AND event_at IS NOT NULL")
-        .select("event_id", content.alias("content"))
-    )
-    repeated = (
-        events.groupBy("content")
-        .agg(F.min("event_id").alias("kept_event_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return (
-        lookup(events, repeated, "content")
-        .where("event_id != kept_event_id")
-        .select("event_id", "content.case_id", "kept_event_id", "copies")
-    )
-
-
-def case_details_drift(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Find the cases whose hand-kept first-inspection day disagrees with their inspections."""
-    records = Records(spark, source)
-    return (
-        records.case_details.join(selections.visits_by_case(records), "case_id", "left")
-        .selectExpr("case_id", "date(first_inspection_at) AS noted", "inspected_on AS actual")
-        .where("NOT noted <=> actual")
-        .withColumns(
-            {
-                "problem": F.when(F.isnull("noted"), "not_noted")
-                .when(F.isnull("actual"), "no_inspection")
-                .otherwise("different_day"),
-                "days_off": days_between("actual", "noted"),
-            }
-        )
-    )
-
-
-def timestamp_audit(
-    spark: SparkSession, source: Source, rules: Rules = Rules(), plausible_years: int = 20
-) -> DataFrame:
-    """Count the missing, implausible, future and bare-midnight values of every time column.
-
-    These explain the null and far-off quarters in the measures. A time is implausible, and most
-    likely a placeholder, if its year is more than ``plausible_years`` from the run date's.
-    """
+def test_record_impact(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
+    """Count the test records that slip into each quarter's inspection and hearing figures."""
     records = Records(spark, source)
-    times = union_all(
-        records[table].selectExpr(
-            f"'{table}' AS table_name", f"'{field.name}' AS column_name", f"{field.name} AS at"
+    sources = {
+        "inspections": (selections.inspection_pairs(records, rules), "inspected_at"),
+        "hearings": (selections.hearings(records, rules), "event_at"),
+    }
+    counted = union_all(
+        rows.select(
+            F.lit(name).alias("source"),
+            quarter_start(time).alias("quarter"),
+            F.expr("if(is_test, case_id, NULL) AS test_case"),
         )
-        for table, schema in OPERATIONAL_SCHEMAS.items()
-        for field in schema
-        if isinstance(field.dataType, TimestampNTZType)
+        for name, (rows, time) in sources.items()
     )
-    implausible = F.abs(F.year("at") - rules.run_date.year) > plausible_years
-    return times.groupBy("table_name", "column_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("at")).alias("missing"),
-        F.count_if(implausible).alias("implausible"),
-        F.count_if(~implausible & (F.to_date("at") > rules.run_date)).alias("after_run_date"),
-        F.count_if(F.to_timestamp_ntz(F.to_date("at")) == F.col("at")).alias("at_midnight"),
+    return by_quarter(
+        counted,
+        "quarter",
+        F.count("*").alias("total_rows"),
+        F.count("test_case").alias("test_rows"),
+        F.count_distinct("test_case").alias("test_cases"),
+        keys=["source"],
     )
 
 
@@ -288,28 +165,3 @@ def measure_fault_impact(spark: SparkSession, source: Source, rules: Rules = Rul
         .agg(F.max("published").alias("published"), F.max("mended").alias("mended"))
         .withColumn("difference", F.expr("mended - published"))
     )
-
-
-def test_record_impact(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
-    """Count the test records that slip into each quarter's inspection and hearing figures."""
-    records = Records(spark, source)
-    sources = {
-        "inspections": (selections.inspection_pairs(records, rules), "inspected_at"),
-        "hearings": (selections.hearings(records, rules), "event_at"),
-    }
-    counted = union_all(
-        rows.select(
-            F.lit(name).alias("source"),
-            quarter_start(time).alias("quarter"),
-            F.expr("if(is_test, case_id, NULL) AS test_case"),
-        )
-        for name, (rows, time) in sources.items()
-    )
-    return by_quarter(
-        counted,
-        "quarter",
-        F.count("*").alias("total_rows"),
-        F.count("test_case").alias("test_rows"),
-        F.count_distinct("test_case").alias("test_cases"),
-        keys=["source"],
-    )

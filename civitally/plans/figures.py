@@ -30,7 +30,7 @@ def turnaround(records: Records, rules: Rules) -> DataFrame:
 def monthly_counts(rows: DataFrame, time: str, count: Column, cases: DataFrame) -> DataFrame:
     """Count the rows of ``cases`` by month. Each case is counted first, before it is joined."""
     per_case = rows.groupBy("case_id", month_start(time).alias("month")).agg(count.alias("count"))
-    return count_by_month(per_case.join(cases, "case_id", "left_semi"), "month", weight="count")
+    return count_by_month(per_case.join(cases, "case_id", "left_semi"), "month", "count")
 
 
 def monthly_inspections(records: Records, rules: Rules) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from civitally import Records, Rules, StoredTable
 from civitally.cli import main
 from civitally.operators.changes import apply_changes
-from civitally.plans import audits, measures, reports, revisions
+from civitally.plans import measures, quality, reports, revisions
 from civitally.sources.schemas import SchemaError
 from tests.compare import assert_same_rows
 from tests.tables import by_key
@@ -122,7 +122,7 @@ def test_second_restatement_finds_everything_the_same(spark, messy, tmp_path):
 
 def test_integrity_audit_stores_the_unmatched_keys(spark, city, tmp_path):
     fewer = Records(spark, city, permits=Records(spark, city).permits.where("permit_id != 1"))
-    audits.source_integrity_audit(spark, fewer, output=tmp_path)
+    quality.source_integrity_audit(spark, fewer, output=tmp_path)
     unmatched = StoredTable(spark, tmp_path / "unmatched_keys").read()
     assert by_key(unmatched, "child_table", "parent_table", "unmatched_key", "child_rows") == {
         "permit_details": ("permits", 1, 1),
