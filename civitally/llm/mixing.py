@@ -127,18 +127,30 @@ def calibrate(
         target = F.col("target_corpus") * F.try_divide(claim, F.col("claims"))
         cells = cells.withColumn(f"target_{value}", F.coalesce(target, F.lit(0.0)))
 
-    probability = F.least("weight", F.lit(1.0))
+    weight = F.col("weight")
+    probability = F.least(weight, F.lit(1.0))
+    drawn = F.col("tokens") * probability
+
+    def scaled(rows: DataFrame, factor: Column) -> DataFrame:
+        return rows.withColumn("weight", F.least(F.nvl(weight * factor, weight), F.lit(_MAX_WEIGHT)))
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("before", probability)
+        for value in values:
+            rows = with_sum(rows, "drawn", drawn, value)
+            rows = scaled(rows, F.try_divide(f"target_{value}", "drawn"))
+        # What the cells that are taken whole cannot give is shared out among the others.
+        rows = with_sum(rows, "drawn", drawn, "corpus")
+        rows = with_sum(rows, "free", F.when(weight < 1, drawn), "corpus")
+        return scaled(rows, F.expr("greatest(1, 1 + try_divide(target_corpus - drawn, free))"))
+
     sweeps_at_once = 5 if few else 1
     for _ in range(0, raking.max_sweeps, sweeps_at_once):
         for _ in range(sweeps_at_once):
-            cells = cells.withColumn("before", probability)
-            for value in [*values, "corpus"]:
-                cells = with_sum(cells, "drawn", F.col("tokens") * probability, value)
-                factor = F.coalesce(F.try_divide(f"target_{value}", "drawn"), F.lit(1.0))
-                weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
-                cells = cells.withColumn("weight", weight)
+            cells = sweep(cells)
         cells = reopened(materialize(cells))
-        if cells.where(F.abs(probability - F.col("before")) > raking.tolerance * probability).isEmpty():
+        moved = F.abs(probability - F.col("before")) > raking.tolerance * probability
+        if cells.where(moved).isEmpty():
             break
     else:
         warnings.warn("the margins did not settle; they may contradict each other", stacklevel=2)
