@@ -1,12 +1,12 @@
 """Scoring texts by the abusive clauses that the composed transducer matches in them."""
 
-import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,17 @@ class Grammar:
     """The weights of the transducer, in log odds. The defaults work without any training.
 
     ``words`` gives a word's class and weight, and ``stems`` the weight of every other word that
-    begins that way, as an insult. ``background`` is the score of a text without a matched clause.
+    begins that way, as an insult. A clause's log odds are the weights of its words and ``cues``.
+
+    A text starts from the log odds ``background``. Each clause adds ``gain`` times the surprise, in
+    nats, that it would be to find that clause harmless.
     """
 
     words: Mapping[str, tuple[int, float]] = field(default_factory=SEED_WORDS.copy)
     stems: Mapping[str, float] = field(default_factory=dict)
     cues: Mapping[str, float] = field(default_factory=SEED_CUES.copy)
-    background: float = 0.01
+    background: float = -4.5
+    gain: float = 3.5
 
 
 class Clause(NamedTuple):
@@ -74,14 +78,13 @@ class Matcher:
                 start, weight, cues = None, 0.0, []
 
     def judge(self, text: str) -> tuple[float, list[tuple]]:
-        """The probability that any clause is abusive, and each clause with its own."""
-        harmless, scored = 1 - self._grammar.background, []
+        """The probability that the text is toxic, and each clause with its own."""
+        surprise, scored = 0.0, []
         for start, end, weight, cues in self.clauses(text):
             log_odds = weight + sum(self._grammar.cues[cue] for cue in cues)
-            probability = (1 + math.tanh(log_odds / 2)) / 2
-            harmless *= 1 - probability
-            scored.append((start, end, probability, sorted(set(cues) - {"clause"})))
-        return 1 - harmless, scored
+            surprise += np.logaddexp(0, log_odds)
+            scored.append((start, end, probability(log_odds), sorted(set(cues) - {"clause"})))
+        return probability(self._grammar.background + self._grammar.gain * surprise), scored
 
     def _look_up(self, token: str) -> tuple[int, float]:
         word = as_word(token)
@@ -93,6 +96,11 @@ class Matcher:
         return WORD, 0.0
 
 
+def probability(log_odds: float | np.ndarray) -> float | np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def distinct_tokens(text: str) -> set[str]:
     """The words and marks of a text, as written."""
     return set(_TOKEN.findall(text))

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from civitally.llm.columns import text_or_empty
 from civitally.llm.tasks import Rows, in_lists, map_rows
-from civitally.llm.toxicity.grammar import STEM_LENGTHS, Grammar, Matcher, as_word, distinct_tokens
+from civitally.llm.toxicity.grammar import (
+    STEM_LENGTHS,
+    Grammar,
+    Matcher,
+    as_word,
+    distinct_tokens,
+    probability,
+)
 from civitally.llm.toxicity.transducers import INSULT
 from civitally.sources.scratch import materialize
 
@@ -115,7 +122,7 @@ def _fit_insults(sample: DataFrame, seed: Grammar, toxic_share: float) -> Gramma
     base = seed.cues["clause"]
 
     def weight(toxic: float, clean: float, prior_weight: float = 0.0) -> float:
-        prior = _SEED_DOCUMENTS / (1 + math.exp(-prior_weight - base))
+        prior = _SEED_DOCUMENTS * probability(prior_weight + base)
         return max(0.0, math.log((toxic + prior) / (clean + _SEED_DOCUMENTS - prior)) - base)
 
     words, stems = dict(seed.words), dict(seed.stems)
@@ -174,7 +181,7 @@ def _explaining(
 
 
 def _fit_cues(sample: DataFrame, grammar: Grammar) -> Grammar:
-    """Maximise the likelihood of the labels if a document is toxic when any of its clauses is."""
+    """The likeliest cues, background and gain, given the labels and the present ones as a prior."""
     names = list(grammar.cues)
 
     def describe(rows: Rows) -> Rows:
@@ -190,14 +197,15 @@ def _fit_cues(sample: DataFrame, grammar: Grammar) -> Grammar:
     clauses = np.array([one for pattern in patterns for one in pattern.clauses])
     clauses, owner = clauses.reshape(-1, len(names) + 1), np.repeat(np.arange(len(sizes)), sizes)
 
-    unmatched = repeats * (sizes == 0)
-    background = (unmatched[toxic].sum() + grammar.background) / (unmatched.sum() + 1)
-    weights = prior = np.array([grammar.cues[name] for name in names])
+    fitted = prior = np.array([grammar.background, grammar.gain, *grammar.cues.values()])
     # Steps of shrinking size along the sign of the gradient suit samples of any size.
-    for step in 0.3 * 0.95 ** np.arange(120):
+    for step in 0.1 * 0.99 ** np.arange(600):
+        background, gain, *weights = fitted
         log_odds = clauses[:, 0] + clauses[:, 1:] @ weights
-        surprise = np.bincount(owner, np.logaddexp(0, log_odds), len(sizes)) - np.log1p(-background)
-        pull = repeats * np.where(toxic, np.exp(-surprise) / -np.expm1(-surprise), -1)
-        gradient = pull[owner] * (1 + np.tanh(log_odds / 2)) / 2 @ clauses[:, 1:]
-        weights = weights + step * np.sign(gradient - (weights - prior) / _CUE_SPREAD**2)
-    return replace(grammar, cues=dict(zip(names, weights.tolist())), background=float(background))
+        surprise = np.bincount(owner, np.logaddexp(0, log_odds), len(sizes))
+        errors = repeats * (toxic - probability(background + gain * surprise))
+        by_cue = gain * errors[owner] * probability(log_odds) @ clauses[:, 1:]
+        gradient = np.array([errors.sum(), errors @ surprise, *by_cue])
+        fitted = fitted + step * np.sign(gradient - (fitted - prior) / _CUE_SPREAD**2)
+    background, gain, *weights = fitted.tolist()
+    return replace(grammar, cues=dict(zip(names, weights)), background=background, gain=gain)
