@@ -10,7 +10,7 @@ from civitally.sources.scratch import materialize
 
 BROADCAST_BYTES = "spark.civitally.maxBroadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+_DEFAULT_BROADCAST_BYTES = 48 << 20
 
 
 def attach(

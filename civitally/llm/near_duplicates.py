@@ -56,7 +56,8 @@ def near_duplicate_classes(
     texts = materialize(attach(texts, members.select("id"), "id", "left_semi").distinct())
     classes = lowest_reachable(_links_to_leaders(members, texts, method))
     unsettled = _unsettled(_with_class(members, classes), texts)
-    links = _remaining_links(_not_cleared(unsettled, method), method, block_bytes)
+    pools = _around_largest_classes(_not_cleared(unsettled, method))
+    links = _remaining_links(pools, method, block_bytes)
 
     classes = lowest_reachable(copies.union(classes).union(links))
     return _with_class(sketches.select("id").distinct(), classes)
@@ -95,18 +96,18 @@ def _postings(rows: DataFrame) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return attach(rows, classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    return rows.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
     mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
-    return attach(rows, rows.groupBy(key).agg(mixed).where("mixed").select(key), key, "left_semi")
+    return lookup(rows, rows.groupBy(key).agg(mixed).where("mixed").select(key), key, "left_semi")
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     """The texts that share buckets, with those ``buckets`` and the ``company`` that they hold."""
     postings = _postings(sketches.select("id", "buckets"))
-    shared = attach(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = lookup(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket")
     return materialize(
         shared.groupBy("id").agg(
             F.collect_set("bucket").alias("buckets"), F.sum("count").alias("company")
@@ -123,7 +124,7 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, method: OrderMinHash
 
     postings = _postings(members)
     leader = F.max_by("id", F.struct("company", "id")).alias("leader")
-    led = attach(postings, postings.groupBy("bucket").agg(leader), "bucket")
+    led = lookup(postings, postings.groupBy("bucket").agg(leader), "bucket")
     pairs = led.where("id != leader").select("id", "leader").distinct()
     pairs = lookup(lookup(pairs, texts, "id"), texts.toDF("leader", "leader_text"), "leader")
     return map_rows(pairs.select("id", "leader", "text", "leader_text"), verify, _LINKS)
@@ -154,25 +155,29 @@ def _not_cleared(unsettled: DataFrame, method: OrderMinHash) -> DataFrame:
     return attach(unsettled, counted.where("count >= needed").select("id"), "id", "left_semi")
 
 
-def _remaining_links(texts: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
-    postings = _postings(texts.withColumn("bytes", F.octet_length("text") + _ROW_OVERHEAD_BYTES))
-    by_class = postings.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
-    buckets = materialize(
-        by_class.groupBy("bucket")
-        .agg(
-            F.max_by("class_id", F.struct("bytes", "class_id")).alias("largest"),
-            F.ceil(F.sum("bytes") / block_bytes).alias("member_blocks"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("probe_blocks"),
-        )
-        .where("probe_blocks > 0")
-    )
-    outsiders = attach(postings, buckets.select("bucket", "largest"), "bucket").where(
-        "class_id != largest"
-    )
-    tile = ["bucket", "member_block", "probe_block"]
-    tiles = probe_in_blocks(postings, outsiders, buckets.drop("largest"), "bucket").select(
-        *tile, "is_probe", "class_id", "text"
+def _around_largest_classes(texts: DataFrame) -> DataFrame:
+    """The texts of the buckets that still hold several classes, pooled by the ``largest`` class.
+
+    A large class fills many buckets with nearly the same members, and is thus searched only once.
+    """
+    postings = _postings(texts.drop("text"))
+    largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
+    buckets = postings.groupBy("bucket", "class_id").count().groupBy("bucket")
+    mixed = buckets.agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    pooled = lookup(postings, mixed, "bucket").select("largest", "id").distinct()
+    return materialize(pooled.join(texts.drop("buckets"), "id"))
+
+
+def _remaining_links(pools: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
+    is_outsider = F.col("class_id") != F.col("largest")
+    blocks = (F.octet_length("text") + _ROW_OVERHEAD_BYTES) / block_bytes
+    sizes = pools.groupBy("largest").agg(
+        F.least(F.ceil(F.sum(blocks)), F.count("*")).alias("member_blocks"),
+        F.least(F.ceil(F.sum(F.when(is_outsider, blocks))), F.count("*")).alias("probe_blocks"),
     )
+    tile = ["largest", "member_block", "probe_block"]
+    tiles = probe_in_blocks(pools, pools.where(is_outsider), sizes, "largest")
+    tiles = tiles.select(*tile, "is_probe", "class_id", "text")
     settle = partial(_settle_tile, method=method)
     return map_groups(tiles, tile, settle, _LINKS, order=["is_probe"]).distinct()
 
