@@ -1,122 +1,155 @@
 """What people complain about, found in the descriptions without any list of topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitally.functions.periods import quarter_label, quarter_start
-from civitally.operators.joins import lookup
+from civitally.functions.periods import quarter_label
+from civitally.operators.joins import lookup, union_all
 from civitally.plans import selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
 from civitally.sources.scratch import materialize
 
 _CLAUSE = r"[\p{L}\p{M}][\p{L}\p{M} '’-]*"
-_LONGEST_PHRASE = 6
-_LEAST_MENTIONS = 5
-# How much a phrase must say about the division: in nats for each mention, and in all.
+_FIRST_REACH = 8
+# How much a theme must say about the division to be called specific, in nats for each mention.
 _LEAST_INFORMATION = 0.05
-_LEAST_EVIDENCE = 6.0
 
 
-def _phrases_in(clauses: DataFrame) -> DataFrame:
-    """Add a row for each distinct run of words, as ``phrase``, in a row's ``clause``."""
-    runs = f"""flatten(transform(terms, (_, start) ->
-        transform(sequence(1, least({_LONGEST_PHRASE}, size(terms) - start)),
-                  length -> array_join(slice(terms, start + 1, length), ' '))))"""
-    with_terms = clauses.withColumn("terms", F.split(F.trim("clause"), " +"))
-    return with_terms.selectExpr(*clauses.columns, f"explode(array_distinct({runs})) AS phrase")
+def complaint_topics(
+    spark: SparkSession, source: Source, rules: Rules = Rules(), least_cases: int = 5
+) -> DataFrame:
+    """Find all recurring themes and the share of cases naming each, by quarter and district.
 
+    A theme is a set phrase of any length, such as "graffiti" or "roof partly fallen in", that at
+    least ``least_cases`` cases use other than within a longer theme. A case can name several themes
+    or none, and a quarter and district in which no case names a theme has no row for it.
 
-def _mentions(cases: DataFrame) -> DataFrame:
-    """How often each phrase is used in each division."""
-    # Clauses repeat a great deal, so each is cut into phrases once and not once for each case.
-    clauses = cases.select("division", F.explode("clauses").alias("clause"))
-    phrases = _phrases_in(clauses.groupBy("division", "clause").count())
-    return phrases.groupBy("phrase", "division").agg(F.sum("count").alias("mentions"))
+    ``kind`` sorts the themes without dropping any. A ``specific`` one is tied to some divisions. Of
+    those spread evenly, ``stock wording`` such as "asks for a call back" mostly stands beside a
+    specific theme, and a ``general`` one mostly does not.
+    """
+    records = Records(spark, source)
+    cases = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
+    all_clauses = F.regexp_extract_all(F.lower("description"), F.lit(_CLAUSE), 0)
+    cases = cases.withColumn("clauses", F.array_distinct(all_clauses))
+    # Clauses repeat a great deal, so each is searched once and not once for each case.
+    clauses = materialize(
+        cases.select(F.explode("clauses").alias("text"))
+        .groupBy("text")
+        .count()
+        .selectExpr("md5(text) AS clause", "split(trim(text), ' +') AS words", "count")
+    )
+    cases = cases.selectExpr(
+        "case_id", "division_id", "filed_at", "transform(clauses, text -> md5(text)) AS clauses"
+    )
+    cases = materialize(
+        selections.with_district(cases, records).select(
+            "case_id",
+            F.struct("division_id").alias("division"),
+            F.struct(quarter_label("filed_at").alias("yearqtr"), "council_district").alias("place"),
+            "clauses",
+        )
+    )
+    in_clauses = _themes_in(clauses, _set_phrases(clauses, least_cases))
+    mentions = materialize(
+        lookup(cases.withColumn("clause", F.explode("clauses")), in_clauses, "clause")
+        .select("case_id", "division", "place", "theme")
+        .distinct()
+    )
+    shares = mentions.groupBy("theme", "place").agg(F.count("*").alias("cases"))
+    shares = lookup(shares, cases.groupBy("place").agg(F.count("*").alias("all_cases")), "place")
+    return lookup(shares, _classified(mentions, cases, least_cases), "theme").selectExpr(
+        "theme", "kind", "theme_cases", "place.*", "cases", "all_cases", "cases / all_cases AS share"
+    )
 
 
-def _rate_phrases(cases: DataFrame) -> DataFrame:
-    """Each phrase's ``mentions`` and its ``information`` about the division.
+def _set_phrases(clauses: DataFrame, least_uses: int) -> DataFrame:
+    """For every ``word``, the run of neighbours that it has in more than half of its uses.
 
-    That is the Kullback-Leibler divergence of the phrase's divisions from those of all cases.
+    Returns the run's ``first`` offset from the word, its ``length`` and the ``phrase`` as a hash.
+    Words whose run is as long as was looked at are looked at again, twice as far.
     """
-    usual_share = F.col("count") / cases.select(F.count("*")).scalar()
-    divisions = cases.groupBy("division").count().select("division", usual_share.alias("usual"))
-    divergence = "sum(mentions * ln(mentions / usual)) / sum(mentions) - ln(sum(mentions))"
+    uses = clauses.select("words", "count", F.posexplode("words").alias("position", "word"))
+    reach, settled, pending = _FIRST_REACH, [], None
+    while True:
+        offsets = f"sequence(-least(position, {reach}), least(size(words) - 1 - position, {reach}))"
+        neighbours = uses.selectExpr("*", f"explode({offsets}) AS step").selectExpr(
+            "word", "step", "words[position + step] AS neighbour", "count"
+        )
+        votes = neighbours.groupBy("word", "step", "neighbour").agg(F.sum("count").alias("votes"))
+        votes = votes.where(F.col("votes") >= least_uses)
+        if pending is not None:
+            votes = lookup(votes, pending, "word", "left_semi")
+        runs = materialize(_majority_runs(materialize(votes)))
+        goes_on = F.greatest(-F.col("first"), F.expr("first + length - 1")) == reach
+        settled.append(runs.where(~goes_on))
+        pending, reach = runs.where(goes_on).select("word"), 2 * reach
+        if pending.isEmpty():
+            return union_all(settled)
+
+
+def _majority_runs(votes: DataFrame) -> DataFrame:
+    uses = votes.where("step = 0").selectExpr("word", "votes AS uses")
+    run = F.col("step") - F.row_number().over(Window.partitionBy("word").orderBy("step"))
+    in_order = F.sort_array(F.collect_list(F.struct("step", "neighbour")))["neighbour"]
     return (
-        lookup(_mentions(cases), divisions, "division")
-        .groupBy("phrase")
-        .agg(F.sum("mentions").alias("mentions"), F.expr(divergence).alias("information"))
-        .where(F.col("mentions") >= _LEAST_MENTIONS)
+        lookup(votes, uses, "word")
+        .where("2 * votes > uses")
+        .withColumn("run", run)
+        .groupBy("word", "run")
+        .agg(
+            F.min("step").alias("first"),
+            F.count("*").cast("int").alias("length"),
+            F.md5(F.array_join(in_order, " ")).alias("phrase"),
+        )
+        .where("first <= 0 AND first + length > 0")
+        .drop("run")
     )
 
 
-def _set_phrases(rated: DataFrame) -> DataFrame:
-    """For every word, the longest phrase that accounts for more than half of its uses."""
-    uses = rated.where("NOT contains(phrase, ' ')").selectExpr("phrase AS word", "mentions AS uses")
-    containing = rated.withColumn("word", F.explode(F.split("phrase", " ")))
+def _themes_in(clauses: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The set phrases in each clause, as ``theme``, except those that lie within a longer one."""
+    words = clauses.select("clause", F.posexplode("words").alias("position", "word"))
+    spans = lookup(words, phrases, "word").selectExpr(
+        "clause", "position + first + 1 AS start", "length", "phrase"
+    )
+    earlier = Window.partitionBy("clause").orderBy("start", F.desc("length"))
+    covered = F.expr("max(start + length)").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(containing, uses, "word")
-        .where("2 * mentions > uses")
-        .groupBy("word")
-        .agg(F.max(F.struct(F.length("phrase"), *rated.columns)).alias("longest"))
-        .select(*(f"longest.{name}" for name in rated.columns))
-        .distinct()
+        spans.where("start > 0")
+        .join(clauses, "clause")
+        .withColumn("theme", F.array_join(F.slice("words", "start", "length"), " "))
+        .where("md5(theme) = phrase")
+        .withColumn("covered_to", covered)
+        .where("covered_to IS NULL OR start + length > covered_to")
+        .select("clause", "theme")
     )
 
 
-def complaint_topics(
-    spark: SparkSession, source: Source, rules: Rules = Rules(), themes: int = 40
-) -> DataFrame:
-    """Find the commonest ``themes`` and the share of cases naming each, by quarter and district.
+def _classified(mentions: DataFrame, cases: DataFrame, least_cases: int) -> DataFrame:
+    """The recurring themes with their ``kind`` and their number of ``theme_cases``.
 
-    A theme is a set phrase of two or more words, such as "roof partly fallen in". Stock wording
-    such as "asks for a call back" is as common, but turns up evenly in every division, and so is
-    left out, unless no phrase at all is tied to a division. A case can name several themes or none.
+    A theme's information is the Kullback-Leibler divergence of its divisions from those of all
+    cases, less what chance gives a theme of its size.
     """
-    records = Records(spark, source)
-    cases = selections.without_test_records(selections.undeleted(records.cases), rules.test_pattern)
-    clauses = F.regexp_extract_all(F.lower("description"), F.lit(_CLAUSE), 0)
-    cases = materialize(
-        cases.select(
-            "case_id",
-            F.struct("division_id").alias("division"),
-            quarter_start("filed_at").alias("quarter"),
-            F.array_distinct(clauses).alias("clauses"),
-        )
-    )
-    is_telling = (F.col("information") >= _LEAST_INFORMATION) & (
-        F.expr("information * mentions") >= _LEAST_EVIDENCE
+    usual_share = F.col("count") / cases.select(F.count("*")).scalar()
+    divisions = cases.groupBy("division").count().select("division", usual_share.alias("usual"))
+    information = F.expr(
+        "(sum(count * ln(count / usual)) - (count(*) - 1) / 2) / sum(count) - ln(sum(count))"
     )
-    found = (
-        _set_phrases(materialize(_rate_phrases(cases)))
-        .where(F.col("phrase").contains(" "))
-        .withColumn("is_telling", is_telling)
-        .orderBy(F.desc("is_telling"), F.desc("mentions"), "phrase")
-        .take(themes)
+    themes = materialize(
+        lookup(mentions.groupBy("theme", "division").count(), divisions, "division")
+        .groupBy("theme")
+        .agg(F.sum("count").alias("uses"), (information >= _LEAST_INFORMATION).alias("is_specific"))
+        .where(F.col("uses") >= least_cases)
     )
-    telling = [row for row in found if row.is_telling]
-    return _shares(cases, [row.phrase for row in telling or found], records)
-
-
-def _shares(cases: DataFrame, themes: list[str], records: Records) -> DataFrame:
-    """The cases that name each theme, in whole words, by quarter and district."""
-    text = F.regexp_replace(F.format_string(" %s ", F.array_join("clauses", " | ")), " +", " ")
-    flags = {f"names_{n}": F.col("text").contains(f" {theme} ") for n, theme in enumerate(themes)}
-    naming = F.array(*map(F.count_if, flags)).cast("array<bigint>")
-    names = F.lit(themes).cast("array<string>")
+    kind = """CASE WHEN is_specific THEN 'specific'
+                   WHEN 2 * count_if(beside_specific) > count(*) THEN 'stock wording'
+                   ELSE 'general' END AS kind"""
     return (
-        selections.with_district(cases.withColumn("text", text).withColumns(flags), records)
-        .groupBy("quarter", "council_district")
-        .agg(F.count("*").alias("all_cases"), naming.alias("naming"))
-        .select("*", F.posexplode("naming").alias("index", "cases"))
-        .select(
-            (F.col("index") + 1).alias("theme_rank"),
-            F.get(names, "index").alias("theme"),
-            quarter_label("quarter").alias("yearqtr"),
-            "council_district",
-            "cases",
-            "all_cases",
-            F.expr("cases / all_cases AS share"),
-        )
+        lookup(mentions, themes, "theme")
+        .withColumn("beside_specific", F.max("is_specific").over(Window.partitionBy("case_id")))
+        .groupBy("theme", "is_specific")
+        .agg(F.expr(kind), F.count("*").alias("theme_cases"))
     )
