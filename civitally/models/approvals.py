@@ -1,6 +1,6 @@
 """How long a staff approval will take, to tell applicants when they file."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def permit_days_estimate(spark: SparkSession, source: Source, rules: Rules = Rul
         known_at_filing.alias("traits"),
         (F.col("issued_at") < midnight(holdout_start(rules))).alias("is_training"),
     )
-    learner = GeneralizedLinearRegression(family="gaussian", regParam=0.01)
-    return predict_held_out(materialize(examples), learner, untrained=0.0).selectExpr(
-        "permit_id", "actual_days", "greatest(expm1(prediction), 0) AS predicted_days"
-    )
+    learner = LinearRegression(solver="l-bfgs", regParam=0.02)
+    days = F.expr("greatest(expm1(prediction), 0)")
+    predicted = predict_held_out(materialize(examples), learner, days, untrained=0.0)
+    return predicted.selectExpr("permit_id", "actual_days", "prediction AS predicted_days")

@@ -1,6 +1,7 @@
 """Which first hearings are likely to be reset, so that staff can act beforehand."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,7 @@ def hearing_reset_risk(spark: SparkSession, source: Source, rules: Rules = Rules
         known_beforehand.alias("traits"),
         (F.col("event_at") < midnight(holdout_start(rules))).alias("is_training"),
     )
-    learner = GeneralizedLinearRegression(family="binomial", regParam=0.05, tol=1e-3)
-    predicted = predict_held_out(materialize(examples), learner, untrained=0.5)
+    learner = LogisticRegression(family="binomial", regParam=0.02)
+    chance = vector_to_array(F.col("probability"))[1]
+    predicted = predict_held_out(materialize(examples), learner, chance, untrained=0.5)
     return predicted.selectExpr("event_id", "was_reset", "prediction AS risk")

@@ -1,26 +1,26 @@
 """Which division should handle a complaint, judging by its text."""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.periods import midnight
 from civitally.functions.text import words
-from civitally.models.training import holdout_start, predict_held_out
+from civitally.models.training import holdout_start
+from civitally.operators.joins import lookup
 from civitally.plans import selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
 from civitally.sources.scratch import materialize
 
-_VOCABULARY = 50_000
-_MAX_DIVISIONS = 1_000
+_SMOOTHING = 0.5
 
 
 def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Suggest a division for recent cases and for those without one, by naive Bayes on the words.
 
     A complaint tends to name its main matter first, so the words before the first comma count once
-    more on top of all words of the text.
+    more on top of all words of the text. The model is a table of words by division, so every word
+    and every division seen in training counts. Ties go to the lowest division.
     """
     cases = selections.without_test_records(
         selections.undeleted(Records(spark, source).cases), rules.test_pattern
@@ -28,7 +28,7 @@ def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules(
     opening = F.transform(
         words(F.substring_index("description", ",", 1)), lambda word: F.concat(F.lit("^"), word)
     )
-    # The lone "^" keeps the vocabulary from being empty when no text has a word.
+    # The lone "^" is a word of every text, so each is scored for every division.
     terms = F.concat(F.array(F.lit("^")), words("description"), opening)
     is_training = (F.col("filed_at") < midnight(holdout_start(rules))) & F.isnotnull("division_id")
     examples = materialize(
@@ -40,14 +40,34 @@ def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules(
         )
     )
 
-    seen = examples.where("is_training").select("division_id").distinct().take(_MAX_DIVISIONS + 1)
-    if len(seen) > _MAX_DIVISIONS:
-        raise ValueError(f"division_id has over {_MAX_DIVISIONS} values; is it an office code?")
-    divisions = F.lit(sorted(row.division_id for row in seen)).cast("array<int>")
-    examples = examples.withColumn("label", F.array_position(divisions, F.col("division_id")) - 1)
-    predicted = predict_held_out(examples, NaiveBayes(smoothing=0.5), 0.0, _VOCABULARY)
-    return predicted.select(
-        "case_id",
-        "division_id",
-        F.get(divisions, F.col("prediction").cast("int")).alias("predicted_division"),
+    asked = examples.where("NOT is_training")
+    best = _likeliest_divisions(examples.where("is_training"), asked)
+    return asked.select("case_id", "division_id").join(best, "case_id", "left")
+
+
+def _likeliest_divisions(training: DataFrame, asked: DataFrame) -> DataFrame:
+    """Only the pairs of word and division that occur are joined; the others add a known amount."""
+    word = F.explode("traits").alias("word")
+    counts = materialize(training.select("division_id", word).groupBy("word", "division_id").count())
+    smoothed_words = _SMOOTHING * counts.select(F.count_distinct("word")).scalar()
+    divisions = (
+        counts.groupBy("division_id")
+        .agg(F.max("count").alias("cases"), F.sum("count").alias("words"))
+        .withColumn("unseen", F.log(_SMOOTHING / (F.col("words") + smoothed_words)))
+    )
+    # Sums of decimals do not depend on the order of their terms.
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8, 6)").alias("gain")
+    used = asked.select("case_id", word)
+    known = lookup(used, counts.select("word").distinct(), "word", "left_semi")
+    gains = (
+        lookup(used, counts.select("word", "division_id", gain), "word")
+        .groupBy("case_id", "division_id")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    best = "max_by(division_id, struct(ln(cases) + count * unseen + gain, -bigint(division_id)))"
+    return (
+        lookup(gains, divisions, "division_id")
+        .join(known.groupBy("case_id").count(), "case_id")
+        .groupBy("case_id")
+        .agg(F.expr(best).alias("predicted_division"))
     )

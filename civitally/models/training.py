@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.rules import Rules
 
+_FEATURES = 1 << 17
+
 
 def holdout_start(rules: Rules) -> date:
     """The first day that models must not learn from."""
@@ -21,18 +23,18 @@ def traits(**values: Column) -> Column:
 
 
 def predict_held_out(
-    examples: DataFrame, learner: Estimator, untrained: float, vocabulary: int = 500
+    examples: DataFrame, learner: Estimator, estimate: Column, untrained: float
 ) -> DataFrame:
     """Fit on the examples that are ``is_training`` and give the others a ``prediction``.
 
-    The learner gets as ``features`` which of the ``vocabulary`` commonest ``traits`` an example
-    has, so the model's size is bounded and unseen traits are ignored. With nothing to learn from,
-    the prediction is ``untrained``.
+    Every one of an example's ``traits`` is hashed into the learner's ``features``, however many
+    there are. It goes into two places, so that two traits which collide in one are still told apart.
+    The prediction is ``estimate`` of the model's output, or ``untrained`` with nothing to learn from.
     """
+    hashed_twice = F.expr("concat(traits, transform(traits, trait -> concat(trait, '#')))")
+    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+    examples = encoder.transform(examples.withColumn("terms", hashed_twice))
     training, held_out = examples.where("is_training"), examples.where("NOT is_training")
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit(untrained))
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=vocabulary, binary=True
-    )
-    return Pipeline(stages=[encoder, learner]).fit(training).transform(held_out)
+    return learner.fit(training).transform(held_out).withColumn("prediction", estimate)

@@ -3,10 +3,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civitally.session import build_session
-from tests import awkward, small_city
+from tests import awkward, small_city, town
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -80,3 +80,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def city(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A handful of rows whose results can be worked out by hand."""
     return small_city.write(tmp_path_factory.mktemp("city"))
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a job over a ``town`` of the given tables."""
+    return lambda job, **tables: job(spark, town.town(tmp_path, **tables))

@@ -1,6 +1,8 @@
 """The models do well on rows that they have not seen, and cannot see the future."""
 
 from datetime import datetime
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -87,6 +89,33 @@ def test_permit_estimate_when_all_permits_took_equally_long(spark, messy):
     assert len(rows) and np.allclose(rows.predicted_days, 0)
 
 
+def test_permit_estimate_learns_every_one_of_many_kinds_of_work(run):
+    permits = [
+        f"work {kind},{year}-04-01,{year}-{'05-31' if kind % 2 else '04-02'}"
+        for kind in range(800)
+        for year in (2013, 2014, 2015)
+    ]
+    rows = run(
+        permit_days_estimate,
+        permits=";".join(["permit_type,filed_at,issued_at", *permits]),
+        permit_events=";".join(["permit_id", *map(str, range(1, len(permits) + 1))]),
+    ).toPandas()
+    assert len(rows) == 800 and np.allclose(rows.predicted_days, rows.actual_days, rtol=0.1)
+
+
+def test_routing_knows_every_word_and_every_division(spark):
+    names = ["".join(letters) for letters in product(ascii_lowercase, repeat=4)][:60_000]
+    old, new = datetime(2014, 1, 1), datetime(2015, 1, 1)
+    learnt = [(f", {' '.join(names)}", 3)] * 2
+    learnt += [(f"rare{name}", 10 + number) for number, name in enumerate(names[:1_200])]
+    source = cases(
+        spark,
+        [{"description": learnt[-1][0], "filed_at": new}]
+        + [{"description": text, "division_id": key, "filed_at": old} for text, key in learnt],
+    )
+    assert by_key(complaint_routing(spark, source), "case_id", "predicted_division") == {0: 1_209}
+
+
 def test_routing_finds_the_right_division(spark, large):
     rows = complaint_routing(spark, large).toPandas().dropna()
     assert (rows.division_id == rows.predicted_division).mean() >= 0.85
@@ -149,7 +178,7 @@ def test_themes_are_the_matters_complained_of_and_not_the_stock_wording(spark):
         for place in places * 10
     ]
     topics = complaint_topics(spark, cases(spark, [*rows, {"description": ""}, {}]))
-    assert by_key(topics.where("cases > 0"), "theme", "yearqtr", "cases", "share") == {
+    assert by_key(topics.where("kind != 'stock wording'"), "theme", "yearqtr", "cases", "share") == {
         "roof partly fallen in": ("2015 Q1", 30, 0.5),
         "dumped tires": ("2015 Q1", 30, 0.5),
         "stucco over clapboard": ("2015 Q2", 30, 1.0),
@@ -160,3 +189,24 @@ def test_themes_of_a_single_division_are_its_commonest_phrases(spark):
     rows = [{"description": text} for text in ["dumped tires"] * 9 + ["sagging porch"] * 6]
     topics = complaint_topics(spark, cases(spark, rows))
     assert by_key(topics, "theme", "share") == {"dumped tires": 0.6, "sagging porch": 0.4}
+
+
+def test_short_long_and_evenly_spread_themes_each_come_out_once(spark):
+    long = "water runs from under the wall onto the footpath every time it rains"
+    texts = {"Graffiti": [3], long: [4], "flood damage": [3, 4]}
+    rows = [
+        {"description": text, "division_id": division}
+        for text, divisions in texts.items()
+        for division in divisions * 20
+    ]
+    assert by_key(complaint_topics(spark, cases(spark, rows)), "theme", "kind", "cases") == {
+        "graffiti": ("specific", 20),
+        long: ("specific", 20),
+        "flood damage": ("general", 40),
+    }
+
+
+def test_no_theme_of_a_large_city_is_lost(spark, large):
+    common = complaint_topics(spark, large).where("kind = 'specific' AND theme_cases >= 200")
+    found = {row.theme for row in common.select("theme").distinct().collect()}
+    assert len(found) == 60 and {"hydrant hidden", "alley gated", "drain grate missing"} <= found
