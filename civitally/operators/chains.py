@@ -1,86 +1,85 @@
 """Expected remaining length of absorbing Markov chains, many chains at once."""
 
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from civitally.operators.joins import lookup, union_all
-from civitally.operators.ranks import top_rows
-from civitally.sources.scratch import materialize
+# Tasks carry the solver with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TOLERANCE = 1e-13
+_PLAIN_PASSES = 200
+_EXTRAPOLATED_PASSES = 30
 
-_NEGLIGIBLE = 1e-18
+Step = Callable[[np.ndarray], np.ndarray]
 
 
-def expected_steps(moves: DataFrame, *, solved_states: int = 1_000) -> DataFrame:
+def expected_steps(moves: DataFrame, *, max_passes: int = 200_000) -> DataFrame:
     """Solve E(a) = sum over b of p(a, b) * (1 + E(b)) from counted ``moves``.
 
     ``moves`` has ``chain``, ``state``, ``next_state`` (null where a walk ended) and ``count``.
     Returns ``chain``, ``state``, its ``visits`` and its ``expected_steps``.
 
-    A chain's ``solved_states`` most visited states form one small linear system. States are often
-    free text, so there can be any number of rarer ones. They are substituted out of the equations
-    beforehand by joins, and their own values follow from the solution afterwards.
+    Each chain iterates on its vector E. Time for a pass and memory are both in proportion to its
+    distinct moves, however many walks were counted into them. A chain that has not settled after
+    ``max_passes`` fails the job.
     """
-    moves = materialize(moves)
-    states = moves.groupBy("chain", "state").agg(F.sum("count").alias("visits"))
-    common = top_rows(states, "chain", [F.desc("visits"), "state"], solved_states, "unknown")
-    common = common.select("chain", "state", "unknown")
-
-    # One row for each term of a state's equation. Unknown 0 stands for the constant 1, and a null
-    # unknown for the rare state in next_state.
-    chances = lookup(moves, states, ["chain", "state"])
-    targets = common.withColumnRenamed("state", "next_state")
-    terms = lookup(chances, targets, ["chain", "next_state"], "left").selectExpr(
-        "chain",
-        "state",
-        "if(next_state IS NULL, 0, count / visits) AS factor",
-        "stack(2, next_state, unknown, NULL, 0) AS (next_state, unknown)",
+
+    def solve(table: pa.Table) -> pa.Table:
+        return _solve_chain(table, max_passes)
+
+    needed = moves.select("chain", "state", "next_state", "count")
+    result = needed.selectExpr("chain", "state", "count AS visits", "count / 1 AS expected_steps")
+    return needed.groupBy("chain").applyInArrow(solve, result.schema)
+
+
+def _solve_chain(moves: pa.Table, max_passes: int) -> pa.Table:
+    states = moves.group_by("state").aggregate([("count", "sum")])
+    visits = states["count_sum"].to_numpy()
+    onward = moves.filter(moves["next_state"].is_valid())
+    origin, target = (
+        pc.index_in(onward[end], states["state"]).to_numpy() for end in ("state", "next_state")
     )
-    terms = _without_rare_states(materialize(terms))
-
-    own_unknown = common.withColumnRenamed("unknown", "equation")
-    solution = _solve(lookup(terms, own_unknown, ["chain", "state"]))
-    expected = (
-        lookup(terms, solution, ["chain", "unknown"])
-        .groupBy("chain", "state")
-        .agg(F.expr("sum(factor * value)").alias("expected_steps"))
+    counts, stays = onward["count"].to_numpy(), origin == target
+    # A state's moves to itself are solved for at once, by sharing out its visits among the others.
+    leaving = visits - np.bincount(origin[stays], counts[stays], len(visits))
+    chances = np.where(stays, 0, counts / leaving[origin])
+    expected = _fixed_point(
+        np.bincount(origin, counts, len(visits)) / leaving,
+        lambda values: np.bincount(origin, chances * values[target], len(visits)),
+        max_passes,
     )
-    return states.join(expected, ["chain", "state"])
-
-
-def _without_rare_states(terms: DataFrame) -> DataFrame:
-    """Replace each rare state by its own equation. Every pass doubles the steps covered."""
-    while not (rare := terms.where(f"unknown IS NULL AND factor > {_NEGLIGIBLE}")).isEmpty():
-        detours = lookup(
-            rare.selectExpr("chain", "state", "next_state AS via", "factor AS chance"),
-            terms.withColumnRenamed("state", "via"),
-            ["chain", "via"],
-        ).withColumn("factor", F.expr("chance * factor"))
-        terms = materialize(
-            union_all([terms.where("unknown IS NOT NULL"), detours])
-            .groupBy("chain", "state", "next_state", "unknown")
-            .agg(F.sum("factor").alias("factor"))
-        )
-    return terms.where("unknown IS NOT NULL")
-
-
-def _solve(terms: DataFrame) -> DataFrame:
-    # Defined here so that it travels by value and executors need not import this package.
-    def solve_chain(table):
-        import numpy as np
-        import pyarrow as pa
-
-        equations, unknowns = table["equation"].to_numpy(), table["unknown"].to_numpy()
-        size = equations.max() + 1
-        system = np.eye(size)
-        np.subtract.at(system, (equations, unknowns), table["factor"].to_numpy())
-        return pa.table(
-            {
-                "chain": table["chain"].take(np.zeros(size, dtype=int)),
-                "unknown": np.arange(size, dtype=np.int32),
-                "value": np.linalg.solve(system, np.eye(size)[0]),
-            }
-        )
-
-    schema = terms.selectExpr("chain", "unknown", "factor AS value").schema
-    needed = terms.select("chain", "equation", "unknown", "factor")
-    return needed.groupBy("chain").applyInArrow(solve_chain, schema)
+    chain = moves["chain"].take(np.zeros(len(visits), int))
+    return pa.table(
+        {"chain": chain, "state": states["state"], "visits": visits, "expected_steps": expected}
+    )
+
+
+def _fixed_point(constant: np.ndarray, step: Step, max_passes: int) -> np.ndarray:
+    values = constant
+    for _ in range(0, max_passes, _PLAIN_PASSES + _EXTRAPOLATED_PASSES):
+        for _ in range(_PLAIN_PASSES):
+            before, values = values, constant + step(values)
+            if np.allclose(values, before, rtol=_TOLERANCE, atol=0):
+                return values
+        values = before + _correction(values - before, step)
+    raise ArithmeticError(f"the expected steps have not settled after {max_passes} passes")
+
+
+def _correction(residual: np.ndarray, step: Step) -> np.ndarray:
+    """One cycle of GMRES. It makes up for plain passes, which crawl when walks are very long."""
+    basis, images = [residual / np.linalg.norm(residual)], []
+    while True:
+        images.append(basis[-1] - step(basis[-1]))
+        fresh = images[-1]
+        for known in basis:
+            fresh = fresh - (fresh @ known) * known
+        if len(basis) == _EXTRAPOLATED_PASSES or np.linalg.norm(fresh) < 1e-10:
+            weights = np.linalg.lstsq(np.transpose(images), residual, rcond=None)[0]
+            return weights @ basis
+        basis.append(fresh / np.linalg.norm(fresh))

@@ -64,19 +64,33 @@ def solve_directly(moves: Counter) -> dict:
     return {state: (visits[state], pytest.approx(expected[place[state]], 1e-9)) for state in place}
 
 
-@pytest.mark.parametrize("solved_states", [2, 1_000])
-def test_expected_steps_with_and_without_rare_states(spark, solved_states):
+def as_frame(spark, moves: Counter):
+    rows = [(*move, count) for move, count in moves.items()]
+    return spark.createDataFrame(rows, "chain STRING, state STRING, next_state STRING, count LONG")
+
+
+def test_expected_steps_of_short_long_and_circling_walks(spark):
     random = Random(0)
     walks = [(chain, random.choices("aaabbcdefg", k=random.randint(1, 8))) for chain in "xy" * 20]
-    moves = count_moves([*walks, ("x", ["alone"]), ("z", ["again"] * 500)])
-    rows = spark.createDataFrame(
-        [(*move, count) for move, count in moves.items()],
-        "chain STRING, state STRING, next_state STRING, count LONG",
-    )
-    found = expected_steps(rows, solved_states=solved_states).collect()
+    walks += [("x", ["alone"]), ("z", ["again"] * 500), ("circle", list("abc") * 20_000)]
+    moves = count_moves([*walks, ("line", list(map(str, range(1_000))))])
+    found = expected_steps(as_frame(spark, moves)).collect()
     assert {row[:2]: row[2:] for row in found} == solve_directly(moves)
 
 
+def test_expected_steps_of_thousands_of_connected_states(spark):
+    random, states = Random(1), list(map(str, range(5_000)))
+    moves = count_moves([("x", random.choices(states, k=50)) for _ in range(1_000)])
+    found = expected_steps(as_frame(spark, moves)).collect()
+    assert {row[:2]: row[2:] for row in found} == solve_directly(moves)
+
+
+def test_chain_that_does_not_settle_fails_the_job(spark):
+    moves = count_moves([("line", list(map(str, range(1_000))))])
+    with pytest.raises(Exception, match="not settled after 300 passes"):
+        expected_steps(as_frame(spark, moves), max_passes=300).collect()
+
+
 @pytest.mark.parametrize("tables", ["typical", "messy"])
 def test_expected_further_hearings(spark, request, tables):
     folder = request.getfixturevalue(tables)
