@@ -10,6 +10,15 @@ from civitally.sources.schemas import SCHEMAS, conform
 
 # These tables take their key's range from its owner, since one stray id would stretch their own.
 _KEY_OWNERS = {"permit_events": "permits", "permit_meetings": "permits"}
+# How each kind of database, by the scheme of its JDBC URL, writes a time as ISO text.
+_TIME_AS_TEXT = {
+    "sqlserver": "CONVERT(VARCHAR(32), {column}, 121)",
+    "jtds": "CONVERT(VARCHAR(32), {column}, 121)",
+    "mysql": "CAST({column} AS CHAR)",
+    "mariadb": "CAST({column} AS CHAR)",
+    "oracle": "TO_CHAR(CAST({column} AS TIMESTAMP), 'YYYY-MM-DD HH24:MI:SS.FF6')",
+}
+_STANDARD_TIME_AS_TEXT = "CAST({column} AS VARCHAR(32))"
 
 
 @dataclass(frozen=True)
@@ -21,8 +30,8 @@ class Database:
     over at most ``connections`` ranges of its key, none narrower than ``min_range``.
 
     JDBC hands times over as instants in the zone of the JVM, which would shift them. They are
-    fetched as ISO text through ``time_as_text`` instead; SQL Server needs
-    ``"CONVERT(VARCHAR(32), {column}, 121)"``.
+    fetched as ISO text instead, in the way that suits the URL's kind of database. ``time_as_text``
+    overrides that with SQL around ``{column}``.
     """
 
     url: str = field(repr=False)
@@ -30,23 +39,29 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     min_range: int = 50_000
-    time_as_text: str = "CAST({column} AS VARCHAR(32))"
+    time_as_text: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table in its declared schema; 0/1 flags become booleans.
 
         Only base tables are read, so joins run in Spark and not on the database.
         """
-        columns = ", ".join(self._fetched(column) for column in SCHEMAS[table])
-        reader = self._reader(spark, f"SELECT {columns} FROM {self._relation(table)}")
+        reader = self._reader(spark, self.query(table))
         return conform(reader.load(**self._key_ranges(spark, table)), table)
 
+    def query(self, table: str) -> str:
+        """The SQL that fetches a table."""
+        columns = ", ".join(self._fetched(column) for column in SCHEMAS[table])
+        return f"SELECT {columns} FROM {self._relation(table)}"
+
     def _relation(self, table: str) -> str:
         return self.relations.get(table, table)
 
     def _fetched(self, column: T.StructField) -> str:
         if isinstance(column.dataType, T.TimestampNTZType):
-            return f"{self.time_as_text.format(column=column.name)} AS {column.name}"
+            scheme = self.url.lower().removeprefix("jdbc:").partition(":")[0]
+            as_text = self.time_as_text or _TIME_AS_TEXT.get(scheme, _STANDARD_TIME_AS_TEXT)
+            return f"{as_text.format(column=column.name)} AS {column.name}"
         return column.name
 
     def _reader(self, spark: SparkSession, query: str) -> DataFrameReader:

@@ -20,7 +20,8 @@ def read_demolitions(spark: SparkSession, path: str, file_format: str = "json")
     """Read an export, as JSON lines or headed CSV, as the ``demolitions`` table.
 
     Column names may be in any letter case and further columns are ignored, but names that collide
-    in lower case are an error. Prefer JSON lines for large files: Spark can split those.
+    in lower case are an error. So is a declared column that the header lacks, or that no line of
+    JSON has. Prefer JSON lines for large files: Spark can split those.
     """
     readers = {"json": _read_json_lines, "csv": _read_csv}
     if file_format not in readers:
@@ -44,11 +45,15 @@ def _read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
         F.size(F.array_distinct("names")) == F.size("names"),
         F.map_from_arrays("names", F.map_values("line")),
     ).otherwise(F.raise_error(F.expr("'column names collide in lower case: ' || string(names)")))
-    return (
+    lines = (
         spark.read.text(path)
         .where("trim(value) != ''")
         .select(F.from_json("value", "MAP<STRING, STRING>", {"mode": "FAILFAST"}).alias("line"))
         .withColumn("names", F.transform(F.map_keys("line"), lambda name: F.lower(name)))
         .select(checked.alias("cells"))
-        .select(*(F.col("cells")[name].alias(name) for name in SCHEMAS[table].names))
     )
+    names = SCHEMAS[table].names
+    occurs = lines.agg(*(F.bool_or(F.map_contains_key("cells", name)) for name in names)).first()
+    if missing := [name for name, anywhere in zip(names, occurs) if anywhere is False]:
+        raise SchemaError(f"{table} lacks {', '.join(missing)}")
+    return lines.select(*(F.col("cells")[name].alias(name) for name in names))
