@@ -1,12 +1,13 @@
 """Folders and marker files on any file system that Spark can write to."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-_VERSION_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?")
+_VERSION_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?(?:-from(\d+))?")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,8 +32,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
+    # Joined in the JVM, since fetching the names one by one takes three calls for each.
     entries = system.listStatus(location)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -41,6 +45,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a folder a new path, at which nothing may exist yet."""
+    system, location = _locate(spark, path)
+    if exists(spark, destination) or not system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"could not move {path} to {destination}")
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a working folder that this application made removed when the application ends."""
     system, location = _locate(spark, path)
@@ -49,12 +66,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write into a ``VersionedFolder``."""
+    """One finished write into a ``VersionedFolder``. It stands for the numbers from ``first`` on."""
 
     path: str
     number: int
     kind: str
     batch_id: int | None
+    first: int
 
 
 class VersionedFolder:
@@ -69,10 +87,13 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def add(self, writer: DataFrameWriter, kind: str, batch_id: int | None = None) -> None:
-        """Run ``writer`` into the next version, noting its kind and the batch it came from."""
+    def add(
+        self, writer: DataFrameWriter, kind: str, batch_id: int | None, first: int | None = None
+    ) -> None:
+        """Run ``writer`` into the next version, which supersedes those from ``first`` on."""
         number = max((version.number for version in self._started()), default=0) + 1
-        name = f"{number:06d}-{kind}" + ("" if batch_id is None else f"-{batch_id}")
+        parts = [f"{number:06d}", kind, batch_id, first and f"from{first}"]
+        name = "-".join(str(part) for part in parts if part is not None)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{name}", mode="errorifexists")
 
@@ -81,7 +102,7 @@ class VersionedFolder:
         return next(self._newest_first(), None)
 
     def since_last(self, kind: str) -> list[Version]:
-        """The finished versions from the newest of that kind on, oldest first."""
+        """The versions in force from the newest of that kind on, oldest first."""
         found = []
         for version in self._newest_first():
             found.insert(0, version)
@@ -90,14 +111,14 @@ class VersionedFolder:
         return found
 
     def _newest_first(self) -> Iterator[Version]:
+        superseded_from = math.inf
         for version in sorted(self._started(), key=lambda version: -version.number):
-            if exists(self.spark, f"{version.path}/_SUCCESS"):
+            if version.number < superseded_from and exists(self.spark, f"{version.path}/_SUCCESS"):
+                superseded_from = version.first
                 yield version
 
-    def _started(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, names_in(self.spark, self.path))
-        return [
-            Version(f"{self.path}/{match[0]}", int(match[1]), match[2], match[3] and int(match[3]))
-            for match in matches
-            if match
-        ]
+    def _started(self) -> Iterator[Version]:
+        for match in filter(None, map(_VERSION_NAME.fullmatch, names_in(self.spark, self.path))):
+            number, kind, batch_id, first = match.groups()
+            path = f"{self.path}/{match[0]}"
+            yield Version(path, int(number), kind, batch_id and int(batch_id), int(first or number))

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from civitally.operators.joins import same_keys, union_all
-from civitally.sources.files import Version, VersionedFolder
+from civitally.sources.files import Version, VersionedFolder, size_of
 
 REMOVED = "_removed"
 
@@ -20,10 +20,11 @@ class StoredTable:
     """A Parquet table kept as its last whole copy plus what was appended or merged in since.
 
     A table with a ``key`` takes merges and one without takes appends. Either writes only the new
-    rows, so its cost does not grow with the table. Readers pay for pending merges with a join, so a
-    new whole copy is written after ``max_merges`` of them, or sooner by ``compact``. Versions older
-    than the last whole copy are no longer read and are left to the storage's retention policy.
+    rows. Once more than ``max_merges`` parts have to be read, the newest ones of similar size are
+    folded into one. The whole copy is thus rewritten only when the rest has grown to rival it.
+    Superseded parts are no longer read and are left to the storage's retention policy.
 
+    Files are sorted by ``sort_by``, so that a read of some ranges of it skips all others.
     A write that names the ``batch_id`` of a stream is skipped if the table holds that batch.
     """
 
@@ -35,7 +36,8 @@ class StoredTable:
         *,
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
-        max_merges: int = 32,
+        sort_by: str | None = None,
+        max_merges: int = 8,
     ):
         self.spark = spark
         self.path = path
@@ -43,6 +45,7 @@ class StoredTable:
         self._key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._sort_by = sort_by
         self._max_merges = max_merges
 
     def exists(self) -> bool:
@@ -73,6 +76,7 @@ class StoredTable:
             raise ValueError(f"{self.path} has a key; merge into it instead")
         if not self.holds(batch_id):
             self._write(rows, _ADDED, batch_id)
+            self._fold_small_parts()
         return self
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> "StoredTable":
@@ -87,8 +91,7 @@ class StoredTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write(changes, _CHANGES, batch_id)
-        if len(self._folder.since_last(_WHOLE)) > self._max_merges:
-            self.compact()
+        self._fold_small_parts()
         return self
 
     def compact(self) -> "StoredTable":
@@ -96,43 +99,72 @@ class StoredTable:
         self._write(self.read(), _WHOLE, self._folder.newest().batch_id)
         return self
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not alter the returned DataFrame."""
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The rows as they are now. Later writes do not alter the returned DataFrame.
+
+        ``where`` is applied to every part, so it may only test what no merge changes for a key.
+        """
         versions = self._folder.since_last(_WHOLE)
         if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         merges = [version for version in versions if version.kind == _CHANGES]
-        paths = [version.path for version in versions if version.kind != _CHANGES]
-        stored = self.spark.read.load(paths, "parquet", self._schema) if paths else None
-        return self._merged(stored, merges) if merges else stored
+        plain = [version for version in versions if version.kind != _CHANGES]
+        if not merges:
+            return self._load(plain).where(where)
+        changes = self._last_changes(merges, where)
+        merged = changes.where(~F.col(REMOVED)).drop(REMOVED)
+        if not plain:
+            return merged
+        unchanged = self._load(plain).where(where).alias("stored").join(
+            changes.alias("change"), same_keys("stored", "change", self._key), "left_anti"
+        )
+        return unchanged.unionByName(merged)
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, where: Column | str = "true") -> DataFrame:
         """Like ``read``, but without rows before the first write. The schema must be known."""
         if self.exists():
-            return self.read()
+            return self.read(where)
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
         return self.spark.range(1).where("false").select(*columns)
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, batch_id: int | None, first: int | None = None
+    ) -> None:
+        if self._sort_by:
+            rows = rows.orderBy(self._sort_by)
+        elif first:
+            rows = rows.hint("rebalance")
         writer = rows.write.format("parquet").partitionBy(*self._partition_by)
-        self._folder.add(writer, kind, batch_id)
+        self._folder.add(writer, kind, batch_id, first)
         self._schema = StructType([field for field in rows.schema if field.name != REMOVED])
 
-    def _merged(self, stored: DataFrame | None, merges: list[Version]) -> DataFrame:
+    def _fold_small_parts(self) -> None:
+        older = self._folder.since_last(_WHOLE)
+        if len(older) <= self._max_merges:
+            return
+        sizes = {version: size_of(self.spark, version.path) for version in older}
+        folded = [older.pop()]
+        while older and sizes[older[-1]] <= 2 * sum(map(sizes.get, folded)):
+            folded.insert(0, older.pop())
+        if not older:
+            self.compact()
+        elif len(folded) > 1:
+            rows = self._last_changes(folded) if self._key else self._load(folded)
+            self._write(rows, folded[-1].kind, folded[-1].batch_id, folded[0].first)
+
+    def _load(self, versions: list[Version]) -> DataFrame:
+        return self.spark.read.load([version.path for version in versions], "parquet", self._schema)
+
+    def _last_changes(self, merges: list[Version], where: Column | str = "true") -> DataFrame:
+        """For each key, the rows of the last merge that names it."""
         if not self._key:
             raise ValueError(f"{self.path} holds merged changes; reading it needs its key")
         schema = self._schema and StructType([*self._schema, StructField(REMOVED, BooleanType())])
-        changes = newest = union_all(
+        changes = union_all(
             self.spark.read.load(merge.path, "parquet", schema).withColumn("_merge", F.lit(number))
             for number, merge in enumerate(merges)
-        )
+        ).where(where)
         if len(merges) > 1:
             last_merge = F.max("_merge").over(Window.partitionBy(*self._key))
-            newest = changes.withColumn("_last_merge", last_merge).where("_merge = _last_merge")
-        merged = newest.where(~F.col(REMOVED)).drop("_merge", "_last_merge", REMOVED)
-        if stored is None:
-            return merged
-        unchanged = stored.alias("stored").join(
-            changes.alias("change"), same_keys("stored", "change", self._key), "left_anti"
-        )
-        return unchanged.unionByName(merged)
+            changes = changes.withColumn("_last_merge", last_merge).where("_merge = _last_merge")
+        return changes.drop("_merge", "_last_merge")

@@ -1,5 +1,6 @@
 """Stored tables and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,25 @@ def test_merges_insert_update_and_remove(spark, tmp_path, max_merges):
     assert content(spark, tmp_path) == {1: "f", 2: "b", None: "g"}
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_forty_small_batches_never_rewrite_a_large_table(spark, tmp_path, key):
+    base = spark.range(50_000).selectExpr("id", "md5(string(id)) AS v")
+    table = StoredTable(spark, tmp_path, key).replace(base)
+    for batch_id in range(40):
+        batch = spark.sql(f"SELECT {batch_id % 30}L AS id, 'batch {batch_id}' AS v")
+        if key:
+            table.merge(batch.withColumn(REMOVED, F.lit(batch_id == 15)), batch_id)
+        else:
+            table.append(batch, batch_id)
+
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert "000001-whole" in folders and len(folders) <= 9 and table.holds(39)
+    changed = {row.v for row in table.read().where("v LIKE 'batch%'").collect()}
+    surviving = set(range(10, 40)) - {15} if key else range(40)
+    assert changed == {f"batch {number}" for number in surviving}
+    assert table.read().count() == (49_999 if key else 50_040)
+
+
 def test_failed_write_leaves_the_old_rows_and_does_not_block_the_next(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["k"]).merge(changes(spark, "(1, 'a', false)"))
     failing = spark.range(2).select(F.col("id").alias("k"), F.raise_error("lost").cast("string"))
