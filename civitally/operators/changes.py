@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.sources.store import REMOVED
+from civitally.sources.scratch import materialize
+from civitally.sources.store import REMOVED, StoredTable
 
 
 def winning_changes(log: DataFrame, key: str) -> DataFrame:
@@ -20,3 +21,16 @@ def apply_changes(rows: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """The rows after the log: a delete removes its row, and any other change stores its own."""
     stored = winning_changes(log, key).where(~F.col(REMOVED)).select(*rows.columns)
     return rows.join(log.select(key).distinct(), key, "left_anti").unionByName(stored)
+
+
+def record_changes(journal: StoredTable, log: DataFrame, key: str) -> DataFrame:
+    """The ``winning_changes`` for the keys in ``log``, among its changes and all earlier ones.
+
+    The ``journal`` keeps each key's winner, deletes included, from run to run. An older change that
+    is delivered again therefore neither reverts a row nor brings it back.
+    """
+    if journal.exists():
+        log = log.unionByName(journal.read().join(log.select(key).distinct(), key, "left_semi"))
+    winners = materialize(winning_changes(log, key))
+    journal.merge(winners.drop(REMOVED))
+    return winners

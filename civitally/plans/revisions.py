@@ -1,11 +1,15 @@
-"""Jobs that bring stored tables up to date from the change log of the events."""
+"""Jobs that bring stored tables up to date from the change log of the events.
+
+Each keeps a journal of the winning changes beside its table, so the log may come in any pieces and
+in any order.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.operators.changes import apply_changes, winning_changes
+from civitally.operators.changes import apply_changes, record_changes
 from civitally.operators.joins import lookup, same_keys, union_all
 from civitally.operators.periods import by_quarter
 from civitally.operators.timeline import following, previous, scan, total_before, with_predecessor
@@ -17,6 +21,10 @@ from civitally.sources.scratch import materialize, new_folder
 from civitally.sources.store import REMOVED, StoredTable
 
 
+def _journal_of(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, f"{table.path}_journal", ["event_id"])
+
+
 def case_events_upsert(
     spark: SparkSession, source: Source, rules: Rules = Rules(), output: str | None = None
 ) -> DataFrame:
@@ -28,7 +36,7 @@ def case_events_upsert(
     table = StoredTable(spark, f"{output or new_folder(spark, 'events')}/case_events", ["event_id"])
     if not table.exists():
         table.replace(records.case_events)
-    changes = winning_changes(records.case_event_changes, "event_id")
+    changes = record_changes(_journal_of(table), records.case_event_changes, "event_id")
     return table.merge(changes.select(*records.case_events.columns, REMOVED)).read()
 
 
@@ -78,7 +86,7 @@ def hearing_history_refresh(
         table.replace(_link_history(_history_rows(records, rules)))
     stored = table.read()
 
-    changes = materialize(winning_changes(records.case_event_changes, "event_id"))
+    changes = record_changes(_journal_of(table), records.case_event_changes, "event_id")
     arriving = _history_rows(
         Records(spark, records, case_events=changes.where(~F.col(REMOVED))), rules
     )
@@ -125,7 +133,9 @@ def hearing_measure_restatement(
     before = materialize(selections.entries_of_category(records, rules.hearing_category))
     if not table.exists():
         table.replace(_hearing_measures(before, records, rules))
-    after = apply_changes(before, records.case_event_changes, "event_id")
+    journal = _journal_of(table)
+    record_changes(journal, records.case_event_changes, "event_id")
+    after = apply_changes(before, journal.read(), "event_id")
     restated = _hearing_measures(after, records, rules)
     compared = materialize(_compare(table.read(), restated, keys))
     table.merge(compared.where("action != 'same'").select(*keys, "new.value", REMOVED))
