@@ -15,9 +15,9 @@ from civitally.plans import loads
 from civitally.rules import Rules
 from civitally.session import build_session
 from civitally.sources.database import Database
+from civitally.sources.exports import PublishedTable
 from civitally.sources.records import Records
 from civitally.sources.schemas import DEMOLITION_INSPECTIONS, LIEN_WAIVERS
-from civitally.sources.store import StoredTable
 from civitally.streaming.live import arriving
 
 
@@ -41,16 +41,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[args.job]
     stores_tables = "output" in inspect.signature(job).parameters
     options = {"output": args.output} if stores_tables else {}
-    result = job(spark, Records(spark, args.source, checked=True), _rules(args), **options)
+    result = job(spark, args.source, _rules(args), **options)
     if stores_tables and not args.keep_result:
         return result
-    return StoredTable(spark, f"{args.output}/results/{args.job}").replace(result).read()
+    return PublishedTable(spark, f"{args.output}/results/{args.job}").replace(result).read()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, streamed = STREAMING_JOBS[args.job]
     streams = {table: arriving(spark, f"{args.inbox}/{table}", table) for table in streamed}
-    records = Records(spark, args.source, checked=True, **streams)
+    records = Records(spark, args.source, **streams)
     live = job(records, f"{args.output}/live/{args.job}", _rules(args))
     if args.every:
         live.start(processingTime=args.every).awaitTermination()

@@ -45,3 +45,10 @@ def having_code(rows: DataFrame, codes: DataFrame, column: str, max_listed: int
     if len(listed) > max_listed:
         return lookup(rows, codes, column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin([code for (code,) in listed]))
+
+
+def repeated(rows: DataFrame, times: str, key: str, at_once: int = 10_000) -> DataFrame:
+    """Each row as often as its positive ``times`` says. Many copies are made in many tasks."""
+    runs = rows.withColumn("_first", F.expr(f"explode(sequence(1, {times}, {at_once}))"))
+    copies = F.expr(f"explode(sequence(_first, least({times}, _first + {at_once - 1})))")
+    return runs.repartition(key, "_first").withColumn("_copy", copies).select(*rows.columns)

@@ -19,8 +19,8 @@ def by_quarter(
 
 
 def in_quarter_order(rows: DataFrame) -> DataFrame:
-    """Sort by ``yearqtr``, with the null quarter last."""
-    return rows.orderBy(F.length("yearqtr").asc_nulls_last(), "yearqtr")
+    """Sort one row for each ``yearqtr``, with the null quarter last. So few need no shuffle."""
+    return rows.coalesce(1).sortWithinPartitions(F.length("yearqtr").asc_nulls_last(), "yearqtr")
 
 
 def count_by_month(rows: DataFrame, time: ColumnOrName, count: str) -> DataFrame:

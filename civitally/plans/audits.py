@@ -49,7 +49,7 @@ def permit_exclusion_audit(
     spark: SparkSession, source: Source, rules: Rules = Rules()
 ) -> DataFrame:
     """Say for every permit why it is not counted as staff-approved, or how often it is."""
-    in_division = equals_loosely("division", rules.historic_permit_division)
+    in_division = equals_loosely("division", rules.historic_division)
     reason = _first_reason(
         {
             "deleted": F.expr("is_deleted IS NOT FALSE"),
@@ -119,24 +119,26 @@ def judgment_wording_audit(
 def test_record_impact(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
     """Count the test records that slip into each quarter's inspection and hearing figures."""
     records = Records(spark, source)
+    visits = figures.counted_visits(records, rules).select("case_id", "inspected_at", "pairs")
+    hearings = selections.hearing_events(records, rules).select("case_id", "event_at", F.lit(1))
     sources = {
-        "inspections": (selections.inspection_pairs(records, rules), "inspected_at"),
-        "hearings": (selections.hearings(records, rules), "event_at"),
+        "inspections": (visits, selections.activity_cases(records, rules)),
+        "hearings": (hearings, selections.hearing_cases(records, rules)),
     }
-    counted = union_all(
-        rows.select(
-            F.lit(name).alias("source"),
-            quarter_start(time).alias("quarter"),
-            F.expr("if(is_test, case_id, NULL) AS test_case"),
-        )
-        for name, (rows, time) in sources.items()
+    case_quarters = union_all(
+        rows.toDF("case_id", "at", "count")
+        .groupBy("case_id", quarter_start("at").alias("quarter"))
+        .agg(F.sum("count").alias("count"))
+        .join(cases, "case_id")
+        .select(F.lit(name).alias("source"), "quarter", "count", "is_test")
+        for name, (rows, cases) in sources.items()
     )
     return by_quarter(
-        counted,
+        case_quarters,
         "quarter",
-        F.count("*").alias("total_rows"),
-        F.count("test_case").alias("test_rows"),
-        F.count_distinct("test_case").alias("test_cases"),
+        F.sum("count").alias("total_rows"),
+        F.expr("sum(if(is_test, count, 0)) AS test_rows"),
+        F.count_if("is_test").alias("test_cases"),
         keys=["source"],
     )
 

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civitally.functions.aggregates import totals
 from civitally.functions.periods import calendar, days_between, midnight
 from civitally.operators.joins import union_all
 from civitally.operators.periods import by_quarter, fill_calendar
-from civitally.plans import selections
+from civitally.plans import figures, selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
 
@@ -79,24 +80,21 @@ def district_scorecard(spark: SparkSession, source: Source, rules: Rules = Rules
     """Give each council district its quarterly turnaround, first hearings and compliance."""
     records = Records(spark, source)
     inspected = selections.with_district(selections.inspected_cases(records, rules), records)
-    heard = (
-        selections.hearings_marked_initial(records, rules)
-        .where("event_at IS NOT NULL")
-        .withColumn("complies", selections.shows_compliance(rules))
-    )
+    tests = {"hearings": F.lit(True), "compliance_hearings": selections.shows_compliance(rules)}
+    heard = figures.case_months(records, rules, tests).where("month IS NOT NULL")
+    counts = ["initial_hearings", "compliance_hearings"]
     activity = union_all(
         [
-            inspected.selectExpr("council_district", "inspected_at AS at", "age_in_days"),
-            heard.selectExpr("council_district", "event_at AS at", "is_initial", "complies"),
+            inspected.selectExpr("council_district", "date(inspected_at) AS day", "age_in_days"),
+            heard.selectExpr("council_district", "month AS day", *counts),
         ]
     )
     return by_quarter(
         activity,
-        "at",
+        "day",
         F.count("age_in_days").alias("inspected_cases"),
         F.avg("age_in_days").alias("mean_age"),
-        F.count_if("is_initial").alias("initial_hearings"),
-        F.count_if("complies").alias("compliance_hearings"),
+        *totals(*counts),
         keys=["council_district"],
     )
 

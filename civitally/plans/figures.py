@@ -1,11 +1,13 @@
 """The quarterly arithmetic of the measures, shared by the batch and the streaming jobs."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.aggregates import sum_or_zero, totals
 from civitally.functions.periods import month_start
-from civitally.functions.text import parse_leading_date, parse_whole_number
+from civitally.functions.text import parse_leading_date, parse_whole_number, tidy
 from civitally.operators.periods import add_ledger, by_quarter, count_by_month
 from civitally.operators.timeline import earliest_counts
 from civitally.plans import selections
@@ -33,20 +35,32 @@ def monthly_counts(rows: DataFrame, time: str, count: Column, cases: DataFrame)
     return count_by_month(per_case.join(cases, "case_id", "left_semi"), "month", "count")
 
 
-def monthly_inspections(records: Records, rules: Rules) -> DataFrame:
-    """The database's side of the inspection count: ``inspection_pairs`` by month.
+def counted_visits(records: Records, rules: Rules) -> DataFrame:
+    """The ``visits_in_period`` that have events, with the number of ``pairs`` that each counts as.
 
     The events are counted before the join, so the pairs themselves are never formed.
     """
     events = selections.inspection_events(records, rules).groupBy("inspection_id").count()
     visits = selections.visits_in_period(records, rules).join(events, "inspection_id")
-    count = F.count("*") if rules.count_once else F.sum("count")
-    return monthly_counts(visits, "inspected_at", count, selections.activity_cases(records, rules))
+    return visits.withColumn("pairs", F.lit(1) if rules.count_once else F.col("count"))
+
+
+def monthly_inspections(records: Records, rules: Rules) -> DataFrame:
+    """The database's side of the inspection count: ``inspection_pairs`` by month."""
+    cases = selections.activity_cases(records, rules)
+    return monthly_counts(counted_visits(records, rules), "inspected_at", F.sum("pairs"), cases)
+
+
+def first_findings(complying: DataFrame) -> DataFrame:
+    """The time of each case's first finding of compliance."""
+    return complying.groupBy("case_id").agg(F.min("event_at").alias("event_at"))
 
 
 def monthly_compliance(records: Records, rules: Rules) -> DataFrame:
     """The database's side of the compliance count: matching hearings, first or not, by month."""
     complying = selections.compliance_events(records, rules)
+    if rules.count_cases_once:
+        complying = first_findings(complying)
     cases = selections.hearing_cases(records, rules)
     return monthly_counts(complying, "event_at", F.count("*"), cases)
 
@@ -67,25 +81,82 @@ def compliance(records: Records, rules: Rules) -> DataFrame:
     return with_ledger(monthly_compliance(records, rules), LIEN_WAIVERS, records, rules)
 
 
+def _hearing_tests(rules: Rules) -> dict[str, Column]:
+    def is_judged(wording: str) -> Column:
+        if rules.loose_reset_wording:
+            return tidy("status") == wording.lower()
+        return F.col("status") == wording
+
+    resets = is_judged(rules.notice_reset), is_judged(rules.reinspection_reset)
+    return dict(zip(HEARING_COUNTS, (F.lit(True), *resets, F.isnull("status"))))
+
+
+def _as_counts(hearings: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+    counts = (test.eqNullSafe(True).cast("bigint").alias(name) for name, test in tests.items())
+    return hearings.select("case_id", "event_at", *counts)
+
+
 def hearing_counts(records: Records, rules: Rules) -> DataFrame:
     """Each hearing as 0 or 1 under every one of ``HEARING_COUNTS``, should it prove initial."""
-    status = F.col("status")
-    tests = (
-        F.lit(True),
-        status.eqNullSafe(rules.notice_reset),
-        status.eqNullSafe(rules.reinspection_reset),
-        status.isNull(),
-    )
-    return selections.hearing_events(records, rules).select(
-        "case_id",
-        "event_at",
-        *(test.cast("bigint").alias(name) for name, test in zip(HEARING_COUNTS, tests)),
+    return _as_counts(selections.hearing_events(records, rules), _hearing_tests(rules))
+
+
+def keep_initial(counts: DataFrame, rules: Rules) -> DataFrame:
+    """Reduce ``hearing_counts`` to those of each case's initial hearings.
+
+    A case that counts once is reset if any of its earliest hearings was. Its undated hearings stand
+    in only if it has no dated one.
+    """
+    initial = earliest_counts(counts, "case_id", "event_at", HEARING_COUNTS)
+    if not rules.count_cases_once:
+        return initial
+    once = F.struct("event_at", *(F.least(name, F.lit(1)).alias(name) for name in HEARING_COUNTS))
+    dated_first = initial.groupBy("case_id").agg(F.min_by(once, F.isnull("event_at")).alias("once"))
+    return dated_first.select("case_id", "once.*")
+
+
+def case_months(records: Records, rules: Rules, tests: Mapping[str, Column]) -> DataFrame:
+    """Each reported case with one row for each ``month`` of its hearings, the null month included.
+
+    For every test there is the number of hearings that pass it, and as ``initial_<name>`` the number
+    of initial ones. The calendar bounds a case's rows before they are sorted or joined.
+    """
+    counts = _as_counts(selections.hearing_events(records, rules), tests)
+    months = (
+        counts.groupBy("case_id", "event_at")
+        .agg(*totals(*tests))
+        .groupBy("case_id", month_start("event_at").alias("month"))
+        .agg(*totals(*tests), F.min_by(F.struct(*tests), F.struct("event_at")).alias("earliest"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("case_id")))
     )
+    initial = {
+        f"initial_{name}": F.expr(f"if(month > first_month, 0, earliest.{name})") for name in tests
+    }
+    return months.withColumns(initial).join(selections.hearing_cases(records, rules), "case_id")
+
+
+def hearing_months(records: Records, rules: Rules) -> DataFrame:
+    """``HEARING_COUNTS`` and the ``complying`` hearings by ``month``, from one pass over the events."""
+    tests = _hearing_tests(rules) | {"complying": selections.shows_compliance(rules)}
+    counts = {name: f"initial_{name}" for name in HEARING_COUNTS} | {"complying": "complying"}
+    if rules.count_cases_once:
+        first_finding = "min(if(complying > 0, month, NULL)) OVER (PARTITION BY case_id)"
+        counts = {name: f"int({count} > 0 AND month <=> first_month)" for name, count in counts.items()}
+        counts["complying"] = f"int(month = {first_finding})"
+    named = (f"{count} AS {name}" for name, count in counts.items())
+    by_case = case_months(records, rules, tests).selectExpr("month", *named)
+    return by_case.groupBy("month").agg(*totals(*counts))
+
+
+def first_hearings_from(months: DataFrame, records: Records, rules: Rules) -> DataFrame:
+    """``first_hearings``, given the ``hearing_months``."""
+    return blank_unjudged_quarters(by_quarter(months, "month", *totals(*HEARING_COUNTS)), rules)
 
 
-def keep_initial(counts: DataFrame) -> DataFrame:
-    """Reduce ``hearing_counts`` to those of each case's initial hearings."""
-    return earliest_counts(counts, "case_id", "event_at", HEARING_COUNTS)
+def compliance_from(months: DataFrame, records: Records, rules: Rules) -> DataFrame:
+    """``compliance``, given the ``hearing_months``."""
+    monthly = count_by_month(months.where("complying > 0"), "month", "complying")
+    return with_ledger(monthly, LIEN_WAIVERS, records, rules)
 
 
 def blank_unjudged_quarters(quarters: DataFrame, rules: Rules) -> DataFrame:
@@ -98,7 +169,7 @@ def blank_unjudged_quarters(quarters: DataFrame, rules: Rules) -> DataFrame:
 
 def first_hearings(records: Records, rules: Rules) -> DataFrame:
     """Initial hearings and both kinds of reset among them, in one pass over the events."""
-    initial = keep_initial(hearing_counts(records, rules))
+    initial = keep_initial(hearing_counts(records, rules), rules)
     reported = initial.join(selections.hearing_cases(records, rules), "case_id", "left_semi")
     quarters = by_quarter(reported, "event_at", *totals(*HEARING_COUNTS))
     return blank_unjudged_quarters(quarters, rules)

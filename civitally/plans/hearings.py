@@ -28,7 +28,7 @@ def hearing_trends(spark: SparkSession, source: Source, rules: Rules = Rules())
     """Show each district's first hearings for every quarter, with changes and the year to date."""
     records = Records(spark, source)
     counts = (
-        figures.keep_initial(figures.hearing_counts(records, rules))
+        figures.keep_initial(figures.hearing_counts(records, rules), rules)
         .join(selections.hearing_cases(records, rules), "case_id")
         .groupBy("council_district", quarter_start("event_at").alias("quarter"))
         .agg(F.sum("initial_hearings").alias("value"))

@@ -1,14 +1,17 @@
 """What is decided at hearings, and what each kind of judgment leads to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civitally.functions.aggregates import totals
 from civitally.functions.periods import days_between, epoch_micros, quarter_label, quarter_start
 from civitally.functions.text import tidy
 from civitally.operators.chains import expected_steps
 from civitally.operators.periods import by_quarter
 from civitally.operators.timeline import Fold, as_of_join, following, previous, scan
-from civitally.plans import selections
+from civitally.plans import figures, selections
 from civitally.plans.selections import EVENT_ORDER
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
@@ -27,20 +30,26 @@ def hearing_reset_percent(spark: SparkSession, source: Source, rules: Rules = Ru
 
     Unlike in the published measures, letter case and padding of the judgment do not matter.
     """
-
-    def percent(wording: str) -> Column:
-        return F.try_divide(100 * F.count_if(tidy("status") == wording.lower()), F.count("status"))
-
-    quarters = by_quarter(
-        selections.hearings_marked_initial(Records(spark, source), rules),
-        "event_at",
-        F.count("*").alias("hearings"),
-        F.count("status").alias("judged"),
-        percent(rules.notice_reset).alias("notice_percent"),
-        percent(rules.reinspection_reset).alias("reinspection_percent"),
-        keys=["is_initial"],
+    tests = {
+        "hearings": F.lit(True),
+        "judged": F.isnotnull("status"),
+        "notice": tidy("status") == rules.notice_reset.lower(),
+        "reinspection": tidy("status") == rules.reinspection_reset.lower(),
+    }
+    initial = ", ".join(f"initial_{name}" for name in tests)
+    later = ", ".join(f"{name} - initial_{name}" for name in tests)
+    both = figures.case_months(Records(spark, source), rules, tests).selectExpr(
+        "month", f"stack(2, true, {initial}, false, {later}) AS (is_initial, {', '.join(tests)})"
+    )
+    quarters = by_quarter(both.where("hearings > 0"), "month", *totals(*tests), keys=["is_initial"])
+    return quarters.selectExpr(
+        "yearqtr",
+        "is_initial",
+        "hearings",
+        "judged",
+        "try_divide(100 * notice, judged) AS notice_percent",
+        "try_divide(100 * reinspection, judged) AS reinspection_percent",
     )
-    return quarters.select("yearqtr", *quarters.drop("yearqtr").columns)
 
 
 def reset_streaks(spark: SparkSession, source: Source, rules: Rules = Rules()) -> DataFrame:
@@ -135,14 +144,17 @@ def penalty_follow_through(
 ) -> DataFrame:
     """Count each quarter's guilty judgments and those that a penalty or city action followed.
 
-    Only judgments at least ``within_days`` old count, so that all had the same time.
+    Only judgments on real cases count, from the start date on. They must be at least
+    ``within_days`` old, so that all had the same time.
     """
     records = Records(spark, source)
     guilty = selections.dated_hearing_events(records, rules).where(
-        selections.is_guilty() & (F.date_add("event_at", within_days) <= rules.run_date)
+        selections.is_guilty()
+        & (F.to_date("event_at") >= rules.start_date)
+        & (F.date_add("event_at", within_days) <= rules.run_date)
     )
     penalties = selections.events_of_category(records, rules.penalty_category).select(*EVENT_ORDER)
-    cases = selections.hearing_cases(records, rules)
+    cases = selections.hearing_cases(records, replace(rules, hearing_test_pattern=rules.test_pattern))
     followed = as_of_join(guilty, penalties, *EVENT_ORDER, "penalty", ahead=True, parents=cases)
     days = days_between("event_at", "penalty.event_at")
     timely = F.when(days <= within_days, days)

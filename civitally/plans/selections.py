@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civitally.functions.aggregates import strict_min
 from civitally.functions.periods import days_between, midnight
 from civitally.functions.text import contains_any, equals_loosely, tidy
-from civitally.operators.joins import having_code, lookup
+from civitally.operators.joins import having_code, lookup, repeated
 from civitally.operators.proximity import is_placed
 from civitally.operators.timeline import with_predecessor
 from civitally.rules import Rules
@@ -48,10 +48,9 @@ def shows_compliance(rules: Rules) -> Column:
     return contains_any("status", rules.compliance_words)
 
 
-def affirms_compliance(rules: Rules) -> Column:
-    """Whether a status speaks of compliance without negating it."""
-    negated = contains_any("status", rules.negation_words)
-    return contains_any("status", rules.compliance_words) & ~negated
+def affirms_compliance(rules: Rules, text: str = "status") -> Column:
+    """Whether a status or another text speaks of compliance without negating it."""
+    return contains_any(text, rules.compliance_words) & ~contains_any(text, rules.negation_words)
 
 
 def is_reset() -> Column:
@@ -259,7 +258,7 @@ def issued_permits(records: Records, rules: Rules) -> DataFrame:
 def staff_approved(records: Records, rules: Rules) -> DataFrame:
     """The historic-district permits that staff approved without a meeting or a revision."""
     return issued_permits(records, rules).where(
-        equals_loosely("division", rules.historic_permit_division)
+        equals_loosely("division", rules.historic_division)
         & F.expr("NOT had_meeting AND NOT was_returned")
     )
 
@@ -268,8 +267,7 @@ def staff_approvals(records: Records, rules: Rules) -> DataFrame:
     """``staff_approved`` once for each time they were issued; once in all with ``count_once``."""
     if rules.count_once:
         return staff_approved(records, rules)
-    issues = undeleted(records.permit_events).where(_is_issue(rules)).select("permit_id")
-    return lookup(issues, staff_approved(records, rules), "permit_id")
+    return repeated(staff_approved(records, rules), "issue_events", "permit_id")
 
 
 def _is_issue(rules: Rules) -> Column:

@@ -1,4 +1,9 @@
 WITH heard AS (FROM {{hearings}} WHERE description NOT ILIKE '%###TEST###%'),
+first_heard AS (
+    SELECT min(event_at) AS event_at, list(judgment) AS judgments
+    FROM (FROM heard QUALIFY rank() OVER (PARTITION BY case_id ORDER BY event_at NULLS LAST) = 1)
+    GROUP BY case_id
+),
 amounts ("index", day, amount) AS (
     SELECT CASE ledger WHEN 'lien_waivers' THEN '6-7' ELSE '6-2' END, ledger_month, amount
     FROM monthly_ledgers
@@ -9,18 +14,19 @@ amounts ("index", day, amount) AS (
     WHERE description NOT ILIKE '%###TEST###%'
     GROUP BY inspection_id
     UNION ALL
-    SELECT '6-3', event_at, 1 FROM heard WHERE is_initial
+    SELECT '6-3', event_at, 1 FROM first_heard
     UNION ALL
-    SELECT '6-4', event_at, if(status = 'Reset: Insufficient Notice', 1, 0)
-    FROM heard WHERE is_initial
+    SELECT '6-4', event_at, list_contains(judgments, 'reset: insufficient notice')::INTEGER
+    FROM first_heard
     UNION ALL
-    SELECT '6-5', event_at, if(status = 'Reset: Not Re-Inspected', 1, 0)
-    FROM heard WHERE is_initial
+    SELECT '6-5', event_at, list_contains(judgments, 'reset: not re-inspected')::INTEGER
+    FROM first_heard
     UNION ALL
-    SELECT '6-7', event_at, 1
+    SELECT '6-7', min(event_at), 1
     FROM heard
     WHERE complies AND NOT regexp_matches(lower(status), 'non|not |unabate')
       AND event_at IS NOT NULL
+    GROUP BY case_id
 ),
 sides ("index", yearqtr, published, mended) AS (
     SELECT replace(measure, '_', '-'), yearqtr, value, NULL

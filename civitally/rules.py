@@ -18,8 +18,7 @@ class Rules:
 
     # Codes of the case-management database.
     enforcement_division: int = 3
-    historic_case_division: int = 4
-    historic_permit_division: str = "HDLC"
+    historic_division: str = "HDLC"
     notice_category: int = 2
     hearing_category: int = 3
     penalty_category: int = 4
@@ -42,6 +41,10 @@ class Rules:
 
     # Count an inspection or permit once, not once for each of its events.
     count_once: bool = False
+    # Count a case once, not once for each tied first hearing or each finding of compliance.
+    count_cases_once: bool = False
+    # Recognise the two kinds of reset in any letter case and with any padding.
+    loose_reset_wording: bool = False
     # Keep months that only the database or only the ledger knows.
     keep_unmatched_months: bool = False
     # Do not let one missing judgment blank a whole quarter's reset count.
@@ -58,6 +61,8 @@ class Rules:
             activity_test_pattern=self.test_pattern,
             hearing_test_pattern=self.test_pattern,
             count_once=True,
+            count_cases_once=True,
+            loose_reset_wording=True,
             keep_unmatched_months=True,
             skip_missing_judgments=True,
             exclude_negations=True,

@@ -18,20 +18,18 @@ class Records:
 
     ``source`` is a folder of ``<table>.parquet`` files or of stored tables, a ``Database``, a
     mapping from table names to DataFrames, or other ``Records``. Tables given by keyword, which
-    may be streams, take the place of the source's. With ``checked``, every table goes through
-    ``check`` when it is used.
+    may be streams, take the place of the source's. Every table goes through ``check`` when it is
+    first used, so no job computes or publishes anything from a table that lacks a column.
     """
 
-    def __init__(
-        self, spark: SparkSession, source: "Source", *, checked: bool = False, **tables: DataFrame
-    ):
+    def __init__(self, spark: SparkSession, source: "Source", **tables: DataFrame):
         self.spark = spark
+        self._sound: set[str] = set()
         if isinstance(source, Records):
-            checked = checked or source._checked
+            self._sound = source._sound - tables.keys()
             source, tables = source._source, {**source._given, **tables}
         self._source = source
         self._given = tables
-        self._checked = checked
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
@@ -39,7 +37,7 @@ class Records:
         return self[table]
 
     def __getitem__(self, table: str) -> DataFrame:
-        if self._checked:
+        if table not in self._sound:
             self.check([table])
         # The open-data portal changes the letter case of its column names now and then.
         if table == "demolitions":
@@ -55,8 +53,10 @@ class Records:
         def faults_of(table: str) -> list[str]:
             return schema_faults(table, self._open(table, declared=False).schema)
 
+        tables = [table for table in tables if table not in self._sound]
         if faults := list(chain.from_iterable(run_together(self.spark, faults_of, tables))):
             raise SchemaError("; ".join(faults))
+        self._sound.update(tables)
 
     def _open(self, table: str, declared: bool) -> DataFrame:
         if table in self._given:

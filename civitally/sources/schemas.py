@@ -90,6 +90,10 @@ SCHEMAS = {
     "case_event_changes": _table(
         change_id=_BIGINT, changed_at=_TIME, change_op=_TEXT, **_EVENT_COLUMNS
     ),
+    "case_closures": _table(
+        closure_id=_BIGINT, case_id=_BIGINT, closed_at=_TIME, reason=_TEXT, is_deleted=_FLAG
+    ),
+    "divisions": _table(division_id=_BIGINT, code=_TEXT, name=_TEXT),
     "demolitions": _table(address=_TEXT, program=_TEXT, units=_TEXT, demolition_start=_TEXT),
     "monthly_ledgers": _table(ledger=_TEXT, ledger_month=_DATE, amount=_INT),
 }

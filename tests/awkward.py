@@ -191,6 +191,15 @@ class _Maker(Random):
             "amount": self.pick([0, -2, 17, 2**31 - 1]),
         }
 
+    def closure(self, closure_id: int) -> dict:
+        return {
+            "closure_id": closure_id,
+            "case_id": self.key(self.cases),
+            "closed_at": self.moment(),
+            "reason": self.pick(STATUSES),
+            "is_deleted": self.flag(0.1),
+        }
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.sample(rows, len(rows) // 5)
         return self.sample(rows, len(rows))
@@ -205,6 +214,7 @@ def write(folder: Path, cases: int = 500, seed: int = 1) -> str:
         return [key for key in shuffled if key == 1 or make.random() < present]
 
     categories = enumerate([1, 2, 3, 3, None] if cases else [], start=1)
+    offices = [(3, " HDLC"), (4, "hdlc "), (-1, "HDLC")] if cases else []
     tables = {
         "cases": [make.case(key) for key in ids(cases)],
         "case_details": [make.case_detail(key) for key in ids(cases, 0.9)],
@@ -218,5 +228,7 @@ def write(folder: Path, cases: int = 500, seed: int = 1) -> str:
         "permit_meetings": [make.permit_step() for _ in range(cases // 5)],
         "demolitions": make.with_copies([make.demolition() for _ in range(cases)]),
         "monthly_ledgers": make.with_copies([make.ledger_line() for _ in range(cases // 10)]),
+        "case_closures": [make.closure(key) for key in ids(3 * cases)],
+        "divisions": [{"division_id": key, "code": code} for key, code in offices],
     }
     return write_tables(folder, tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civitally import Records, Rules
 from civitally.operators.periods import by_quarter
-from civitally.plans import details, historic, measures, reports
+from civitally.plans import details, measures, reports
 from civitally.plans.figures import approval_days
 from civitally.statements import statement
 from tests import small_city
@@ -153,28 +153,10 @@ def test_demolition_columns_may_come_in_any_letter_case(spark, city, tmp_path):
     assert figures(measures.units_demolished(spark, tmp_path)) == {Q1: 5, Q2: 0, None: 4}
 
 
-def test_voluntary_compliance_needs_a_finding_and_no_sanction(spark):
-    closed = {"division_id": 4, "is_closed": True, "is_deleted": False, "description": "porch"}
-    cases = [closed | {"case_id": number} for number in range(1, 7)]
-    events = """
-        event_id,case_id,event_type_id,status,event_at,is_complete,is_deleted
-        1,1,1,Violation Abated,2015-01-05,true,false
-        2,1,4,Only Planned,2015-05-05,false,false
-        3,2,3,Guilty: Default,2014-11-05,true,false
-        4,2,3,In Compliance,2015-02-05,true,false
-        5,3,3,Not Abated,2015-03-05,true,false
-        6,4,4,Recorded,2015-03-05,true,false
-        7,5,3,In Compliance,2015-04-05,true,false
-        8,5,,,2099-12-31,true,false
-    """
-    source = {
-        "cases": frame(spark, "cases", cases),
-        "case_events": frame(spark, "case_events", events),
-        "event_types": frame(spark, "event_types", "event_type_id,category\n1,1\n3,3\n4,4\n"),
-    }
-    rows = historic.voluntary_compliance_share(spark, source, RULES)
-    assert by_key(rows, "yearqtr", "closed_cases", "compelled_cases", "value") == {
-        Q1: (4, 2, 25.0),
-        Q2: (1, 0, 100.0),
-        None: (1, 0, 0.0),
-    }
+@pytest.mark.parametrize("rules", [Rules().mended(), Rules(count_cases_once=True)])
+def test_report_agrees_with_the_single_measures_under_other_rules(spark, messy, rules):
+    report = reports.code_enforcement_report(spark, messy, rules)
+    alone = {"6_4": measures.resets_insufficient_notice, "6_7": measures.properties_in_compliance}
+    for index, job in alone.items():
+        rows = job(spark, messy, rules)
+        assert figures(report.where(F.col("measure") == index).select(*rows.columns)) == figures(rows)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from civitally import Database, Records, StoredTable
 from civitally.plans import loads, measures
-from civitally.sources.exports import DatedExport
+from civitally.sources.exports import PublishedTable, dated_export
 from civitally.sources.open_data import read_demolitions
 from civitally.sources.schemas import OPERATIONAL_SCHEMAS, SCHEMAS, SchemaError
 from tests.compare import assert_same_rows
@@ -48,6 +48,18 @@ def test_database_is_read_in_ranges_with_declared_types(spark, jdbc_url):
     }
 
 
+@pytest.mark.parametrize(
+    ("database", "fetched"),
+    [
+        (Database("jdbc:sqlserver://host"), "CONVERT(VARCHAR(32), inspected_at, 121)"),
+        (Database("jdbc:postgresql://host"), "CAST(inspected_at AS VARCHAR(32))"),
+        (Database("jdbc:sqlserver://host", time_as_text="iso({column})"), "iso(inspected_at)"),
+    ],
+)
+def test_times_are_fetched_as_the_kind_of_database_needs(database, fetched):
+    assert f"{fetched} AS inspected_at" in database.query("inspections")
+
+
 def test_database_keeps_its_secrets_out_of_logs():
     # The password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x;password=sesame", {"password": "sesame"}))
@@ -151,6 +163,15 @@ def test_csv_export_without_the_declared_columns_is_rejected(spark, tmp_path, te
         read_demolitions(spark, tmp_path / "export", "csv")
 
 
+def test_json_export_with_renamed_columns_leaves_the_last_load_in_place(spark, tmp_path):
+    (tmp_path / "good").write_text(EXPORTS["json"])
+    (tmp_path / "renamed").write_text('{"address": "1 Elm", "program": null, "dwellings": "2"}')
+    loads.load_demolitions(spark, tmp_path / "good", tmp_path)
+    with pytest.raises(SchemaError, match="lacks units, demolition_start"):
+        loads.load_demolitions(spark, tmp_path / "renamed", tmp_path)
+    assert Records(spark, tmp_path).demolitions.count() == 4
+
+
 @pytest.mark.parametrize(
     ("file_format", "text"),
     [
@@ -173,7 +194,7 @@ def test_export_round_trip_loses_only_the_text_na(spark, tmp_path_factory, texts
         [(text, number, moment, text) for number, text in enumerate(texts)],
         "first STRING, number INT, moment TIMESTAMP_NTZ, last STRING",
     )
-    export = DatedExport(spark, tmp_path_factory.mktemp("export"), "19-1", date(2016, 3, 15))
+    export = dated_export(spark, tmp_path_factory.mktemp("export"), "19-1", date(2016, 3, 15))
     kept = [None if text == "NA" else text for text in texts]
     assert by_key(export.replace(rows).read(rows.schema), "number", "first", "moment", "last") == {
         number: (text, moment, text) for number, text in enumerate(kept)
@@ -181,12 +202,19 @@ def test_export_round_trip_loses_only_the_text_na(spark, tmp_path_factory, texts
 
 
 def test_export_replaces_only_its_own_date(spark, tmp_path):
-    monday, tuesday = (DatedExport(spark, tmp_path, "19-1", date(2016, 3, day)) for day in (14, 15))
+    monday, tuesday = (dated_export(spark, tmp_path, "19-1", date(2016, 3, day)) for day in (14, 15))
     for export, value in ((monday, "1"), (tuesday, "2"), (tuesday, "int(NULL)")):
         export.replace(spark.sql(f"SELECT {value} AS Num"))
 
-    def text(export: DatedExport) -> str:
-        return "".join(part.read_text() for part in Path(export.location()).glob("*.csv"))
+    def text(folder: Path | str) -> str:
+        return "".join(part.read_text() for part in Path(folder).rglob("*.csv"))
+
+    assert (text(monday.path), text(tuesday.path)) == ("num\n1\n", "num\nNA\n")
+    assert text(tmp_path / "_history") == "num\n2\n"
+
 
-    assert (text(monday), text(tuesday)) == ("num\n1\n", "num\nNA\n")
-    assert {path.name for path in tmp_path.iterdir()} == {"19-1_2016-03-14", "19-1_2016-03-15"}
+def test_failed_write_leaves_the_published_copy(spark, tmp_path):
+    table = PublishedTable(spark, tmp_path / "result").replace(spark.range(3))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(spark.sql("SELECT string(raise_error('lost')) AS id"))
+    assert spark.read.parquet(table.path).count() == 3
