@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civitally.functions.aggregates import totals
-from civitally.sources.records import Records
 from civitally.sources.schemas import SCHEMAS
+from civitally.sources.scratch import materialize
 from civitally.sources.store import StoredTable
 
 _STREAM_SETTINGS = {
@@ -38,15 +38,45 @@ def arriving(
     )
 
 
-def touched(table: DataFrame, batch: DataFrame, key: str = "case_id") -> DataFrame:
-    """The rows whose key occurs in the batch. For a small batch the table is only scanned."""
-    return table.join(batch.select(key).distinct(), key, "left_semi")
+class BatchKeys:
+    """The ids that a batch touches, for fetching their rows from tables sorted by that id.
 
+    The ids are covered by at most ``max_ranges`` ranges, as narrow as that number allows. The
+    ranges reach the files as a filter, so the rest of a table is skipped and not even scanned.
+    """
+
+    def __init__(self, batch: DataFrame, key: str = "case_id", max_ranges: int = 128):
+        self._key = key
+        self._ids = batch.select(key).dropna()
+        for bits in range(12, 64, 4):
+            cells = self._ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+            if len(ranges := cells.take(max_ranges + 1)) <= max_ranges:
+                tests = [f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges]
+                self.ranges = " OR ".join(tests) or "false"
+                return
+        self.ranges = "true"
+
+    def rows_of(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        """The rows with these ids, given a function that reads a table under a filter."""
+        return read(self.ranges).join(self._ids.distinct(), self._key, "left_semi")
+
+
+class PreparedCases:
+    """A narrow, sorted copy of a selection of cases, which is made anew when its files change."""
+
+    def __init__(self, select: Callable[[], DataFrame]):
+        self._select = select
+        self._files = self._copy = None
 
-def narrowed(records: Records, batch: DataFrame, *tables: str) -> Records:
-    """The records with the named tables cut down to the cases that the batch touches."""
-    cut = {table: touched(records[table], batch) for table in tables}
-    return Records(records.spark, records, **cut)
+    def read(self, where: str) -> DataFrame:
+        """The selected cases that pass the filter."""
+        cases = self._select()
+        files = sorted(cases.inputFiles())
+        if not files:
+            return cases.where(where)
+        if files != self._files:
+            self._files, self._copy = files, materialize(cases.orderBy("case_id"))
+        return self._copy.where(where)
 
 
 @contextmanager
@@ -109,7 +139,7 @@ def merging(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
 class RestatedTotals:
     """A sink for totals by period, in which a late row can take back what its case gave before.
 
-    ``remember`` gets all rows of the cases in a batch, and the batch. It boils the rows down to
+    ``remember`` gets all rows of the cases in a batch, and their ids. It boils the rows down to
     what is stored, keeping their columns so that they can be fed in again. It adds all that
     ``tally`` needs, so that exactly what a case gave is taken back. ``tally`` turns such rows, each
     with a ``sign`` of 1 or -1, into sums by ``period``. A period goes once all its sums are 0.
@@ -117,7 +147,7 @@ class RestatedTotals:
 
     cases: StoredTable
     periods: StoredTable
-    remember: Callable[[DataFrame, DataFrame], DataFrame]
+    remember: Callable[[DataFrame, BatchKeys], DataFrame]
     tally: Callable[[DataFrame], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -129,10 +159,11 @@ class RestatedTotals:
             self.cases.merge(signed.where("sign = 1").drop("sign"), batch_id)
 
     def _before_and_after(self, batch: DataFrame) -> DataFrame:
+        ids = BatchKeys(batch)
         if not self.cases.exists():
-            return self.remember(batch, batch).withColumn("sign", F.lit(1))
-        before = touched(self.cases.read(), batch)
-        after = self.remember(batch.unionByName(before.select(*batch.columns)), batch)
+            return self.remember(batch, ids).withColumn("sign", F.lit(1))
+        before = ids.rows_of(self.cases.read)
+        after = self.remember(batch.unionByName(before.select(*batch.columns)), ids)
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def _plus_stored(self, differences: DataFrame) -> DataFrame:

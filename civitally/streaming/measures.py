@@ -15,7 +15,11 @@ from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.schemas import LIEN_WAIVERS
 from civitally.sources.store import StoredTable
-from civitally.streaming.live import LiveTable, RestatedTotals, merging, narrowed
+from civitally.streaming.live import BatchKeys, LiveTable, PreparedCases, RestatedTotals, merging
+
+
+def _by_case(records: Records, path: str) -> StoredTable:
+    return StoredTable(records.spark, path, ["case_id"], sort_by="case_id")
 
 
 def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -24,13 +28,14 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
     An earlier or undated visit that arrives late moves its case to another quarter or drops it.
     """
     spark = records.spark
-    firsts = StoredTable(spark, f"{folder}/first_visits", ["case_id"])
+    firsts = _by_case(records, f"{folder}/first_visits")
     days = StoredTable(spark, f"{folder}/days", schema="period DATE, ages BIGINT, cases BIGINT")
+    filings = PreparedCases(
+        lambda: selections.turnaround_cases(records, rules).select("case_id", "filed_at")
+    )
 
-    def remember(visits: DataFrame, batch: DataFrame) -> DataFrame:
-        cases = selections.turnaround_cases(narrowed(records, batch, "cases"), rules)
-        filings = cases.select("case_id", "filed_at")
-        return selections.first_visits(visits).join(filings, "case_id", "left")
+    def remember(visits: DataFrame, ids: BatchKeys) -> DataFrame:
+        return selections.first_visits(visits).join(ids.rows_of(filings.read), "case_id", "left")
 
     def tally(signed: DataFrame) -> DataFrame:
         return (
@@ -52,8 +57,10 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
     return LiveTable(spark, folder, writer, read)
 
 
-def _hearing_cases_of(batch: DataFrame, records: Records, rules: Rules) -> DataFrame:
-    return selections.hearing_cases(narrowed(records, batch, "cases", "case_details"), rules)
+def _reported_cases(records: Records, rules: Rules) -> PreparedCases:
+    return PreparedCases(
+        lambda: selections.hearing_cases(records, rules).selectExpr("case_id", "true AS is_reported")
+    )
 
 
 def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -62,14 +69,13 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
     An earlier hearing that arrives late displaces those that were counted as first.
     """
     spark = records.spark
-    initial = StoredTable(spark, f"{folder}/initial_hearings", ["case_id"])
+    initial = _by_case(records, f"{folder}/initial_hearings")
     schema = ", ".join(["period STRING", *(f"{name} BIGINT" for name in figures.HEARING_COUNTS)])
     quarters = StoredTable(spark, f"{folder}/quarters", schema=schema)
+    reported = _reported_cases(records, rules)
 
-    def remember(counts: DataFrame, batch: DataFrame) -> DataFrame:
-        cases = _hearing_cases_of(batch, records, rules)
-        reported = cases.selectExpr("case_id", "true AS is_reported")
-        return figures.keep_initial(counts).join(reported, "case_id", "left")
+    def remember(counts: DataFrame, ids: BatchKeys) -> DataFrame:
+        return figures.keep_initial(counts, rules).join(ids.rows_of(reported.read), "case_id", "left")
 
     def tally(signed: DataFrame) -> DataFrame:
         return (
@@ -91,18 +97,35 @@ def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> Li
     """The compliance measure, from a stream of ``case_events``.
 
     All that is remembered is one count for each month. It is kept in a table and not in a streaming
-    aggregate, so that each batch can be counted by case before it is joined with the cases.
+    aggregate, so that each batch can be counted by case before it is joined with the cases. If cases
+    count once, each one's first finding is remembered too.
     """
     spark = records.spark
-    months = StoredTable(spark, f"{folder}/months", schema="month_start DATE, database_rows BIGINT")
+    months = StoredTable(spark, f"{folder}/months", schema="period DATE, database_rows BIGINT")
     quarters = StoredTable(spark, f"{folder}/quarters", schema="yearqtr STRING, value BIGINT")
+    reported = _reported_cases(records, rules)
 
-    def republish(hearings: DataFrame, batch_id: int) -> None:
-        cases = _hearing_cases_of(hearings, records, rules)
+    def add_hearings(hearings: DataFrame, batch_id: int) -> None:
+        cases = BatchKeys(hearings).rows_of(reported.read)
         new = figures.monthly_counts(hearings, "event_at", F.count("*"), cases)
-        both = new.unionByName(months.read_or_empty())
-        months.replace(both.groupBy("month_start").agg(*totals("database_rows")), batch_id)
-        quarters.replace(figures.with_ledger(months.read(), LIEN_WAIVERS, records, rules), batch_id)
+        both = months.read_or_empty().union(new)
+        months.replace(both.groupBy("period").agg(*totals("database_rows")), batch_id)
+
+    def remember(hearings: DataFrame, ids: BatchKeys) -> DataFrame:
+        return figures.first_findings(hearings).join(ids.rows_of(reported.read), "case_id", "left")
+
+    def tally(signed: DataFrame) -> DataFrame:
+        dated = signed.where("is_reported AND event_at IS NOT NULL")
+        by_month = dated.groupBy(month_start("event_at").alias("period"))
+        return by_month.agg(F.sum("sign").alias("database_rows"))
+
+    add_cases = RestatedTotals(_by_case(records, f"{folder}/findings"), months, remember, tally)
+    add = add_cases if rules.count_cases_once else add_hearings
+
+    def republish(hearings: DataFrame, batch_id: int) -> None:
+        add(hearings, batch_id)
+        monthly = months.read().withColumnRenamed("period", "month_start")
+        quarters.replace(figures.with_ledger(monthly, LIEN_WAIVERS, records, rules), batch_id)
 
     complying = selections.compliance_events(records, rules).select("case_id", "event_at")
     writer = complying.writeStream.foreachBatch(republish)

@@ -17,7 +17,7 @@ from civitally.plans.inspections import TARGET_DAYS
 from civitally.rules import Rules
 from civitally.sources.records import Records
 from civitally.sources.store import REMOVED, StoredTable
-from civitally.streaming.live import LiveTable, kept, merging, narrowed, touched
+from civitally.streaming.live import BatchKeys, LiveTable, PreparedCases, kept, merging
 
 
 def live_events(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -89,29 +89,34 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
 
     Either may come first, by any length of time. A stream-stream join would therefore keep every
     event for good, and all of one inspection's in one partition. Here an event is kept only until
-    its inspection has arrived, and the join is one that Spark can split.
+    its inspection has arrived, and the join is one that Spark can split. A batch fetches only the
+    inspections and the waiting events that it names.
     """
-    spark = records.spark
+    spark, key = records.spark, "inspection_id"
     ids = "inspection_id BIGINT, event_id BIGINT"
-    seen = StoredTable(spark, f"{folder}/inspections_seen")
-    waiting = StoredTable(spark, f"{folder}/events_waiting", schema=ids)
+    seen = StoredTable(spark, f"{folder}/inspections_seen", sort_by=key)
+    waiting = StoredTable(spark, f"{folder}/events_waiting", ["event_id"], schema=ids, sort_by=key)
     pairs = StoredTable(spark, f"{folder}/pairs", schema=f"{ids}, inspected_at TIMESTAMP_NTZ")
+    cases = PreparedCases(lambda: selections.activity_cases(records, rules).select("case_id"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         # Inspections that are not reported are noted without a time, to release their events.
         visits = batch.where("event_id IS NULL")
-        arrived = Records(spark, narrowed(records, visits, "cases"), inspections=visits)
-        reported = selections.reported_inspections(arrived, replace(rules, run_date=date.max))
-        times = reported.select("inspection_id", "inspected_at")
-        seen.append(visits.select("inspection_id").join(times, "inspection_id", "left"), batch_id)
-
-        events = batch.where("event_id IS NOT NULL").select("inspection_id", "event_id")
-        events = events.unionByName(waiting.read_or_empty())
-        known = touched(seen.read(), events, "inspection_id").withColumn("has_arrived", F.lit(True))
-        with kept(lookup(events, known, "inspection_id", "left")) as matched:
+        arrived = Records(spark, records, inspections=visits)
+        dated = selections.visits_in_period(arrived, replace(rules, run_date=date.max))
+        reported = lookup(dated, BatchKeys(visits).rows_of(cases.read), "case_id")
+        seen.append(visits.select(key).join(reported.select(key, "inspected_at"), key, "left"), batch_id)
+
+        new = batch.where("event_id IS NOT NULL").select(key, "event_id")
+        released = BatchKeys(visits, key).rows_of(waiting.read_or_empty)
+        events = union_all([new, released.withColumn("has_waited", F.lit(True))])
+        known = BatchKeys(batch, key).rows_of(seen.read).withColumn("has_arrived", F.lit(True))
+        with kept(lookup(events, known, key, "left").fillna(False)) as matched:
             # Pairs go first: should the batch be replayed, the same events are still waiting.
-            pairs.append(matched.where("inspected_at IS NOT NULL").drop("has_arrived"), batch_id)
-            waiting.replace(matched.where("has_arrived IS NULL").select(*events.columns), batch_id)
+            paired = matched.where("inspected_at IS NOT NULL")
+            pairs.append(paired.select(*new.columns, "inspected_at"), batch_id)
+            moved = matched.where("has_waited OR NOT has_arrived")
+            waiting.merge(moved.select(*new.columns, F.col("has_arrived").alias(REMOVED)), batch_id)
 
     def read() -> DataFrame:
         return pairs.read_or_empty().where(F.col("inspected_at") <= midnight(rules.run_date))

@@ -11,11 +11,12 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
 
-from civitally import Records, Rules
+from civitally import Records, Rules, StoredTable
 from civitally.catalog import STREAMING_JOBS
+from civitally.plans.measures import properties_in_compliance
 from civitally.statements import statement
-from civitally.streaming.live import arriving
-from tests.compare import assert_matches_sql
+from civitally.streaming.live import BatchKeys, PreparedCases, arriving
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import arrow_table, by_key
 
 
@@ -137,3 +138,38 @@ def test_event_waits_for_its_inspection_and_is_paired_once(office, city):
     job.lose_last_write("events_waiting")
     assert by_key(job.deliver(), "event_id", "inspection_id") == {7: 1}
     assert job.deliver(inspections=visit(2, 1, "2015-01-03")).count() == 1
+
+
+def test_compliance_stream_can_count_each_case_once(spark, office, messy):
+    job = office("compliance", messy)
+    job.rules = Rules().mended()
+    events = pa.parquet.read_table(f"{messy}/case_events.parquet")
+    job.deliver(case_events=events[::2])
+    expected = properties_in_compliance(spark, messy, job.rules).drop("kpi_name")
+    assert_same_rows(job.deliver(case_events=events[1::2]), expected)
+
+
+def test_batch_reads_only_its_own_ranges_of_a_large_state(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "1000"})
+    state = StoredTable(spark, tmp_path, ["case_id"], sort_by="case_id")
+    state.replace(spark.range(400_000).selectExpr("id * 7919 % 400000 AS case_id"))
+    late_and_new = spark.range(299_990, 300_000).union(spark.range(5, 6)).toDF("case_id")
+
+    rows = state.read(BatchKeys(late_and_new).ranges)
+    assert len(rows.collect()) == 11
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 5_000
+
+
+@pytest.mark.parametrize("max_ranges", [1, 20])
+def test_scattered_ids_are_all_found(spark, max_ranges):
+    ids = spark.range(300).selectExpr("nullif(xxhash64(id), xxhash64(0L)) AS case_id")
+    assert BatchKeys(ids, max_ranges=max_ranges).rows_of(ids.where).count() == 299
+
+
+def test_cases_are_prepared_once_until_their_files_change(spark, tmp_path):
+    source = StoredTable(spark, tmp_path).replace(spark.range(3).toDF("case_id"))
+    cases = PreparedCases(source.read)
+    assert cases.read("true").inputFiles() == cases.read("case_id > 0").inputFiles()
+    source.replace(spark.range(5).toDF("case_id"))
+    assert cases.read("true").count() == 5
