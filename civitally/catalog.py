@@ -6,6 +6,7 @@ from civitally.plans import (
     audits,
     caseload,
     details,
+    effects,
     events,
     hearings,
     historic,
@@ -14,6 +15,7 @@ from civitally.plans import (
     maps,
     measures,
     quality,
+    release,
     reports,
     revisions,
 )
@@ -35,6 +37,8 @@ BATCH_JOBS = {
         reports.citywide_measures,
         reports.citywide_measures_resume,
         reports.first_inspection_backfill,
+        release.release,
+        release.plain_file_release,
         details.first_inspections,
         details.inspection_activity,
         details.hearing_history,
@@ -97,6 +101,8 @@ BATCH_JOBS = {
         maps.nearby_open_cases,
         maps.fill_missing_districts,
         maps.blight_clusters,
+        effects.turnaround_change_drivers,
+        effects.demolition_spillover,
         resets.hearing_reset_risk,
         approvals.permit_days_estimate,
         forecast.inspection_volume_forecast,

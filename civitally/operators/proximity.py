@@ -36,6 +36,19 @@ def is_placed() -> Column:
     return F.expr("x > 0 AND y > 0 AND x < double('Infinity') AND y < double('Infinity')")
 
 
+def own_cell(radius: float, across: int = 0, up: int = 0) -> Column:
+    """The cell of ``x`` and ``y`` on the grid for that radius, or one so many cells from it."""
+    # A hair wider than the radius, so that rounding cannot put two near points two cells apart.
+    column, row = (f"least(floor({axis} / {radius * 1.001!r}D), {_LAST_CELL})" for axis in "xy")
+    return F.expr(f"array({column} + {across}, {row} + {up})")
+
+
+def cells_around(radius: float) -> Column:
+    """One copy of the row for each of the nine cells that its radius can reach."""
+    steps = product((-1, 0, 1), repeat=2)
+    return F.explode(F.array(*(own_cell(radius, *step) for step in steps)))
+
+
 def nearby(
     probes: DataFrame,
     sites: DataFrame,
@@ -69,14 +82,8 @@ def nearby(
             *([nearest, "squared_distance"] if nearest else []),
         )
 
-    # A hair wider than the radius, so that rounding cannot put two near points two cells apart.
-    column, row = (f"least(floor({axis} / {radius * 1.001!r}D), {_LAST_CELL})" for axis in "xy")
-    steps = product((-1, 0, 1), repeat=2)
-    around = ", ".join(f"array({column} + {across}, {row} + {up})" for across, up in steps)
-    pending = probes.selectExpr(
-        "*", f"explode(array({around})) AS _cell", f"{not summaries} AS _summarized"
-    )
-    sites = sites.withColumn("_cell", F.expr(f"array({column}, {row})"))
+    pending = probes.withColumns({"_cell": cells_around(radius), "_summarized": F.lit(not summaries)})
+    sites = sites.withColumn("_cell", own_cell(radius))
     sites = sites.withColumnsRenamed({"x": "_site_x", "y": "_site_y"})
 
     crowded = F.col("_points") > cell_points

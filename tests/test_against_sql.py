@@ -22,6 +22,11 @@ def test_job_matches_its_statement(spark, typical, messy, empty, name):
     run_together(spark, check, [typical, messy, empty])
 
 
-@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - set(STATED)))
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - {*STATED, "release", "plain_file_release"}))
 def test_other_job_gives_no_rows_for_no_input(spark, empty, name):
     assert BATCH_JOBS[name](spark, empty).collect() == []
+
+
+def test_release_of_no_input_has_every_folder_and_no_rows_in_any(spark, empty):
+    receipts = BATCH_JOBS["release"](spark, empty).select("row_count", "total")
+    assert receipts.collect() == [(0, None)] * 26

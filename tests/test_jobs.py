@@ -4,15 +4,17 @@ import json
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from civitally import Records, Rules, StoredTable
 from civitally.cli import main
 from civitally.operators.changes import apply_changes
-from civitally.plans import measures, quality, reports, revisions
+from civitally.plans import measures, quality, release, reports, revisions
 from civitally.sources.schemas import SchemaError
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stated_rows
 from tests.tables import by_key
+from tests.town import town
 
 RULES = Rules(run_date=date(2015, 7, 15))
 
@@ -24,8 +26,8 @@ def files_in(folder: Path) -> set[Path]:
 def test_report_replaces_the_last_run(spark, city, tmp_path):
     reports.code_enforcement_report(spark, city, RULES, tmp_path)
     reports.code_enforcement_report(spark, city, Rules(run_date=date(2015, 1, 2)), tmp_path)
-    assert len(list((tmp_path / "measures").iterdir())) == 7
-    published = measures.measure_table(spark, tmp_path, "6-1").read()
+    assert len(list(tmp_path.glob("measures/6-*"))) == 7
+    published = spark.read.parquet(str(tmp_path / "measures" / "6-1"), recursiveFileLookup=True)
     assert by_key(published, "yearqtr", "value") == {"2015 Q1": 1.0}
 
 
@@ -43,6 +45,31 @@ def test_report_writes_nothing_if_an_input_is_wrong(spark, city, tmp_path):
     assert not files_in(tmp_path)
 
 
+def test_missing_column_leaves_the_published_measure_in_place(spark, city, tmp_path):
+    measures.avg_days_to_first_inspection(spark, city, RULES, tmp_path)
+    Records(spark, city).cases.write.parquet(str(tmp_path / "cases.parquet"))
+    visits = Records(spark, city).inspections.drop("is_complete")
+    visits.write.parquet(str(tmp_path / "inspections.parquet"))
+    with pytest.raises(SchemaError, match="inspections.is_complete is missing"):
+        measures.avg_days_to_first_inspection(spark, tmp_path, RULES, tmp_path)
+    assert measures.measure_table(spark, tmp_path, "6-1").read().count() == 2
+
+
+def test_released_folders_hold_one_copy_that_another_tool_can_read(spark, messy, tmp_path):
+    receipts = release.plain_file_release(spark, messy, output=tmp_path).collect()
+    assert len({receipt[:3] for receipt in receipts}) == len(receipts) == 52
+    counts = {}
+    for run_date, dataset, file_format, row_count, _ in receipts:
+        files = tmp_path / "releases" / str(run_date) / dataset / file_format / f"**/*.{file_format}"
+        options = {"header": True, "sep": ",", "escapechar": '"'} if file_format == "csv" else {}
+        assert len(getattr(duckdb, f"read_{file_format}")(str(files), **options)) == row_count
+        assert run_date != Rules.run_date or row_count == len(stated_rows(dataset, messy))
+        counts[run_date.year, dataset] = row_count
+    assert counts[2015, "first_inspections"] < counts[2016, "first_inspections"]
+    ages = sum(row[-1] for row in stated_rows("first_inspections", messy))
+    assert (Rules.run_date, "first_inspections", "csv", counts[2016, "first_inspections"], ages) in receipts
+
+
 def test_citywide_run_resumes_at_the_unfinished_measure(spark, city, tmp_path):
     signed = []
 
@@ -85,9 +112,25 @@ def test_upserting_the_log_twice_gives_the_same_events(spark, messy, tmp_path):
     assert_same_rows(revisions.case_events_upsert(spark, messy, output=tmp_path), once)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "status"),
+    [
+        (revisions.case_events_upsert, "case_events", "status"),
+        (revisions.hearing_history_refresh, "hearing_history", "judgment"),
+    ],
+)
+def test_older_change_in_a_later_run_neither_reverts_nor_revives(spark, tmp_path, job, table, status):
+    older = "change_id,event_id,change_op,status;1,1,update,Old;2,2,update,Old"
+    for name, log in (("all", f"{older};9,1,update,New;10,2,delete,"), ("again", older)):
+        source = town(tmp_path / name, case_events="event_id;1;2", case_event_changes=log)
+        job(spark, source, output=tmp_path)
+    stored = StoredTable(spark, tmp_path / table, ["event_id"]).read()
+    assert by_key(stored, "event_id", status) == {1: "New"}
+
+
 def test_upserted_events_serve_as_a_source(spark, messy, tmp_path):
     merged = revisions.case_events_upsert(spark, messy, output=tmp_path)
-    assert_same_rows(Records(spark, tmp_path, checked=True).case_events, merged)
+    assert_same_rows(Records(spark, tmp_path).case_events, merged)
 
 
 def test_refreshed_history_equals_a_rebuild(spark, messy, tmp_path):
@@ -143,7 +186,7 @@ def test_command_line_publishes_a_measure_under_the_given_rules(spark, city, tmp
 
 def test_command_line_stores_the_result_of_a_query(spark, city, tmp_path):
     main(f"run case_milestones --source {city} --output {tmp_path} --show 0".split(), spark)
-    assert StoredTable(spark, tmp_path / "results" / "case_milestones").read().count() == 8
+    assert spark.read.parquet(str(tmp_path / "results" / "case_milestones")).count() == 8
 
 
 def test_command_line_publishes_nothing_from_a_table_that_lacks_a_column(spark, city, tmp_path):
