@@ -1,5 +1,6 @@
 """Running Python over rows and groups as streams, so that a task holds little at a time."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
@@ -14,6 +15,7 @@ from civitally.functions import ColumnOrName
 Rows = Iterable[tuple]
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 
 def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
@@ -21,7 +23,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> D
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in in_lists(convert(_tuples(batches))):
+        for results in _in_batches(convert(_tuples(batches))):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), fields)]
             yield pa.record_batch(columns, schema=fields)
 
@@ -73,6 +75,18 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self._model),)
 
 
+def _in_batches(rows: Rows) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if len(batch) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Rows:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
