@@ -32,6 +32,15 @@ def attach(
     return lookup(rows, table, keys, how)
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their unique ``id`` and so the same in every run.
+
+    The rows are thinned first, since every partition would otherwise send that many to one task.
+    """
+    lot = F.pmod(F.xxhash64("id"), F.lit(max(1, rows.count())))
+    return rows.where(lot < 2 * size).orderBy(lot, "id").limit(size)
+
+
 def own_block(blocks: str) -> Column:
     """The block, of as many as the column ``blocks`` says, to which a row's ``id`` deals it."""
     return F.pmod(F.xxhash64("id"), F.col(blocks))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import ColumnOrName
-from civitally.llm.blocks import attach, every_block, own_block
+from civitally.llm.blocks import attach, bounded_sample, every_block, own_block
 from civitally.llm.columns import fingerprint, is_usable_vector
 from civitally.llm.components import lowest_reachable, unite
 from civitally.llm.tasks import Rows, in_lists, map_groups, map_rows
@@ -110,7 +110,7 @@ def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict
     Pivots that lay close together inside a dense group would scatter its members over many lists.
     """
     wanted = min(index.max_pivots, math.ceil(4 * math.sqrt(rows.count())))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow()
+    sample = bounded_sample(rows, wanted).select("vector").toArrow()
     by_length = defaultdict(list)
     for vector in sample["vector"]:
         by_length[len(vector)].append(vector.values.to_numpy())

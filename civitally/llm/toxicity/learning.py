@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitally.llm.blocks import bounded_sample
 from civitally.llm.columns import text_or_empty
 from civitally.llm.tasks import Rows, in_lists, map_rows
 from civitally.llm.toxicity.grammar import (
@@ -63,8 +64,7 @@ def _sample(
 ) -> DataFrame:
     marks = labels.select(key, F.col(label).cast("int")).toDF("id", "label")
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)")
-    chosen = marks.groupBy("id").agg((F.max("label") == 1).alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(limit)
+    chosen = bounded_sample(marks.groupBy("id").agg((F.max("label") == 1).alias("toxic")), limit)
     texts = documents.select(key, text_or_empty(text)).toDF("id", "text")
     labelled = texts.join(F.broadcast(chosen), "id").select("text", "toxic")
     sketched = map_rows(labelled, _with_sketch, "sketch array<long>, text string, toxic boolean")
