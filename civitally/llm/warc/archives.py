@@ -22,6 +22,8 @@ from civitally.llm.warc.records import (
     salvage,
     sha1_base32,
 )
+from civitally.session import run_together
+from civitally.sources.files import move, names_in
 
 GAP = "gap"
 
@@ -47,11 +49,11 @@ def write_archives(
     captured_at: datetime | None = None,
     file_records: int = 10_000,
 ) -> None:
-    """Write a record for every row into a new ``folder`` of files with one gzip member per record.
+    """Write a record for every row into a new ``folder`` of ``.warc.gz`` files, a member each.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the lowest id is a
     response and the others revisit it. Spark commits the files, so a retried task leaves no extra
-    ones; it also names them, with the suffix ``.txt``. ``captured_at`` defaults to now.
+    ones. ``captured_at`` defaults to now.
 
     A null page is empty and a null URL is ``about:blank``. A row without an id is never referred
     to. Repeated rows give repeated records.
@@ -73,8 +75,7 @@ def write_archives(
     members = map_rows(
         marked.select("id", "url", "payload", "first_id", "first_url"), encode, "member binary"
     )
-    writer = members.select(F.col("member").cast("string")).write.mode("errorifexists")
-    writer.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep="\0")
+    _write_members(members, folder, file_records)
 
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
@@ -99,6 +100,19 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
     return map_rows(files.select("path", "content"), read, _ENTRIES)
 
 
+def _write_members(members: DataFrame, folder: str, file_records: int) -> None:
+    """Write the bytes through Spark's text writer, and give its files their proper suffix."""
+    spark = members.sparkSession
+    writer = members.select(F.col("member").cast("string")).write.mode("errorifexists")
+    writer.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep="\0")
+    parts = [name.removesuffix(".txt") for name in names_in(spark, folder) if name.endswith(".txt")]
+
+    def rename(part: str) -> None:
+        move(spark, f"{folder}/{part}.txt", f"{folder}/{part}.warc.gz")
+
+    run_together(spark, rename, parts)
+
+
 def _members(pages: Rows, date: str) -> Rows:
     """Each page as a gzip member, less a final zero byte that the writer adds as its line end.
 

@@ -90,7 +90,7 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
     found = {row["page_id"]: (row["url"], row["payload"]) for row in rows}
     assert found[3] == ("about:blank", same.encode())
     assert found[5] == ("http://a/x%20y%0D%0AWARC-Type:%20z", b"")
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/part-*"))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz"))
     assert plain.count(b"\r\nWARC-Record-ID: ") == len(pages)
 
 
