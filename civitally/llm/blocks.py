@@ -58,8 +58,8 @@ def probe_in_blocks(members: DataFrame, probes: DataFrame, sizes: DataFrame, key
     rows of other keys are left out. A tile is a value of the key, ``member_block`` and
     ``probe_block``, and ``is_probe`` tells the two sides apart.
     """
-    sides = [members.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True))]
-    rows = attach(union_all(sides), sizes, key).withColumns(
+    both = union_all([members, probes.withColumn("is_probe", F.lit(True))])
+    rows = attach(both.fillna({"is_probe": False}), sizes, key).withColumns(
         {
             "own": F.expr("if(is_probe, probe_blocks, member_blocks)"),
             "other": F.expr("if(is_probe, member_blocks, probe_blocks)"),

@@ -37,7 +37,7 @@ def format_paths(
     ``messages`` has ``tree_id``, ``message_id``, ``role`` and ``text``. Returns ``tree_id``,
     ``branch``, ``path_score``, ``part``, ``text`` and ``loss_spans``: the ``start`` and exclusive
     ``end``, in code points from 0, of each text of the trained role. A conversation of more than
-    ``part_turns`` messages continues in further rows, whose texts are to be joined in order of part.
+    ``part_turns`` messages continues in further rows, which are to be joined in order of part.
 
     A null role or text is empty. Rows that share a message id all become turns, in order of role
     and then of text.
@@ -60,9 +60,10 @@ def format_paths(
         (F.col("end") - F.length("turn") + F.length("header")).alias("start"),
         (F.col("end") - len(footer)).alias("end"),
     )
+    in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"]
+    trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return turns.groupBy(*part).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        F.array_join(in_order, "").alias("text"), trained.alias("loss_spans")
     )
 
 

@@ -1,6 +1,6 @@
 """The operators applied with production settings to a folder of corpus tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``.
+The tables are ``documents``, ``labels``, ``embeddings`` and ``pages``, each in ``<name>.parquet``.
 """
 
 import os

@@ -63,9 +63,9 @@ _FULL_TEXTS = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2_CLAUSE, "BSD-3-Clau
 
 # The opening paragraphs of the standard notices of longer licences.
 _GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU General Public License as published by the Free Software Foundation, either version {} of "
-    "the License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU General Public License as published by the Free Software Foundation, either version "
+    "{} of the License, or (at your option) any later version."
 )
 _STANDARD_NOTICES = {
     "GPL-2.0-or-later": _GPL_NOTICE.format(2),

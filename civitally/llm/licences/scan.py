@@ -1,7 +1,7 @@
 """Licence scans by a hash join of canonical texts, with built-in functions only.
 
 Two texts are the same licence if they differ only in letter case, spacing, punctuation, copyright
-lines and equivalent spellings. One changed word makes a different text, so a match is never a guess.
+lines and equivalent spellings. One changed word makes another text, so a match is never a guess.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,8 +54,8 @@ def scan_licences(
     """Look up the digest of each entire text, and of each of its paragraphs and lines.
 
     ``catalogue`` has a ``licence`` and a ``text`` and defaults to ``built_in_catalogue``. Returns
-    ``id``, the SHA-256 ``digest`` of the canonical text, the sorted ``licences`` found anywhere, and
-    ``is_licence_text``, which says whether the entire text is one.
+    ``id``, the SHA-256 ``digest`` of the canonical text, the sorted ``licences`` found anywhere,
+    and ``is_licence_text``, which says whether the entire text is one.
 
     There is a row for each distinct id and canonical text, so repeated rows give one; null ids are
     kept. A null text is empty, and a text without letters or digits matches nothing.
@@ -63,7 +63,7 @@ def scan_licences(
     if catalogue is None:
         catalogue = built_in_catalogue(documents.sparkSession)
     known = catalogue.select("licence", _whole(_canonical_lines(F.col("text"))).alias("text"))
-    known = known.where("text != ''").select("licence", F.sha2("text", 256).alias("unit")).distinct()
+    known = known.where("text != ''").select("licence", F.sha2("text", 256).alias("unit"))
 
     lines = documents.select(id_column, _canonical_lines(F.col(text_column))).toDF("id", "lines")
     paragraphs = F.split(_whole(F.replace("lines", F.lit("\n\n"), F.lit(" "))), " ")
@@ -76,7 +76,7 @@ def scan_licences(
     )
     units = units.select("id", "digest", F.coalesce(F.sha2("part", 256), "digest").alias("unit"))
     return (
-        attach(units, known, "unit", "left")
+        attach(units, known.distinct(), "unit", "left")
         .where("licence IS NOT NULL OR unit = digest")
         .groupBy("id", "digest")
         .agg(

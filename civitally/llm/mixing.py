@@ -132,7 +132,8 @@ def calibrate(
     drawn = F.col("tokens") * probability
 
     def scaled(rows: DataFrame, factor: Column) -> DataFrame:
-        return rows.withColumn("weight", F.least(F.nvl(weight * factor, weight), F.lit(_MAX_WEIGHT)))
+        new_weight = F.coalesce(weight * factor, weight)
+        return rows.withColumn("weight", F.least(new_weight, F.lit(_MAX_WEIGHT)))
 
     def sweep(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("before", probability)
@@ -173,4 +174,5 @@ def _weight_of(margin: Margin, value: Column) -> Column:
 
 
 def _look_up(entries: Mapping, key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(entries)), F.lit([*entries.values()])), key)
+    table = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+    return F.try_element_at(table, key)

@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents, from Order MinHash buckets verified by alignment.
 
-The classes are those that aligning every pair in every bucket would give, without forming the pairs:
+No link that aligning every pair in every bucket would give is lost, yet the pairs are never formed:
 
 1. Exact copies are set aside behind one of them.
 2. Each member of a bucket is aligned with the bucket's most typical member. That settles a group of
@@ -48,8 +48,8 @@ def near_duplicate_classes(
     schema = "id long, digest binary, buckets array<long>"
     sketches = materialize(map_rows(texts, partial(_sketch, method=method), schema))
 
-    repeated = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    marked = attach(sketches, repeated.where("n > 1").drop("n"), "digest", "left")
+    digests = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
+    marked = attach(sketches, digests.where("n > 1").drop("n"), "digest", "left")
     copies = marked.where("id != original").select("id", "original").distinct()
 
     members = _in_shared_buckets(marked.where("original IS NULL OR id = original"))

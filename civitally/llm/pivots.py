@@ -140,7 +140,8 @@ def _describe_distinct(
                 own_pivots = pivots.get(length, np.ones((1, length)))
                 nearest = _nearest_pivots(matrix, own_pivots, index.described)
                 for point, vector, order in zip(alike, matrix, nearest):
-                    yield *point[:-1], length, vector.tobytes(), order.tobytes(), order[: index.posted]
+                    lists = order[: index.posted]
+                    yield *point[:-1], length, vector.tobytes(), order.tobytes(), lists
 
     distinct = rows.groupBy("content", "label").agg(F.min("id"), F.count("*"), F.first("vector"))
     schema = (
@@ -181,13 +182,14 @@ def _link_tile(
     ids, copies, blocks, vectors, descriptions = zip(*members)
     copies, blocks = np.array(copies), np.array(blocks)
     units = _unit(np.frombuffer(b"".join(vectors), precision).reshape(len(ids), -1))
-    known, described = np.unique(np.frombuffer(b"".join(descriptions), np.int32), return_inverse=True)
+    named = np.frombuffer(b"".join(descriptions), np.int32)
+    known, described = np.unique(named, return_inverse=True)
     described = described.reshape(len(ids), -1)
     posted = described[:, : index.posted]
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
-    rows = np.flatnonzero(blocks == first_block)
-    for columns in map(np.array, in_lists(np.flatnonzero(blocks == second_block), _COLUMNS_AT_ONCE)):
+    rows, others = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
+    for columns in map(np.array, in_lists(others, _COLUMNS_AT_ONCE)):
         shared = _count_shared(described[rows], described[columns], np.ones(len(known), bool))
         candidate = shared >= min(index.shared, described.shape[1])
         candidate &= _count_shared(posted[rows], posted[columns], known < pivot) == 0

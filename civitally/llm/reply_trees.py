@@ -21,9 +21,9 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     score of their messages, then by length, then by the lower leaf id. Returns ``tree_id``,
     ``branch`` (the rank, from 1), ``path_score``, ``position`` (from 0) and ``message_id``.
 
-    A null or NaN score counts as 0. A message whose parent is null or absent is a root. Rows without
-    a tree or message id are left out, as are messages whose parents run in a loop. A message listed
-    several times takes its lowest parent and its highest score.
+    A null or NaN score counts as 0. A message whose parent is null or absent is a root. Rows
+    without a tree or message id are left out, as are messages whose parents run in a loop. A
+    message listed several times takes its lowest parent and its highest score.
     """
     passes = _double_up(_first_steps(replies))
     leaves = union_all(rows.where("is_leaf AND ancestor IS NULL") for rows in passes)
@@ -54,7 +54,8 @@ def chain_replies(messages: DataFrame, slice_ids: int = 65_536) -> DataFrame:
     before = F.lag("last").over(Window.partitionBy("tree_id").orderBy("slice"))
     borders = sliced.groupBy("tree_id", "slice").agg(F.max("message_id").alias("last"))
     borders = borders.select("tree_id", "slice", before.alias("before"))
-    previous = F.lag("message_id").over(Window.partitionBy("tree_id", "slice").orderBy("message_id"))
+    in_slice = Window.partitionBy("tree_id", "slice").orderBy("message_id")
+    previous = F.lag("message_id").over(in_slice)
     return sliced.join(borders, ["tree_id", "slice"]).select(
         *_MESSAGE, F.coalesce(previous, "before").alias("parent_id"), F.lit(0.0).alias("score")
     )

@@ -50,7 +50,7 @@ class _Vocabulary:
 
     def __init__(self, model: dict):
         self._word_end = model["end_of_word_suffix"] or ""
-        pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        pairs = [tuple(one.split(" ") if isinstance(one, str) else one) for one in model["merges"]]
         self._rank = {pair: rank for rank, pair in enumerate(pairs)}
         single = pre_tokenizers.ByteLevel.alphabet()
         self._made = {byte + end: (-1, "", "") for byte in single for end in ("", self._word_end)}
@@ -59,8 +59,9 @@ class _Vocabulary:
         for rank, (left, right) in enumerate(pairs):
             if left in self._made and right in self._made and self._stay_apart(left, right, rank):
                 self._made.setdefault(left + right, (rank, left, right))
-        spellings = (token.removesuffix(self._word_end) for token in self._made)
-        self._beginnings = {text[:end]: text[:end] for text in spellings for end in range(len(text))}
+        texts = (token.removesuffix(self._word_end) for token in self._made)
+        # Each maps to itself, so that all states share one copy of it.
+        self._beginnings = {text[:end]: text[:end] for text in texts for end in range(len(text))}
 
     def extend(self, openings: Openings, byte: str) -> tuple[Openings, int]:
         """The openings after one more byte, and the change in the piece's number of tokens."""
@@ -82,7 +83,7 @@ class _Vocabulary:
         raise ValueError("the merges are not in an order in which they could have been learnt")
 
     def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
-        """Whether no merge before rank ``until`` crosses the border, going by how both were made."""
+        """Whether no merge before rank ``until`` crosses the border, given how both were made."""
         while self._rank.get((left, right), math.inf) >= until:
             left_rank, _, left_end = self._made[left]
             right_rank, right_start, _ = self._made[right]
@@ -200,7 +201,8 @@ class TokenTransducer:
             begun = ""
         else:
             openings = _NEW_PIECE
-            begun = next((part for part in (begun + character, character) if part in _UNFINISHED), "")
+            readings = begun + character, character
+            begun = next((part for part in readings if part in _UNFINISHED), "")
         openings, emitted = self._feed(openings, spelling)
         return START if kind == _NUMBER else (kind, begun, openings), emitted
 
@@ -241,4 +243,4 @@ def _check_supported(tokenizer: dict) -> None:
         or any(model.get(option) for option in options)
         or any(token[flag] for token in tokenizer["added_tokens"] for flag in flags)
     ):
-        raise ValueError("only lower-casing byte-pair tokenizers that split into words are supported")
+        raise ValueError("only lower-casing byte-pair tokenizers over words are supported")

@@ -16,13 +16,20 @@ from pyspark.sql.types import StructType
 from civitally.functions import ColumnOrName
 from civitally.llm.columns import text_or_empty
 from civitally.llm.toxicity.lexicon import SEED_CUES, SEED_WORDS
-from civitally.llm.toxicity.transducers import CLAUSE_ENDS, HARM, INSULT, MATCH, WORD, clause_matcher
+from civitally.llm.toxicity.transducers import (
+    CLAUSE_ENDS,
+    HARM,
+    INSULT,
+    MATCH,
+    WORD,
+    clause_matcher,
+)
 
 THRESHOLD = 0.7
 STEM_LENGTHS = range(4, 9)
 
 _TOKEN = re.compile(r"""\w+(?:['’]\w+)?|["“”„«»,;:.!?\n]""")
-_RESULT = "score double, clauses array<struct<start int, end int, score double, cues array<string>>>"
+_CLAUSE = "struct<start int, end int, score double, cues array<string>>"
 
 
 @dataclass(frozen=True)
@@ -118,7 +125,7 @@ def toxicity(text: ColumnOrName, grammar: Grammar = Grammar()) -> Column:
     names of its ``cues``. A null or empty text has no clauses and the grammar's background score.
     Every row is judged on its own, so nothing is shuffled and repeated rows score alike.
     """
-    result = StructType.fromDDL(_RESULT)
+    result = StructType.fromDDL(f"score double, clauses array<{_CLAUSE}>")
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)

@@ -108,4 +108,5 @@ def _target(state: tuple[int, bool, bool, bool], symbol: int) -> Arc:
         return (0, True, True, aimed or person_reach > 0), symbol, ()
     if symbol == PERSON:
         return (2, False, matched, aimed or after_attack), symbol, ()
-    return (_fade(person_reach, symbol), after_attack and symbol == FILLER, matched, aimed), symbol, ()
+    after_attack = after_attack and symbol == FILLER
+    return (_fade(person_reach, symbol), after_attack, matched, aimed), symbol, ()

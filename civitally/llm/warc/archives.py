@@ -17,6 +17,7 @@ from civitally.llm.warc.records import (
     BLANK_LINE,
     Gap,
     Record,
+    content_length,
     encode_record,
     parse_fields,
     salvage,
@@ -174,8 +175,7 @@ def _describe(record: Record) -> tuple:
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = record.block.partition(BLANK_LINE)
     if headers["warc-type"] == "revisit":
-        stated_size = parse_fields(http_head).get("content-length", "")
-        size = int(stated_size) if re.fullmatch("[0-9]{1,18}", stated_size) else None
+        size = content_length(parse_fields(http_head))
         digest = headers.get("warc-payload-digest", "").partition("sha1:")[2].upper() or None
     else:
         size, digest = len(payload), sha1_base32(payload)

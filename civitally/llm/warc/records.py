@@ -14,7 +14,7 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _BOUNDARY = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _LINE_BREAKS = re.compile(rb"[\r\n]*")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_REQUIRED = {"warc-type", "warc-record-id", "warc-date"}
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 14
 
@@ -60,6 +60,12 @@ def parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
+def content_length(fields: Mapping[str, str]) -> int | None:
+    """The stated length, if it is a plain number."""
+    stated = fields.get("content-length", "")
+    return int(stated) if re.fullmatch("[0-9]{1,18}", stated) else None
+
+
 def salvage(data: bytes, max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
     """Every valid record of an archive and every gap between them, in order.
 
@@ -121,10 +127,11 @@ def _read_plain(data: bytes, start: int) -> Record:
     if head_end < 0 or data[start:head_end].lower().count(b"\r\nwarc-type:") > 1:
         raise _Damage("unfinished header")
     headers = parse_fields(data[start:head_end])
-    if not _REQUIRED <= headers.keys() or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
+    length = content_length(headers)
+    if length is None or not _REQUIRED <= headers.keys():
         raise _Damage("bad header")
     block_start = head_end + len(BLANK_LINE)
-    block_end = block_start + int(headers["content-length"])
+    block_end = block_start + length
     if not data.startswith(BLANK_LINE, block_end):
         raise _Damage("wrong length")
     block = data[block_start:block_end]
@@ -139,4 +146,5 @@ def _matches(labelled_digest: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return stated.rstrip("=") in (digest.hex(), in_base32)

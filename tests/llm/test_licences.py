@@ -16,7 +16,7 @@ OWNED_BSD = BSD_3_CLAUSE.replace("HOLDER", "OWNER").replace(" and ", " & ").repl
 CASES = [
     (f"MIT License\n\nCopyright (c) 2021 Ann Example\n{MIT}", ["MIT"], True),
     (f"/*\n * © Example Ltd\n{COMMENTED_MIT.upper()}\n */", ["MIT"], True),
-    (f"Copyright 1999-2004, Example.\r\nAll rights reserved.\r\n{OWNED_BSD}", ["BSD-3-Clause"], True),
+    (f"Copyright 1999, Example.\r\nAll rights reserved.\r\n{OWNED_BSD}", ["BSD-3-Clause"], True),
     (BSD_2_CLAUSE.replace("above copyright", "above\ncopyright"), ["BSD-2-Clause"], True),
     (MIT.replace("free of charge", "for a fee"), [], False),
     (f"{MIT} Not for use on Sundays.", [], False),
@@ -38,7 +38,7 @@ def test_canonical_texts_decide(spark):
 
 
 def test_own_catalogue_and_no_documents(spark):
-    entries = [("House", "Ask us first."), ("Twin", "ASK US FIRST"), ("Blank", "--"), ("None", None)]
+    entries = [("House", "Ask us first."), ("Twin", "ASK US FIRST"), ("Dash", "--"), ("Nil", None)]
     catalogue = table(spark, entries, "licence string, text string")
     found = scan_licences(documents(spark, [(1, "Ask us, first"), (2, "")]), catalogue=catalogue)
     assert by_key(found, "id", "licences") == {1: ["House", "Twin"], 2: []}

@@ -86,7 +86,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_topic_is_that_of_the_first_whole_keyword(spark):
     texts = [None, "supermarket", "filler " * 50_000 + "The PRICE of a server"]
-    topics = documents(spark, enumerate(texts)).select("doc_id", keyword_topic("text").alias("topic"))
+    topics = documents(spark, enumerate(texts)).withColumn("topic", keyword_topic("text"))
     assert by_key(topics, "doc_id", "topic") == {0: "general", 1: "general", 2: "business"}
 
 

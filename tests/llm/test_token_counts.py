@@ -22,9 +22,10 @@ from tests.tables import by_key
 FRAGMENTS = [
     *"''''sStrevmld aaa!?.-07\n\t",
     *["'re", "'LL", "ing", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end"],
-    *["é", "̸", "İ", "Σ", "ß", "ſ", " ", "\u0085", "\x1c", "\0", "½", "٣", "語", "💑"],
+    *["e\u0301", "\u0338", "\u00a0", "\u0085", "\x1c", "\0", *"éİΣßſ½٣語💑"],
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PIECES, max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +71,12 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
 
 def test_every_document_is_counted_exactly(spark, typical, library_count):
     stored = pyarrow.parquet.read_table(f"{typical}/documents.parquet").to_pylist()
-    counts = {row["doc_id"]: (len(row["text"].encode()), library_count(row["text"])) for row in stored}
-    found = by_key(document_token_counts(spark, typical), "doc_id", "n_bytes", "n_tokens", "over_limit")
-    assert found == {key: (size, tokens, tokens > 2048) for key, (size, tokens) in counts.items()}
+    counted = document_token_counts(spark, typical)
+    found = by_key(counted, "doc_id", "n_bytes", "n_tokens", "over_limit")
+    assert len(found) == len(stored)
+    for row in stored:
+        tokens = library_count(row["text"])
+        assert found[row["doc_id"]] == (len(row["text"].encode()), tokens, tokens > 2048)
 
 
 def test_odd_rows_and_no_rows(spark, tokenizer_file, library_count):

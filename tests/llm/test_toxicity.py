@@ -36,8 +36,7 @@ def test_clauses_decide_and_not_words(abusive, harmless):
 def test_whole_texts_are_scored_row_by_row(spark):
     long = "Fine weather today. " * 50_000 + "Go away, you idiot"
     rows = documents(spark, [(1, None), (2, ""), (2, ""), (None, "Hello"), (3, long)])
-    judged = rows.select("doc_id", toxicity("text").alias("judged")).where("doc_id = 3").first().judged
-    [clause] = judged.clauses
+    [clause] = rows.where("doc_id = 3").select(toxicity("text")["clauses"]).first()[0]
     assert (long[clause.start : clause.end], clause.cues) == ("you idiot", ["aimed", "insult"])
 
     kept = drop_toxic(rows)
@@ -67,7 +66,8 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_much_copied_text(spark)
 
 
 def test_without_labels_the_seed_stands(spark):
-    assert fit_grammar(documents(spark, []), table(spark, [], "doc_id long, toxic int")) == Grammar()
+    no_labels = table(spark, [], "doc_id long, toxic int")
+    assert fit_grammar(documents(spark, []), no_labels) == Grammar()
 
 
 def test_held_out_documents_are_judged_rightly(spark, large):

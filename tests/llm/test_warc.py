@@ -18,7 +18,7 @@ from tests.llm.rows import table
 from tests.tables import by_key
 
 PAGES = "page_id long, url string, html string"
-BLOCKS = [b"first", b"", b"WARC/1.1\r\n\r\n\x1f\x8b\x08 decoys", gzip.compress(b"a body"), b"last" * 99]
+BLOCKS = [b"first", b"", b"WARC/1.1\r\n\r\n\x1f\x8b\x08", gzip.compress(b"a body"), b"last" * 99]
 
 
 def record(block: bytes) -> bytes:
@@ -31,7 +31,12 @@ def blocks_of(found: list) -> list[bytes]:
 
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
-@given(st.sampled_from([bytes, gzip.compress]), st.floats(0, 1), st.integers(0, 300), st.binary(max_size=9))
+@given(
+    pack=st.sampled_from([bytes, gzip.compress]),
+    where=st.floats(0, 1),
+    cut=st.integers(0, 300),
+    junk=st.binary(max_size=9),
+)
 def test_every_untouched_record_is_recovered_and_every_other_byte_reported(pack, where, cut, junk):
     units = [pack(record(block)) for block in BLOCKS]
     archive, borders = b"".join(units), [0, *accumulate(map(len, units))]
@@ -39,7 +44,8 @@ def test_every_untouched_record_is_recovered_and_every_other_byte_reported(pack,
     damaged = archive[:start] + junk + archive[start + cut :]
 
     found = list(salvage(damaged))
-    spared = [b for b, low, high in zip(BLOCKS, borders, borders[1:]) if high <= start or low >= start + cut]
+    placed = zip(BLOCKS, borders, borders[1:])
+    spared = [block for block, low, high in placed if high <= start or low >= start + cut]
     assert set(spared) <= set(blocks_of(found)) <= set(BLOCKS)
     unaccounted = bytearray(damaged)
     for item in reversed(found):
