@@ -24,7 +24,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn into the balanced mix. A null source or language is a value like others."""
+    """The documents drawn into the balanced mix. A null source or language counts as empty."""
     return balanced_mix(docs).where("selected").select("document.*")
 
 
