@@ -48,7 +48,8 @@ def complaint_routing(spark: SparkSession, source: Source, rules: Rules = Rules(
 def _likeliest_divisions(training: DataFrame, asked: DataFrame) -> DataFrame:
     """Only the pairs of word and division that occur are joined; the others add a known amount."""
     word = F.explode("traits").alias("word")
-    counts = materialize(training.select("division_id", word).groupBy("word", "division_id").count())
+    pairs = training.select("division_id", word)
+    counts = materialize(pairs.groupBy("word", "division_id").count())
     smoothed_words = _SMOOTHING * counts.select(F.count_distinct("word")).scalar()
     divisions = (
         counts.groupBy("division_id")

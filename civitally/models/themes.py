@@ -59,8 +59,10 @@ def complaint_topics(
     )
     shares = mentions.groupBy("theme", "place").agg(F.count("*").alias("cases"))
     shares = lookup(shares, cases.groupBy("place").agg(F.count("*").alias("all_cases")), "place")
-    return lookup(shares, _classified(mentions, cases, least_cases), "theme").selectExpr(
-        "theme", "kind", "theme_cases", "place.*", "cases", "all_cases", "cases / all_cases AS share"
+    return (
+        lookup(shares, _classified(mentions, cases, least_cases), "theme")
+        .select("theme", "kind", "theme_cases", "place.*", "cases", "all_cases")
+        .withColumn("share", F.expr("cases / all_cases"))
     )
 
 

@@ -28,8 +28,8 @@ def predict_held_out(
     """Fit on the examples that are ``is_training`` and give the others a ``prediction``.
 
     Every one of an example's ``traits`` is hashed into the learner's ``features``, however many
-    there are. It goes into two places, so that two traits which collide in one are still told apart.
-    The prediction is ``estimate`` of the model's output, or ``untrained`` with nothing to learn from.
+    there are. It goes into two places, so that traits which collide in one are still told apart.
+    The prediction is ``estimate`` of the model's output, or ``untrained`` without any training.
     """
     hashed_twice = F.expr("concat(traits, transform(traits, trait -> concat(trait, '#')))")
     encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)

@@ -82,7 +82,9 @@ def nearby(
             *([nearest, "squared_distance"] if nearest else []),
         )
 
-    pending = probes.withColumns({"_cell": cells_around(radius), "_summarized": F.lit(not summaries)})
+    pending = probes.withColumns(
+        {"_cell": cells_around(radius), "_summarized": F.lit(not summaries)}
+    )
     sites = sites.withColumn("_cell", own_cell(radius))
     sites = sites.withColumnsRenamed({"x": "_site_x", "y": "_site_y"})
 

@@ -34,7 +34,9 @@ def turnaround_change_drivers(
     approved = selections.staff_approved(records, rules)
     issues = "1" if rules.count_once else "issue_events"
     work = {
-        TURNAROUND.index: inspected.selectExpr("inspected_at", "council_district", "age_in_days", "1"),
+        TURNAROUND.index: inspected.selectExpr(
+            "inspected_at", "council_district", "age_in_days", "1"
+        ),
         APPROVAL_LABELS["index"]: approved.selectExpr(
             "issued_at", "permit_type", "days_to_approve", issues
         ),
@@ -89,13 +91,13 @@ def demolition_spillover(
 ) -> DataFrame:
     """Compare complaints near each demolition before and after it with those in a wider ring.
 
-    A site lies where the case matched to it does, and complaints about its own address do not count.
+    A site lies where its matched case does, and complaints about its own address do not count.
     ``expected_after`` is what the near count would have become had it moved like the ring's. A site
     ``is_ripe`` once all ``days`` after it have passed by the run date.
     """
     records = Records(spark, source)
     placed = selections.enforcement_cases(records, rules).where(is_placed())
-    matched = demolition_case_match(spark, records, rules).select("address", "start_date", "case_id")
+    matched = demolition_case_match(spark, records, rules)
     sites = materialize(matched.join(placed.select("case_id", "x", "y"), "case_id"))
     complaints = placed.where("filed_at IS NOT NULL").select(
         tidy_address("location").alias("address"), "x", "y", F.to_date("filed_at").alias("day")
@@ -125,8 +127,8 @@ def _count_around(
 ) -> DataFrame:
     """The ``zones`` of each point and date with a site, from complaints alike in ``same``.
 
-    Both sides shrink to one row for each point and day, so a spot with very many cases costs no more
-    than the calendar allows. They meet only in adjacent cells of a grid over space and time.
+    Both sides shrink to one row for each point and day, so a spot with very many cases costs no
+    more than the calendar allows. They meet only in adjacent cells of a grid over space and time.
     """
     site = [*same, "x", "y", "start_date"]
     span = f"floor(unix_date(start_date) / {days})"

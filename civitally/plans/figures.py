@@ -118,8 +118,8 @@ def keep_initial(counts: DataFrame, rules: Rules) -> DataFrame:
 def case_months(records: Records, rules: Rules, tests: Mapping[str, Column]) -> DataFrame:
     """Each reported case with one row for each ``month`` of its hearings, the null month included.
 
-    For every test there is the number of hearings that pass it, and as ``initial_<name>`` the number
-    of initial ones. The calendar bounds a case's rows before they are sorted or joined.
+    For every test there is the number of hearings that pass it, and as ``initial_<name>`` the
+    number of initial ones. The calendar bounds a case's rows before they are sorted or joined.
     """
     counts = _as_counts(selections.hearing_events(records, rules), tests)
     months = (
@@ -136,12 +136,13 @@ def case_months(records: Records, rules: Rules, tests: Mapping[str, Column]) ->
 
 
 def hearing_months(records: Records, rules: Rules) -> DataFrame:
-    """``HEARING_COUNTS`` and the ``complying`` hearings by ``month``, from one pass over the events."""
+    """``HEARING_COUNTS`` and the ``complying`` hearings by ``month``, from one scan of the events."""
     tests = _hearing_tests(rules) | {"complying": selections.shows_compliance(rules)}
     counts = {name: f"initial_{name}" for name in HEARING_COUNTS} | {"complying": "complying"}
     if rules.count_cases_once:
         first_finding = "min(if(complying > 0, month, NULL)) OVER (PARTITION BY case_id)"
-        counts = {name: f"int({count} > 0 AND month <=> first_month)" for name, count in counts.items()}
+        for name in HEARING_COUNTS:
+            counts[name] = f"int(initial_{name} > 0 AND month <=> first_month)"
         counts["complying"] = f"int(month = {first_finding})"
     named = (f"{count} AS {name}" for name, count in counts.items())
     by_case = case_months(records, rules, tests).selectExpr("month", *named)

@@ -154,7 +154,8 @@ def penalty_follow_through(
         & (F.date_add("event_at", within_days) <= rules.run_date)
     )
     penalties = selections.events_of_category(records, rules.penalty_category).select(*EVENT_ORDER)
-    cases = selections.hearing_cases(records, replace(rules, hearing_test_pattern=rules.test_pattern))
+    real_only = replace(rules, hearing_test_pattern=rules.test_pattern)
+    cases = selections.hearing_cases(records, real_only)
     followed = as_of_join(guilty, penalties, *EVENT_ORDER, "penalty", ahead=True, parents=cases)
     days = days_between("event_at", "penalty.event_at")
     timely = F.when(days <= within_days, days)

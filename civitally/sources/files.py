@@ -66,7 +66,7 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write into a ``VersionedFolder``. It stands for the numbers from ``first`` on."""
+    """One finished write into a ``VersionedFolder``. It stands for all from ``first`` on."""
 
     path: str
     number: int

@@ -58,9 +58,8 @@ def live_turnaround(records: Records, folder: str, rules: Rules = Rules()) -> Li
 
 
 def _reported_cases(records: Records, rules: Rules) -> PreparedCases:
-    return PreparedCases(
-        lambda: selections.hearing_cases(records, rules).selectExpr("case_id", "true AS is_reported")
-    )
+    columns = "case_id", "true AS is_reported"
+    return PreparedCases(lambda: selections.hearing_cases(records, rules).selectExpr(*columns))
 
 
 def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -> LiveTable:
@@ -75,7 +74,8 @@ def live_first_hearings(records: Records, folder: str, rules: Rules = Rules()) -
     reported = _reported_cases(records, rules)
 
     def remember(counts: DataFrame, ids: BatchKeys) -> DataFrame:
-        return figures.keep_initial(counts, rules).join(ids.rows_of(reported.read), "case_id", "left")
+        cases = ids.rows_of(reported.read)
+        return figures.keep_initial(counts, rules).join(cases, "case_id", "left")
 
     def tally(signed: DataFrame) -> DataFrame:
         return (
@@ -97,8 +97,8 @@ def live_compliance(records: Records, folder: str, rules: Rules = Rules()) -> Li
     """The compliance measure, from a stream of ``case_events``.
 
     All that is remembered is one count for each month. It is kept in a table and not in a streaming
-    aggregate, so that each batch can be counted by case before it is joined with the cases. If cases
-    count once, each one's first finding is remembered too.
+    aggregate, so that each batch can be counted by case before it is joined with the cases. If
+    cases count once, each one's first finding is remembered too.
     """
     spark = records.spark
     months = StoredTable(spark, f"{folder}/months", schema="period DATE, database_rows BIGINT")

@@ -105,7 +105,8 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
         arrived = Records(spark, records, inspections=visits)
         dated = selections.visits_in_period(arrived, replace(rules, run_date=date.max))
         reported = lookup(dated, BatchKeys(visits).rows_of(cases.read), "case_id")
-        seen.append(visits.select(key).join(reported.select(key, "inspected_at"), key, "left"), batch_id)
+        times = reported.select(key, "inspected_at")
+        seen.append(visits.select(key).join(times, key, "left"), batch_id)
 
         new = batch.where("event_id IS NOT NULL").select(key, "event_id")
         released = BatchKeys(visits, key).rows_of(waiting.read_or_empty)

@@ -8,6 +8,7 @@ from civitally.statements import FILES, statement
 from tests.compare import assert_matches_sql
 
 STATED = [name for name in BATCH_JOBS if name in FILES]
+RELEASES = ("release", "plain_file_release")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -22,7 +23,7 @@ def test_job_matches_its_statement(spark, typical, messy, empty, name):
     run_together(spark, check, [typical, messy, empty])
 
 
-@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - {*STATED, "release", "plain_file_release"}))
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - {*STATED, *RELEASES}))
 def test_other_job_gives_no_rows_for_no_input(spark, empty, name):
     assert BATCH_JOBS[name](spark, empty).collect() == []
 

@@ -35,7 +35,8 @@ def test_penalty_counts_up_to_the_ninetieth_day_on_real_cases_and_dates(run):
         2,3,1900-01-01;2,3,2015-12-17
         3,3,2015-01-01
     """
-    rows = run(judgments.penalty_follow_through, cases="description;a;b;###test###", case_events=events)
+    cases = "description;a;b;###test###"
+    rows = run(judgments.penalty_follow_through, cases=cases, case_events=events)
     assert_rows(rows, "2015 Q1,2,1,90")
 
 

@@ -60,14 +60,15 @@ def test_released_folders_hold_one_copy_that_another_tool_can_read(spark, messy,
     assert len({receipt[:3] for receipt in receipts}) == len(receipts) == 52
     counts = {}
     for run_date, dataset, file_format, row_count, _ in receipts:
-        files = tmp_path / "releases" / str(run_date) / dataset / file_format / f"**/*.{file_format}"
+        files = f"{tmp_path}/releases/{run_date}/{dataset}/{file_format}/**/*.{file_format}"
         options = {"header": True, "sep": ",", "escapechar": '"'} if file_format == "csv" else {}
-        assert len(getattr(duckdb, f"read_{file_format}")(str(files), **options)) == row_count
+        assert len(getattr(duckdb, f"read_{file_format}")(files, **options)) == row_count
         assert run_date != Rules.run_date or row_count == len(stated_rows(dataset, messy))
         counts[run_date.year, dataset] = row_count
     assert counts[2015, "first_inspections"] < counts[2016, "first_inspections"]
     ages = sum(row[-1] for row in stated_rows("first_inspections", messy))
-    assert (Rules.run_date, "first_inspections", "csv", counts[2016, "first_inspections"], ages) in receipts
+    totals = {receipt[:3]: receipt.total for receipt in receipts}
+    assert totals[Rules.run_date, "first_inspections", "csv"] == ages
 
 
 def test_citywide_run_resumes_at_the_unfinished_measure(spark, city, tmp_path):
@@ -119,7 +120,7 @@ def test_upserting_the_log_twice_gives_the_same_events(spark, messy, tmp_path):
         (revisions.hearing_history_refresh, "hearing_history", "judgment"),
     ],
 )
-def test_older_change_in_a_later_run_neither_reverts_nor_revives(spark, tmp_path, job, table, status):
+def test_redelivered_change_neither_reverts_nor_revives(spark, tmp_path, job, table, status):
     older = "change_id,event_id,change_op,status;1,1,update,Old;2,2,update,Old"
     for name, log in (("all", f"{older};9,1,update,New;10,2,delete,"), ("again", older)):
         source = town(tmp_path / name, case_events="event_id;1;2", case_event_changes=log)

@@ -159,4 +159,5 @@ def test_report_agrees_with_the_single_measures_under_other_rules(spark, messy,
     alone = {"6_4": measures.resets_insufficient_notice, "6_7": measures.properties_in_compliance}
     for index, job in alone.items():
         rows = job(spark, messy, rules)
-        assert figures(report.where(F.col("measure") == index).select(*rows.columns)) == figures(rows)
+        reported = report.where(F.col("measure") == index).select(*rows.columns)
+        assert figures(reported) == figures(rows)

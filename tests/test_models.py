@@ -178,7 +178,8 @@ def test_themes_are_the_matters_complained_of_and_not_the_stock_wording(spark):
         for place in places * 10
     ]
     topics = complaint_topics(spark, cases(spark, [*rows, {"description": ""}, {}]))
-    assert by_key(topics.where("kind != 'stock wording'"), "theme", "yearqtr", "cases", "share") == {
+    topics = topics.where("kind != 'stock wording'")
+    assert by_key(topics, "theme", "yearqtr", "cases", "share") == {
         "roof partly fallen in": ("2015 Q1", 30, 0.5),
         "dumped tires": ("2015 Q1", 30, 0.5),
         "stucco over clapboard": ("2015 Q2", 30, 1.0),

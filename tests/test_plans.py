@@ -81,7 +81,9 @@ def test_top_rows_are_picked_before_the_shuffle(spark, typical, name):
     assert re.search("WindowGroupLimit .* Partial", plan(BATCH_JOBS[name](spark, typical)))
 
 
-@pytest.mark.parametrize("name", ["district_scorecard", "hearing_reset_percent", "test_record_impact"])
+@pytest.mark.parametrize(
+    "name", ["district_scorecard", "hearing_reset_percent", "test_record_impact"]
+)
 def test_events_are_counted_before_they_are_shuffled(spark, typical, configure, name):
     configure({**NOTHING_IS_SMALL, "spark.sql.maxMetadataStringLength": "2000"})
     *above_each_scan, _ = plan(BATCH_JOBS[name](spark, typical)).split("case_events.parquet")
@@ -89,7 +91,7 @@ def test_events_are_counted_before_they_are_shuffled(spark, typical, configure,
     assert all("partial_" in steps.rpartition("Exchange")[2] for steps in above_each_scan)
 
 
-def test_report_reads_events_and_cases_once_for_its_four_hearing_measures(spark, typical, configure):
+def test_four_hearing_measures_read_events_and_cases_once(spark, typical, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     steps = plan(figures.hearing_months(Records(spark, typical), Rules()))
     assert (steps.count("case_events.parquet"), steps.count("/cases.parquet")) == (1, 1)

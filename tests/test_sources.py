@@ -202,7 +202,8 @@ def test_export_round_trip_loses_only_the_text_na(spark, tmp_path_factory, texts
 
 
 def test_export_replaces_only_its_own_date(spark, tmp_path):
-    monday, tuesday = (dated_export(spark, tmp_path, "19-1", date(2016, 3, day)) for day in (14, 15))
+    days = date(2016, 3, 14), date(2016, 3, 15)
+    monday, tuesday = (dated_export(spark, tmp_path, "19-1", day) for day in days)
     for export, value in ((monday, "1"), (tuesday, "2"), (tuesday, "int(NULL)")):
         export.replace(spark.sql(f"SELECT {value} AS Num"))
 

@@ -40,7 +40,8 @@ def town(folder: Path, **tables: str) -> str:
     is a hearing of case 1. The text of ``cases`` and of ``permits`` also fills their details. Event
     types 1 to 4 are inspection, notice, hearing and penalty.
     """
-    tables = {"cases": "case_id;1", "event_types": "event_type_id,category;1,1;2,2;3,3;4,4"} | tables
+    tables.setdefault("event_types", "event_type_id,category;1,1;2,2;3,3;4,4")
+    tables.setdefault("cases", "case_id;1")
     tables.setdefault("case_details", tables["cases"])
     if "permits" in tables:
         tables.setdefault("permit_details", tables["permits"])
@@ -62,10 +63,12 @@ def assert_rows(rows: DataFrame, expected: str) -> None:
     """The rows, in any order, are the lines of ``expected``. Fractions go to three places."""
 
     def cell(value: object) -> str:
-        return f"{round(value, 3) + 0:g}" if isinstance(value, float) else str(value)
+        if isinstance(value, float):
+            return f"{round(value, 3) + 0:g}"
+        return "" if value is None else str(value)
 
-    found = (",".join("" if value is None else cell(value) for value in row) for row in rows.collect())
-    found, wanted = sorted(found), sorted(_lines(expected).split("\n"))
+    found = sorted(",".join(map(cell, row)) for row in rows.collect())
+    wanted = sorted(_lines(expected).split("\n"))
     assert found == wanted, f"{found} is not {wanted}"
 
 
