@@ -136,7 +136,7 @@ def case_months(records: Records, rules: Rules, tests: Mapping[str, Column]) ->
 
 
 def hearing_months(records: Records, rules: Rules) -> DataFrame:
-    """``HEARING_COUNTS`` and the ``complying`` hearings by ``month``, from one scan of the events."""
+    """``HEARING_COUNTS`` and the ``complying`` hearings by ``month``, in one scan of the events."""
     tests = _hearing_tests(rules) | {"complying": selections.shows_compliance(rules)}
     counts = {name: f"initial_{name}" for name in HEARING_COUNTS} | {"complying": "complying"}
     if rules.count_cases_once:
