@@ -103,7 +103,8 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
 def test_damaged_file_gives_its_records_and_its_quarantined_bytes(spark, tmp_path):
     (tmp_path / "empty.warc").touch()
     (tmp_path / "torn.warc.gz").write_bytes(b"noise" + gzip.compress(record(b"kept")))
-    found = by_key(read_archives(spark, str(tmp_path)), "record_type", "offset", "reason", "payload")
+    rows = read_archives(spark, str(tmp_path))
+    found = by_key(rows, "record_type", "offset", "reason", "payload")
     assert found == {"gap": (0, "no version line", b"noise"), "resource": (5, None, b"kept")}
 
 
