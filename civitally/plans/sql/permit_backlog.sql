@@ -1,10 +1,11 @@
 WITH applications AS (
     SELECT upper(rtrim(division, ' ')) AS division, filed_at,
-           coalesce(permit_id IN (FROM {{permit_issues}}), false) AS was_issued,
            if(was_issued, issued_at IS NULL, coalesce(is_closed, false)) AS is_undated,
            CASE WHEN NOT is_undated THEN if(was_issued, issued_at, expires_at) END AS ended_at
     FROM permits
     LEFT JOIN permit_details USING (permit_id)
+    LEFT JOIN (SELECT DISTINCT permit_id, true AS was_issued FROM {{permit_issues}})
+        USING (permit_id)
     WHERE NOT is_deleted AND description NOT ILIKE '%###TEST###%'
       AND filed_at::DATE <= DATE '2016-03-15'
 ),
