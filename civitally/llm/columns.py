@@ -1,4 +1,4 @@
-"""Column expressions for texts and vectors that several operators share."""
+"""Column expressions that several operators share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,12 +21,6 @@ def word_count(text: ColumnOrName) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(r"\S+")).cast("bigint")
 
 
-def is_usable_vector(vector: ColumnOrName) -> Column:
-    """Whether the vector is there, has only finite components and is not zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-
-
 def fingerprint(*values: ColumnOrName) -> Column:
     """A 128-bit hash, wide enough to stand in for values that are not null."""
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)))

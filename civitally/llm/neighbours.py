@@ -1,25 +1,43 @@
-"""Approximate nearest neighbours from forests of random-projection trees.
+"""Approximate nearest neighbours from a forest of random-projection trees.
 
-The vectors are dealt into shards of bounded size, and each shard gets a forest of its own. A query
-walks all trees of a forest through one priority queue, and the points in the leaves that it reaches
-are ranked by their exact distance. Since shards do not grow with the table, recall does not fall.
+All trees share a trunk, which cuts the space into cells that one task can hold, and part ways
+within each cell. A query walks a cell's trees through one priority queue, and the points in the
+leaves that it reaches are ranked by their exact distance. It searches its own cell first, and then
+only the cells that are likely to hold something nearer than it found there.
 """
 
-import heapq
-import io
+import math
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import groupby, islice, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.llm.blocks import attach, own_block, probe_in_blocks
-from civitally.llm.columns import is_usable_vector
-from civitally.llm.tasks import Rows, map_groups
+from civitally.llm.projection_trees import Forest
+from civitally.llm.tasks import Rows, map_groups, map_rows
+from civitally.llm.vectors import is_usable, precision_of, sample_by_length
 from civitally.operators.ranks import top_rows
 from civitally.sources.scratch import materialize
 
+_TRUNK = -1
+_SAMPLED_PER_CELL = 256
+
+
+@dataclass(frozen=True)
+class Effort:
+    """What a search spends for its recall.
+
+    In each cell a query opens leaves until they add up to ``search_points``. ``reach`` scales how
+    far beyond its own cell it looks. A task takes about ``block_rows`` queries through one cell.
+    """
+
+    search_points: int = 8_192
+    reach: float = 1.0
+    block_rows: int = 16_384
+
 
 def build_index(
     vectors: DataFrame,
@@ -28,28 +46,36 @@ def build_index(
     *,
     trees: int = 64,
     leaf_size: int = 16,
-    shard_rows: int = 16_384,
+    cell_rows: int = 16_384,
+    max_sampled: int = 131_072,
     seed: int = 0,
 ) -> DataFrame:
-    """Index every vector. Returns one row for each shard, which may be stored like any table.
+    """Index every vector. The result has a row for each cell and may be stored like any table.
+
+    The trunk is fitted to a sample of at most ``max_sampled`` vectors. A cell that turns out larger
+    than ``cell_rows``, as one with many copies will, is dealt into shards that are all searched.
 
     Rows without an id are left out, as are vectors that are null, empty or zero or that hold a null
-    or non-finite component. An id that repeats is indexed once, with its lowest vector.
+    or non-finite component. Repeated rows are indexed once.
     """
     rows = _usable(vectors, id_column, vector_column)
-    sizes = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    dealt = attach(rows, sizes, "dimensions").select(
-        "dimensions", own_block("shards").alias("shard"), "id", "vector"
-    )
+    precision = precision_of(rows)
+    trunks = _fit_trunks(rows, cell_rows, max_sampled, seed)
 
-    def grow(key: tuple, members: Rows) -> Rows:
-        by_id = {identifier: np.array(vector) for identifier, vector in members}
-        random = np.random.default_rng([seed, *key])
-        yield *key, Forest.grow(by_id, trees, leaf_size, random).to_bytes()
+    def grow(shard: tuple, members: Rows) -> Rows:
+        ids, points = zip(*(member for member, _ in groupby(members)))
+        matrix = np.frombuffer(b"".join(points), precision).reshape(len(ids), -1)
+        forest = Forest.grow(np.array(ids), matrix, trees, leaf_size, [seed, *shard])
+        yield *shard, forest.to_bytes()
 
-    schema = "dimensions int, shard long, forest binary"
-    lowest_last = ["id", F.desc("vector")]
-    return materialize(map_groups(dealt, ["dimensions", "shard"], grow, schema, lowest_last))
+    cell = ["dimensions", "cell"]
+    placed = materialize(_in_own_cells(rows, trunks, precision))
+    sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / cell_rows).alias("shards"))
+    dealt = attach(placed, sizes, cell).withColumn("shard", own_block("shards")).drop("shards")
+    schema = "dimensions int, cell long, shard long, forest binary"
+    forests = map_groups(dealt, [*cell, "shard"], grow, schema, order=["id", "vector"])
+    stored = [(dimensions, _TRUNK, 0, trunk.to_bytes()) for dimensions, trunk in trunks.items()]
+    return materialize(forests.union(vectors.sparkSession.createDataFrame(stored, schema)))
 
 
 def nearest_neighbours(
@@ -59,136 +85,109 @@ def nearest_neighbours(
     vector_column: str = "embedding",
     *,
     count: int = 10,
-    search_points: int = 8_192,
-    block_rows: int = 4_096,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each query, other than the one with its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and the Euclidean ``distance``; ties go
-    to the lower id. In each forest a query opens leaves until they add up to ``search_points``,
-    which trades time for recall. Blocks of about ``block_rows`` queries visit every shard.
-
-    Queries are cleaned like the indexed rows, and meet only vectors of their own length. A query
-    without any candidate has no rows.
+    to the lower id. Queries are cleaned like the indexed rows, and meet only vectors of their own
+    length. A query without any candidate has no rows. Where an id has several vectors, the shortest
+    distance counts.
     """
-    probes = _usable(queries, id_column, vector_column)
-    probes = materialize(probes.groupBy("dimensions", "id").agg(F.min("vector").alias("vector")))
-    shards = index.groupBy("dimensions").agg(F.count("*").alias("member_blocks"))
-    blocks = probes.groupBy("dimensions").agg(
-        F.ceil(F.count("*") / block_rows).alias("probe_blocks")
-    )
-    forests = index.select("dimensions", F.col("shard").alias("id"), "forest")
-    tiles = probe_in_blocks(forests, probes, shards.join(blocks, "dimensions"), "dimensions")
-    tile = ["dimensions", "member_block", "probe_block"]
-    found = map_groups(
-        tiles.select(*tile, "is_probe", "id", "forest", "vector"),
-        tile,
-        partial(_search, count=count, search_points=search_points),
-        "query_id long, neighbour_id long, distance double",
-        order=["is_probe"],
-    )
-    ranked = top_rows(found, "query_id", ["distance", "neighbour_id"], count, "rank")
-    return ranked.select("query_id", "rank", "neighbour_id", "distance")
-
-
-@dataclass
-class Forest:
-    """Balanced trees over the distinct points of one shard.
+    stored = index.where(F.col("cell") == _TRUNK).collect()
+    trunks = {row.dimensions: Forest.from_bytes(row.forest) for row in stored}
+    queries = materialize(_usable(queries, id_column, vector_column).distinct())
 
-    The nodes of one level of a tree share a random direction, and each cuts its points at their
-    median along it. Node 1 is the root, and node n has the children 2n and 2n + 1. ``members``
-    lists each tree's points leaf by leaf.
-    """
+    def best(found: DataFrame) -> DataFrame:
+        pairs = found.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+        return top_rows(pairs, "query_id", ["distance", "neighbour_id"], count, "rank")
 
-    ids: np.ndarray
-    point_of_id: np.ndarray
-    points: np.ndarray
-    directions: np.ndarray
-    cuts: np.ndarray
-    members: np.ndarray
-
-    @classmethod
-    def grow(
-        cls, vectors: dict[int, np.ndarray], trees: int, leaf_size: int, random: np.random.Generator
-    ) -> "Forest":
-        """Index the vectors, given in order of id. Equal ones share a point."""
-        points, point_of_id = np.unique(list(vectors.values()), axis=0, return_inverse=True)
-        size, dimensions = points.shape
-        depth = ((size - 1) // max(leaf_size, 2)).bit_length()
-        directions = random.standard_normal((trees, depth, dimensions))
-        directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        cuts = np.zeros((trees, 1 << depth))
-        members = np.empty((trees, size), np.min_scalar_type(size))
-        for tree in range(trees):
-            order = np.arange(size)
-            for level, along in enumerate(directions[tree] @ points.T):
-                halves = np.arange((2 << level) + 1) * size >> level + 1
-                node = np.repeat(np.arange(1 << level), np.diff(halves[::2]))
-                order = order[np.lexsort((along[order], node))]
-                below, above = along[order[halves[1::2] - 1]], along[order[halves[1::2]]]
-                cuts[tree, 1 << level : 2 << level] = (below + above) / 2
-            members[tree] = order
-        return cls(np.array(list(vectors)), point_of_id.ravel(), points, directions, cuts, members)
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> "Forest":
-        """Undo ``to_bytes``."""
-        return cls(**np.load(io.BytesIO(data)))
-
-    def to_bytes(self) -> bytes:
-        """The arrays in NumPy's archive format."""
-        buffer = io.BytesIO()
-        np.savez(buffer, **{name: getattr(self, name) for name in self.__annotations__})
-        return buffer.getvalue()
-
-    def search(self, query: np.ndarray, search_points: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids in the most promising leaves and their exact distances, nearest first."""
-        reached = np.zeros(len(self.points), bool)
-        reached[np.concatenate(self._best_leaves(query, search_points))] = True
-        rows = np.flatnonzero(reached[self.point_of_id])
-        offsets = self.points[self.point_of_id[rows]]
-        offsets -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-        order = np.argsort(distances, kind="stable")
-        return self.ids[rows[order]], distances[order]
-
-    def _best_leaves(self, query: np.ndarray, search_points: int) -> list[np.ndarray]:
-        """Open leaves of any tree in order of the squared margins crossed on the way to them."""
-        trees, depth, _ = self.directions.shape
-        size = len(self.points)
-        along = (self.directions @ query).tolist()
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        leaves = []
-        while queue and search_points > 0:
-            crossed, tree, node = heapq.heappop(queue)
-            cuts = self._cut_lists[tree]
-            for position in along[tree][node.bit_length() - 1 :]:
-                margin = position - cuts[node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            leaf = node - (1 << depth)
-            leaves.append(self.members[tree, leaf * size >> depth : (leaf + 1) * size >> depth])
-            search_points -= len(leaves[-1])
-        return leaves
-
-    @cached_property
-    def _cut_lists(self) -> list[list[float]]:
-        return self.cuts.tolist()
+    at_home = _in_own_cells(queries, trunks, np.float64).withColumn("radius", F.lit(math.inf))
+    first = materialize(best(_search_cells(index, at_home, count, effort)))
+    radii = first.where(F.col("rank") == count).selectExpr("query_id AS id", "distance AS radius")
+    abroad = _in_other_cells(queries.join(radii, "id", "left"), trunks, effort.reach)
+    found = first.drop("rank").union(_search_cells(index, materialize(abroad), count, effort))
+    return best(found).select("query_id", "rank", "neighbour_id", "distance")
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
-    usable = rows.where(F.col("id").isNotNull() & is_usable_vector("vector"))
-    return usable.withColumn("dimensions", F.size("vector"))
+    return rows.where(F.col("id").isNotNull() & is_usable())
+
+
+def _fit_trunks(rows: DataFrame, cell_rows: int, max_sampled: int, seed: int) -> dict[int, Forest]:
+    """A single tree for each length of vector in the sample."""
+    cells = rows.count() / cell_rows
+    sample = sample_by_length(rows, min(max_sampled, math.ceil(cells * _SAMPLED_PER_CELL)))
+    sampled = sum(map(len, sample.values()))
+    return {
+        length: Forest.grow(np.arange(len(vectors)), vectors, 1, int(sampled / cells), [seed])
+        for length, vectors in sample.items()
+    }
+
+
+def _in_own_cells(rows: DataFrame, trunks: dict[int, Forest], precision: type) -> DataFrame:
+    """Vectors of a length too rare to be sampled all lie in cell 0."""
+
+    def place(vectors: Rows) -> Rows:
+        for identifier, components in vectors:
+            vector, trunk = np.array(components, precision), trunks.get(len(components))
+            cell = next(trunk.leaves(vector))[-1] if trunk else 0
+            yield len(vector), cell, identifier, vector.tobytes()
+
+    return map_rows(rows, place, "dimensions int, cell long, id long, vector binary")
+
+
+def _in_other_cells(queries: DataFrame, trunks: dict[int, Forest], reach: float) -> DataFrame:
+    """Each query in the further cells that a point within its ``radius`` is likely to lie in.
+
+    Such a point is off along a random direction by the squared radius over the dimensions, in the
+    mean square. Three times that, and a third more for every cut, covers about 98 in 100 of them.
+    """
+
+    def place(vectors: Rows) -> Rows:
+        for identifier, components, radius in vectors:
+            if trunk := trunks.get(len(components)):
+                vector, radius = np.array(components, float), math.inf if radius is None else radius
+                limit = reach * (3 + trunk.depth / 3) * radius * radius / len(vector)
+                likely = takewhile(lambda leaf: leaf[0] <= limit, trunk.leaves(vector))
+                for _, _, cell in islice(likely, 1, None):
+                    yield len(vector), cell, identifier, vector.tobytes(), radius
+
+    schema = "dimensions int, cell long, id long, vector binary, radius double"
+    return map_rows(queries, place, schema)
+
+
+def _search_cells(index: DataFrame, probes: DataFrame, count: int, effort: Effort) -> DataFrame:
+    place = F.concat_ws(":", "dimensions", "cell").alias("place")
+    forests = index.select(place, F.col("shard").alias("id"), "forest")
+    probes = probes.select(place, "id", "vector", "radius")
+    blocks = F.ceil(F.count("*") / effort.block_rows).alias("probe_blocks")
+    shards = forests.groupBy("place").agg(F.count("*").alias("member_blocks"))
+    sizes = shards.join(probes.groupBy("place").agg(blocks), "place")
+    tile = ["place", "member_block", "probe_block"]
+    return map_groups(
+        probe_in_blocks(forests, probes, sizes, "place").select(
+            *tile, "is_probe", "forest", "id", "vector", "radius"
+        ),
+        tile,
+        partial(_search_tile, count=count, search_points=effort.search_points),
+        "query_id long, neighbour_id long, distance double",
+        order=["is_probe"],
+    )
 
 
-def _search(_tile: tuple, rows: Rows, count: int, search_points: int) -> Rows:
+def _search_tile(_tile: tuple, rows: Rows, count: int, search_points: int) -> Rows:
     forests = []
-    for is_probe, query_id, stored, vector in rows:
+    for is_probe, stored, query_id, vector, radius in rows:
         if not is_probe:
             forests.append(Forest.from_bytes(stored))
             continue
         for forest in forests:
-            ids, distances = forest.search(np.array(vector), search_points)
-            for best in np.flatnonzero(ids != query_id)[:count]:
-                yield query_id, ids[best], distances[best]
+            seen = {query_id}
+            for neighbour_id, distance in zip(*forest.search(np.frombuffer(vector), search_points)):
+                if distance > radius or len(seen) > count:
+                    break
+                if neighbour_id not in seen:
+                    seen.add(neighbour_id)
+                    yield query_id, neighbour_id, distance

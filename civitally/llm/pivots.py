@@ -7,7 +7,6 @@ never its pairs, and a long list is worked off in tiles.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import ColumnOrName
-from civitally.llm.blocks import attach, bounded_sample, every_block, own_block
-from civitally.llm.columns import fingerprint, is_usable_vector
+from civitally.llm.blocks import attach, every_block, own_block
+from civitally.llm.columns import fingerprint
 from civitally.llm.components import lowest_reachable, unite
 from civitally.llm.tasks import Rows, in_lists, map_groups, map_rows
+from civitally.llm.vectors import is_usable, precision_of, sample_by_length
 from civitally.sources.scratch import materialize
 
 _LIST = ["label", "dimensions", "pivot"]
@@ -64,9 +64,9 @@ def link_similar_vectors(
     """
     rows = vectors.select(F.col(id_column).cast("long"), vector_column, label)
     rows = rows.toDF("id", "vector", "label").where("id IS NOT NULL")
-    precision = np.float32 if dict(rows.dtypes)["vector"] == "array<float>" else np.float64
+    precision = precision_of(rows)
     usable = materialize(
-        rows.where(F.col("label").isNotNull() & is_usable_vector("vector"))
+        rows.where(F.col("label").isNotNull() & is_usable())
         .groupBy("id")
         .agg(F.min(F.struct("vector", F.col("label").cast("string").alias("label"))).alias("row"))
         .select("id", "row.*", fingerprint("row").alias("content"))
@@ -110,14 +110,10 @@ def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict
     Pivots that lay close together inside a dense group would scatter its members over many lists.
     """
     wanted = min(index.max_pivots, math.ceil(4 * math.sqrt(rows.count())))
-    sample = bounded_sample(rows, wanted).select("vector").toArrow()
-    by_length = defaultdict(list)
-    for vector in sample["vector"]:
-        by_length[len(vector)].append(vector.values.to_numpy())
     too_close = math.cos(min(math.pi, 2 * math.acos(threshold)))
     pivots = {}
-    for length, sampled in by_length.items():
-        units, kept = _unit(np.array(sampled)).astype(np.float32), 0
+    for length, sampled in sample_by_length(rows, wanted).items():
+        units, kept = _unit(sampled).astype(np.float32), 0
         for unit in units:
             if not (units[:kept] @ unit >= too_close).any():
                 units[kept] = unit

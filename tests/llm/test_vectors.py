@@ -6,8 +6,9 @@ import pytest
 
 from civitally.llm.blocks import BROADCAST_BYTES
 from civitally.llm.jobs import embedding_duplicates, embedding_neighbours
-from civitally.llm.neighbours import Forest, build_index, nearest_neighbours
+from civitally.llm.neighbours import Effort, build_index, nearest_neighbours
 from civitally.llm.pivots import PivotIndex, link_similar_vectors
+from civitally.llm.projection_trees import Forest
 from tests.llm.rows import table
 from tests.tables import by_key
 
@@ -33,10 +34,10 @@ def test_neighbours_have_exact_distances_and_high_recall(spark, large):
     assert len(recalls) == len(vectors) // 100 and np.mean(recalls) >= 0.95
 
 
-def test_full_shard_of_structureless_vectors_keeps_its_recall_without_being_scanned():
+def test_full_cell_of_structureless_vectors_keeps_its_recall_without_being_scanned():
     random = np.random.default_rng(1)
     vectors = units(random, 16_384)
-    forest = Forest.from_bytes(Forest.grow(dict(enumerate(vectors)), 64, 16, random).to_bytes())
+    forest = Forest.grow(np.arange(len(vectors)), vectors, trees=64, leaf_size=16, seed=[0])
     recalls = []
     for query in units(random, 60):
         ids, _ = forest.search(query, 8_192)
@@ -45,6 +46,20 @@ def test_full_shard_of_structureless_vectors_keeps_its_recall_without_being_scan
     assert np.mean(recalls) >= 0.9
 
 
+def test_neighbours_are_found_across_the_borders_of_many_cells(spark):
+    random = np.random.default_rng(4)
+    clustered = np.repeat(units(random, 100), 20, axis=0) + 0.3 * units(random, 2_000)
+    vectors = np.concatenate([clustered, units(random, 2_000)])
+    rows = table(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], SCHEMA)
+    index = build_index(rows, trees=2, cell_rows=100)
+    found = nearest_neighbours(index, rows.where("vec_id % 40 = 0")).toPandas()
+    recalls = [
+        np.isin(np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11], ids).mean()
+        for query, ids in found.groupby("query_id").neighbour_id
+    ]
+    assert index.count() > 64 and min(np.mean(recalls[:50]), np.mean(recalls[50:])) >= 0.95
+
+
 def test_neighbours_among_odd_rows_in_several_shards_and_blocks(spark, configure):
     configure({BROADCAST_BYTES: "0"})
     rows = [
@@ -56,9 +71,10 @@ def test_neighbours_among_odd_rows_in_several_shards_and_blocks(spark, configure
         *((50 + number, vector, 0) for number, vector in enumerate(UNUSABLE)),
     ]
     vectors = table(spark, rows, SCHEMA)
-    index = build_index(vectors, shard_rows=8, leaf_size=1)
+    index = build_index(vectors, cell_rows=8, leaf_size=1)
     queries = vectors.where("vec_id IS NULL OR vec_id IN (1, 3) OR vec_id >= 40")
-    assert sorted(nearest_neighbours(index, queries, count=2, block_rows=2).collect()) == [
+    found = nearest_neighbours(index, queries, count=2, effort=Effort(block_rows=2))
+    assert sorted(found.collect()) == [
         *[(1, 1, 0, 0.0), (1, 2, 2, 0.0)],
         *[(3, 1, 0, 0.0), (3, 2, 1, 0.0)],
         *[(40, 1, 0, 5.0), (40, 2, 1, 5.0)],
