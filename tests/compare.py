@@ -11,10 +11,10 @@ from civitally.sources.schemas import SCHEMAS
 from civitally.statements import statement
 
 
-def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
+def connect(folder: Path | str, *further_tables: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each input table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in (*SCHEMAS, *further_tables):
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return connection
 
