@@ -67,28 +67,28 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
     Each pass replaces a node's furthest known ancestor with that ancestor's own, which doubles its
     reach. A chain has a node at every depth up to its length, so once a pass brings no node to its
-    root, only loops are left.
+    root, only loops are left. A node that has arrived is carried on only while others jump to it.
     """
     links = links.toDF("node", "ancestor")
     has_parent = links.selectExpr("node AS ancestor", "false AS at_root")
-    walking = materialize(
-        lookup(links, has_parent, "ancestor", "left").selectExpr(
-            "node", "ancestor", "1L AS depth", "coalesce(at_root, true) AS at_root"
-        ),
-        partition_by="at_root",
+    known = lookup(links, has_parent, "ancestor", "left").selectExpr(
+        "node", "ancestor", "1L AS depth", "coalesce(at_root, true) AS at_root", "true AS is_new"
     )
     arrived = []
     while True:
-        arrived.append(walking.where("at_root"))
-        walking = walking.where("NOT at_root")
+        known = materialize(known, partition_by="at_root")
+        arrived.append(known.where("at_root AND is_new"))
+        walking = known.where("NOT at_root")
         if arrived[-1].isEmpty() or walking.isEmpty():
             break
-        known = union_all([*arrived, walking]).toDF("ancestor", "further", "steps", "arrives")
-        walking = materialize(
-            lookup(walking, known, "ancestor").selectExpr(
-                "node", "further AS ancestor", "depth + steps AS depth", "arrives AS at_root"
-            ),
-            partition_by="at_root",
+        above = known.selectExpr(
+            "node AS ancestor", "ancestor AS further", "depth AS steps", "at_root AS arrives"
         )
+        advanced = lookup(walking, above, "ancestor").selectExpr(
+            "node", "further AS ancestor", "depth + steps AS depth", "arrives AS at_root", "is_new"
+        )
+        targets = walking.selectExpr("ancestor AS node").distinct()
+        carried = known.where("at_root").join(targets, "node", "left_semi")
+        known = union_all([advanced, carried.withColumn("is_new", F.lit(False))])
     rooted = union_all(arrived).selectExpr("node", "ancestor AS root", "depth")
     return union_all([rooted, walking.select("node")])
