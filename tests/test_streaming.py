@@ -149,6 +149,27 @@ def test_compliance_stream_can_count_each_case_once(spark, office, messy):
     assert_same_rows(job.deliver(case_events=events[1::2]), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "state"), [("events", "case_events"), ("turnaround", "first_visits")]
+)
+def test_forty_small_batches_spare_a_large_state(spark, configure, large, tmp_path, name, state):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    job, [table] = STREAMING_JOBS[name]
+    rows = pa.parquet.read_table(f"{large}/{table}.parquet")
+    deliveries = [rows[:-400]] if name == "turnaround" else []
+    deliveries += [rows[-400:][start : start + 10] for start in range(0, 400, 10)]
+    (tmp_path / "inbox").mkdir()
+    for number, delivery in enumerate(deliveries):
+        pa.parquet.write_table(delivery, file := tmp_path / "inbox" / f"{number}.parquet")
+        os.utime(file, (number + 1, number + 1))
+    stream = arriving(spark, tmp_path / "inbox", table, files_per_batch=1)
+    job(Records(spark, large, **{table: stream}), tmp_path).catch_up()
+
+    stored = StoredTable(spark, tmp_path / state, ["case_id"]).read()
+    folders = sorted({Path(file).parent.name for file in stored.inputFiles()})
+    assert folders[0].startswith("000001") and int(folders[-1][:6]) > 40 and len(folders) <= 9
+
+
 def test_batch_reads_only_its_own_ranges_of_a_large_state(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "1000"})
     state = StoredTable(spark, tmp_path, ["case_id"], sort_by="case_id")
