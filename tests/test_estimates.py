@@ -11,7 +11,7 @@ from civitally import Records, StoredTable
 from civitally.plans import events, hearings, inspections
 from civitally.statements import statement
 from tests.compare import assert_same_rows, connect, stated_rows
-from tests.tables import by_key
+from tests.tables import by_key, frame
 
 
 def of_each_hearing(column: str, folder: str) -> dict:
@@ -69,6 +69,7 @@ def test_busiest_cases_among_far_more_cases_than_the_sketch_holds(spark):
         "TIMESTAMP_NTZ '2015-01-05' AS event_at",
         "false AS is_deleted",
     )
+    rows = frame(spark, "case_events", []).unionByName(rows, allowMissingColumns=True)
     exact = [(date(2015, 1, 1), case_id, 200_000, 2_000) for case_id in range(50)]
     assert_busiest_within_bounds(events.approx_busiest_cases(spark, {"case_events": rows}), exact)
 
