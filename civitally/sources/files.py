@@ -3,11 +3,16 @@
 import math
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _VERSION_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?(?:-from(\d+))?")
+# A Parquet file ends with the length of its footer and a signature, of four bytes each.
+_PARQUET_TAIL = 8
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,6 +56,21 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def footer_schema(spark: SparkSession, path: str) -> pa.Schema | None:
+    """The columns of the first Parquet file at or below ``path``, read without starting a job."""
+    system, location = _locate(spark, path)
+    files = system.listFiles(location, True) if system.exists(location) else None
+    while files and files.hasNext():
+        file = files.next()
+        if file.getPath().getName().endswith(".parquet") and file.getLen() > _PARQUET_TAIL:
+            with closing(system.open(file.getPath())) as stream:
+                stream.seek(file.getLen() - _PARQUET_TAIL)
+                length = int.from_bytes(stream.readNBytes(4), "little") + _PARQUET_TAIL
+                stream.seek(file.getLen() - length)
+                return pa.parquet.read_schema(pa.BufferReader(stream.readNBytes(length)))
+    return None
+
+
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Give a folder a new path, at which nothing may exist yet."""
     system, location = _locate(spark, path)

@@ -5,10 +5,11 @@ from itertools import chain
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from civitally.session import run_together
 from civitally.sources.database import Database
-from civitally.sources.files import is_folder
+from civitally.sources.files import footer_schema, is_folder
 from civitally.sources.schemas import SCHEMAS, SchemaError, conform, schema_faults
 from civitally.sources.store import StoredTable
 
@@ -54,10 +55,20 @@ class Records:
             return schema_faults(table, self._open(table, declared=False).schema)
 
         tables = [table for table in tables if table not in self._sound]
-        if faults := list(chain.from_iterable(run_together(self.spark, faults_of, tables))):
+        doubtful = [table for table in tables if not self._footer_is_as_declared(table)]
+        if faults := list(chain.from_iterable(run_together(self.spark, faults_of, doubtful))):
             raise SchemaError("; ".join(faults))
         self._sound.update(tables)
 
+    def _footer_is_as_declared(self, table: str) -> bool:
+        """Whether a plain Parquet input is evidently sound, which spares a job to infer it."""
+        path = f"{self._source}/{table}"
+        is_file = isinstance(self._source, str | PathLike) and table not in self._given
+        if not is_file or is_folder(self.spark, path):
+            return False
+        found = footer_schema(self.spark, f"{path}.parquet") or []
+        return set(to_arrow_schema(SCHEMAS[table])) == set(found)
+
     def _open(self, table: str, declared: bool) -> DataFrame:
         if table in self._given:
             return self._given[table]
