@@ -7,15 +7,18 @@ therefore hold a control string, and taking one backslash away restores it. Role
 
 import hashlib
 import re
+from itertools import chain
 from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitally.llm.blocks import attach
 from civitally.llm.columns import text_or_empty
 from civitally.llm.reply_trees import best_paths, chain_replies
-from civitally.llm.tasks import Rows, map_groups
-from civitally.operators.joins import lookup
+from civitally.llm.tasks import Rows, map_groups, map_rows
+from civitally.operators.joins import lookup, union_all
+from civitally.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -23,6 +26,9 @@ TURN_END = "<|im_end|>"
 _LAST_TURN = 2**63 - 1
 _TURN = re.compile(rf"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _ESCAPED = re.compile(r"<\\(\\*)\|")
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 def format_paths(
@@ -35,22 +41,16 @@ def format_paths(
     """Write each of the ``best_paths`` as one conversation.
 
     ``messages`` has ``tree_id``, ``message_id``, ``role`` and ``text``. Returns ``tree_id``,
-    ``branch``, ``path_score``, ``part``, ``text`` and ``loss_spans``: the ``start`` and exclusive
-    ``end``, in code points from 0, of each text of the trained role. A conversation of more than
-    ``part_turns`` messages continues in further rows, which are to be joined in order of part.
+    ``branch``, ``path_score``, ``parts``, ``part``, ``text`` and ``loss_spans``: the ``start`` and
+    exclusive ``end``, in code points from 0, of each text of the trained role. A conversation of
+    more than ``part_turns`` messages takes several rows, which are to be joined in order of part.
 
     A null role or text is empty. Rows that share a message id all become turns, in order of role
     and then of text.
     """
-    message = ["tree_id", "message_id"]
-    texts = messages.select(*message, text_or_empty("role"), text_or_empty("text"))
-    placed = lookup(paths, texts.toDF(*message, "role", "text"), message).withColumns(
-        {
-            "part": F.expr(f"position DIV {part_turns}"),
-            "header": F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")),
-        }
-    )
-    part = ["tree_id", "branch", "path_score", "part"]
+    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    placed = _placed_in_parts(paths, messages, part_turns).withColumn("header", header)
+    part = ["tree_id", "branch", "path_score", "parts", "part"]
     footer = f"{TURN_END}\n"
     turn = F.concat("header", F.regexp_replace("text", r"<(\\*+)\|", r"<\\$1|"), F.lit(footer))
     so_far = Window.partitionBy(*part).orderBy("position", "role", "text")
@@ -94,20 +94,65 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     Returns for each ``tree_id`` and ``branch``: ``n_turns``; ``turns_sha256`` over each role and
     text, both followed by a line break; ``loss_chars`` and ``loss_sha256`` of the unescaped text
-    under the loss mask; and ``formatted_chars``. The parts stream through the digests in order.
+    under the loss mask; and ``formatted_chars``. A conversation of one part is digested where it
+    lies. The parts of a longer one stream through the digests in order.
     """
-    schema = (
-        f"tree_id {dict(formatted.dtypes)['tree_id']}, branch int, n_turns long, "
-        "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    key = f"tree_id {dict(formatted.dtypes)['tree_id']}, branch int"
+    spans = "array<struct<start long, end long>>"
+    parts = map_rows(
+        formatted.select("tree_id", "branch", "parts", "part", "text", "loss_spans"),
+        _digest_whole,
+        f"{key}, part long, finished struct<{_DIGESTS}>, text string, spans {spans}",
     )
-    parts = formatted.select("tree_id", "branch", "part", "text", "loss_spans")
-    return map_groups(parts, ["tree_id", "branch"], _audit, schema, order=["part"])
+    return map_groups(parts, ["tree_id", "branch"], _digest_parts, f"{key}, {_DIGESTS}", ["part"])
+
+
+def _placed_in_parts(paths: DataFrame, messages: DataFrame, part_turns: int) -> DataFrame:
+    """The texts with their places on the paths, partitioned by tree and part.
+
+    The texts of a tree that fits in one part go straight there and meet their paths on arrival.
+    Those of a larger tree first learn whether they were chosen, and for which part.
+    """
+    message = ["tree_id", "message_id"]
+    place = F.expr(f"struct(branch, path_score, position, ceil(length / {part_turns}) AS parts)")
+    part = F.expr(f"position DIV {part_turns} AS part")
+    places = materialize(paths.select(*message, part, place.alias("place")))
+
+    texts = messages.select(*message, text_or_empty("role"), text_or_empty("text"))
+    texts = texts.toDF(*message, "role", "text").dropna(subset=message)
+    large = materialize(texts.groupBy("tree_id").count().where(F.col("count") > part_turns))
+    routes = lookup(places, large, "tree_id", "left_semi").select(*message, "part").distinct()
+    routed = attach(attach(texts, large, "tree_id", "left"), routes, message, "left")
+    routed = routed.where("count IS NULL OR part IS NOT NULL").fillna({"part": 0})
+
+    same_message = Window.partitionBy(*message, "part")
+    return (
+        union_all([routed, places])
+        .repartition("tree_id", "part")
+        .withColumn("places", F.collect_list("place").over(same_message))
+        .where("place IS NULL")
+        .select("tree_id", "part", "role", "text", F.inline("places"))
+    )
+
+
+def _digest_whole(parts: Rows) -> Rows:
+    for *key, count, part, text, spans in parts:
+        if count == 1:
+            yield *key, part, _digest([(text, spans)]), None, None
+        else:
+            yield *key, part, None, text, spans
+
+
+def _digest_parts(key: tuple, parts: Rows) -> Rows:
+    _, finished, *first = next(parts)
+    digests = finished.values() if finished else _digest(chain([first], (row[2:] for row in parts)))
+    yield *key, *digests
 
 
-def _audit(key: tuple, parts: Rows) -> Rows:
+def _digest(parts: Rows) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, formatted, spans in parts:
+    for formatted, spans in parts:
         formatted_chars += len(formatted)
         for role, text in read_turns(formatted):
             n_turns += 1
@@ -116,4 +161,4 @@ def _audit(key: tuple, parts: Rows) -> Rows:
             trained = unescape(formatted[span["start"] : span["end"]])
             loss_chars += len(trained)
             loss.update(trained.encode())
-    yield *key, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

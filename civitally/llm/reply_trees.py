@@ -12,6 +12,7 @@ from civitally.operators.ranks import top_rows
 from civitally.sources.scratch import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "branch", "path_score", "length"]
 
 
 def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -19,7 +20,8 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
 
     ``replies`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``. Paths rank by the mean
     score of their messages, then by length, then by the lower leaf id. Returns ``tree_id``,
-    ``branch`` (the rank, from 1), ``path_score``, ``position`` (from 0) and ``message_id``.
+    ``branch`` (the rank, from 1), the path's ``path_score`` and ``length``, and each message's
+    ``position`` (from 0) and ``message_id``.
 
     A null or NaN score counts as 0. A message whose parent is null or absent is a root. Rows
     without a tree or message id are left out, as are messages whose parents run in a loop. A
@@ -30,7 +32,7 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     scored = leaves.withColumn("path_score", F.col("total") / F.col("length"))
     order = [F.desc("path_score"), F.desc("length"), "message_id"]
     paths = top_rows(scored, "tree_id", order, branches, "branch").selectExpr(
-        "tree_id", "branch", "path_score", "length - 1 AS position", "message_id"
+        *_PATH, "length - 1 AS position", "message_id"
     )
     # Going back from the longest jumps to the shortest fills in each message of a path once.
     for level, rows in reversed(list(enumerate(passes[:-1]))):
@@ -38,7 +40,7 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
         both = f"stack(2, position, message_id, position - {2**level}L, ancestor)"
         paths = (
             lookup(paths, jumps, _MESSAGE, "left")
-            .selectExpr("tree_id", "branch", "path_score", f"{both} AS (position, message_id)")
+            .selectExpr(*_PATH, f"{both} AS (position, message_id)")
             .where("message_id IS NOT NULL")
         )
     return paths
