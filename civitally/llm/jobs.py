@@ -57,7 +57,7 @@ def trained_grammar(documents: DataFrame, folder: str) -> Grammar:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity score, the verdict at 0.7 and its number of matched clauses."""
+    """Each document's toxicity score, whether it reaches 0.7 and its number of matched clauses."""
     documents = read_table(spark, folder, "documents")
     judged = toxicity("text", trained_grammar(documents, folder))
     return documents.select("doc_id", judged.alias("judged")).select(
