@@ -161,7 +161,9 @@ def calibrate(
 def keyword_topic(text: ColumnOrName, topics: Mapping[str, Sequence[str]] = TOPIC_WORDS) -> Column:
     """The topic of the first of these lower-case words that the text holds, or else ``general``."""
     topic_of = {word: topic for topic, words in topics.items() for word in words}
-    pattern = rf"(?i)\b({'|'.join(map(re.escape, topic_of))})\b"
+    # Looking at the first letter spares trying every word at most places.
+    initials = re.escape("".join(sorted({word[0] for word in topic_of})))
+    pattern = rf"(?i)(?=[{initials}])\b({'|'.join(map(re.escape, topic_of))})\b"
     first = F.lower(F.regexp_extract(text_or_empty(text), pattern, 1))
     return F.coalesce(_look_up(topic_of, first), F.lit("general"))
 
