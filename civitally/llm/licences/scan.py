@@ -4,12 +4,15 @@ Two texts are the same licence if they differ only in letter case, spacing, punc
 lines and equivalent spellings. One changed word makes another text, so a match is never a guess.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.llm.blocks import attach
 from civitally.llm.columns import text_or_empty
 from civitally.llm.licences.catalogue import known_texts
+from civitally.llm.licences.digests import LONG_LICENCES
 
 # A lower-cased line that states a copyright, with a reservation of rights on the line after it.
 _COPYRIGHT_LINE = (
@@ -53,17 +56,18 @@ def scan_licences(
 ) -> DataFrame:
     """Look up the digest of each entire text, and of each of its paragraphs and lines.
 
-    ``catalogue`` has a ``licence`` and a ``text`` and defaults to ``built_in_catalogue``. Returns
+    ``catalogue`` has a ``licence`` and a ``digest`` and defaults to ``built_in_catalogue``. Returns
     ``id``, the SHA-256 ``digest`` of the canonical text, the sorted ``licences`` found anywhere,
-    and ``is_licence_text``, which says whether the entire text is one.
+    and ``is_licence_text``, which says whether the entire text is one. In that case the sample
+    notices that it quotes do not count as further licences.
 
     There is a row for each distinct id and canonical text, so repeated rows give one; null ids are
-    kept. A null text is empty, and a text without letters or digits matches nothing.
+    kept. A null text is empty, and a text without letters or digits matches nothing. Texts of any
+    length are read whole, no documents give no rows, and other columns are ignored.
     """
     if catalogue is None:
         catalogue = built_in_catalogue(documents.sparkSession)
-    known = catalogue.select("licence", _whole(_canonical_lines(F.col("text"))).alias("text"))
-    known = known.where("text != ''").select("licence", F.sha2("text", 256).alias("unit"))
+    known = catalogue.select("licence", F.col("digest").alias("unit"))
 
     lines = documents.select(id_column, _canonical_lines(F.col(text_column))).toDF("id", "lines")
     paragraphs = F.split(_whole(F.replace("lines", F.lit("\n\n"), F.lit(" "))), " ")
@@ -75,23 +79,44 @@ def scan_licences(
         "id", "digest", F.explode_outer(parts).alias("part")
     )
     units = units.select("id", "digest", F.coalesce(F.sha2("part", 256), "digest").alias("unit"))
+    named = F.sort_array(F.collect_set("licence"))
+    entire = F.sort_array(F.collect_set(F.when(F.expr("unit = digest"), F.col("licence"))))
     return (
         attach(units, known.distinct(), "unit", "left")
         .where("licence IS NOT NULL OR unit = digest")
         .groupBy("id", "digest")
         .agg(
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.bool_or(F.expr("licence IS NOT NULL AND unit = digest")).alias("is_licence_text"),
+            F.when(F.size(entire) > 0, entire).otherwise(named).alias("licences"),
+            (F.size(entire) > 0).alias("is_licence_text"),
         )
     )
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """Short licences in full and the usual notices of common ones. Add your own by a union."""
-    listing = "\f".join(f"{licence}\t{text}" for licence, text in known_texts())
+    """Common licences in full, and their usual notices. Add your own by a union."""
+    digests = ((licence, one) for licence, forms in LONG_LICENCES.items() for one in forms)
+    texts = _listed(spark, known_texts(), "text")
+    return catalogue_of(texts).union(_listed(spark, digests, "digest"))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of a folder with a text file for each licence, such as ``MPL-2.0.txt``."""
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence")
+    files = spark.read.text(folder, wholetext=True)
+    return catalogue_of(files.select(licence, F.col("value").alias("text")))
+
+
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """Each ``licence`` with the ``digest`` of its canonical ``text``, unless that is empty."""
+    canonical = texts.select("licence", _whole(_canonical_lines(F.col("text"))).alias("text"))
+    return canonical.where("text != ''").select("licence", F.sha2("text", 256).alias("digest"))
+
+
+def _listed(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    listing = "\f".join(map("\t".join, pairs))
     entries = spark.range(1).select(F.explode(F.split(F.lit(listing), "\f")).alias("entry"))
     fields = F.split("entry", "\t")
-    return entries.select(fields[0].alias("licence"), fields[1].alias("text"))
+    return entries.select(fields[0].alias("licence"), fields[1].alias(column))
 
 
 def _canonical_lines(text: Column) -> Column:

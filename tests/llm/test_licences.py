@@ -2,15 +2,18 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet
+import pytest
 
 from civitally.llm.jobs import document_licences
 from civitally.llm.licences.catalogue import BSD_2_CLAUSE, BSD_3_CLAUSE, MIT
-from civitally.llm.licences.scan import scan_licences
+from civitally.llm.licences.scan import catalogue_of, read_catalogue, scan_licences
 from tests.llm.rows import documents, plan, table
 from tests.tables import by_key
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 COMMENTED_MIT = textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence"), 50), " * ")
 OWNED_BSD = BSD_3_CLAUSE.replace("HOLDER", "OWNER").replace(" and ", " & ").replace("\n", "\r\n")
 CASES = [
@@ -39,12 +42,36 @@ def test_canonical_texts_decide(spark):
 
 def test_own_catalogue_and_no_documents(spark):
     entries = [("House", "Ask us first."), ("Twin", "ASK US FIRST"), ("Dash", "--"), ("Nil", None)]
-    catalogue = table(spark, entries, "licence string, text string")
+    catalogue = catalogue_of(table(spark, entries, "licence string, text string"))
     found = scan_licences(documents(spark, [(1, "Ask us, first"), (2, "")]), catalogue=catalogue)
     assert by_key(found, "id", "licences") == {1: ["House", "Twin"], 2: []}
     assert scan_licences(documents(spark, []), catalogue=catalogue).collect() == []
 
 
+def test_catalogue_is_read_from_files_in_the_form_that_the_stored_digests_have(spark, tmp_path):
+    (tmp_path / "BSD-3-Clause.txt").write_text(f"Copyright 1999, Example.\n{OWNED_BSD}")
+    (tmp_path / "Blank.txt").write_text("\n")
+    assert by_key(read_catalogue(spark, str(tmp_path)), "licence", "digest") == {
+        "BSD-3-Clause": "efb4863361df74d33da13e27f030067844f7b8bad1115f1d2f9ad6bb870370c6"
+    }
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system carries no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = ("Apache-2.0", "GPL-3", "MPL-2.0")
+    apache, gpl, mozilla = ((SYSTEM_LICENCES / name).read_text() for name in names)
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Ann Example"), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0].replace("http:", "https:"), "Apache-2.0"),
+        (textwrap.indent(gpl.upper(), "# "), "GPL-3.0-only"),
+        (mozilla.replace("License", "Licence"), "MPL-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+    ]
+    found = scan_licences(documents(spark, [(key, case[0]) for key, case in enumerate(cases)]))
+    expected = {key: [licence] for key, (_, licence) in enumerate(cases) if licence}
+    assert by_key(found.where("is_licence_text"), "id", "licences") == expected
+
+
 def test_notices_in_the_documents_are_all_found(spark, typical):
     notices = {
         "Released under the MIT License.": "MIT",
