@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
@@ -30,6 +31,7 @@ GAP = "gap"
 
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RUNS_PER_FILE = 16
 _PAGE_ID = re.compile(r"<urn:page:(-?[0-9]{1,19}):")
 _UNSAFE_IN_URL = re.compile(r"[\s\x00-\x1f\x7f]")
 _ENTRIES = (
@@ -48,16 +50,17 @@ def write_archives(
     *,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    file_records: int = 10_000,
+    file_bytes: int = 32 << 20,
 ) -> None:
     """Write a record for every row into a new ``folder`` of ``.warc.gz`` files, a member each.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the lowest id is a
     response and the others revisit it. Spark commits the files, so a retried task leaves no extra
-    ones. ``captured_at`` defaults to now.
+    ones. A file is closed at about ``file_bytes``, and no record is ever cut, however long.
+    ``captured_at`` defaults to now.
 
     A null page is empty and a null URL is ``about:blank``. A row without an id is never referred
-    to. Repeated rows give repeated records.
+    to. Repeated rows give repeated records, no rows give no records, and other columns are ignored.
     """
     payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_column).cast("long"), text_or_empty(url_column), payload)
@@ -72,11 +75,12 @@ def write_archives(
     )
     marked = attach(rows, originals, "content", "left")
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
-    encode = partial(_members, date=moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    members = map_rows(
-        marked.select("id", "url", "payload", "first_id", "first_url"), encode, "member binary"
+    date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
+    encode = partial(_encode, date=date, run_bytes=file_bytes // _RUNS_PER_FILE)
+    runs = map_rows(
+        marked.select("id", "url", "payload", "first_id", "first_url"), encode, "run binary"
     )
-    _write_members(members, folder, file_records)
+    _write_runs(runs, folder)
 
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
@@ -101,11 +105,11 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
     return map_rows(files.select("path", "content"), read, _ENTRIES)
 
 
-def _write_members(members: DataFrame, folder: str, file_records: int) -> None:
+def _write_runs(runs: DataFrame, folder: str) -> None:
     """Write the bytes through Spark's text writer, and give its files their proper suffix."""
-    spark = members.sparkSession
-    writer = members.select(F.col("member").cast("string")).write.mode("errorifexists")
-    writer.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep="\0")
+    spark = runs.sparkSession
+    writer = runs.select(F.col("run").cast("string")).write.mode("errorifexists")
+    writer.option("maxRecordsPerFile", _RUNS_PER_FILE).text(folder, "none", lineSep="\0")
     parts = [name.removesuffix(".txt") for name in names_in(spark, folder) if name.endswith(".txt")]
 
     def rename(part: str) -> None:
@@ -114,15 +118,26 @@ def _write_members(members: DataFrame, folder: str, file_records: int) -> None:
     run_together(spark, rename, parts)
 
 
-def _members(pages: Rows, date: str) -> Rows:
-    """Each page as a gzip member, less a final zero byte that the writer adds as its line end.
+def _encode(pages: Rows, date: str, run_bytes: int) -> Rows:
+    """Runs of gzip members, each less a final zero byte that the writer adds as its line end.
 
     A member ends in the highest byte of its inflated size. Where that is not zero, an empty member
     follows it.
     """
-    for page in pages:
-        member = gzip.compress(_page_record(*page, date), compresslevel=6, mtime=0)
-        yield ((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1],)
+    members = (gzip.compress(_page_record(*page, date), compresslevel=6, mtime=0) for page in pages)
+    for run in _in_runs(members, run_bytes):
+        yield ((run + gzip.compress(b"", mtime=0) if run[-1] else run)[:-1],)
+
+
+def _in_runs(members: Iterable[bytes], run_bytes: int) -> Iterator[bytes]:
+    run = bytearray()
+    for member in members:
+        run += member
+        if len(run) >= run_bytes:
+            yield bytes(run)
+            run.clear()
+    if run:
+        yield bytes(run)
 
 
 def _page_record(

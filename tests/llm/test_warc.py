@@ -5,6 +5,7 @@ import gzip
 import hashlib
 from collections import Counter
 from itertools import accumulate
+from random import Random
 
 import pyarrow.parquet
 import pytest
@@ -100,6 +101,18 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
     assert plain.count(b"\r\nWARC-Record-ID: ") == len(pages)
 
 
+def test_files_are_closed_by_their_size_whatever_the_number_of_records(spark, tmp_path):
+    random, file_bytes = Random(0), 200_000
+    html = {key: random.randbytes(random.choice([10, 3_000])).hex() for key in range(800)}
+    pages = table(spark, [(key, "http://a/", text) for key, text in html.items()], PAGES)
+    write_archives(pages.coalesce(1), str(tmp_path / "out"), file_bytes=file_bytes)
+
+    _, *full = sorted(file.stat().st_size for file in tmp_path.glob("out/*.warc.gz"))
+    assert len(full) > 5 and file_bytes <= min(full) <= max(full) < 1.35 * file_bytes
+    found = by_key(read_archives(spark, str(tmp_path / "out")), "page_id", "payload")
+    assert found == {key: text.encode() for key, text in html.items()}
+
+
 def test_damaged_file_gives_its_records_and_its_quarantined_bytes(spark, tmp_path):
     (tmp_path / "empty.warc").touch()
     (tmp_path / "torn.warc.gz").write_bytes(b"noise" + gzip.compress(record(b"kept")))
