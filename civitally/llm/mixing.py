@@ -30,6 +30,8 @@ TOPIC_WORDS = {
 _DRAWS = 1 << 53
 # A margin that asks for more than there is would drive its weights up without end.
 _MAX_WEIGHT = 1e100
+# Below this part of the mean probability, a cell that the margins squeeze out counts as gone.
+_FADED = 0.01
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,14 @@ class Margin:
 class Raking:
     """When raking stops: once a sweep moves no probability by more than ``tolerance`` of itself.
 
-    It warns if that takes over ``max_sweeps``. Up to ``cells_per_task`` cells are raked without
-    shuffles, and more of them by aggregates and joins; the arithmetic is the same.
+    It stops after ``max_sweeps`` in any case, and warns if a share is then more than ``max_miss``
+    from its target. Up to ``cells_per_task`` cells are raked without shuffles, and more of them by
+    aggregates and joins; the arithmetic is the same.
     """
 
     tolerance: float = 1e-4
     max_sweeps: int = 200
+    max_miss: float = 0.01
     cells_per_task: int = 100_000
 
 
@@ -75,9 +79,11 @@ def mix(
     Returns every input row as the struct ``document``, with its ``cell`` (its value for each
     margin), its ``probability`` and whether it is ``selected``. No document is drawn twice, so a
     value that is asked for more tokens than it has is taken whole, and the others make up the rest.
+    Of margins that contradict each other, the later one wins. Either miss gives a warning.
 
     The draw depends only on the id and the seed: it is the same after a retry, and rows with the
-    same id or without one share their luck. Null and negative token counts count as 0.
+    same id or without one share their luck. Null and negative token counts count as 0, and no
+    documents give no rows.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("the fraction must lie between 0 and 1")
@@ -145,16 +151,22 @@ def calibrate(
         rows = with_sum(rows, "free", F.when(weight < 1, drawn), "corpus")
         return scaled(rows, F.expr("greatest(1, 1 + try_divide(target_corpus - drawn, free))"))
 
+    allowed = raking.tolerance * F.greatest(probability, F.lit(_FADED * fraction))
     sweeps_at_once = 5 if few else 1
     for _ in range(0, raking.max_sweeps, sweeps_at_once):
         for _ in range(sweeps_at_once):
             cells = sweep(cells)
         cells = reopened(materialize(cells))
-        moved = F.abs(probability - F.col("before")) > raking.tolerance * probability
-        if cells.where(moved).isEmpty():
+        if cells.where(F.abs(probability - F.col("before")) > allowed).isEmpty():
             break
-    else:
-        warnings.warn("the margins did not settle; they may contradict each other", stacklevel=2)
+
+    reached = cells.where("tokens > 0").withColumn("miss", F.lit(0.0))
+    for value in values:
+        off = F.abs(F.try_divide(F.col("drawn") - F.col(f"target_{value}"), F.col("target_corpus")))
+        reached = with_sum(reached, "drawn", drawn, value)
+        reached = reached.withColumn("miss", F.greatest("miss", off))
+    if (miss := reached.agg(F.max("miss")).first()[0] or 0) > raking.max_miss:
+        warnings.warn(f"the margins are not met: a share is off by {miss:.3f}", stacklevel=2)
     return cells.select("cell", "tokens", probability.alias("probability"))
 
 

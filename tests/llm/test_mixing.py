@@ -64,11 +64,20 @@ def test_raking_equals_the_textbook_method(spark, cells_per_task):
 
 def test_scarce_value_is_taken_whole_and_the_others_make_up_the_rest(spark):
     margin = Margin("source", {"a": 1, "b": 1, "c": 2, "e": 1}, default=0)
-    found = calibrate(cells(spark, {"a": 10, "b": 300, "c": 600, "d": 90, "e": 0}), [margin], 0.4)
+    given = cells(spark, {"a": 10, "b": 300, "c": 600, "d": 90, "e": 0})
+    with pytest.warns(UserWarning, match="off by 0.225"):
+        found = calibrate(given, [margin], 0.4)
     expected = {"a": 1, "b": 130 / 300, "c": 260 / 600, "d": 0}
     assert probabilities(found.where("tokens > 0")) == pytest.approx(expected, 1e-3)
 
 
+def test_later_of_two_contradicting_margins_wins_with_a_warning(spark):
+    margins = [Margin("source", {"a": 1, "b": 1}), Margin("lang", {"x": 1, "y": 4})]
+    with pytest.warns(UserWarning, match="off by 0.300"):
+        found = calibrate(cells(spark, {"ax": 100, "bx": 100, "by": 200}), margins, 0.25)
+    assert probabilities(found) == pytest.approx({"ax": 0.2, "bx": 0, "by": 0.4}, abs=1e-4)
+
+
 def test_odd_rows_all_get_a_decision_that_depends_on_the_id_alone(spark):
     rows = [(key % 50, "web", "en", "a", 5) for key in range(100)]
     rows += [(None, None, None, None, None), (70, "web", "en", "a", -3)]
