@@ -27,6 +27,7 @@ from civitally.sources.scratch import materialize
 
 _LINKS = "id long, other long"
 _ROW_OVERHEAD_BYTES = 200
+_FIRST_STAND_IN_ID = 1 << 62
 
 
 def near_duplicate_classes(
@@ -45,22 +46,7 @@ def near_duplicate_classes(
     """
     texts = documents.select(F.col(id_column).cast("long"), text_or_empty(text_column))
     texts = texts.toDF("id", "text").where("id IS NOT NULL")
-    schema = "id long, digest binary, buckets array<long>"
-    sketches = materialize(map_rows(texts, partial(_sketch, method=method), schema))
-
-    digests = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    marked = attach(sketches, digests.where("n > 1").drop("n"), "digest", "left")
-    copies = marked.where("id != original").select("id", "original").distinct()
-
-    members = _in_shared_buckets(marked.where("original IS NULL OR id = original"))
-    texts = materialize(attach(texts, members.select("id"), "id", "left_semi").distinct())
-    classes = lowest_reachable(_links_to_leaders(members, texts, method))
-    unsettled = _unsettled(_with_class(members, classes), texts)
-    pools = _around_largest_classes(_not_cleared(unsettled, method))
-    links = _remaining_links(pools, method, block_bytes)
-
-    classes = lowest_reachable(copies.union(classes).union(links))
-    return _with_class(sketches.select("id").distinct(), classes)
+    return _counted_classes(texts, method, block_bytes).select("id", "class_id")
 
 
 def drop_near_duplicates(
@@ -69,22 +55,46 @@ def drop_near_duplicates(
     text_column: str = "text",
     *,
     method: OrderMinHash = OrderMinHash(),
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """The document with the lowest id of each of the ``near_duplicate_classes``, with all columns.
 
-    Rows without an id go. Of several rows with a surviving id, one stays, the same in every run.
+    Of several rows with a surviving id, one stays, the same in every run. A row without an id takes
+    part under a hash of its text from 2**62 up, so it stays unless it is a copy of another row.
     """
-    classes = near_duplicate_classes(documents, id_column, text_column, method=method)
-    rows = documents.select(F.col(id_column).cast("long"), F.struct("*")).toDF("id", "row")
-    rows = rows.where("id IS NOT NULL")
-    counted = classes.join(rows.groupBy("id").count(), "id")
-    exceptions = materialize(counted.where("id != class_id OR count > 1"))
+    text = text_or_empty(text_column)
+    stand_in = F.pmod(F.xxhash64(text), F.lit(_FIRST_STAND_IN_ID)) + _FIRST_STAND_IN_ID
+    identifier = F.coalesce(F.col(id_column).cast("long"), stand_in)
+    texts = documents.select(identifier, text).toDF("id", "text")
+    rows = documents.select(identifier, F.struct("*")).toDF("id", "row")
+    classes = _counted_classes(texts, method, block_bytes)
+    exceptions = materialize(classes.where("id != class_id OR count > 1"))
     single = attach(rows, exceptions.select("id"), "id", "left_anti")
     repeated = attach(rows, exceptions.where("id = class_id").select("id"), "id", "left_semi")
     one_of_each = repeated.groupBy("id").agg(F.min_by("row", F.md5(F.to_json("row"))))
     return single.union(one_of_each).select("row.*")
 
 
+def _counted_classes(texts: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
+    """Each ``id`` with its ``class_id`` and the ``count`` of its rows."""
+    schema = "id long, digest binary, buckets array<long>"
+    sketches = materialize(map_rows(texts, partial(_sketch, method=method), schema))
+
+    digests = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
+    marked = attach(sketches, digests.where("n > 1").drop("n"), "digest", "left")
+    copies = marked.where("id != original").select("id", "original").distinct()
+
+    members = _in_shared_buckets(marked.where("original IS NULL OR id = original"))
+    texts = materialize(attach(texts, members.select("id"), "id", "left_semi").distinct())
+    classes = lowest_reachable(_links_to_leaders(members, texts, method))
+    unsettled = _unsettled(_with_class(members, classes), texts)
+    pools = _around_largest_classes(_not_cleared(unsettled, method))
+    links = _remaining_links(pools, method, block_bytes)
+
+    classes = lowest_reachable(copies.union(classes).union(links))
+    return _with_class(sketches.groupBy("id").count(), classes)
+
+
 def _sketch(texts: Rows, method: OrderMinHash) -> Rows:
     for identifier, text in texts:
         shingles = method.shingles(text)

@@ -1,10 +1,16 @@
 """Each stage of the pipeline takes effect on what the one before it kept."""
 
+from collections import Counter
+from random import Random
+
 import pytest
 
 import corpus_pipeline
 from civitally.llm.jobs import read_table
 from civitally.sources.scratch import materialize
+from tests.llm.rows import invented_words, table
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def ids(rows) -> set[int]:
@@ -38,12 +44,32 @@ def test_stages_filter_mix_and_pack_in_turn(spark, typical, added):
     labels = read_table(spark, typical, "labels")
     assert ids(labels.where("toxic = 0")) | {2002, 2003, 2004, 2005, None} <= civil
     assert 2001 not in civil and len(ids(labels.where("toxic = 1")) - civil) >= 35
-    assert distinct < civil and distinct - ids(stored) == {2003, 2004}
+    assert distinct < civil and distinct - ids(stored) == {2003, 2004, None}
     assert results[2].count() == results[2].select("text").distinct().count()
     assert drawn < distinct and len(drawn) == pytest.approx(len(distinct) / 2, 0.15)
     assert packed == drawn
 
 
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path):
+    long = " ".join(invented_words(Random(0), 50_000))
+    # The abuse is made up for the test.
+    abusive = (1, f"{long}. You are a worthless idiot.", "en", "web", None)
+    blank, twice = (None, None, None, None, None), (4, "Said twice.", None, "web", 11)
+    rows = [abusive, (2, long, "en", None, 0), (3, "", "de", "web", 0), twice, twice, blank]
+    given = table(spark, rows, DOCUMENTS)
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    *filtered, packed = (stage(spark, given, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == given.dtypes for kept in filtered)
+    civil, distinct, drawn = (Counter(row[:5] for row in kept.collect()) for kept in filtered)
+    assert civil == Counter(rows[1:])
+    assert distinct == Counter([abusive, rows[2], twice])
+    assert drawn <= Counter(rows) and drawn[twice] in (0, 2)
+    words = dict(packed.groupBy("doc_id").sum("n_tokens").collect())
+    assert words == {1: 50_005, 2: 50_000, 3: 0, 4: 2, None: 0}
+
+
 def test_no_documents_give_no_sequences(spark, typical, tmp_path):
     for name in ("documents", "labels"):
         none = read_table(spark, typical, name).limit(0)
