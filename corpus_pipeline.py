@@ -2,7 +2,8 @@
 
 Toxic documents go, one of each class of near copies stays, the rest is mixed to target shares, and
 what was drawn is packed. A stage is a function of the session, the documents that the stage before
-kept and the folder of tables. All but the last return rows of ``documents``.
+kept and the folder of tables. All but the last return rows of ``documents``, with any further
+columns as they came. Every stage reads whole texts, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of the lowest id in each class. Null and empty texts form a class; null ids go."""
+    """The row of the lowest id in each class, null ids last. Null and empty texts are copies."""
     return drop_near_duplicates(docs)
 
 
