@@ -46,7 +46,7 @@ def format_paths(
     more than ``part_turns`` messages takes several rows, which are to be joined in order of part.
 
     A null role or text is empty. Rows that share a message id all become turns, in order of role
-    and then of text.
+    and then of text. No text is ever cut, no paths give no rows, and other columns are ignored.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     placed = _placed_in_parts(paths, messages, part_turns).withColumn("header", header)

@@ -42,7 +42,8 @@ def near_duplicate_classes(
 
     A null text counts as empty, and empty texts are copies of each other. Rows without an id are
     left out. Rows that share an id are one document, which any of their texts may link. A tile of
-    the last step holds about ``block_bytes`` of text on either side.
+    the last step holds about ``block_bytes`` of text on either side. Texts of any length are
+    compared whole, no documents give no rows, and other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long"), text_or_empty(text_column))
     texts = texts.toDF("id", "text").where("id IS NOT NULL")

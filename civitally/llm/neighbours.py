@@ -92,7 +92,7 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and the Euclidean ``distance``; ties go
     to the lower id. Queries are cleaned like the indexed rows, and meet only vectors of their own
     length. A query without any candidate has no rows. Where an id has several vectors, the shortest
-    distance counts.
+    distance counts. An empty index or no queries give no rows, and other columns are ignored.
     """
     stored = index.where(F.col("cell") == _TRUNK).collect()
     trunks = {row.dimensions: Forest.from_bytes(row.forest) for row in stored}

@@ -47,6 +47,8 @@ def pack_best_fit(
     A null cluster conflicts with nothing, and a null source is the empty one. A document with a
     null, zero or negative count has one piece of length 0 in no bin. Repeated rows are packed once.
     Pieces of equal length go in order of id, and equally full bins in the order they became so.
+    A row without an id is packed like any other, no documents give no rows, and other columns are
+    ignored.
     """
     if min(capacity, max_sources) < 1:
         raise ValueError("a bin must have room for a token and a source")

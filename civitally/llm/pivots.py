@@ -60,7 +60,7 @@ def link_similar_vectors(
 
     A null label links with nothing, nor does a vector that is null, empty or zero or that holds a
     null or non-finite component. Rows without an id are left out. An id that repeats counts once,
-    with its lowest usable vector.
+    with its lowest usable vector. No vectors give no rows, and other columns are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("long"), vector_column, label)
     rows = rows.toDF("id", "vector", "label").where("id IS NOT NULL")

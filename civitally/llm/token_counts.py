@@ -37,7 +37,8 @@ def count_tokens(
 
     Returns a row for every input row, also for repeated rows and null ids: ``id``, ``n_bytes`` in
     UTF-8, ``n_tokens``, and ``running_tokens``, the ordinary tokens up to the end of each chunk. A
-    special string in a text is one token. A null text counts as empty.
+    special string in a text is one token. A null text counts as empty, no documents give no rows,
+    and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = per_worker(documents.sparkSession, TokenTransducer(definition))

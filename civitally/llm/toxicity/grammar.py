@@ -143,5 +143,5 @@ def drop_toxic(
     text_column: str = "text",
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
+    """The rows that score below the threshold, with all their columns; none of an empty table."""
     return documents.where(toxicity(text_column, grammar)["score"] < threshold)
