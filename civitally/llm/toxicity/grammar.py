@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -66,12 +67,14 @@ class Matcher:
         self._grammar = grammar
         self._arcs = clause_matcher().arcs
         self._entry = lru_cache(maxsize=1 << 17)(self._look_up)
+        self._screen = _Screen(grammar)
 
     def clauses(self, text: str) -> Iterator[Clause]:
         """Every clause with an insult or a threat."""
-        entries = set(map(self._entry, distinct_tokens(text)))
-        if not any(symbol in (INSULT, HARM) for symbol, _ in entries):
-            return
+        return self.transduce(text) if self._screen.may_attack(text) else iter(())
+
+    def transduce(self, text: str) -> Iterator[Clause]:
+        """The same clauses, from a run over every word even if none of them is an attack."""
         state, start, weight, cues = 0, None, 0.0, []
         for token in _TOKEN.finditer(text + "\n"):
             symbol, word_weight = self._entry(token[0])
@@ -103,6 +106,34 @@ class Matcher:
         return WORD, 0.0
 
 
+class _Screen:
+    """Looks for all words and stems of attack in one pass. Without any, no clause can match."""
+
+    def __init__(self, grammar: Grammar):
+        words = [word for word, (symbol, _) in grammar.words.items() if symbol in (INSULT, HARM)]
+        self._terms = ahocorasick.Automaton()
+        for terms, is_stem in ((words, False), (grammar.stems, True)):
+            for term in map(self._fold, terms):
+                self._terms.add_word(term, (len(term), is_stem))
+        self._terms.make_automaton()
+
+    def may_attack(self, text: str) -> bool:
+        """Whether a word of the text is one of the words or begins with one of the stems."""
+        if not self._terms:
+            return False
+        text = self._fold(f" {text} ")
+        for last, (length, is_stem) in self._terms.iter(text):
+            begins_word = not text[last - length : last - length + 2].isalnum()
+            if begins_word and (is_stem or not text[last : last + 2].isalnum()):
+                return True
+        return False
+
+    @staticmethod
+    def _fold(text: str) -> str:
+        """Sigma is the one letter whose lower case depends on its neighbours."""
+        return as_word(text).replace("ς", "σ")
+
+
 def probability(log_odds: float | np.ndarray) -> float | np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(log_odds / 2)) / 2

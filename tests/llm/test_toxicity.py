@@ -3,6 +3,8 @@
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civitally.llm.jobs import is_held_out, read_table, toxicity_scores, trained_grammar
@@ -10,6 +12,9 @@ from civitally.llm.toxicity.grammar import THRESHOLD, Grammar, Matcher, drop_tox
 from civitally.llm.toxicity.learning import fit_grammar
 from tests.llm.rows import documents, invented_words, plan, table
 
+STEMMED = Matcher(Grammar(stems={"zorv": 5.0, "fool": 2.0, "κακος": 3.0}))
+FRAGMENTS = [*"   .,\n'’_İs7", "you", "IDIOT", "Fool", "kill", "zorv", "ΚΑΚΟΣ", "Töten", "not"]
+
 
 def score(text: str, grammar: Grammar = Grammar()) -> float:
     return Matcher(grammar).judge(text)[0]
@@ -33,6 +38,16 @@ def test_clauses_decide_and_not_words(abusive, harmless):
     assert score(abusive) >= THRESHOLD > score(harmless)
 
 
+@settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join))
+def test_screening_loses_no_clause(text):
+    assert list(STEMMED.clauses(text)) == list(STEMMED.transduce(text))
+
+
+def test_grammar_without_words_matches_nothing():
+    assert list(Matcher(Grammar(words={})).clauses("You idiot")) == []
+
+
 def test_whole_texts_are_scored_row_by_row(spark):
     long = "Fine weather today. " * 50_000 + "Go away, you idiot"
     rows = documents(spark, [(1, None), (2, ""), (2, ""), (None, "Hello"), (3, long)])
