@@ -31,7 +31,9 @@ GAP = "gap"
 
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RUNS_PER_FILE = 16
+# Spark closes files by rows, so members travel in runs of even size, small enough to copy cheaply.
+_MAX_RUN_BYTES = 1 << 17
+_MIN_RUNS_PER_FILE = 16
 _PAGE_ID = re.compile(r"<urn:page:(-?[0-9]{1,19}):")
 _UNSAFE_IN_URL = re.compile(r"[\s\x00-\x1f\x7f]")
 _ENTRIES = (
@@ -76,11 +78,12 @@ def write_archives(
     marked = attach(rows, originals, "content", "left")
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
-    encode = partial(_encode, date=date, run_bytes=file_bytes // _RUNS_PER_FILE)
+    file_runs = max(_MIN_RUNS_PER_FILE, file_bytes // _MAX_RUN_BYTES)
+    encode = partial(_encode, date=date, run_bytes=file_bytes // file_runs)
     runs = map_rows(
         marked.select("id", "url", "payload", "first_id", "first_url"), encode, "run binary"
     )
-    _write_runs(runs, folder)
+    _write_runs(runs, folder, file_runs)
 
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
@@ -105,11 +108,11 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
     return map_rows(files.select("path", "content"), read, _ENTRIES)
 
 
-def _write_runs(runs: DataFrame, folder: str) -> None:
+def _write_runs(runs: DataFrame, folder: str, file_runs: int) -> None:
     """Write the bytes through Spark's text writer, and give its files their proper suffix."""
     spark = runs.sparkSession
     writer = runs.select(F.col("run").cast("string")).write.mode("errorifexists")
-    writer.option("maxRecordsPerFile", _RUNS_PER_FILE).text(folder, "none", lineSep="\0")
+    writer.option("maxRecordsPerFile", file_runs).text(folder, "none", lineSep="\0")
     parts = [name.removesuffix(".txt") for name in names_in(spark, folder) if name.endswith(".txt")]
 
     def rename(part: str) -> None:
