@@ -11,6 +11,7 @@ from civitally.functions.periods import days_between
 from civitally.operators.joins import lookup, union_all
 from civitally.plans import selections
 from civitally.rules import Rules
+from civitally.session import run_together
 from civitally.sources.records import Records, Source
 from civitally.sources.schemas import OPERATIONAL_SCHEMAS
 from civitally.sources.scratch import materialize, new_folder
@@ -44,36 +45,50 @@ def _links(rules: Rules) -> list[_Link]:
     ]
 
 
-def _follow(link: _Link, records: Records) -> DataFrame:
-    """Each distinct ``parent_key`` with its child rows; ``parent_deleted`` is null if unmatched."""
+def _follow(link: _Link, records: Records, tasks: int) -> DataFrame:
+    """Each distinct ``parent_key`` with its child rows; ``parent_deleted`` is null if unmatched.
+
+    Spark would size the join's tasks by compressed bytes, and bare keys pack so tightly that each
+    would have to sort many millions, so the number of ``tasks`` is given. The children are counted
+    first, which makes a hot key a single row.
+    """
     children, key = records[link.child], link.key
     if link.spawn_type is not None:
         children, key = children.where(F.col("spawn_type") == link.spawn_type), "spawn_id"
-    parents = records[link.parent]
+    parents = records[link.parent].repartition(tasks, link.key)
     deleted = "is_deleted <=> true" if "is_deleted" in parents.columns else "false"
     parents = parents.selectExpr(f"{link.key} AS parent_key", f"{deleted} AS parent_deleted")
     return (
         children.groupBy(F.col(key).alias("parent_key"))
         .count()
+        .repartition(tasks, "parent_key")
         .join(parents, "parent_key", "left")
         .selectExpr(*link.names(), "parent_key", "parent_deleted", "count")
     )
 
 
 def source_integrity_audit(
-    spark: SparkSession, source: Source, rules: Rules = Rules(), output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = Rules(),
+    output: str | None = None,
+    keys_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Count null, dangling and deleted parents on each of the nine links between the tables.
 
     The schemas are checked first. Keys that name no parent are stored as ``unmatched_keys``, with
-    the number of rows that use each.
+    the number of rows that use each. Larger tables are matched in more tasks, none of which gets
+    much more than ``keys_per_task``.
     """
     records = Records(spark, source)
     records.check(OPERATIONAL_SCHEMAS)
     links = _links(rules)
+    row_counts = run_together(spark, lambda table: records[table].count(), OPERATIONAL_SCHEMAS)
+    sizes = dict(zip(OPERATIONAL_SCHEMAS, row_counts))
+    tasks = {link: 1 + (sizes[link.child] + sizes[link.parent]) // keys_per_task for link in links}
     names = ["child_table", "parent_table"]
     findings = materialize(
-        union_all(_follow(link, records) for link in links)
+        union_all(_follow(link, records, tasks[link]) for link in links)
         .withColumn("unmatched_key", F.expr("if(parent_deleted IS NULL, parent_key, NULL)"))
         .groupBy(*names, "parent_deleted", "unmatched_key")
         .agg(F.sum("count").alias("child_rows"))

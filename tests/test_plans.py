@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitally import Records, Rules
 from civitally.catalog import BATCH_JOBS
 from civitally.operators.joins import having_code, lookup
-from civitally.plans import figures
+from civitally.plans import figures, quality
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,3 +95,26 @@ def test_four_hearing_measures_read_events_and_cases_once(spark, typical, config
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     steps = plan(figures.hearing_months(Records(spark, typical), Rules()))
     assert (steps.count("case_events.parquet"), steps.count("/cases.parquet")) == (1, 1)
+
+
+def test_integrity_audit_matches_more_keys_in_more_tasks(spark, empty, configure, monkeypatch):
+    configure({**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "1"})
+    visits = spark.range(1_500_000).selectExpr(
+        "id AS inspection_id",
+        "if(id % 5 = 0, NULL, id) AS case_id",
+        "CAST(NULL AS timestamp_ntz) AS inspected_at",
+        "true AS is_complete",
+        "false AS is_deleted",
+    )
+    follow, matched = quality._follow, {}
+
+    def watched(link, *arguments):
+        return matched.setdefault((link.child, link.parent), follow(link, *arguments))
+
+    monkeypatch.setattr(quality, "_follow", watched)
+    links = quality.source_integrity_audit(spark, Records(spark, empty, inspections=visits))
+    assert links.where("checked > 0").collect() == [
+        ("inspections", "cases", 1_500_000, 300_000, 1_200_000, 0)
+    ]
+    tasks = matched["inspections", "cases"].groupBy(F.spark_partition_id()).count().collect()
+    assert max(keys for _, keys in tasks) <= 1_000_000
