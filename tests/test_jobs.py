@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from civitally import Records, Rules, StoredTable
 from civitally.cli import main
 from civitally.operators.changes import apply_changes
-from civitally.plans import measures, quality, release, reports, revisions
+from civitally.plans import details, measures, quality, release, reports, revisions
 from civitally.sources.schemas import SchemaError
 from tests.compare import assert_same_rows, stated_rows
 from tests.tables import by_key
@@ -71,6 +72,54 @@ def test_released_folders_hold_one_copy_that_another_tool_can_read(spark, messy,
     assert totals[Rules.run_date, "first_inspections", "csv"] == ages
 
 
+def test_releases_share_their_joins_and_keep_their_own_dates(spark, tmp_path, monkeypatch):
+    source = town(
+        tmp_path / "town",
+        cases="filed_at" + ";2015-12-01 00:00:00" * 3,
+        inspections="""
+            case_id,inspected_at
+            1,2015-12-31 00:00:00
+            2,2015-12-31 23:59:59
+            3,2016-01-01 00:00:00
+        """,
+        case_events="spawn_type,spawn_id;1,1;1,2;1,3",
+        monthly_ledgers="""
+            ledger,ledger_month,amount
+            demolition_inspections,2015-12-01,10
+            demolition_inspections,2016-01-01,100
+        """,
+    )
+    tables = ("first_inspections", "inspection_activity", "hearing_history", "staff_permits")
+    for name in tables:
+        monkeypatch.setattr(details, name, Mock(wraps=getattr(details, name)))
+    receipts = release.plain_file_release(spark, source, output=tmp_path).collect()
+
+    found = {(row.run_date.year, row.dataset, row.file_format): row[3:] for row in receipts}
+    expected = {
+        "first_inspections": [(2, 60), (3, 91)],
+        "avg_days_to_first_inspection": [(1, 30), (2, 61)],
+        "inspection_activity": [(1, None), (3, None)],
+        "inspections_total": [(1, 11), (2, 113)],
+    }
+    for name, figures in expected.items():
+        for file_format in ("csv", "parquet"):
+            assert [found[year, name, file_format] for year in (2015, 2016)] == figures
+    replaced = tmp_path.glob("releases/*/*/_history/*/*-replaced")
+    assert [folder.parts[-5] for folder in replaced] == ["2016-03-15"] * 26
+    assert [getattr(details, name).call_count for name in tables] == [1, 1, 1, 1]
+
+
+def test_datasets_of_an_earlier_date_equal_those_built_on_that_date(spark, messy):
+    records = Records(spark, messy)
+    build = release.dataset_builder(records, RULES)
+    backdated = release.dataset_builder(records, Rules())(RULES.run_date)
+    assert len(backdated) == 13
+    for name, rows in build(RULES.run_date).items():
+        assert_same_rows(backdated[name], rows)
+    with pytest.raises(ValueError, match="reach to 2015-07-15, not to 2016-03-15"):
+        build(Rules.run_date)
+
+
 def test_citywide_run_resumes_at_the_unfinished_measure(spark, city, tmp_path):
     signed = []
 
