Scan each batch once in stream_inspection_activity

Symptom: stream_inspection_activity read 61.0M rows to pair two streams that hold 4.4M.
Evidence: Three batches scanned their new files 35 times, because each id range, join and write started again from the files of both streams.
Fix: Keep the batch's ids, time and flags (in memory, else on disk) while it is matched, and release them when it ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 786 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5827 -> 4962 s, shuffle 9.28 -> 9.23 GB, spill 6.67 -> 6.67 GB, read 54.38 -> 34.67 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1166 -> 1125 s, shuffle 1.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 5.58 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -94,7 +94,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one batch writes to two tables."""
+    """Cache rows that one batch uses several times. What does not fit in memory goes to disk."""
     try:
         yield rows.persist()
     finally:

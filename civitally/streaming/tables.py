@@ -119,11 +119,16 @@ def live_inspection_pairs(records: Records, folder: str, rules: Rules = Rules())
             moved = matched.where("has_waited OR NOT has_arrived")
             waiting.merge(moved.select(*new.columns, F.col("has_arrived").alias(REMOVED)), batch_id)
 
+    def scan_and_match(batch: DataFrame, batch_id: int) -> None:
+        # Unless the batch is kept, every use of either stream scans the new files of both.
+        with kept(batch.drop("event_name")) as rows:
+            match(rows, batch_id)
+
     def read() -> DataFrame:
         return pairs.read_or_empty().where(F.col("inspected_at") <= midnight(rules.run_date))
 
     arrivals = union_all([records.inspections, selections.inspection_events(records, rules)])
-    return LiveTable(spark, folder, arrivals.writeStream.foreachBatch(match), read)
+    return LiveTable(spark, folder, arrivals.writeStream.foreachBatch(scan_and_match), read)
 
 
 def pairs_by_month(pairs: DataFrame) -> DataFrame:

@@ -140,6 +140,38 @@ def test_event_waits_for_its_inspection_and_is_paired_once(office, city):
     assert job.deliver(inspections=visit(2, 1, "2015-01-03")).count() == 1
 
 
+def test_pairing_scans_each_arriving_row_once_and_leaves_no_cache(spark, typical, tmp_path):
+    job, streamed = STREAMING_JOBS["inspection_pairs"]
+    streams, delivered = {}, 0
+    for table in streamed:
+        rows = pa.parquet.read_table(f"{typical}/{table}.parquet")
+        pa.parquet.write_to_dataset(rows, tmp_path / table)
+        streams[table] = arriving(spark, tmp_path / table, table)
+        delivered += len(rows)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    query = job(Records(spark, typical, **streams), tmp_path / "job").start(availableNow=True)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == delivered
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_pairing_passes_over_null_ids_and_keeps_repeated_ones(office, city):
+    job = office("inspection_pairs", city)
+    visits = "inspection_id,case_id,inspected_at,is_complete,is_deleted\n"
+    events = "event_id,spawn_id,spawn_type,is_deleted\n"
+
+    def after(**tables) -> list[tuple[int, int]]:
+        return sorted((row.inspection_id, row.event_id) for row in job.deliver(**tables).collect())
+
+    made = "".join(f"{ids},2015-01-02,true,false\n" for ids in ("1,1", "2,1", "2,1", "3,", ",1"))
+    spawned = "".join(f"{ids},1,false\n" for ids in ("5,1", "5,1", "6,2", "7,3", "8,", ",1", "9,4"))
+    paired = [(1, 5)] * 4 + [(2, 6)] * 4
+    assert after(inspections=visits + made, case_events=events + spawned) == paired
+    assert after(inspections=visits, case_events=events) == paired
+    assert after(inspections=visit(4, 1, "2015-01-03")) == [*paired, (4, 9)]
+
+
 def test_compliance_stream_can_count_each_case_once(spark, office, messy):
     job = office("compliance", messy)
     job.rules = Rules().mended()
