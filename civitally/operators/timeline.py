Shuffle the events once in case_process_variants

Symptom: case_process_variants wrote and read 108 MB of shuffle for 0.06 GB of input.
Evidence: Events were shuffled by case and step (46 MB) and again by case (47 MB); the grouping between the two only took 2.2M rows to 2.1M.
Fix: Shuffle by case once, for both the join and the grouping. So that a catch-all case cannot crowd one task, first drop repeats that lie strictly between two other events of the same case and name, which cannot change the result.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 418 -> 453 s, shuffle 1.13 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.64 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 281 -> 106 MB; at 6 GB of input CPU 1232 -> 1017 s, shuffle 6.73 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 3.82 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 190 MB; with hot keys, at 1 GB of input CPU 415 -> 428 s, shuffle 0.98 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.63 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 247 -> 106 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civitally.functions import ColumnOrName
 from civitally.functions.aggregates import totals
 from civitally.functions.periods import epoch_micros
-from civitally.operators.joins import union_all
+from civitally.operators.joins import lookup, union_all
 from civitally.sources.scratch import materialize
 
 # Ever finer slices of one key's history: all of it, blocks of positions down to a single one, and
@@ -31,6 +31,7 @@ _SLICES = tuple(f"array({depth}L, {cut})" for depth, cut in enumerate(_CUTS))
 # is smaller than each of these, and so holds a tiny share of the rows.
 _MAX_CUT_SLICES = 2_000
 _SAMPLED_PER_SLICE = 50
+_SAMPLED_PER_GROUP = 10
 
 
 @dataclass(frozen=True)
@@ -244,3 +245,27 @@ def earliest_counts(rows: DataFrame, key: str, time: str, counts: Sequence[str])
     ]
     both = instants.groupBy(key).agg(F.array(F.struct(*dated), F.struct(*undated)).alias("both"))
     return both.select(key, F.inline("both")).where(F.col(counts[0]).isNotNull())
+
+
+def thin_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], group_rows: int = 1_000
+) -> DataFrame:
+    """Drop most rows from the middle of large groups; the first and last in ``order`` always stay.
+
+    A group of more than about ``group_rows`` rows shrinks to fewer, so that the rows can be
+    shuffled as they are without crowding one task. End ``order`` with an id, since rows that tie
+    with the first or last are all kept. So are rows with a null key.
+
+    One job runs at once, at the price of a second scan, and samples two rows far apart from each
+    large group. Only rows strictly between those two are dropped, so the sample decides how many
+    rows are left and never which is first or last.
+    """
+    place = F.struct(*order)
+    spans = materialize(
+        rows.sample(fraction=min(1.0, _SAMPLED_PER_GROUP / group_rows), seed=0)
+        .groupBy(*keys)
+        .agg(F.min(place).alias("_early"), F.max(place).alias("_late"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") >= _SAMPLED_PER_GROUP)
+    )
+    is_inside = F.coalesce((F.col("_early") < place) & (F.col("_late") > place), F.lit(False))
+    return lookup(rows, spans, keys, "left").where(~is_inside).select(*rows.columns)

@@ -8,7 +8,7 @@ from civitally.functions.text import tidy
 from civitally.operators.graph import trace_roots
 from civitally.operators.joins import lookup, union_all
 from civitally.operators.ranks import histogram, histogram_percentile
-from civitally.operators.timeline import with_predecessor
+from civitally.operators.timeline import thin_repeats, with_predecessor
 from civitally.plans import selections
 from civitally.rules import Rules
 from civitally.sources.records import Records, Source
@@ -121,20 +121,22 @@ def case_process_variants(spark: SparkSession, source: Source, rules: Rules = Ru
     """Find the orders in which cases first reach each step, how common and how slow each is."""
     records = Records(spark, source)
     steps = (
-        _dated_work(records)
+        thin_repeats(_dated_work(records), ["case_id", "event_name"], ["event_at", "event_id"])
         .withColumn("step", tidy("event_name"))
         .where("step IS NOT NULL")
-        .groupBy("case_id", "step")
-        .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"))
     )
-    # A case's list holds each step once, however many events the case has.
-    in_order = F.sort_array(F.collect_list(F.struct("first_at", "step")))["step"]
+    # Once repeats are thinned, a case's list is bounded by its event names and not by its events.
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("event_at", "step")))["step"])
+    # One shuffle serves the join and the grouping. To leave room for the lists, a task hashes its
+    # case ids instead of sorting its events, and partitions are not merged.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    enforced = selections.enforcement_cases(records, rules).repartition(tasks, "case_id")
     cases = (
-        steps.join(selections.enforcement_cases(records, rules), "case_id", "left_semi")
+        steps.join(enforced.hint("shuffle_hash"), "case_id", "left_semi")
         .groupBy("case_id")
         .agg(
             F.array_join(in_order, " > ").alias("variant"),
-            days_between(F.min("first_at"), F.max("last_at")).alias("days"),
+            days_between(F.min("event_at"), F.max("event_at")).alias("days"),
         )
     )
     variants = materialize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitally import Records, Rules
 from civitally.catalog import BATCH_JOBS
 from civitally.operators.joins import having_code, lookup
-from civitally.plans import figures, quality
+from civitally.plans import events, figures, quality
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -18,6 +18,20 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows and return how many went into each shuffle."""
+    rows.collect()
+    counts, steps = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+    return counts
+
+
 def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark, configure):
     configure(
         {
@@ -118,3 +132,31 @@ def test_integrity_audit_matches_more_keys_in_more_tasks(spark, empty, configure
     ]
     tasks = matched["inspections", "cases"].groupBy(F.spark_partition_id()).count().collect()
     assert max(keys for _, keys in tasks) <= 1_000_000
+
+
+def test_variants_shuffle_events_once_and_few_of_a_catch_all_case(
+    spark, typical, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    entries = spark.range(200_000).selectExpr(
+        "id AS event_id",
+        "if(id < 4000, id, 1) AS case_id",
+        "1L AS event_type_id",
+        "if(id % 2 = 0, 'Visit', 'Notice') AS event_name",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2015-01-01') AS event_at",
+        "'Done' AS status",
+        "bigint(NULL) AS spawn_id",
+        "int(NULL) AS spawn_type",
+        "true AS is_complete",
+        "false AS is_deleted",
+    )
+    histogram, counted = events.histogram, []
+
+    def watched(rows, *arguments):
+        counted.append(rows)
+        return histogram(rows, *arguments)
+
+    monkeypatch.setattr(events, "histogram", watched)
+    events.case_process_variants(spark, Records(spark, typical, case_events=entries))
+    shuffles = shuffled_rows(*counted)
+    assert len(shuffles) == 2 and max(shuffles) < 6_000

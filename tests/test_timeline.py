@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civitally.operators import timeline
-from civitally.operators.timeline import following, previous, scan, total_before
+from civitally.operators.timeline import following, previous, scan, thin_repeats, total_before
 from tests.tables import by_key
 
 SCHEMA = "key BIGINT, position BIGINT, id BIGINT, value BIGINT"
@@ -114,3 +114,18 @@ def test_earliest_counts_can_be_built_up_in_parts(spark):
 
     merged = reduce(reduce(first).union(second)).collect()
     assert set(map(tuple, merged)) == {(1, early, 8), (1, None, 18), (2, early, 36)}
+
+
+@pytest.mark.parametrize("group_rows", [10, 1_000])
+def test_thinning_shrinks_large_groups_and_keeps_every_first_and_last_row(spark, group_rows):
+    rows = spark.range(0, 120_000, 1, 4).selectExpr(
+        "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id DIV 12 END AS key",
+        "CASE WHEN key = -2 THEN 7 WHEN id % 1001 != 0 THEN xxhash64(id) END AS position",
+        "id",
+    )
+    thinned = thin_repeats(rows, ["key"], ["position", "id"], group_rows)
+    place = F.struct("position", "id")
+    ends = F.min(place), F.max(place), F.expr("count_if(key IS NULL OR key >= 0)")
+    before, after = (set(each.groupBy("key").agg(*ends).collect()) for each in (rows, thinned))
+    assert after == before
+    assert thinned.where("key < 0").count() < group_rows
