Shuffle fewer copies of each site in demolition_spillover

Symptom: demolition_spillover wrote and read 132 MB of shuffle for 0.02 GB of input.
Evidence: Each of its two grid joins copied every site into 27 cells, so 38,235 sites became 2.06M rows and 60 MB.
Fix: Join on larger cells, keyed by plain numbers: 12 copies of a site for the map and about two for its own address. Complaints stream past the sites, so a larger cell's complaints are never buffered. The distance and date tests are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 536 -> 451 s, shuffle 1.64 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 244 -> 134 MB; at 6 GB of input CPU 1425 -> 1143 s, shuffle 10.11 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 419 -> 336 MB; with hot keys, at 1 GB of input CPU 498 -> 479 s, shuffle 1.64 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 244 -> 134 MB.

@@ -36,17 +36,18 @@ def is_placed() -> Column:
     return F.expr("x > 0 AND y > 0 AND x < double('Infinity') AND y < double('Infinity')")
 
 
-def own_cell(radius: float, across: int = 0, up: int = 0) -> Column:
-    """The cell of ``x`` and ``y`` on the grid for that radius, or one so many cells from it."""
+def own_cell(radius: float, across: int = 0, up: int = 0, *, width: int = 1) -> Column:
+    """The cell, ``width`` radii wide, of ``x`` and ``y`` or of a point so many radii from there."""
     # A hair wider than the radius, so that rounding cannot put two near points two cells apart.
     column, row = (f"least(floor({axis} / {radius * 1.001!r}D), {_LAST_CELL})" for axis in "xy")
-    return F.expr(f"array({column} + {across}, {row} + {up})")
+    return F.expr(f"array(({column} + {across}) DIV {width}, ({row} + {up}) DIV {width})")
 
 
-def cells_around(radius: float) -> Column:
-    """One copy of the row for each of the nine cells that its radius can reach."""
+def cells_around(radius: float, *, width: int = 1) -> Column:
+    """One copy of the row for each cell in reach: nine, or at most four if the cells are wider."""
     steps = product((-1, 0, 1), repeat=2)
-    return F.explode(F.array(*(own_cell(radius, *step) for step in steps)))
+    cells = F.array(*(own_cell(radius, *step, width=width) for step in steps))
+    return F.explode(cells if width == 1 else F.array_distinct(cells))
 
 
 def nearby(

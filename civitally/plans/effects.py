@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.periods import quarter_label, quarter_start
@@ -17,6 +17,10 @@ from civitally.sources.records import Records, Source
 from civitally.sources.scratch import materialize
 
 _ZONES = ("near_before", "near_after", "ring_before", "ring_after")
+# The size of a grid's cells, in ring radii across and in periods long. Larger cells take fewer
+# copies of a site but bring it more complaints to test, which costs little within one address.
+_MAP_GRID = (2, 1)
+_HOME_GRID = (8, 8)
 
 
 def turnaround_change_drivers(
@@ -102,8 +106,8 @@ def demolition_spillover(
     complaints = placed.where("filed_at IS NOT NULL").select(
         tidy_address("location").alias("address"), "x", "y", F.to_date("filed_at").alias("day")
     )
-    around = _count_around(sites, complaints, [], near_feet, ring_feet, days)
-    at_home = _count_around(sites, complaints, ["address"], near_feet, ring_feet, days)
+    around = _count_around(sites, complaints, [], _MAP_GRID, near_feet, ring_feet, days)
+    at_home = _count_around(sites, complaints, ["address"], _HOME_GRID, near_feet, ring_feet, days)
     place = ["x", "y", "start_date"]
     counted = lookup(sites, around, place, "left").join(
         at_home.withColumnRenamed("zones", "own"), [*place, "address"], "left"
@@ -121,6 +125,7 @@ def _count_around(
     sites: DataFrame,
     complaints: DataFrame,
     same: Sequence[str],
+    grid: tuple[int, int],
     near_feet: float,
     ring_feet: float,
     days: int,
@@ -128,20 +133,24 @@ def _count_around(
     """The ``zones`` of each point and date with a site, from complaints alike in ``same``.
 
     Both sides shrink to one row for each point and day, so a spot with very many cases costs no
-    more than the calendar allows. They meet only in adjacent cells of a grid over space and time.
+    more than the calendar allows. They meet in the cells of ``grid`` that a site can reach.
     """
     site = [*same, "x", "y", "start_date"]
-    span = f"floor(unix_date(start_date) / {days})"
+    width, length = grid
+
+    def span(day: str, periods_on: int = 0) -> Column:
+        return F.expr(f"(floor(unix_date({day}) / {days}) + {periods_on}) DIV {length}")
+
     probes = (
         sites.select(*site)
         .distinct()
-        .withColumn("cell", cells_around(ring_feet))
-        .withColumn("span", F.expr(f"explode(sequence({span} - 1, {span} + 1))"))
+        .withColumn("cell", cells_around(ring_feet, width=width))
+        .withColumn("span", F.explode(F.sequence(span("start_date", -1), span("start_date", 1))))
     )
     spots = (
         complaints.groupBy(*same, "x", "y", "day")
         .count()
-        .withColumns({"cell": own_cell(ring_feet), "span": F.floor(F.unix_date("day") / days)})
+        .withColumns({"cell": own_cell(ring_feet, width=width), "span": span("day")})
         .withColumnsRenamed({"x": "spot_x", "y": "spot_y"})
     )
     squared = F.expr("(x - spot_x) * (x - spot_x) + (y - spot_y) * (y - spot_y)")
@@ -149,7 +158,10 @@ def _count_around(
     rings = squared <= near_feet**2, squared > near_feet**2
     tests = (ring & period for ring in rings for period in (later < 0, later > 0))
     zones = (F.sum(F.when(test, F.col("count"))).alias(zone) for zone, test in zip(_ZONES, tests))
+    # Two plain numbers shuffle and sort more cheaply than an array of them.
+    axes = {"column": F.col("cell")[0], "row": F.col("cell")[1]}
     # Spark takes exploded rows to be as small as their source, and might broadcast them.
-    pairs = lookup(probes.hint("merge"), spots, [*same, "cell", "span"])
+    probes = probes.withColumns(axes).hint("merge")
+    pairs = lookup(spots.withColumns(axes), probes, [*same, *axes, "span"])
     in_reach = pairs.where((squared <= ring_feet**2) & (F.abs(later) <= days))
     return in_reach.groupBy(*site).agg(F.struct(*zones).alias("zones"))

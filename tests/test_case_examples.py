@@ -1,5 +1,7 @@
 """The jobs on cases, inspections and places, against answers worked out by hand."""
 
+from datetime import date, timedelta
+
 from civitally.plans import addresses, audits, caseload, details, effects, inspections, maps
 from tests.town import assert_rows
 
@@ -67,6 +69,41 @@ def test_spillover_includes_its_borders_and_leaves_out_the_site_itself(run):
     assert_rows(rows, "1 elm,2015-01-01,1,1,0,1,2,2,True")
 
 
+def test_spillover_passes_over_nulls_and_keeps_repeated_cases(run):
+    cases = """
+        case_id,location,x,y,filed_at
+        1,1 Elm,10,10,2014-06-01;1,1 Elm,10,10,2014-06-01
+        2,,20,10,2014-07-01;2,,20,10,2014-07-01;, ,500,10,2015-02-01
+        3,2 Elm,,10,2014-07-01;4,3 Elm,10,10,
+    """
+    demolitions = """
+        address,demolition_start
+        1 Elm,2015-01-01;1 Elm,2015-01-01;1 Elm,;,2015-01-01;2 Elm,2015-01-01;3 Elm,2015-01-01
+    """
+    rows = run(effects.demolition_spillover, cases=cases, demolitions=demolitions)
+    assert_rows(rows, "1 elm,2015-01-01,1,2,0,0,1,,True;1 elm,2015-01-01,1,2,0,0,1,,True")
+
+
+def test_spillover_reaches_its_rim_wherever_and_whenever_a_site_lies(run):
+    cases, demolitions = ["location,x,y,filed_at"], ["address,demolition_start"]
+    rim = [(750, 0), (-750, 0), (0, 750), (0, -750), (450, 600), (-450, -600)]
+    for number in range(40):
+        x, y = 800 + 1_900 * number, 800 + 2_300 * number
+        day = date(1960, 1, 1) + timedelta(500 * number)
+        demolitions.append(f"{number} Elm,{day}")
+        cases.append(f"{number} Elm,{x},{y},{day}")
+        cases += [
+            f"{address},{x + across},{y + up},{day + timedelta(later)}"
+            for address in (f"{number} Elm", "1 Oak")
+            for across, up in [*rim, (751, 0)]
+            for later in (-366, -365, 365, 366)
+        ]
+    tables = {"cases": ";".join(cases), "demolitions": ";".join(demolitions)}
+    rows = run(effects.demolition_spillover, **tables)
+    counts = rows.groupBy("near_before", "near_after", "ring_before", "ring_after").count()
+    assert_rows(counts, "0,0,6,6,40")
+
+
 def test_block_exactly_on_the_line_is_a_hotspot(run):
     rows = run(maps.hearing_hotspots, cases="x,y;499,1;1000,1", case_events="case_id;1;1;1;2")
     assert_rows(rows, "0,0,3,1,3,True;2,0,1,1,1,False")

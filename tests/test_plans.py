@@ -160,3 +160,10 @@ def test_variants_shuffle_events_once_and_few_of_a_catch_all_case(
     events.case_process_variants(spark, Records(spark, typical, case_events=entries))
     shuffles = shuffled_rows(*counted)
     assert len(shuffles) == 2 and max(shuffles) < 6_000
+
+
+def test_spillover_shuffles_few_copies_of_each_site(spark, typical, configure):
+    configure(NOTHING_IS_SMALL)
+    sites = BATCH_JOBS["demolition_spillover"](spark, typical)
+    assert max(shuffled_rows(sites)) <= 12 * sites.count()
+    assert "Broadcast" not in plan(sites)
