Find a batch's id ranges in one pass in stream_inspection_activity

Symptom: stream_inspection_activity ran the same aggregation over a batch again and again to find the id ranges to fetch.
Evidence: Each of nine searches threw its first pass away for giving more than 128 ranges, and needed another pass for every sixteenfold spread of the ids.
Fix: Fetch up to 32,768 fine ranges at once, whatever the batch's size, and merge them locally into the same ranges as before. The other streams that fetch by range share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 786 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5827 -> 4962 s, shuffle 9.28 -> 9.23 GB, spill 6.67 -> 6.67 GB, read 54.38 -> 34.67 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1166 -> 1125 s, shuffle 1.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 5.58 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The most cells of ids that are fetched for a batch of any size: about a megabyte.
+_MAX_CELLS = 2**15
 
 
 def arriving(
@@ -38,6 +41,12 @@ def arriving(
     )
 
 
+def _merged(ranges: list[tuple[int, int]], bits: int) -> list[tuple[int, int]]:
+    """Join the sorted ranges whose ids differ only in their lowest ``bits``."""
+    cells = (list(cell) for _, cell in groupby(ranges, key=lambda ends: ends[0] >> bits))
+    return [(cell[0][0], cell[-1][1]) for cell in cells]
+
+
 class BatchKeys:
     """The ids that a batch touches, for fetching their rows from tables sorted by that id.
 
@@ -48,13 +57,17 @@ class BatchKeys:
     def __init__(self, batch: DataFrame, key: str = "case_id", max_ranges: int = 128):
         self._key = key
         self._ids = batch.select(key).dropna()
-        for bits in range(12, 64, 4):
+        # Fetching more cells than are wanted, and merging them here, spares passes over the batch.
+        for bits in range(12, 64, 12):
             cells = self._ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
-            if len(ranges := cells.take(max_ranges + 1)) <= max_ranges:
-                tests = [f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges]
-                self.ranges = " OR ".join(tests) or "false"
-                return
-        self.ranges = "true"
+            if len(found := cells.take(_MAX_CELLS + 1)) <= _MAX_CELLS:
+                break
+        ranges = sorted((low, high) for _, low, high in found)
+        while len(ranges) > max_ranges and bits < 60:
+            bits += 4
+            ranges = _merged(ranges, bits)
+        tests = [f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges]
+        self.ranges = "true" if len(ranges) > max_ranges else " OR ".join(tests) or "false"
 
     def rows_of(self, read: Callable[[str], DataFrame]) -> DataFrame:
         """The rows with these ids, given a function that reads a table under a filter."""

@@ -9,7 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civitally import Records, Rules, StoredTable
 from civitally.catalog import STREAMING_JOBS
@@ -220,6 +222,39 @@ def test_scattered_ids_are_all_found(spark, max_ranges):
     assert BatchKeys(ids, max_ranges=max_ranges).rows_of(ids.where).count() == 299
 
 
+def counting(ids: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The column ``id`` as ``case_id``, and a count of the rows that are read from it."""
+    read = ids.sparkSession.sparkContext.accumulator(0)
+    noted = F.udf(lambda value: read.add(1) or value, "bigint").asNondeterministic()
+    return ids.select(noted("id").alias("case_id")), read
+
+
+def test_ranges_of_widely_spread_ids_are_found_in_one_pass(spark):
+    ids, read = counting(spark.range(0, 100_000_000, 10_000))
+    ranges = BatchKeys(ids).ranges
+    assert read.value == 10_000
+    assert ranges.count(" OR ") + 1 == 96 and ids.where(ranges).count() == 10_000
+
+
+@pytest.mark.parametrize(
+    ("ids", "max_ranges", "covered"),
+    [
+        ([], 2, []),
+        ([None], 2, []),
+        ([-9_000, -1, None, 5, 5, 70_000], 4, [-9_000, -1, 5, 70_000]),
+        ([-9_000, -1, None, 5, 5, 70_000], 3, [-9_000, -2, -1, 5, 70_000]),
+        ([-9_000, -1, None, 5, 5, 70_000], 1, [-9_000, -2, -1, 0, 5, 6, 70_000]),
+    ],
+)
+def test_ranges_cover_negative_and_repeated_ids_but_no_nulls(spark, ids, max_ranges, covered):
+    def table(values: list) -> DataFrame:
+        return spark.createDataFrame([(value,) for value in values], "case_id BIGINT")
+
+    ranges = BatchKeys(table(ids), max_ranges=max_ranges).ranges
+    found = table([-9_000, -2, -1, 0, 5, 6, 70_000]).where(ranges)
+    assert sorted(row.case_id for row in found.collect()) == covered
+
+
 def test_cases_are_prepared_once_until_their_files_change(spark, tmp_path):
     source = StoredTable(spark, tmp_path).replace(spark.range(3).toDF("case_id"))
     cases = PreparedCases(source.read)
