Scan the cases once for each start of stream_inspection_activity

Symptom: stream_inspection_activity read the cases, descriptions included, twice whenever it started.
Evidence: Sorting the narrow copy of the cases scans its input once for range bounds and once for rows, which made four scans of 400,000 rows over two starts.
Fix: Keep the narrow selection (in memory, else on disk) only while its sorted copy is written. The other streams that prepare cases share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 786 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5827 -> 4962 s, shuffle 9.28 -> 9.23 GB, spill 6.67 -> 6.67 GB, read 54.38 -> 34.67 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1166 -> 1125 s, shuffle 1.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 5.58 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -88,7 +88,9 @@ class PreparedCases:
         if not files:
             return cases.where(where)
         if files != self._files:
-            self._files, self._copy = files, materialize(cases.orderBy("case_id"))
+            # A sort goes through its rows twice, and should not scan the wide table each time.
+            with kept(cases) as narrow:
+                self._files, self._copy = files, materialize(narrow.orderBy("case_id"))
         return self._copy.where(where)
 
 

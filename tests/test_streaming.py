@@ -261,3 +261,12 @@ def test_cases_are_prepared_once_until_their_files_change(spark, tmp_path):
     assert cases.read("true").inputFiles() == cases.read("case_id > 0").inputFiles()
     source.replace(spark.range(5).toDF("case_id"))
     assert cases.read("true").count() == 5
+
+
+def test_preparing_cases_scans_them_once_and_keeps_null_and_repeated_ids(spark, tmp_path):
+    source = StoredTable(spark, tmp_path)
+    source.replace(spark.createDataFrame([(2,), (None,), (1,), (2,)], "id BIGINT"))
+    selected, read = counting(source.read())
+    cases = PreparedCases(lambda: selected).read("true")
+    assert [row.case_id for row in cases.orderBy("case_id").collect()] == [None, 1, 2, 2]
+    assert read.value == 4 and not selected.is_cached
